@@ -1,0 +1,76 @@
+"""Starting, extending and rebuilding the patient history."""
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wardledger import schemas
+from wardledger.functions.dates import utc_day, utc_midnight
+from wardledger.functions.identity import patient_key, unified_patient_id
+from wardledger.operators.cleaning import clean_patient_rows
+from wardledger.operators.dedup import keep_last
+from wardledger.operators.history import PATIENT, detect_changes, prepare_history, versions_from_daily_rows
+from wardledger.operators.ordering import number_rows
+from wardledger.plans import EXTRACT_DATE
+from wardledger.plans.warehouse.load import store_patient_history
+from wardledger.plans.warehouse.model import Warehouse
+from wardledger.scratch import materialize
+from wardledger.sources.extracts import read_extract, read_patients
+
+
+def first_patient_load(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Start `dim_patients` from the cleaned registers. A history already at `location` is built upon."""
+    return store_patient_history(Warehouse(spark, location), read_patients(spark, data_dir), as_of)
+
+
+def merge_patient_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Merge the cleaned registers into the existing history: close what changed, add what is new."""
+    warehouse = Warehouse(spark, location)
+    warehouse.adopt_patient_history(read_extract(spark, data_dir, "patient_history"))
+    return store_patient_history(warehouse, read_patients(spark, data_dir), as_of)
+
+
+def detect_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview a merge: class each patient as new, changed or unchanged and name the changed fields."""
+    history = prepare_history(read_extract(spark, data_dir, "patient_history"))
+    batch = clean_patient_rows(read_patients(spark, data_dir), EXTRACT_DATE)
+    return detect_changes(history, batch).select("patient_key", "change_type", "changed_columns", "current_sk")
+
+
+def last_update_per_day(updates: DataFrame, **aggregates: Column) -> DataFrame:
+    """Each patient's last update of each UTC day, with `patient_key` and the day as `effective_date`."""
+    dated = updates.withColumns(
+        {"patient_key": patient_key(), "effective_date": utc_midnight(utc_day("extracted_at"))}
+    )
+    return keep_last(dated, ["patient_key", "effective_date"], ["extracted_at", "update_id"], **aggregates)
+
+
+def versions_from_updates(history: DataFrame, daily_updates: DataFrame) -> DataFrame:
+    """The versions that the rows of `last_update_per_day`, each cleaned as of its day, add to a history."""
+    unified = daily_updates.withColumn("unified_patient_id", unified_patient_id())
+    return versions_from_daily_rows(history, clean_patient_rows(unified, utc_day("effective_date")))
+
+
+def backfill_patient_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Fill an empty `dim_patients` from the whole update feed at once, as one load per day would have."""
+    warehouse = Warehouse(spark, location)
+    daily_updates = last_update_per_day(read_extract(spark, data_dir, "patient_updates").drop("email"))
+    versions = materialize(versions_from_updates(warehouse.patient_history(), daily_updates))
+    history = number_rows(versions, ["effective_date", "patient_key"], "patient_sk")
+    table = warehouse.table("dim_patients")
+    table.load_if_empty(history.select(*schemas.PATIENT_HISTORY.names, "update_id"))
+    return PATIENT.keyed(table.read()).select(
+        "patient_sk",
+        "patient_key",
+        "version",
+        "update_id",
+        "phone_number",
+        "address",
+        "effective_date",
+        "expiry_date",
+        "is_current",
+    )

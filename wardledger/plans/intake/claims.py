@@ -1,0 +1,68 @@
+"""Taking in claims, from the delivered files and from the archive of weekly reports."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardledger.functions.identity import source_of_file
+from wardledger.functions.money import total
+from wardledger.operators.cleaning import parse_dates
+from wardledger.operators.dedup import distinct_rows
+from wardledger.plans.warehouse.model import Warehouse
+from wardledger.scratch import materialize_and_measure
+from wardledger.sources.claim_files import REPORT_COLUMNS, judge_files, open_claims_folder
+from wardledger.sources.extracts import read_extract, unpack_claims_folder
+from wardledger.sources.tables import Layout
+
+log = logging.getLogger(__name__)
+
+ARCHIVE_DATES = ("service_date", "claim_date", "paid_date")
+ARCHIVE_LAYOUT = Layout(partition_by="service_date", cluster_by=("claim_id",))
+
+
+def read_claims_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main fields of all records in the good claims files, as text, with each file's hospital."""
+    records = open_claims_folder(spark, unpack_claims_folder(spark, data_dir)).records()
+    fields = ("claim_id", "patient_id", "service_date", "paid_date", "claim_amount", "remark", "batch_no")
+    return records.select("file_name", "source", *fields)
+
+
+def claims_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each delivered file whether it is accepted, why not, and how many records it gives."""
+    return judge_files(read_extract(spark, data_dir, "claim_lines")).select(*REPORT_COLUMNS)
+
+
+def type_claims_for_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived claims with real dates and their hospital, marked where dates could not be read."""
+    n_dates = F.size(F.array_compact(F.array(*ARCHIVE_DATES)))
+    claims = read_extract(spark, data_dir, "claims").withColumn("n_texts", n_dates)
+    return parse_dates(claims, ARCHIVE_DATES).select(
+        "claim_id",
+        source_of_file().alias("source"),
+        *ARCHIVE_DATES,
+        "claim_amount",
+        F.isnull("service_date").alias("invalid_service_date"),
+        (F.col("n_texts") - n_dates).alias("n_unreadable"),
+    )
+
+
+def dedup_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims archive without rows that repeat another in every column, with `n_copies` of each."""
+    claims = distinct_rows(read_extract(spark, data_dir, "claims"))
+    claims, measured = materialize_and_measure(claims, n_removed=total(F.col("n_copies") - 1))
+    log.info("claims: %d duplicate rows removed", measured["n_removed"])
+    return claims
+
+
+def write_partitioned_clustered(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Store the claims archive by service day, each file in claim order, and describe every stored day."""
+    archive = Warehouse(spark, location).table("claims_archive", ARCHIVE_LAYOUT)
+    archive.replace(read_extract(spark, data_dir, "claims"))
+    per_claim = archive.read().groupBy("service_day", "claim_id").count()
+    return per_claim.groupBy("service_day").agg(
+        F.sum("count").alias("n_rows"),
+        F.count("claim_id").alias("n_claims"),
+        F.min("claim_id").alias("min_claim_id"),
+        F.max("claim_id").alias("max_claim_id"),
+    )

@@ -1,0 +1,29 @@
+"""Taking in the patient registers."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wardledger.operators.cleaning import clean_patient_rows, drop_repeated_patients, mark_valid_emails
+from wardledger.operators.dedup import keep_first
+from wardledger.plans import EXTRACT_DATE
+from wardledger.sources.extracts import read_extract, read_patients
+
+
+def clean_patients(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
+    """Both registers in one schema, with cleaned names and phones, business key, age and quality flag.
+
+    An id that both hospitals use is two patients.
+    """
+    return clean_patient_rows(drop_repeated_patients(read_patients(spark, data_dir)), as_of)
+
+
+def dedup_patients_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One unchanged row per bare patient id, the first hospital's, with the number of rows it displaced."""
+    return keep_first(read_patients(spark, data_dir), ["patient_id"], ["source"], n_dropped=F.count("*") - 1)
+
+
+def validate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the email address of every patient update as well formed or not."""
+    return mark_valid_emails(read_extract(spark, data_dir, "patient_updates").select("update_id", "email"))

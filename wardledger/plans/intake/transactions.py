@@ -1,0 +1,37 @@
+"""Taking in the billed charges and their procedure codes."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardledger.operators.cleaning import clean_transaction_rows, standardize_procedures
+from wardledger.operators.quality import rule_violations
+from wardledger.sources.extracts import hospitals_in, read_extract, read_transactions
+from wardledger.sources.hospitals import all_transactions
+
+
+def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All transactions with business key, coverage, payment status, calendar fields and a row key."""
+    return clean_transaction_rows(read_transactions(spark, data_dir))
+
+
+def extract_transactions_range(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | None = date(2024, 3, 1),
+    last_day: date | None = date(2024, 3, 31),
+) -> DataFrame:
+    """The transactions of an inclusive range of service days; all of them unless both bounds are given."""
+    return all_transactions(spark, hospitals_in(data_dir), first_day, last_day).drop("unified_patient_id")
+
+
+def validate_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions with an amount of zero or below or without a service date, once per broken rule."""
+    violations = rule_violations(read_transactions(spark, data_dir))
+    return violations.select("rule", "source", "transaction_id", "patient_id", "service_date", "amount")
+
+
+def standardize_procedure_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The procedure lookup with stripped upper-case codes and stripped title-case descriptions."""
+    names = {"cpt_code": "procedure_code", "description": "procedure_description"}
+    return standardize_procedures(read_extract(spark, data_dir, "procedure_lookup").withColumnsRenamed(names))

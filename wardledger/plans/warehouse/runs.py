@@ -1,0 +1,73 @@
+"""Whole warehouse loads from an extract folder."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardledger.plans import EXTRACT_DATE
+from wardledger.plans.warehouse.load import Sources, load_warehouse
+from wardledger.plans.warehouse.model import Warehouse
+from wardledger.plans.warehouse.reports import key_summary, table_summary, transactions_with_dimensions
+from wardledger.session import in_parallel
+from wardledger.sources.extracts import hospitals_in, read_extract, unpack_claims_folder, unpack_procedure_file
+
+log = logging.getLogger(__name__)
+
+
+class LoadInterruptedError(RuntimeError):
+    """A load was stopped on purpose between two tables."""
+
+
+def sources_in(spark: SparkSession, data_dir: str) -> Sources:
+    """The sources of a load, with the CSV deliveries restored from the extract folder."""
+    claims_folder, procedure_file = in_parallel(
+        spark, lambda: unpack_claims_folder(spark, data_dir), lambda: unpack_procedure_file(spark, data_dir)
+    )
+    return Sources(hospitals_in(data_dir), claims_folder, procedure_file)
+
+
+def build_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Load all six tables and summarize what was stored, one row per table."""
+    warehouse = Warehouse(spark, location)
+    load_warehouse(spark, sources_in(spark, data_dir), warehouse.location, as_of)
+    return table_summary(warehouse)
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Load on top of the existing patient history and read every transaction back through its keys."""
+    warehouse = Warehouse(spark, location)
+    warehouse.adopt_patient_history(read_extract(spark, data_dir, "patient_history"))
+    load_warehouse(spark, sources_in(spark, data_dir), warehouse.location, as_of)
+    return transactions_with_dimensions(warehouse)
+
+
+def resume_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    stop_after: str = "dim_patients",
+) -> DataFrame:
+    """Rehearse a recovery: stop a refresh after one table, start it again and summarize the stored keys.
+
+    The second attempt knows nothing of the first except what that one stored.
+    """
+
+    def interrupt(table: str) -> None:
+        if table == stop_after:
+            raise LoadInterruptedError(f"stopped after {table}")
+
+    warehouse, sources = Warehouse(spark, location), sources_in(spark, data_dir)
+    earlier_history = read_extract(spark, data_dir, "patient_history")
+    warehouse.adopt_patient_history(earlier_history)
+    try:
+        load_warehouse(spark, sources, warehouse.location, as_of, on_stored=interrupt)
+    except LoadInterruptedError:
+        log.warning("restarting the failed load of %s", warehouse.location)
+    load_warehouse(spark, sources, warehouse.location, as_of)
+    return key_summary(warehouse, earlier_history)

@@ -1,0 +1,104 @@
+"""One table of the star schema at a time, with the keys that a first load gives it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardledger.operators import star
+from wardledger.operators.cleaning import standardize_procedures
+from wardledger.operators.quality import check_foreign_keys
+from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse
+from wardledger.session import in_parallel
+from wardledger.sources.claim_files import ClaimFiles, open_claims_folder
+from wardledger.sources.extracts import (
+    read_extract,
+    read_patients,
+    read_transactions,
+    unpack_claims_folder,
+    unpack_procedure_file,
+)
+from wardledger.sources.procedure_codes import read_procedure_file
+
+CLAIM_FACT_OVERVIEW = (
+    "claim_sk",
+    *star.CLAIM_ORDER,
+    "unified_patient_id",
+    "patient_sk",
+    "service_date_sk",
+    "paid_date_sk",
+)
+
+
+def _transaction_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The transaction fact and the key columns of its four dimensions."""
+    transactions = standardize_procedures(read_transactions(spark, data_dir))
+    patients, providers, procedures, days = in_parallel(
+        spark,
+        lambda: star.first_load_patient_keys(read_patients(spark, data_dir)),
+        lambda: star.provider_dimension(transactions),
+        lambda: star.procedure_keys(transactions),
+        lambda: star.date_dimension(transactions),
+    )
+    return {
+        "dim_patients": patients,
+        "dim_providers": providers,
+        "dim_procedures": procedures,
+        "dim_date": days,
+        "fact_transactions": star.transaction_fact(transactions, patients, providers, procedures, days),
+    }
+
+
+def dim_patients_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain patient dimension without history: every register row, uncleaned, with a gap-free key."""
+    return star.patient_snapshot_dimension(read_patients(spark, data_dir))
+
+
+def load_dim_providers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `dim_providers` by the providers seen in transactions."""
+    dimension = star.provider_dimension(read_transactions(spark, data_dir))
+    return Warehouse(spark, location).table("dim_providers").replace(dimension).read()
+
+
+def load_dim_procedures(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `dim_procedures` by the billed codes, described from the procedure code file."""
+    procedure_lookup = read_procedure_file(spark, unpack_procedure_file(spark, data_dir))
+    dimension = star.procedure_dimension(read_transactions(spark, data_dir), procedure_lookup)
+    return Warehouse(spark, location).table("dim_procedures").replace(dimension).read()
+
+
+def load_dim_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `dim_date` by the visit, service and payment days seen in transactions."""
+    dimension = star.date_dimension(read_transactions(spark, data_dir))
+    return Warehouse(spark, location).table("dim_date").replace(dimension).read()
+
+
+def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its patient, provider, procedure and service date keys, without storing it."""
+    return _transaction_star(spark, data_dir)["fact_transactions"]
+
+
+def load_fact_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `fact_transactions`, partitioned by service day and clustered by claim."""
+    fact = fact_transactions(spark, data_dir)
+    return Warehouse(spark, location).table("fact_transactions").replace(fact).read()
+
+
+def load_fact_claims(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned."""
+    claims, patient_keys, days = in_parallel(
+        spark,
+        lambda: open_claims_folder(spark, unpack_claims_folder(spark, data_dir)).records(),
+        lambda: star.first_load_patient_keys(read_patients(spark, data_dir)),
+        lambda: star.date_dimension(read_transactions(spark, data_dir)),
+    )
+    table = Warehouse(spark, location).table("fact_claims")
+    return table.replace(star.claim_fact(claims, patient_keys, days)).read().select(*CLAIM_FACT_OVERVIEW)
+
+
+def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each foreign key of both facts, count the rows that a first load would leave without a match."""
+    tables, claims = in_parallel(
+        spark,
+        lambda: _transaction_star(spark, data_dir),
+        lambda: ClaimFiles.from_lines(read_extract(spark, data_dir, "claim_lines")).records(),
+    )
+    tables["fact_claims"] = star.add_claim_keys(claims, tables["dim_patients"], tables["dim_date"])
+    return check_foreign_keys(tables, FOREIGN_KEYS).drop("status")
