@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,33 +30,33 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
-def _cut_points(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted array of `_position` values that divide the rows evenly, and the number of slices."""
-    n_rows = positions.count()
-    rows_per_slice = int(positions.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+def _cut_points(df: DataFrame, position: Column, group: Column) -> list[Row]:
+    """Positions that divide the rows into even slices, in order: each as `json`, with its `group`."""
+    n_rows = df.count()
+    rows_per_slice = int(df.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     n_slices = min(math.ceil(n_rows / rows_per_slice), MAX_SLICES)
-    cuts, n_cuts = "[]", 0
-    if n_slices > 1:
-        stride = min(SAMPLES_PER_SLICE, rows_per_slice)
-        sample = positions.sample(min(1.0, n_slices * stride / n_rows), seed=0)
-        picked = F.filter(F.sort_array(F.collect_list("_position")), lambda _, i: (i + 1) % stride == 0)
-        cuts, n_cuts = sample.agg(F.to_json(picked), F.size(picked)).first()
-    array_type = T.ArrayType(positions.schema["_position"].dataType)
-    return F.sort_array(F.from_json(F.lit(cuts), array_type)), n_cuts + 1
+    if n_slices <= 1:
+        return []
+    stride = min(SAMPLES_PER_SLICE, rows_per_slice)
+    candidate = F.struct(position, F.to_json(position).alias("json"), group.alias("group"))
+    picked = F.filter(F.sort_array(F.collect_list(candidate)), lambda _, i: (i + 1) % stride == 0)
+    sample = df.sample(min(1.0, n_slices * stride / n_rows), seed=0)
+    return sample.agg(picked.alias("cuts")).select(F.inline("cuts")).select("json", "group").collect()
 
 
-def _slice_of(position: Column, cuts: Column, n_slices: int) -> Column:
-    """How many cuts lie at or before `position`, found by binary search."""
-    steps = F.lit([2**power for power in reversed(range(n_slices.bit_length()))])
+def _with_slice(df: DataFrame, position: Column, cuts: Sequence[Row]) -> DataFrame:
+    """Add `_slice`, the number of cuts at or before the row's position; 0 where the position is null.
 
-    def search(value: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, passed + step) <= value, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Going through a one-element array evaluates the position once instead of at every step.
-    return F.transform(F.array(position), search)[0]
+    This is a binary search with one projection per level, which keeps it inside generated code.
+    """
+    sliced = df.withColumns({"_position": position, "_slice": F.lit(0)})
+    array_type = T.ArrayType(sliced.schema["_position"].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        level = ",".join(cut.json for cut in cuts[2**power - 1 :: 2 ** (power + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{level}]"), array_type), "_slice")
+        upper_half = F.when(middle <= F.col("_position"), 1).otherwise(0)
+        sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + upper_half)
+    return sliced.drop("_position")
 
 
 def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
@@ -64,10 +65,10 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str, afte
     Rows equal in `order_by` share a slice, so add a tie-breaker if there can be very many of them.
     """
     position = tuple_of(order_by)
-    cuts, n_slices = _cut_points(df.select(position.alias("_position")))
-    sliced = df.withColumn("_slice", _slice_of(position, cuts, n_slices))
-    sizes = dict(sliced.groupBy("_slice").count().collect()) if n_slices > 1 else {}
-    offsets = list(accumulate((sizes.get(i, 0) for i in range(n_slices - 1)), initial=after))
+    cuts = _cut_points(df, position, group=F.lit(0))
+    sliced = _with_slice(df, position, cuts)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if cuts else {}
+    offsets = list(accumulate((sizes.get(i, 0) for i in range(len(cuts))), initial=after))
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_slice")]
     within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order_by))
     return sliced.withColumn(name, offset + within_slice).drop("_slice")
@@ -84,31 +85,28 @@ class OrderedGroups:
     _sliced: DataFrame
     _keys: Sequence[str]
     _order_by: Sequence[ColumnOrName]
-    _is_cut: bool
+    _has_hot_keys: bool
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> OrderedGroups:
         """`order_by` must tell the rows of a key apart."""
-        key = tuple_of(keys)
-        position = F.struct(key.alias("key"), tuple_of(order_by).alias("order"))
-        cuts, n_slices = _cut_points(df.select(position.alias("_position")))
-        if n_slices == 1:
-            return cls(df.withColumn("_slice", F.lit(0)), keys, order_by, False)
-        cut_before, cut_after = F.get(cuts, F.col("_slice") - 1), F.get(cuts, F.col("_slice"))
-        sliced = df.withColumn("_slice", _slice_of(position, cuts, n_slices)).withColumn(
-            "_key_is_cut", (cut_before["key"] == key) | (cut_after["key"] == key)
-        )
-        return cls(sliced, keys, order_by, True)
+        position, key_hash = tuple_of([*keys, *order_by]), F.xxhash64(*keys)
+        cuts = _cut_points(df, position, key_hash)
+        # A key that takes two cuts fills at least a slice. All others are small enough to stay whole.
+        hot_keys = {key for key, n_cuts in Counter(cut.group for cut in cuts).items() if n_cuts > 1}
+        marked = df.withColumn("_is_hot", key_hash.isin(hot_keys))
+        hot_cuts = [cut for cut in cuts if cut.group in hot_keys]
+        return cls(_with_slice(marked, F.when(F.col("_is_hot"), position), hot_cuts), keys, order_by, bool(hot_keys))
 
     def rows(self) -> DataFrame:
-        return self._sliced.drop("_slice", "_key_is_cut")
+        return self._sliced.drop("_slice", "_is_hot")
 
     def with_running_sums(self, **terms: Column) -> OrderedGroups:
         """Add each whole-number term's sum over the key's rows up to this one; null counts as 0."""
         terms = {name: F.coalesce(term.cast("long"), F.lit(0)) for name, term in terms.items()}
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         summed = self._sliced.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
-        if self._is_cut:
+        if self._has_hot_keys:
             earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
             totals = self._summaries(*[F.sum(term).alias(name) for name, term in terms.items()])
             carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in terms])
@@ -120,7 +118,7 @@ class OrderedGroups:
         """Add the struct `previous` with these columns of the key's preceding row; null in its first."""
         value = F.struct(*columns)
         lagged = self._sliced.withColumn("previous", F.lag(value).over(self._within_slice()))
-        if self._is_cut:
+        if self._has_hot_keys:
             last_rows = self._summaries(F.max_by(value, tuple_of(self._order_by)).alias("_last"))
             lagged = (
                 self._with_carry(lagged, last_rows, F.lag("_last").over(self._across_slices()))
@@ -136,10 +134,10 @@ class OrderedGroups:
         return Window.partitionBy(*self._keys).orderBy("_slice")
 
     def _summaries(self, *aggregates: Column) -> DataFrame:
-        return self._sliced.where("_key_is_cut").groupBy(*self._keys, "_slice").agg(*aggregates)
+        return self._sliced.where("_is_hot").groupBy(*self._keys, "_slice").agg(*aggregates)
 
     def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
-        # Only a slice's first and last key can cross a cut, which bounds the broadcast at two rows a slice.
+        # A hot key has one more slice than cuts, so the broadcast stays below two rows per cut.
         piece = tuple_of([*self._keys, "_slice"])
         carried = summaries.select(piece.alias("_piece"), carry.alias("_carry"))
         return rows.join(F.broadcast(carried), piece == F.col("_piece"), "left").drop("_piece")

@@ -20,7 +20,7 @@ def winning_updates(
     """
     stored_recency = stored.select(*keys, tuple_of(recency).alias("_stored"))
     is_new = F.isnull("_stored")
-    return materialize(
+    return (
         keep_last(updates, keys, recency)
         .join(stored_recency, list(keys), "left")
         .where(is_new | (tuple_of(recency) > F.col("_stored")))
@@ -31,5 +31,5 @@ def winning_updates(
 
 def replace_rows(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with the `winners` put in, whole. Few winners are broadcast, and the table is not shuffled."""
-    untouched = stored.join(winners, list(keys), "left_anti")
-    return untouched.unionByName(winners.select(*stored.columns)).select(*stored.columns)
+    winners = materialize(winners.select(*stored.columns))
+    return winners.unionByName(stored.join(winners, list(keys), "left_anti"))

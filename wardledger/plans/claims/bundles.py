@@ -1,12 +1,13 @@
 """Procedures that tend to be billed together."""
 
+import json
 import math
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.scratch import materialize, materialize_and_measure
+from wardledger.scratch import materialize
 from wardledger.sources.extracts import read_transactions
 
 
@@ -20,32 +21,36 @@ def frequent_procedure_sets(
     bounds its size however many charges a claim has.
     """
     charges = read_transactions(spark, data_dir).where(F.isnotnull("claim_id") & F.isnotnull("procedure_code"))
-    codes = F.array(F.collect_set("procedure_code")).alias("sequence")
-    baskets, measured = materialize_and_measure(
-        charges.groupBy("claim_id").agg(codes).select("sequence"), n_baskets=F.count("*")
-    )
-    n_baskets = max(measured["n_baskets"], 1)
+    baskets = materialize(charges.groupBy("claim_id").agg(F.collect_set("procedure_code").alias("codes")).drop("claim_id"))
+    n_baskets = max(baskets.count(), 1)
     needed = max(min_claims, math.ceil(n_baskets / one_claim_in))
 
-    # Each basket is mined as a sequence of one step. Unlike FPGrowth, PrefixSpan stops at a given size, so
-    # a few large, similar claims do not make it enumerate all their subsets.
-    miner = PrefixSpan(minSupport=min((needed - 0.5) / n_baskets, 1.0), maxPatternLength=max_codes)
-    sets = materialize(
-        miner.findFrequentSequentialPatterns(baskets)
-        .where(F.col("freq") >= needed)
-        .select(F.array_sort(F.flatten("sequence")).alias("members"), F.col("freq").alias("n_claims"))
-        .withColumn("support", F.col("n_claims") / n_baskets)
-    )
-    members = sets.withColumn("code", F.explode("members"))
-    singles = members.where(F.size("members") == 1).select("code", F.col("support").alias("code_support"))
-    return (
-        members.where(F.size("members") > 1)
-        .join(singles, "code")
-        .groupBy(
-            F.array_join(F.col("members").cast("array<string>"), ",").alias("codes"),
-            F.size("members").alias("n_codes"),
-            "n_claims",
-            "support",
-        )
-        .agg((F.col("support") / F.product("code_support")).alias("lift"))
+    # No more codes can be frequent than `one_claim_in` times the size of an average basket.
+    tallies = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
+    frequent = dict(tallies.where(F.col("count") >= needed).collect())
+    supports = {code: n_claims / n_baskets for code, n_claims in frequent.items()}
+    support_of = F.from_json(F.lit(json.dumps(supports)), "map<string, double>")
+
+    trimmed = baskets.select(F.filter("codes", lambda code: code.isin(list(frequent))).alias("codes"))
+    sets = _frequent_sets(trimmed.where(F.size("codes") > 1), needed, max_codes)
+    members, support = F.array_sort("codes").cast("array<string>"), F.col("n_claims") / n_baskets
+    by_chance = F.aggregate(members, F.lit(1.0), lambda product, code: product * support_of[code])
+    return sets.where(F.size("codes") > 1).select(
+        F.array_join(members, ",").alias("codes"),
+        F.size(members).alias("n_codes"),
+        "n_claims",
+        support.alias("support"),
+        (support / by_chance).alias("lift"),
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int, max_codes: int) -> DataFrame:
+    """The sets of at most `max_codes` `codes` that `needed` baskets contain, with their `n_claims`.
+
+    Each basket is mined as a sequence of one step. Unlike FPGrowth, PrefixSpan stops at a given size, so a
+    few large, similar claims do not make it enumerate all their subsets.
+    """
+    sequences = baskets.select(F.array("codes").alias("sequence"))
+    miner = PrefixSpan(minSupport=(needed - 0.5) / max(sequences.count(), needed), maxPatternLength=max_codes)
+    found = miner.findFrequentSequentialPatterns(sequences).where(F.col("freq") >= needed)
+    return found.select(F.flatten("sequence").alias("codes"), F.col("freq").alias("n_claims"))

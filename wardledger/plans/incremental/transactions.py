@@ -10,7 +10,9 @@ from wardledger.functions.money import billed_cents, cents, paid_cents, total
 from wardledger.operators.joins import stack
 from wardledger.operators.upsert import replace_rows, winning_updates
 from wardledger.plans.warehouse.model import Warehouse
+from wardledger.scratch import materialize
 from wardledger.sources.extracts import read_extract, read_transactions
+from wardledger.sources.keyed_tables import KeyedTable
 from wardledger.sources.tables import Layout
 
 TRANSACTION_KEY = ("source", "transaction_id")
@@ -30,26 +32,23 @@ def _full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_transaction_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The most recent copy of every transaction. Order and repeats of the updates do not matter."""
-    return replace_rows(stored, winning_updates(stored, updates, TRANSACTION_KEY, RECENCY), TRANSACTION_KEY)
-
-
 def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full extract with the update feed applied: what the hospitals' systems hold now."""
-    updates = read_extract(spark, data_dir, "transaction_updates")
-    return apply_transaction_updates(_full_extract(spark, data_dir), updates)
+    extract, updates = _full_extract(spark, data_dir), read_extract(spark, data_dir, "transaction_updates")
+    return replace_rows(extract, winning_updates(extract, updates, TRANSACTION_KEY, RECENCY), TRANSACTION_KEY)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Merge the update feed into the stored `transactions`, which start as the full extract.
 
-    `update_id` and `outcome` (`kept`, `updated` or `inserted`) tell where each row came from.
+    Only the winning updates are written, and their order and repeats do not matter. `update_id` and
+    `outcome` (`kept`, `updated` or `inserted`) tell where each row came from.
     """
-    table = Warehouse(spark, location).table("transactions")
+    table = KeyedTable(Warehouse(spark, location).table("transactions"), TRANSACTION_KEY)
     if not table.exists():
-        table.replace(_full_extract(spark, data_dir))
-    table.replace(apply_transaction_updates(table.read(), read_extract(spark, data_dir, "transaction_updates")))
+        table.put(_full_extract(spark, data_dir))
+    stored, updates = table.read(), read_extract(spark, data_dir, "transaction_updates")
+    table.put(winning_updates(stored, updates, TRANSACTION_KEY, RECENCY).select(*stored.columns))
     values = ("patient_id", "service_date", "paid_date", "amount", "paid_amount")
     return table.read().select(*TRANSACTION_KEY, *values, *RECENCY, "outcome")
 
@@ -99,7 +98,7 @@ def restate_monthly_revenue(spark: SparkSession, data_dir: str, location: str |
     updates = read_extract(spark, data_dir, "transaction_updates").select(
         *TRANSACTION_KEY, *RECENCY, "service_date", "amount", "paid_amount"
     )
-    winners = winning_updates(extract, updates, TRANSACTION_KEY, RECENCY)
+    winners = materialize(winning_updates(extract, updates, TRANSACTION_KEY, RECENCY))
     beaten = extract.join(winners, list(TRANSACTION_KEY), "left_semi")
     new = table.replace(_monthly_totals(old, _monthly_entries(winners), _monthly_entries(beaten, -1))).read()
 

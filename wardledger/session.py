@@ -1,5 +1,6 @@
 """Creating a Spark session, and helpers for sharing one between jobs."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without its native library Hadoop starts a process for every local file it writes; this makes that cheaper.
+_LOCAL_LINUX_SETTINGS = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+
 _overrides_lock = Lock()
 _overrides: dict[tuple[int, str], tuple[str | None, int]] = {}
 
@@ -29,6 +33,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("wardledger")
     if master:
         builder = builder.master(master)
+        if master.startswith("local") and sys.platform == "linux":
+            builder = builder.config(map=_LOCAL_LINUX_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 

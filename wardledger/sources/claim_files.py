@@ -75,7 +75,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _field_values(line: Column) -> Column:
-    return F.transform(_split_fields(line), lambda field: empty_to_null(_unquote(field)))
+    return F.when(line.contains('"'), F.transform(_split_fields(line), _unquote)).otherwise(F.split(line, ","))
 
 
 def _without_byte_order_mark(line: Column) -> Column:
@@ -187,22 +187,20 @@ class ClaimFiles:
         Unknown columns pass through. Empty fields and the missing end of a short record are null.
         """
         accepted = self._files.where(F.col("status") == "accepted")
-        headings = accepted.select(F.explode("headings")).dropna().distinct().collect()
+        headings = accepted.select(F.explode("headings")).distinct().collect()
         names = column_names([row[0] for row in headings])
         positions = F.transform(F.lit(list(names)), lambda heading: F.array_position("headings", heading) - 1)
         layouts = accepted.select(
             "file_name", "source", "header_line_no", positions.cast("array<int>").alias("positions")
         )
+        values = [empty_to_null(F.get("fields", F.col("positions")[i])) for i in range(len(names))]
         return (
             self._lines.where(F.col("line_text") != "")
             .join(layouts, "file_name")
             .where(F.col("line_no") != F.col("header_line_no"))
             .withColumn("fields", _field_values(F.col("line_text")))
-            .select(
-                "file_name",
-                "source",
-                *[F.get("fields", F.col("positions")[i]).alias(name) for i, name in enumerate(names.values())],
-            )
+            .select("file_name", "source", *values)
+            .toDF("file_name", "source", *names.values())
         )
 
 

@@ -161,7 +161,9 @@ class Table:
         return self
 
     def count_loads(self) -> int:
-        return len(self._required().loads)
+        """How many loads make up the table; 0 if it is missing."""
+        current = self._current()
+        return len(current.loads) if current else 0
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and failed loads, for a retention job to clear once no reader needs them."""

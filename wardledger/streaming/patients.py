@@ -14,8 +14,9 @@ from wardledger.plans.history.loads import last_update_per_day, versions_from_up
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
 from wardledger.sources.extracts import read_extract
+from wardledger.sources.keyed_tables import KeyedTable
 from wardledger.streaming.feeds import replay_tables
-from wardledger.streaming.sinks import BEFORE_FIRST_BATCH, KeyedTable, start_batches
+from wardledger.streaming.sinks import start_batches
 
 UPDATE_LOG = "patient_update_log"
 
@@ -37,7 +38,7 @@ def start_patient_history(
     history, update_log = live_patient_history(warehouse), warehouse.table(UPDATE_LOG)
     last_base_key = highest_key(base, "patient_sk")
 
-    def store(versions: DataFrame, batch_id: int) -> None:
+    def store(versions: DataFrame, batch_id: int | None = None) -> None:
         history.put(PATIENT.keyed(versions.select(*schemas.PATIENT_HISTORY.names)), batch_id)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
@@ -52,7 +53,7 @@ def start_patient_history(
         store(add_versions(before, added), batch_id)
 
     if not history.exists():
-        store(base, BEFORE_FIRST_BATCH)
+        store(base)
     return start_batches(updates, warehouse.checkpoint("live_patient_history"), store_batch, every)
 
 

@@ -22,8 +22,9 @@ from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
 from wardledger.session import in_parallel
 from wardledger.sources.extracts import hospitals_in, read_extract
+from wardledger.sources.keyed_tables import KeyedTable
 from wardledger.streaming.feeds import replay_tables
-from wardledger.streaming.sinks import KeyedTable, start_batches
+from wardledger.streaming.sinks import start_batches
 
 LATE_AFTER_DAYS = 7
 REVENUE_KEY = ("source", "dept_id", "service_date")
