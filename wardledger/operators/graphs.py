@@ -7,9 +7,12 @@ most. Neighbours are only ever aggregated, never collected, so a node may have a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import stack
 from wardledger.scratch import materialize, materialize_and_measure
 
+JUMPS_PER_PASS = 3
+
+_TRACE = ("node", "root", "depth", "arrived")
+
 
 def _lot(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("lot"), F.col(node).alias("node"))
@@ -27,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         edges, measured = materialize_and_measure(ordered.distinct(), n_edges=F.count("*"))
-        if merges and not measured["n_edges"]:
+        if merges and not measured.n_edges:
             break
         merged = materialize(
             edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(_lot("a"), _lot("b")).alias("into"))
@@ -47,25 +50,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def trace_roots(links: DataFrame) -> DataFrame:
-    """The `root` and `depth` of each `node` with a `parent`; nodes in or leading into a loop are left out.
+    """The `root` and `depth` of each `node` with a `parent`; both are null if it is in or leads into a loop.
 
-    A parent that is not itself a node of `links` is a root. Every pass doubles the distance covered, and
-    a pass in which no node reaches a root shows that the rest never will.
+    A parent that is not itself a node of `links` is a root. Nodes jump along the shortcuts found so far, so
+    the distance covered multiplies with every pass, and a pass in which no further node reaches a root shows
+    that the rest never will.
     """
-    has_parent = links.select(F.col("node").alias("parent"), F.lit(False).alias("at_root"))
-    advanced = links.join(has_parent, "parent", "left").select(
-        "node", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.isnull("at_root").alias("at_root")
-    )
-    finished = []
+    arrived = F.col("arrived")
+    state = materialize(links.select("node", "parent", F.lit(1).cast("long"), F.lit(False)).toDF(*_TRACE))
+    n_arrived = 0
     while True:
-        advanced, measured = materialize_and_measure(advanced, n=F.count("*"), n_done=F.count_if("at_root"))
-        finished.append(advanced.where("at_root"))
-        if measured["n_done"] in (0, measured["n"]):
-            return stack(finished).drop("at_root")
-        climbing = advanced.where(~F.col("at_root"))
-        jumps = stack([*finished, climbing]).toDF("via", "root", "distance", "at_root")
-        advanced = (
-            climbing.select("node", F.col("root").alias("via"), "depth")
-            .join(jumps, "via")
-            .select("node", "root", (F.col("depth") + F.col("distance")).alias("depth"), "at_root")
+        shortcuts = state.select("node", "root", "depth").toDF("root", "further", "distance")
+        climbing = state.where(~arrived)
+        for _ in range(JUMPS_PER_PASS):
+            climbing = (
+                climbing.join(shortcuts, "root", "left")
+                .select("node", F.coalesce("further", "root"), F.col("depth") + F.zeroifnull("distance"), F.isnull("further"))
+                .toDF(*_TRACE)
+            )
+        state, measured = materialize_and_measure(
+            state.where(arrived).union(climbing), n_nodes=F.count("*"), n_arrived=F.count_if(arrived)
         )
+        if measured.n_arrived in (n_arrived, measured.n_nodes):
+            return state.select("node", *[F.when(arrived, F.col(name)).alias(name) for name in ("root", "depth")])
+        n_arrived = measured.n_arrived

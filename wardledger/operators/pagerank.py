@@ -1,11 +1,14 @@
 """Weighted PageRank, run to convergence as repeated joins and aggregations."""
 
+from itertools import combinations_with_replacement, pairwise
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.operators.joins import lookup
 from wardledger.scratch import materialize, materialize_and_measure
+from wardledger.session import session_setting
 
 STEPS_PER_PASS = 8
 MAX_PASSES = 100
@@ -27,43 +30,37 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     # An empty link to itself keeps every node, and its earlier scores, in each step's result.
     links = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
 
+    # A trail is a node's latest scores, oldest first. Its fixed length lets all steps share generated code.
+    trail = [F.col("trail")[step] for step in range(STEPS_PER_PASS + 1)]
+    own_scores = [F.max(F.when(F.col("node") == F.col("dst"), score)) for score in trail[1:]]
+    next_trail = F.array(*own_scores, F.sum(F.col("share") * trail[-1]) + (1 - damping))
+    changes = [after - before for before, after in pairwise(trail)]
+    products = F.array(*[F.sum(first * second) for first, second in combinations_with_replacement(changes, 2)])
+    masses = F.array(*map(F.sum, trail[1:]))
+
     scores = nodes.select("node", F.lit(1.0).alias("score"))
     for _ in range(MAX_PASSES):
-        trails = scores.select("node", F.array("score").alias("trail"))
-        for step in range(STEPS_PER_PASS):
-            trails = _power_step(trails, links, step, damping)
-        trails, measured = materialize_and_measure(trails, products=_change_products(), sums=_score_sums())
-        if measured["sums"][0] is None:
+        trails = scores.select("node", F.array_repeat("score", len(trail)).alias("trail"))
+        for _ in range(STEPS_PER_PASS):
+            trails = links.join(trails, "node").groupBy("dst").agg(next_trail).toDF("node", "trail")
+        with session_setting(nodes.sparkSession, "spark.sql.codegen.useIdInClassName", "false"):
+            trails, measured = materialize_and_measure(trails, products=products, masses=masses)
+        if measured.masses[0] is None:
             return scores
-        weights, change = _best_blend(np.array(measured["products"]))
-        mass = float(weights @ measured["sums"])
-        blend = sum(F.col("trail")[step + 1] * float(weight) for step, weight in enumerate(weights))
-        scores = trails.select("node", blend.alias("score"))
+        weights, change = _best_blend(np.array(measured.products))
+        mass = float(weights @ measured.masses)
+        blend = F.zip_with(F.lit([0.0, *weights.tolist()]), "trail", lambda weight, score: weight * score)
+        scores = trails.select("node", F.aggregate(blend, F.lit(0.0), lambda a, b: a + b).alias("score"))
         if change <= tolerance * np.sqrt(mass):
             return scores.withColumn("score", F.col("score") / mass)
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES * STEPS_PER_PASS} steps")
 
 
-def _power_step(trails: DataFrame, links: DataFrame, step: int, damping: float) -> DataFrame:
-    own_trail = [f"max(if(node = dst, trail[{earlier}], null))" for earlier in range(step + 1)]
-    received = f"{1 - damping}d + sum(share * trail[{step}])"
-    extended = F.expr(f"array({', '.join([*own_trail, received])})")
-    return links.join(trails, "node").groupBy("dst").agg(extended).toDF("node", "trail")
-
-
-def _change_products() -> Column:
-    """The inner products of the steps' changes: the upper triangle of their matrix, row by row."""
-    changes = [f"(trail[{step + 1}] - trail[{step}])" for step in range(STEPS_PER_PASS)]
-    products = [f"sum({changes[i]} * {changes[j]})" for i, j in zip(*np.triu_indices(STEPS_PER_PASS))]
-    return F.expr(f"array({', '.join(products)})")
-
-
-def _score_sums() -> Column:
-    return F.array(*[F.sum(F.col("trail")[step + 1]) for step in range(STEPS_PER_PASS)])
-
-
 def _best_blend(products: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights, adding up to 1, under which the steps' changes cancel best, and the length of what is left."""
+    """Weights, adding up to 1, under which the steps' changes cancel best, and the length of what is left.
+
+    `products` are the inner products of the changes: the upper triangle of their matrix, row by row.
+    """
     gram = np.zeros((STEPS_PER_PASS, STEPS_PER_PASS))
     gram[np.triu_indices(STEPS_PER_PASS)] = products
     gram += np.triu(gram, 1).T

@@ -33,7 +33,7 @@ def similar_texts(
         indexed.groupBy("signature").count().where(F.col("count") > crowded_above), n_crowded=F.count("*")
     )
     candidates = [_meet(indexed.join(crowded, "signature", "left_anti"), probes, block)]
-    if measured["n_crowded"]:
+    if measured.n_crowded:
         in_crowd = [side.join(crowded, "signature", "left_semi") for side in (indexed, probes)]
         candidates.append(_meet(*[_deletion_signatures(side, block, max_edits) for side in in_crowd], block))
     return (

@@ -19,6 +19,7 @@ from wardledger.operators.ordering import number_rows
 from wardledger.scratch import materialize
 
 UNKNOWN_PROCEDURE = "Unknown Procedure"
+UNKNOWN_SPECIALIZATION = "Unknown"
 TRANSACTION_DATES = ("visit_date", "service_date", "paid_date")
 CLAIM_DATES = ("service_date", "paid_date")
 CLAIM_ORDER = ("source", "claim_id", "patient_id", "service_date", "paid_date", "claim_amount", "file_name")
@@ -80,7 +81,7 @@ def provider_dimension(transactions: DataFrame) -> DataFrame:
 def add_specialization(df: DataFrame, providers: DataFrame) -> DataFrame:
     """Add the `specialization` that the row's hospital records for its provider, or `Unknown`."""
     known = providers.select("source", "provider_id", "specialization")
-    return df.join(known, ["source", "provider_id"], "left").fillna({"specialization": "Unknown"})
+    return df.join(known, ["source", "provider_id"], "left").fillna({"specialization": UNKNOWN_SPECIALIZATION})
 
 
 def procedure_descriptions(procedure_lookup: DataFrame) -> DataFrame:

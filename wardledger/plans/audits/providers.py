@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import is_price
 from wardledger.operators.joins import lookup
-from wardledger.operators.star import add_specialization
+from wardledger.operators.star import UNKNOWN_SPECIALIZATION, add_specialization
 from wardledger.scratch import materialize
 from wardledger.sources.extracts import read_extract, read_transactions
 
@@ -85,13 +85,15 @@ def _departures(providers: DataFrame) -> DataFrame:
     alike_peers = F.try_divide(peers_by_peers - m, m * (m - 1))
     alike_across = F.try_divide(own_by_group - own_by_own, n * m)
     alike_group = F.try_divide(F.sum(own_by_group).over(group), (n + m) ** 2)
+    # Providers without a recorded specialization have no common mix to depart from.
+    is_known = F.col("specialization") != UNKNOWN_SPECIALIZATION
 
     rate, peer_rate = F.try_divide("n_denied", "n_settled"), F.try_divide(peers["n_denied"], peers["n_settled"])
     return providers.withColumns(
         {
             "price_gap": F.try_divide("excess", "n_compared"),
             "price_noise": F.try_divide("excess_variance", F.col("n_compared") ** 2),
-            "mix_gap": alike_own + alike_peers - 2 * alike_across,
+            "mix_gap": F.when(is_known, alike_own + alike_peers - 2 * alike_across),
             "mix_noise": 2 * alike_group * (F.try_divide(F.lit(1), n - 1) + F.try_divide(F.lit(1), m - 1)) ** 2,
             "denial_rate": rate,
             "peer_denial_rate": peer_rate,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.text import fold
 from wardledger.operators.graphs import trace_roots
-from wardledger.operators.joins import lookup, stack
+from wardledger.operators.joins import lookup
 from wardledger.scratch import materialize
 from wardledger.sources.extracts import read_extract
 
@@ -70,22 +70,19 @@ def claim_resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     A chain is `broken` if its root names a prior claim that is not in the archive. Claims whose ancestry
     never ends are `looped` and have no root.
     """
-    claims = _reports(spark, data_dir).groupBy("claim_id").agg(F.min("prior_claim_id").alias("parent"))
-    claims = materialize(claims)
-    known = claims.select(F.col("claim_id").alias("parent"))
-    links = materialize(claims.join(known, "parent", "left_semi").select(F.col("claim_id").alias("node"), "parent"))
-    traced = trace_roots(links).toDF("claim_id", "root_claim_id", "depth")
-    resubmissions = links.select(F.col("node").alias("claim_id"))
-
-    families = (
-        claims.join(resubmissions, "claim_id", "left_anti")
-        .select(F.col("claim_id").alias("root_claim_id"), F.isnotnull("parent").alias("broken"))
-        .join(traced.groupBy("root_claim_id").count(), "root_claim_id", "left")
-        .withColumn("n_family", F.coalesce("count", F.lit(0)) + 1)
+    priors = _reports(spark, data_dir).groupBy("claim_id").agg(F.min("prior_claim_id"))
+    claims = materialize(priors.toDF("node", "parent"))
+    links = claims.join(claims.select(F.col("node").alias("parent")), "parent", "left_semi")
+    is_root = F.isnull("has_parent")
+    placed = claims.join(trace_roots(links).withColumn("has_parent", F.lit(True)), "node", "left").select(
+        F.col("node").alias("claim_id"),
+        F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root_claim_id"),
+        F.when(is_root, 0).otherwise(F.col("depth").cast("int")).alias("depth"),
+        (is_root & F.isnotnull("parent")).alias("breaks_off"),
+    )
+    families = placed.groupBy("root_claim_id").agg(
+        F.count("*").alias("n_family"), F.bool_or("breaks_off").alias("broken")
     )
-    roots = families.withColumns({"claim_id": F.col("root_claim_id"), "depth": F.lit(0)})
-    descendants = lookup(traced, families.where(F.isnotnull("count")), ["root_claim_id"])
-    looped = resubmissions.join(traced, "claim_id", "left_anti")
-    return stack([roots, descendants, looped]).select(
+    return lookup(placed, families, ["root_claim_id"]).select(
         "claim_id", "root_claim_id", "depth", "n_family", "broken", F.isnull("root_claim_id").alias("looped")
     )

@@ -114,7 +114,7 @@ def score_patient_pairs(patients: DataFrame) -> DataFrame:
     pairs = materialize(_compared_pairs(records))
     tallies = pairs.groupBy("pattern").agg(F.count_if(~F.col("is_random")), F.count_if("is_random")).collect()
     table = np.array(sorted([*pattern, *counts] for pattern, *counts in tallies)).reshape(-1, len(TYPO_EDITS) + 2)
-    n_records = measured["n_records"]
+    n_records = measured.n_records
     model = fit_match_model(table[:, :-2], table[:, -2], table[:, -1], n_records * (n_records - 1) / 2)
 
     pattern, labels = F.col("pattern"), F.lit(list(AGREEMENTS))

@@ -51,7 +51,7 @@ def dedup_claim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims archive without rows that repeat another in every column, with `n_copies` of each."""
     claims = distinct_rows(read_extract(spark, data_dir, "claims"))
     claims, measured = materialize_and_measure(claims, n_removed=total(F.col("n_copies") - 1))
-    log.info("claims: %d duplicate rows removed", measured["n_removed"])
+    log.info("claims: %d duplicate rows removed", measured.n_removed)
     return claims
 
 

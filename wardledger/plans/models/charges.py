@@ -44,7 +44,7 @@ def _categories(*columns: str) -> dict[str, Column]:
 def _training_set(charges: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, int]:
     rows = charges.where(F.col("service_date") < cutoff).select("features", label.cast("double").alias("label"))
     rows, measured = materialize_and_measure(rows, n_rows=F.count("*"))
-    return rows, measured["n_rows"]
+    return rows, measured.n_rows
 
 
 def predict_denials(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
@@ -60,7 +60,7 @@ def predict_denials(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_
 
     later, probability = charges.where(F.col("service_date") >= cutoff), F.lit(0.5)
     if n_rows:
-        learner = LogisticRegression(regParam=DENIAL_SHRINKAGE / n_rows, standardization=False, maxIter=50, tol=1e-4)
+        learner = LogisticRegression(regParam=DENIAL_SHRINKAGE / n_rows, standardization=False, maxIter=30, tol=1e-4)
         later, probability = learner.fit(training).transform(later), vector_to_array(F.col("probability"))[1]
     return later.select("source", "transaction_id", "denied", probability.alias("denial_probability"))
 

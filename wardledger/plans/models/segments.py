@@ -46,12 +46,12 @@ def segment_patients(
         means=F.array(*map(F.avg, logs)),
         spreads=F.array(*map(F.stddev_pop, logs)),
     )
-    if not measured["n_patients"]:
+    if not measured.n_patients:
         return patients.withColumn("segment", F.lit(0))
 
     point = [
         (value - mean) / spread if spread > 1e-12 else F.lit(0.0)
-        for value, mean, spread in zip(logs, measured["means"], measured["spreads"])
+        for value, mean, spread in zip(logs, measured.means, measured.spreads)
     ]
     points = patients.withColumn("features", array_to_vector(F.array(*point)))
     starts = [KMeans(k=n_segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment") for seed in range(n_starts)]

@@ -69,7 +69,7 @@ def spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
         n_patients=F.count("*"),
     )
     ranked = number_rows(spend, [-F.col("billed_cents"), "patient_key"], "position")
-    decile = F.floor((F.col("position") - 1) * 10 / max(measured["n_patients"], 1)) + 1
+    decile = F.floor((F.col("position") - 1) * 10 / max(measured.n_patients, 1)) + 1
     deciles = ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("n_patients"),
         F.min("billed_cents").alias("min_cents"),

@@ -4,6 +4,7 @@ from wardledger.plans.warehouse.runs import build_warehouse, refresh_warehouse,
 from wardledger.plans.warehouse.single_tables import (
     check_referential_integrity,
     dim_patients_snapshot,
+    fact_claims,
     fact_transactions,
     load_dim_date,
     load_dim_procedures,
@@ -16,6 +17,7 @@ __all__ = [
     "build_warehouse",
     "check_referential_integrity",
     "dim_patients_snapshot",
+    "fact_claims",
     "fact_transactions",
     "load_dim_date",
     "load_dim_procedures",

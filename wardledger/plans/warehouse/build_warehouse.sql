@@ -1,5 +1,5 @@
 -- uses: first_patient_load, load_dim_providers, load_dim_procedures, load_dim_date
--- uses: fact_transactions, fact_claims
+-- uses: fact_transactions, claim_fact_rows
 SELECT 'dim_patients' AS table_name, count(*) AS n_rows, count(DISTINCT patient_sk) AS n_patients,
     count(DISTINCT effective_date) AS n_days, 0::BIGINT AS n_unlinked, NULL::DOUBLE AS billed
 FROM first_patient_load
@@ -16,4 +16,4 @@ FROM fact_transactions
 UNION ALL
 SELECT 'fact_claims', count(*), count(DISTINCT patient_sk), count(DISTINCT service_date),
     count(*) - count(patient_sk + service_date_sk + paid_date_sk), NULL
-FROM fact_claims
+FROM claim_fact_rows

@@ -1,4 +1,4 @@
--- uses: fact_transactions, fact_claims, first_patient_keys
+-- uses: fact_transactions, claim_fact_rows, first_patient_keys
 -- uses: load_dim_providers, load_dim_procedures, load_dim_date
 WITH checks (fact_table, fact_key, dim_table) AS (
     VALUES
@@ -19,7 +19,7 @@ used AS (
     SELECT 'fact_claims',
         unnest(['patient_sk', 'service_date_sk', 'paid_date_sk']),
         unnest([patient_sk, service_date_sk, paid_date_sk])
-    FROM fact_claims
+    FROM claim_fact_rows
 ),
 known AS (
     SELECT 'dim_patients' AS dim_table, patient_sk AS sk FROM first_patient_keys

@@ -1,3 +1,4 @@
+-- The claims fact of a first load, with the columns of the known headings.
 -- uses: claim_records, first_patient_keys, load_dim_date
 WITH parsed AS (
     SELECT *,

@@ -1,4 +1,4 @@
--- uses: merge_patient_history, refreshed_patient_versions, charges, fact_claims
+-- uses: merge_patient_history, refreshed_patient_versions, charges, claim_fact_rows
 -- uses: load_dim_providers, load_dim_procedures, load_dim_date
 WITH renewed AS (SELECT patient_key FROM refreshed_patient_versions ANTI JOIN patient_history USING (patient_sk))
 SELECT 'dim_patients' AS table_name, count(*) AS n_rows, max(patient_sk) AS max_key,
@@ -17,4 +17,4 @@ FROM charges
 UNION ALL
 SELECT 'fact_claims', count(*), max(claim_sk),
     count(*) FILTER (lower(trim(unified_patient_id, $blank)) IN (FROM renewed)), NULL
-FROM fact_claims
+FROM claim_fact_rows

@@ -81,16 +81,21 @@ def load_fact_transactions(spark: SparkSession, data_dir: str, location: str | N
     return Warehouse(spark, location).table("fact_transactions").replace(fact).read()
 
 
-def load_fact_claims(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned."""
+def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the claims files with all its columns and its four keys, without storing it."""
     claims, patient_keys, days = in_parallel(
         spark,
         lambda: open_claims_folder(spark, unpack_claims_folder(spark, data_dir)).records(),
         lambda: star.first_load_patient_keys(read_patients(spark, data_dir)),
         lambda: star.date_dimension(read_transactions(spark, data_dir)),
     )
+    return star.claim_fact(claims, patient_keys, days)
+
+
+def load_fact_claims(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned."""
     table = Warehouse(spark, location).table("fact_claims")
-    return table.replace(star.claim_fact(claims, patient_keys, days)).read().select(*CLAIM_FACT_OVERVIEW)
+    return table.replace(fact_claims(spark, data_dir)).read().select(*CLAIM_FACT_OVERVIEW)
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,8 +94,8 @@ def start_claim_matching(
             of_visits=F.collect_set(_month_number("encounter_date")),
         )
         # Thirty days can reach two months on: from the end of January to the start of March.
-        claim_months = {month + step for month in months["of_visits"] for step in range(3)} | set(months["of_claims"])
-        visit_months = {month - step for month in months["of_claims"] for step in range(3)}
+        claim_months = {month + step for month in months.of_visits for step in range(3)} | set(months.of_claims)
+        visit_months = {month - step for month in months.of_claims for step in range(3)}
 
         new_claims = batch.where(F.isnotnull("claim_date")).select(*_MATCH, "batch_id")
         new_visits = batch.where(F.isnotnull("encounter_date")).select(*_VISIT, "encounter_date", "batch_id")
