@@ -16,6 +16,8 @@ from wardledger.session import in_parallel
 from wardledger.sources.extracts import read_transactions
 
 MEASURES = ("n_transactions", "billed", "days_since")
+# A measure that varies no more than this is constant but for floating point noise.
+NO_SPREAD = 1e-12
 
 
 def segment_patients(
@@ -42,17 +44,17 @@ def segment_patients(
             F.sum("amount").alias("billed"),
             F.datediff(F.lit(as_of), F.max(served)).alias("days_since"),
         ),
-        n_patients=F.count("*"),
         means=F.array(*map(F.avg, logs)),
         spreads=F.array(*map(F.stddev_pop, logs)),
     )
-    if not measured.n_patients:
-        return patients.withColumn("segment", F.lit(0))
-
     point = [
-        (value - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (value - mean) / spread
         for value, mean, spread in zip(logs, measured.means, measured.spreads)
+        if spread and spread > NO_SPREAD
     ]
+    if not point:
+        return patients.withColumn("segment", F.lit(0))
+
     points = patients.withColumn("features", array_to_vector(F.array(*point)))
     starts = [KMeans(k=n_segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment") for seed in range(n_starts)]
     models = in_parallel(spark, *[partial(start.fit, points) for start in starts])
