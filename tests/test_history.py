@@ -3,15 +3,14 @@
 from datetime import UTC, date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
 from wardledger import schemas
 from wardledger.functions.dates import utc_day
 from wardledger.functions.identity import unified_patient_id
 from wardledger.operators.history import Dimension, detect_changes, merge_history, prepare_history
-from wardledger.plans.history.loads import backfill_patient_history, last_update_per_day
-from wardledger.plans.history.upkeep import compact_patient_history
+from wardledger.plans.history import backfill_patient_history, compact_patient_history
+from wardledger.plans.history.updates import last_update_per_day
 from wardledger.plans.warehouse.load import store_patient_history
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize

@@ -11,7 +11,7 @@ from wardledger import schemas, streaming
 from wardledger.definitions import SqlDefinitions
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.sources.tables import Table
-from wardledger.streaming import claims, feeds, patients
+from wardledger.streaming import feeds, patients
 
 
 @pytest.mark.parametrize(
@@ -45,8 +45,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
         replay_folders(session, writers, start_until_done, deliveries)
 
     monkeypatch.setattr(Table, "append", append_and_crash_once)
-    for module in (feeds, claims):
-        monkeypatch.setattr(module, "replay_folders", replay_with_restarts)
+    monkeypatch.setattr(feeds, "replay_folders", replay_with_restarts)
     assert_matches_sql(getattr(streaming, name)(spark, rough_extract), SqlDefinitions().statement(name), rough_extract)
     assert crashes
 

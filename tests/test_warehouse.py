@@ -11,10 +11,9 @@ from tests.rough_extract import rough_tables
 from tests.support import rows_of, write_extract
 from wardledger import schemas
 from wardledger.plans import EXTRACT_DATE, incremental
-from wardledger.plans.warehouse.load import load_warehouse
+from wardledger.plans.warehouse.load import load_warehouse, sources_in
 from wardledger.plans.warehouse.model import STAR_TABLES, Warehouse
 from wardledger.plans.warehouse.reports import facts_per_patient_version
-from wardledger.plans.warehouse.runs import sources_in
 from wardledger.sources.extracts import hospitals_in
 from wardledger.sources.tables import Table
 

@@ -6,14 +6,16 @@ from pathlib import Path
 from typing import Any
 
 from wardledger.plans.warehouse.load import Sources
-from wardledger.sources.hospitals import DatabaseHospital, Hospital, ParquetHospital
+from wardledger.sources.hospitals import CsvHospital, DatabaseHospital, Hospital, ParquetHospital
+
+_FILE_FORMATS = {"parquet": ParquetHospital, "csv": CsvHospital}
 
 
 def read_sources(path: str | Path) -> Sources:
     """The sources that a file describes; `examples/sources.toml` shows every setting.
 
-    A hospital with a `url` is a database and any other a pair of Parquet extracts. Secrets stay out of the
-    file: `properties_from_env` names the environment variable that holds each connection property.
+    A hospital with a `url` is a database, and any other a pair of extracts in the given `format`. Secrets
+    stay out of the file: `properties_from_env` names the environment variable that holds each property.
     """
     settings = tomllib.loads(Path(path).read_text())
     hospitals = [_hospital(name, dict(entry)) for name, entry in settings.pop("hospitals").items()]
@@ -22,6 +24,9 @@ def read_sources(path: str | Path) -> Sources:
 
 def _hospital(name: str, entry: dict[str, Any]) -> Hospital:
     if "url" not in entry:
-        return ParquetHospital(name=name, **entry)
+        file_format = entry.pop("format", "parquet")
+        if file_format not in _FILE_FORMATS:
+            raise ValueError(f"{name}: the format must be {' or '.join(_FILE_FORMATS)}, not {file_format}")
+        return _FILE_FORMATS[file_format](name=name, **entry)
     secrets = {key: os.environ[variable] for key, variable in entry.pop("properties_from_env", {}).items()}
     return DatabaseHospital(name=name, properties=entry.pop("properties", {}) | secrets, **entry)

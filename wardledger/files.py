@@ -1,8 +1,23 @@
-"""Paths on any file system that Spark can reach, for the few things a DataFrame cannot do."""
+"""Writing Parquet, and paths on any file system for the few things that a DataFrame cannot do."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PARQUET_OPTIONS = {
+    # Small pages let a reader skip more of a sorted file, and make each of many daily files cheaper to open.
+    "parquet.page.size": 128 * 1024,
+    # Parquet checks its own pages, so a mounted folder needs no checksum file beside each data file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `df` to a new folder. An existing one is an error, so nothing is ever overwritten."""
+    df.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
 class StoragePath:

@@ -4,11 +4,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the one of that name."""
     return F.col(column) if isinstance(column, str) else column
 
 
@@ -20,3 +22,8 @@ def tuple_of(columns: Iterable[ColumnOrName]) -> Column:
 def nulls_last(*columns: ColumnOrName) -> list[Column]:
     """Ascending sort terms that put each column's nulls after its values."""
     return [term for column in map(as_column, columns) for term in (column.isNull(), column)]
+
+
+def json_constant(text: str, data_type: T.DataType | str) -> Column:
+    """A constant array or map from JSON text: one node in the plan, where `lit` makes one per element."""
+    return F.from_json(F.lit(text), data_type)

@@ -1,6 +1,6 @@
 """Dates and instants. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.functions.columns import ColumnOrName, as_column
-from wardledger.functions.text import empty_to_null, strip
+from wardledger.functions.text import strip
 
 SECONDS_PER_DAY = 86_400
 DAYS_PER_YEAR = 365
 
 # The accepted spellings: yyyy-MM-dd, optionally followed by a time, and MM/dd/yyyy. There is no year 0.
-_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d(?=[ T]|\z)"
-_US_DAY = r"\d\d/\d\d/(?!0000)\d{4}\z"
+_ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_US_DAY = r"\d\d/\d\d/(?!0000)\d{4}"
 
 
 def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
@@ -23,10 +23,12 @@ def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
 
     `other_formats` are Spark datetime patterns, tried in order after the two standard spellings.
     """
-    text = strip(text)
-    day = empty_to_null(F.regexp_extract(text, f"^(?:{_ISO_DAY}|{_US_DAY})", 0))
-    standard = F.regexp_replace(day, r"^(..)/(..)/(....)", "$3-$1-$2").try_cast(T.DateType())
-    return F.coalesce(standard, *[F.try_to_date(text, pattern) for pattern in other_formats])
+    text = as_column(text)
+    day = F.regexp_extract(strip(text), rf"^(?:{_ISO_DAY}(?=[ T]|\z)|{_US_DAY}\z)", 0)
+    respelled = F.regexp_replace(day, r"^(..)/(..)/(....)", "$3-$1-$2")
+    # Most values are plain ISO days already and skip the rewriting.
+    standard = F.when(text.rlike(rf"^{_ISO_DAY}\z"), text).otherwise(respelled).try_cast(T.DateType())
+    return F.coalesce(standard, *[F.try_to_date(strip(text), pattern) for pattern in other_formats])
 
 
 def utc_midnight(day: ColumnOrName | date) -> Column:
@@ -55,6 +57,13 @@ def to_day(column: ColumnOrName, data_type: T.DataType) -> Column:
     return parse_date(column.cast("string"))
 
 
+def is_among_days(column: str, days: Collection[date | None]) -> Column:
+    """Whether a date column holds one of `days`, where None stands for undated rows. It prunes partitions."""
+    literals = ", ".join(f"DATE '{day}'" for day in days if day is not None)
+    listed = F.isnotnull(column) & F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
+    return listed | F.isnull(column) if None in days else listed
+
+
 def age_on(day: Column | date, birth_date: ColumnOrName = "dob") -> Column:
     """Age in whole years of 365 days, so it rises a little before the birthday; negative before birth."""
     return F.floor(F.datediff(F.lit(day), birth_date) / DAYS_PER_YEAR).cast("int")

@@ -1,16 +1,23 @@
 """Patient keys, contact details and the hospital that a file belongs to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, as_column
-from wardledger.functions.text import digits, empty_to_null, fold
+from wardledger.functions.text import digits, first_match, fold, strip
 
 HOSPITAL_A = "hospital_a"
 HOSPITAL_B = "hospital_b"
 HOSPITALS = (HOSPITAL_A, HOSPITAL_B)
+# Unless a hospital says otherwise, its files are those that carry its name.
+FILE_MARKERS = {name: name for name in HOSPITALS}
+
+# Registers enter this day, or an earlier one, for a birth date that they do not know.
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+FIELD_STATES = ("usable", "missing", "blank", "invalid")
 
 # An email address: word characters, dots and hyphens around "@", then a dot and a final word.
 _WORD = r"\p{L}\p{N}_"
@@ -29,7 +36,7 @@ def patient_key() -> Column:
 
 def phone_digits(phone: ColumnOrName = "phone_number") -> Column:
     """The last ten digits, or null if there are fewer. The digits of an extension count among them."""
-    return empty_to_null(F.regexp_extract(digits(phone), r"\d{10}\z", 0))
+    return first_match(digits(phone), r"\d{10}\z")
 
 
 def format_phone(phone: ColumnOrName = "phone_number") -> Column:
@@ -39,7 +46,24 @@ def format_phone(phone: ColumnOrName = "phone_number") -> Column:
 
 def ssn_digits(ssn: ColumnOrName = "ssn") -> Column:
     """The nine digits of a social security number; null for other lengths and one-digit placeholders."""
-    return empty_to_null(F.regexp_extract(digits(ssn), r"^(?!(\d)\1{8})\d{9}\z", 0))
+    return first_match(digits(ssn), r"^(?!(\d)\1{8})\d{9}\z")
+
+
+def field_state(name: str, as_of: date) -> Column:
+    """Which of `FIELD_STATES` a patient field is in.
+
+    Invalid are phone numbers of fewer than ten digits, malformed and placeholder social security numbers,
+    and birth dates that are placeholders or lie after `as_of`.
+    """
+    value = F.col(name)
+    state = F.when(value.isNull(), "missing").when(strip(value.cast("string")) == "", "blank")
+    if name == "phone_number":
+        state = state.when(phone_digits(value).isNull(), "invalid")
+    elif name == "ssn":
+        state = state.when(ssn_digits(value).isNull(), "invalid")
+    elif name == "dob":
+        state = state.when((value <= PLACEHOLDER_BIRTH_DATE) | (value > as_of), "invalid")
+    return state.otherwise("usable")
 
 
 def is_valid_email(email: ColumnOrName = "email") -> Column:
@@ -47,7 +71,10 @@ def is_valid_email(email: ColumnOrName = "email") -> Column:
     return F.coalesce(as_column(email).rlike(_EMAIL), F.lit(False))
 
 
-def source_of_file(file_name: ColumnOrName = "file_name", sources: Sequence[str] = HOSPITALS) -> Column:
-    """The first of `sources` that a file's name mentions, in any case; null if it mentions none."""
+def source_of_file(file_name: ColumnOrName = "file_name", markers: Mapping[str, str] = FILE_MARKERS) -> Column:
+    """The first hospital whose marker occurs in a file's name, in any case; null if none does.
+
+    Every name contains the empty marker, so a last hospital with that one takes all remaining files.
+    """
     name = F.lower(file_name)
-    return F.coalesce(*[F.when(name.contains(source.lower()), source) for source in sources])
+    return F.coalesce(*[F.when(name.contains(marker.lower()), source) for source, marker in markers.items()])

@@ -24,9 +24,15 @@ def fold(text: ColumnOrName) -> Column:
 
 
 def empty_to_null(text: ColumnOrName) -> Column:
+    """Null instead of empty text."""
     return F.nullif(text, F.lit(""))
 
 
+def first_match(text: ColumnOrName, pattern: str) -> Column:
+    """The first part of the text that matches, or null. Unlike `regexp_substr` it searches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 0), 0)
+
+
 def digits(text: ColumnOrName) -> Column:
     """Only the characters 0 to 9."""
     return F.regexp_replace(text, "[^0-9]+", "")

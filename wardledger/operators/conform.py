@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardledger.functions.dates import to_day
 from wardledger.functions.identity import unified_patient_id
 from wardledger.functions.money import nan_to_null
 from wardledger.operators.joins import stack
@@ -16,11 +17,19 @@ def _spelling(name: str) -> str:
     return name.replace("_", "").lower()
 
 
+def _converted(field: T.StructField | None, data_type: T.DataType) -> Column:
+    if field is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, T.DateType):
+        return to_day(field.name, field.dataType)
+    return F.col(field.name).try_cast(data_type)
+
+
 def conform(df: DataFrame, schema: T.StructType, local_names: Mapping[str, str] | None = None) -> DataFrame:
     """Exactly the columns of `schema`, in its order and types: absent ones null, extra ones dropped.
 
     Case and underscores are ignored, so `PatientID` is found as `patient_id`. `local_names` gives the
-    source's own name for columns that differ by more than that.
+    source's own name for columns that differ by more than that. Values that cannot be read become null.
     """
     found = {_spelling(field.name): field for field in df.schema}
     columns = []
@@ -30,8 +39,7 @@ def conform(df: DataFrame, schema: T.StructType, local_names: Mapping[str, str]
         if field and (field.name, field.dataType) == (wanted.name, wanted.dataType):
             columns.append(wanted.name)
         else:
-            value = F.col(field.name) if field else F.lit(None)
-            columns.append(value.cast(wanted.dataType).alias(wanted.name))
+            columns.append(_converted(field, wanted.dataType).alias(wanted.name))
     return df.select(*columns)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import ColumnOrName, tuple_of
+from wardledger.operators.joins import lookup
+from wardledger.scratch import materialize
 
 
 def distinct_rows(df: DataFrame, count_as: str = "n_copies") -> DataFrame:
@@ -17,16 +19,22 @@ def distinct_rows(df: DataFrame, count_as: str = "n_copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(count_as))
 
 
-def keep_first(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column
-) -> DataFrame:
+def possible_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and the rare ones that only share its hash; materialized.
+
+    Where most keys are unique, counting eight bytes per row first leaves little for the exact comparison.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    return materialize(lookup(hashed, repeated, ["_hash"], "left_semi").drop("_hash"))
+
+
+def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column) -> DataFrame:
     """Each key's lowest row in `order_by` (null lowest), whole, plus `aggregates` over all its rows."""
     return _keep_one(F.min_by, df, keys, order_by, aggregates)
 
 
-def keep_last(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column
-) -> DataFrame:
+def keep_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], **aggregates: Column) -> DataFrame:
     """Each key's highest row in `order_by` (null lowest), whole, plus `aggregates` over all its rows."""
     return _keep_one(F.max_by, df, keys, order_by, aggregates)
 

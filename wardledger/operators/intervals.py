@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import stack
+from wardledger.operators.joins import lookup, stack
 from wardledger.scratch import materialize
 
-_NEVER = 2**31 - 1
+# Lengths in days of the blocks that periods are cut into. The longest reaches beyond the year 9999.
+_BLOCK_LENGTHS = [2**power for power in range(23)]
+_NEVER = _BLOCK_LENGTHS[-1]
 
 
 def best_covering_interval(points: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
@@ -16,28 +18,36 @@ def best_covering_interval(points: DataFrame, intervals: DataFrame, key: str) ->
     and a `value` that is greater the later the start. The result has `key`, `day` and `value`, which is null
     if no interval holds the day. Keys without any interval are left out.
 
-    Both sides are reduced to one row per key and day, so the calendar bounds every window, and one sweep
-    finds the latest start before each day. Only where that interval has ended while an earlier one is
-    still open does a join have to look further back.
+    One sweep finds the latest start before each day. Only where that interval has ended while an earlier
+    one is still open is there any need to look further back.
+    """
+    spans = intervals.select(key, "start", F.coalesce(F.unix_date("end"), F.lit(_NEVER)).alias("end"), "value")
+    swept = materialize(_sweep(points, spans, key))
+    overlapped = F.col("covered") & F.isnull("value")
+    further_back = _match_by_blocks(swept.where(overlapped).select(key, "day"), spans, key)
+    return swept.where(~overlapped).drop("covered").unionByName(further_back)
+
+
+def _sweep(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """Per asked day, whether it is `covered` at all, and the `value` of the latest start if that still holds.
+
+    Both sides are reduced to one row per key and day, so the calendar bounds every window.
     """
-    spans = intervals.select(
-        key, F.col("start").alias("day"), F.coalesce(F.unix_date("end"), F.lit(_NEVER)).alias("end"), "value"
-    )
     asked = points.dropna(subset=key).select(key, "day", F.lit(True).alias("asked"))
-    latest = F.when(F.isnotnull("day") & F.isnotnull("end"), F.struct("value", "end"))
+    started = F.when(F.isnotnull("day") & F.isnotnull("end"), F.struct("value", "end"))
     days = (
-        stack([spans, asked])
+        stack([spans.withColumnRenamed("start", "day"), asked])
         .groupBy(key, "day")
         .agg(
-            F.max(latest).alias("latest"),
-            F.max(latest["end"]).alias("reach"),
+            F.max(started).alias("latest"),
+            F.max(started["end"]).alias("reach"),
             F.count("end").alias("n_intervals"),
             F.bool_or("asked").alias("asked"),
         )
     )
     so_far = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     day_number, latest = F.unix_date("day"), F.max("latest").over(so_far)
-    swept = materialize(
+    return (
         days.withColumns(
             {
                 "value": F.when(latest["end"] > day_number, latest["value"]),
@@ -49,14 +59,27 @@ def best_covering_interval(points: DataFrame, intervals: DataFrame, key: str) ->
         .select(key, "day", "value", "covered")
     )
 
-    overlapped = F.col("covered") & F.isnull("value")
-    periods = spans.groupBy(key, F.col("day").alias("start"), "end").agg(F.max("value").alias("value"))
-    further_back = (
-        swept.where(overlapped)
-        .select(key, "day")
-        .join(periods, key)
-        .where((F.col("start") <= F.col("day")) & (F.col("end") > day_number))
+
+def _match_by_blocks(points: DataFrame, spans: DataFrame, key: str) -> DataFrame:
+    """The greatest `value` of the spans that hold each point, by an equi-join that is linear in both.
+
+    The calendar is divided into blocks of 1, 2, 4, ... days. A span is exactly covered by its first and
+    last whole block of each length, and a day lies in just one block of each length.
+    """
+    lengths, length = F.explode(F.lit(_BLOCK_LENGTHS)), F.col("length")
+    first_block, last_block = F.ceil(F.unix_date("start") / length), F.floor(F.col("end") / length) - 1
+    best_per_block = (
+        lookup(spans, points.select(key).distinct(), [key], "left_semi")
+        .withColumn("length", lengths)
+        .where(first_block <= last_block)
+        .withColumn("block", F.explode(F.array(first_block, last_block)))
+        .groupBy(key, "length", "block")
+        .agg(F.max("value").alias("value"))
+    )
+    return (
+        points.withColumn("length", lengths)
+        .withColumn("block", F.floor(F.unix_date("day") / length))
+        .join(best_per_block, [key, "length", "block"])
         .groupBy(key, "day")
         .agg(F.max("value").alias("value"))
     )
-    return swept.where(~overlapped).drop("covered").unionByName(further_back)

@@ -14,46 +14,55 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardledger.functions.columns import ColumnOrName, tuple_of
+from wardledger.functions.columns import ColumnOrName, json_constant, tuple_of
 
 ROWS_PER_SLICE_SETTING = "spark.wardledger.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 200_000
+# Slices shrink to keep all cores busy, but below this size cutting costs more than it saves.
+SMALLEST_USEFUL_SLICE = 20_000
+# Together these bound the sample, the cut points in the plan and the summaries that are broadcast.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
+def _count_slices(spark: SparkSession, n_rows: int) -> int:
+    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    for_all_cores = min(2 * spark.sparkContext.defaultParallelism, n_rows // SMALLEST_USEFUL_SLICE)
+    return min(max(math.ceil(n_rows / rows_per_slice), for_all_cores), MAX_SLICES)
+
+
 def _cut_points(df: DataFrame, position: Column, group: Column) -> list[Row]:
     """Positions that divide the rows into even slices, in order: each as `json`, with its `group`."""
     n_rows = df.count()
-    rows_per_slice = int(df.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    n_slices = min(math.ceil(n_rows / rows_per_slice), MAX_SLICES)
+    n_slices = _count_slices(df.sparkSession, n_rows)
     if n_slices <= 1:
         return []
-    stride = min(SAMPLES_PER_SLICE, rows_per_slice)
+    stride = min(SAMPLES_PER_SLICE, n_rows // n_slices)
     candidate = F.struct(position, F.to_json(position).alias("json"), group.alias("group"))
     picked = F.filter(F.sort_array(F.collect_list(candidate)), lambda _, i: (i + 1) % stride == 0)
-    sample = df.sample(min(1.0, n_slices * stride / n_rows), seed=0)
+    sample = df.sample(n_slices * stride / n_rows, seed=0)
     return sample.agg(picked.alias("cuts")).select(F.inline("cuts")).select("json", "group").collect()
 
 
 def _with_slice(df: DataFrame, position: Column, cuts: Sequence[Row]) -> DataFrame:
     """Add `_slice`, the number of cuts at or before the row's position; 0 where the position is null.
 
-    This is a binary search with one projection per level, which keeps it inside generated code.
+    This is a binary search with one projection per level, which keeps it inside generated code. The first
+    level holds the middle cut, the second the two quartile cuts, and so on; each adds one bit to `_slice`.
     """
     sliced = df.withColumns({"_position": position, "_slice": F.lit(0)})
     array_type = T.ArrayType(sliced.schema["_position"].dataType)
     for power in reversed(range(len(cuts).bit_length())):
         level = ",".join(cut.json for cut in cuts[2**power - 1 :: 2 ** (power + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{level}]"), array_type), "_slice")
+        middle = F.get(json_constant(f"[{level}]", array_type), "_slice")
         upper_half = F.when(middle <= F.col("_position"), 1).otherwise(0)
         sliced = sliced.withColumn("_slice", F.col("_slice") * 2 + upper_half)
     return sliced.drop("_position")
@@ -69,7 +78,7 @@ def number_rows(df: DataFrame, order_by: Sequence[ColumnOrName], name: str, afte
     sliced = _with_slice(df, position, cuts)
     sizes = dict(sliced.groupBy("_slice").count().collect()) if cuts else {}
     offsets = list(accumulate((sizes.get(i, 0) for i in range(len(cuts))), initial=after))
-    offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_slice")]
+    offset = json_constant(json.dumps(offsets), "array<bigint>")[F.col("_slice")]
     within_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order_by))
     return sliced.withColumn(name, offset + within_slice).drop("_slice")
 
@@ -99,6 +108,7 @@ class OrderedGroups:
         return cls(_with_slice(marked, F.when(F.col("_is_hot"), position), hot_cuts), keys, order_by, bool(hot_keys))
 
     def rows(self) -> DataFrame:
+        """The input's rows with the columns added so far."""
         return self._sliced.drop("_slice", "_is_hot")
 
     def with_running_sums(self, **terms: Column) -> OrderedGroups:
@@ -116,16 +126,24 @@ class OrderedGroups:
 
     def with_previous(self, *columns: ColumnOrName) -> OrderedGroups:
         """Add the struct `previous` with these columns of the key's preceding row; null in its first."""
-        value = F.struct(*columns)
-        lagged = self._sliced.withColumn("previous", F.lag(value).over(self._within_slice()))
+        return self._with_neighbour("previous", F.struct(*columns), shift=F.lag, edge_row=F.max_by)
+
+    def with_next(self, *columns: ColumnOrName) -> OrderedGroups:
+        """Add the struct `next` with these columns of the key's following row; null in its last."""
+        return self._with_neighbour("next", F.struct(*columns), shift=F.lead, edge_row=F.min_by)
+
+    def _with_neighbour(
+        self, name: str, value: Column, shift: Callable[..., Column], edge_row: Callable[..., Column]
+    ) -> OrderedGroups:
+        shifted = self._sliced.withColumn(name, shift(value).over(self._within_slice()))
         if self._has_hot_keys:
-            last_rows = self._summaries(F.max_by(value, tuple_of(self._order_by)).alias("_last"))
-            lagged = (
-                self._with_carry(lagged, last_rows, F.lag("_last").over(self._across_slices()))
-                .withColumn("previous", F.coalesce("previous", "_carry"))
+            edges = self._summaries(edge_row(value, tuple_of(self._order_by)).alias("_edge"))
+            shifted = (
+                self._with_carry(shifted, edges, shift("_edge").over(self._across_slices()))
+                .withColumn(name, F.coalesce(name, "_carry"))
                 .drop("_carry")
             )
-        return replace(self, _sliced=lagged)
+        return replace(self, _sliced=shifted)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self._keys, "_slice").orderBy(*self._order_by)

@@ -97,13 +97,18 @@ def describe_procedures(df: DataFrame, descriptions: DataFrame) -> DataFrame:
     return lookup(coded, descriptions, ["procedure_code"]).fillna({"procedure_description": UNKNOWN_PROCEDURE})
 
 
+def billed_codes(transactions: DataFrame) -> DataFrame:
+    """Every transaction's `procedure_code` as stripped text."""
+    return transactions.select(strip(F.col("procedure_code").cast("string")).alias("procedure_code"))
+
+
 def procedure_keys(transactions: DataFrame) -> DataFrame:
-    """The billed procedure codes as text, numbered. Null is a member."""
-    codes = transactions.select(strip(F.col("procedure_code").cast("string")).alias("procedure_code"))
-    return number_members(codes, "procedure_sk")
+    """The distinct `billed_codes`, numbered. Null is a member."""
+    return number_members(billed_codes(transactions), "procedure_sk")
 
 
 def procedure_dimension(transactions: DataFrame, procedure_lookup: DataFrame) -> DataFrame:
+    """The `procedure_keys` with their descriptions. Codes that were never billed get no row."""
     return describe_procedures(procedure_keys(transactions), procedure_descriptions(procedure_lookup))
 
 
@@ -113,8 +118,13 @@ def observed_dates(df: DataFrame, columns: Sequence[str] = TRANSACTION_DATES) ->
 
 
 def date_dimension(df: DataFrame, columns: Sequence[str] = TRANSACTION_DATES) -> DataFrame:
-    """The days that occur in the columns, with calendar fields. Monday is day 0 of the week."""
-    return number_members(observed_dates(df, columns), "date_sk").withColumns(
+    """The days that occur in the columns, numbered and described. Gaps are not filled."""
+    return describe_dates(number_members(observed_dates(df, columns), "date_sk"))
+
+
+def describe_dates(days: DataFrame) -> DataFrame:
+    """Add the calendar fields of `date`. Monday is day 0 of the week."""
+    return days.withColumns(
         {
             "year": F.year("date"),
             "month": F.month("date"),
@@ -130,6 +140,11 @@ def current_patient_keys(history: DataFrame) -> DataFrame:
     return current_versions(history).select("patient_key", "patient_sk")
 
 
+def all_patient_keys(history: DataFrame) -> DataFrame:
+    """`patient_key` to the `patient_sk` of every version. A fact joined to this appears once per version."""
+    return PATIENT.keyed(history).select("patient_key", "patient_sk")
+
+
 def first_load_patient_keys(patients: DataFrame) -> DataFrame:
     """`patient_key` to `patient_sk` as a first load assigns them, without building the dimension."""
     return number_members(PATIENT.keyed(patients).select("patient_key"), "patient_sk")
@@ -173,14 +188,18 @@ def add_claim_keys(claims: DataFrame, patient_keys: DataFrame, dim_date: DataFra
     return claims.transform(add_patient_sk, patient_keys).transform(add_date_keys, dim_date, CLAIM_DATES)
 
 
+def number_claims(claims: DataFrame) -> DataFrame:
+    """Claim records with their dates read and their own `claim_sk` in front."""
+    # A hash of the record settles ties repeatably without sorting on long remarks, and the stored row id
+    # lets even a large group of identical records be numbered by several tasks.
+    content = F.xxhash64(*nulls_last(*sorted(claims.columns)))
+    tie_breakers = {"_content": content, "_id": F.monotonically_increasing_id()}
+    records = materialize(parse_dates(claims, CLAIM_DATES).withColumns(tie_breakers))
+    leading = [name for name in CLAIM_ORDER if name in claims.columns]
+    numbered = number_rows(records, [*nulls_last(*leading), *tie_breakers], "claim_sk")
+    return numbered.select("claim_sk", *claims.columns)
+
+
 def claim_fact(claims: DataFrame, patient_keys: DataFrame, dim_date: DataFrame) -> DataFrame:
     """One row per claim record with all its columns, its own `claim_sk`, and patient and date keys."""
-    # The stored row id lets even a large group of identical records be numbered by several tasks.
-    records = materialize(parse_dates(claims, CLAIM_DATES).withColumn("_id", F.monotonically_increasing_id()))
-    leading = [name for name in CLAIM_ORDER if name in claims.columns]
-    others = sorted(set(claims.columns) - set(leading))
-    date_keys = [f"{name}_sk" for name in CLAIM_DATES if name in claims.columns]
-    numbered = number_rows(records, [*nulls_last(*leading), *others, "_id"], "claim_sk")
-    return add_claim_keys(numbered, patient_keys, dim_date).select(
-        "claim_sk", *claims.columns, "unified_patient_id", "patient_sk", *date_keys
-    )
+    return add_claim_keys(number_claims(claims), patient_keys, dim_date)

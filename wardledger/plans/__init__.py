@@ -1,8 +1,10 @@
-"""Batch jobs, grouped by subject.
+"""Batch work, grouped by subject.
 
-A job is a function `(spark, data_dir, ...) -> DataFrame` over an extract folder; each subpackage lists its
-jobs in `__all__`. Jobs that store tables take a `location`, and use scratch space if none is given. Where
-SQL can state a job's result, a DuckDB file of the same name lies beside it and the tests compare the two.
+In each subject the logic takes and returns DataFrames, so it runs on data from anywhere. Its module `jobs`
+holds the entry points `(spark, data_dir, ...) -> DataFrame`, which only read an extract folder and store
+results. Jobs that store tables take a `location`, and use scratch space if none is given.
+
+Where SQL can state a job's result, a DuckDB file of the same name lies beside it and the tests compare the two.
 """
 
 from datetime import date

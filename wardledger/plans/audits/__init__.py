@@ -1,15 +1,23 @@
 """Checks of the sources, and charges and providers that need a closer look."""
 
-from wardledger.plans.audits.charges import audit_sample, charge_outliers, duplicate_charges
-from wardledger.plans.audits.completeness import profile_transaction_columns, row_count_audit
-from wardledger.plans.audits.providers import provider_billing_anomalies
-from wardledger.plans.audits.reconciliation import encounter_billing_gaps, reconcile_claims
+from wardledger.plans.audits.jobs import (
+    audit_sample,
+    charge_outliers,
+    duplicate_charges,
+    encounter_billing_gaps,
+    patient_field_quality,
+    profile_transaction_columns,
+    provider_billing_anomalies,
+    reconcile_claims,
+    row_count_audit,
+)
 
 __all__ = [
     "audit_sample",
     "charge_outliers",
     "duplicate_charges",
     "encounter_billing_gaps",
+    "patient_field_quality",
     "profile_transaction_columns",
     "provider_billing_anomalies",
     "reconcile_claims",

@@ -1,43 +1,42 @@
 """Single charges that deserve a second look."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import nulls_last, tuple_of
 from wardledger.functions.money import is_price
 from wardledger.functions.text import fold
+from wardledger.operators.dedup import possible_repeats
 from wardledger.operators.joins import lookup
 from wardledger.operators.medians import middle_values
-from wardledger.sources.extracts import read_transactions
 
 SAME_CHARGE = ("source", "encounter_id", "patient_id", "service_date", "procedure_code", "amount")
 
 
-def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find charges entered again under another id, each with the id of the earliest entry."""
-    charges = (
-        read_transactions(spark, data_dir)
-        .where(F.col("amount") > 0)
+def repeated_entries(transactions: DataFrame) -> DataFrame:
+    """The charges that agree with an earlier entry in all of `SAME_CHARGE`, each with that `original_id`."""
+    suspects = possible_repeats(
+        transactions.where(F.col("amount") > 0)
         .dropna(subset=SAME_CHARGE)
         .withColumn("patient_id", fold("patient_id"))
+        .select(*SAME_CHARGE, "transaction_id", "insert_date"),
+        SAME_CHARGE,
     )
     entry_order = tuple_of([*nulls_last("insert_date"), "transaction_id"])
-    repeated = (
-        charges.groupBy(*SAME_CHARGE)
-        .agg(F.min_by("transaction_id", entry_order).alias("original_id"), F.count("*").alias("n_alike"))
-        .where(F.col("n_alike") > 1)
+    originals = suspects.groupBy(*SAME_CHARGE).agg(
+        F.min_by("transaction_id", entry_order).alias("original_id"), F.count("*").alias("n_alike")
     )
     return (
-        lookup(charges, repeated, SAME_CHARGE, "inner")
+        lookup(suspects, originals, SAME_CHARGE, "inner")
         .where(F.col("transaction_id") != F.col("original_id"))
         .select("source", "transaction_id", "original_id", "amount", "n_alike")
     )
 
 
-def charge_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
-    """Flag charges above `factor` times the exact lower median of their procedure at that hospital."""
+def far_above_median(transactions: DataFrame, factor: float) -> DataFrame:
+    """The charges above `factor` times the exact lower median of their procedure at that hospital."""
     peers = ["source", "procedure_code"]
-    charges = read_transactions(spark, data_dir).where(is_price() & F.isnotnull("procedure_code"))
+    charges = transactions.where(is_price() & F.isnotnull("procedure_code"))
     medians = middle_values(charges, peers, "amount").withColumnsRenamed({"lower": "median_amount", "n": "n_peers"})
     return (
         lookup(charges, medians, peers, "inner")
@@ -47,18 +46,17 @@ def charge_outliers(spark: SparkSession, data_dir: str, factor: float = 5.0) ->
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, per_provider: int = 5, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample of each provider's charges, weighted to stand for all of them.
+def sample_per_provider(transactions: DataFrame, per_provider: int, seed: int) -> DataFrame:
+    """Up to `per_provider` random charges of each provider, with the `weight` of charges that each stands for.
 
     The draw takes the lowest hashes of the transaction id, so it does not depend on the order of rows.
     Spark applies the rank limit in every task before the shuffle, so busy providers cost no more there.
     """
     stratum = ["source", "provider_id"]
-    charges = read_transactions(spark, data_dir)
     lottery = F.xxhash64(F.lit(seed), "source", "transaction_id")
     place = F.row_number().over(Window.partitionBy(*stratum).orderBy(lottery, "transaction_id"))
-    drawn = charges.withColumn("place", place).where(F.col("place") <= per_provider)
-    sizes = charges.groupBy(*stratum).agg(F.count("*").alias("n_stratum"))
+    drawn = transactions.withColumn("place", place).where(F.col("place") <= per_provider)
+    sizes = transactions.groupBy(*stratum).agg(F.count("*").alias("n_stratum"))
     weight = F.col("n_stratum") / F.least("n_stratum", F.lit(per_provider))
     return lookup(drawn, sizes, stratum, match_nulls=True).select(
         "source", "transaction_id", "provider_id", "amount", "n_stratum", weight.alias("weight")

@@ -1,24 +1,25 @@
-"""How much the sources delivered, and in what state."""
+"""In what state the hospitals deliver their patient records."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from wardledger.functions.identity import HOSPITALS
-from wardledger.operators.joins import stack
-from wardledger.operators.quality import profile_columns, row_counts
-from wardledger.sources.claim_files import judge_files
-from wardledger.sources.extracts import hospitals_in, read_extract, read_patients, read_transactions
+from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows of each source, accepted claims file and union, and the patient ids that repeat."""
-    claim_files = judge_files(read_extract(spark, data_dir, "claim_lines"))
-    return row_counts(read_patients(spark, data_dir), read_transactions(spark, data_dir), claim_files, HOSPITALS)
+from wardledger.functions.identity import FIELD_STATES, field_state
+from wardledger.operators.history import PATIENT
 
 
-def profile_transaction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each hospital's transaction columns: nulls, distinct values, heaviest value and padding."""
-    return stack(
-        profile_columns(hospital.transactions(spark)).select(F.lit(hospital.name).alias("source"), "*")
-        for hospital in hospitals_in(data_dir)
+def field_states(patients: DataFrame, as_of: date) -> DataFrame:
+    """Per hospital and tracked `field`, the number of uncleaned records in each state, and the usable share."""
+    # There are few combinations of states, so counting those first leaves next to nothing to unpivot.
+    patterns = patients.groupBy("source", *[field_state(name, as_of).alias(name) for name in PATIENT.tracked]).count()
+    count = F.col("count")
+    in_state = {state: F.sum(F.when(F.col("state") == state, count).otherwise(0)) for state in FIELD_STATES}
+    return (
+        patterns.unpivot(["source", "count"], PATIENT.tracked, "field", "state")
+        .groupBy("source", "field")
+        .agg(
+            *[n_records.alias(f"n_{state}") for state, n_records in in_state.items()],
+            (in_state["usable"] / F.sum(count)).alias("usable_share"),
+        )
     )

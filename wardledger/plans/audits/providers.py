@@ -7,14 +7,13 @@ Each departure is divided by the spread to be expected from chance, given the pr
 ordinary spread between providers. So neither a handful of odd charges nor sheer volume raises a score.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import is_price
 from wardledger.operators.joins import lookup
 from wardledger.operators.star import UNKNOWN_SPECIALIZATION, add_specialization
-from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_extract, read_transactions
+from wardledger.scratch import materialize, measure
 
 PEER_GROUP = ("source", "specialization")
 MEASURES = ("price", "mix", "denial")
@@ -104,6 +103,18 @@ def _departures(providers: DataFrame) -> DataFrame:
     )
 
 
+def _z_scores(departures: DataFrame) -> dict[str, Column]:
+    """Each measure's gap, in units of its noise plus the ordinary spread between providers."""
+    gaps, noises = ({name: F.col(f"{name}_{part}") for name in MEASURES} for part in ("gap", "noise"))
+    # A median, so that the outliers being looked for do not widen the ordinary spread.
+    beyond_chance = {name: gaps[name] ** 2 / _MEDIAN_SQUARED_NORMAL - noises[name] for name in MEASURES}
+    ordinary = measure(departures, **{name: F.percentile_approx(value, 0.5) for name, value in beyond_chance.items()})
+    spreads = {name: F.sqrt(F.abs(noises[name]) + max(ordinary[name] or 0.0, 1e-12)) for name in MEASURES}
+    scores = {f"{name}_z": F.coalesce(F.try_divide(gaps[name], spreads[name]), F.lit(0.0)) for name in MEASURES}
+    # A mix can only be unusually far from the peers', not unusually near.
+    return scores | {"mix_z": F.greatest(scores["mix_z"], F.lit(0.0))}
+
+
 def score_providers(transactions: DataFrame, providers: DataFrame) -> DataFrame:
     """Per provider: price, procedure mix and denials against the peers, as z-scores and one `anomaly_score`.
 
@@ -111,19 +122,7 @@ def score_providers(transactions: DataFrame, providers: DataFrame) -> DataFrame:
     peers to compare with scores 0. `main_reason` names the measure that contributes most.
     """
     departures = materialize(_departures(_provider_totals(_procedure_totals(transactions, providers))))
-    gaps, noises = ({name: F.col(f"{name}_{part}") for name in MEASURES} for part in ("gap", "noise"))
-    # A median, so that the outliers being looked for do not widen the ordinary spread.
-    ordinary = departures.agg(
-        *[F.percentile_approx(gaps[name] ** 2 / _MEDIAN_SQUARED_NORMAL - noises[name], 0.5).alias(name) for name in MEASURES]
-    ).first()
-    z_scores = {
-        f"{name}_z": F.coalesce(
-            F.try_divide(gaps[name], F.sqrt(F.abs(noises[name]) + max(ordinary[name] or 0.0, 1e-12))), F.lit(0.0)
-        )
-        for name in MEASURES
-    }
-    # A mix can only be unusually far from the peers', not unusually near.
-    z_scores["mix_z"] = F.greatest(z_scores["mix_z"], F.lit(0.0))
+    z_scores = _z_scores(departures)
     score = F.sqrt(sum(F.col(name) ** 2 for name in z_scores))
     largest = F.greatest(*[F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in MEASURES])
     return departures.withColumns(z_scores).select(
@@ -138,8 +137,3 @@ def score_providers(transactions: DataFrame, providers: DataFrame) -> DataFrame:
         score.alias("anomaly_score"),
         F.when(score > 0, largest["name"]).alias("main_reason"),
     )
-
-
-def provider_billing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score providers by how far their prices, procedure mix and denials depart from their peers'."""
-    return score_providers(read_transactions(spark, data_dir), read_extract(spark, data_dir, "providers"))

@@ -1,28 +1,27 @@
 """Checking the charges against the claims and the visits. Charges are totalled before any join."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import billed_cents, cents
 from wardledger.functions.text import fold
 from wardledger.operators.dedup import keep_last
-from wardledger.sources.extracts import read_extract, read_transactions
 
 
-def reconcile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each claim's last reported amount with the charges billed under it."""
+def claims_against_charges(claims: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per claim id on either side, the last reported amount, the charges billed under it and the `outcome`.
+
+    That is `agreed` or `differs`, or `not_claimed` or `no_charges` if a side is missing.
+    """
     charges = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("claim_id"))
+        transactions.where(F.isnotnull("claim_id"))
         .groupBy("claim_id")
         .agg(F.count("*").alias("n_charges"), F.sum(cents("amount")).alias("charged_cents"))
     )
-    reports = (
-        read_extract(spark, data_dir, "claims")
-        .where(F.isnotnull("claim_id"))
-        .select("claim_id", "received_at", cents("claim_amount").alias("claimed_cents"))
+    reports = claims.where(F.isnotnull("claim_id")).select(
+        "claim_id", "received_at", cents("claim_amount").alias("claimed_cents")
     )
-    claims = keep_last(reports, ["claim_id"], ["received_at", "claimed_cents"]).drop("received_at")
+    latest = keep_last(reports, ["claim_id"], ["received_at", "claimed_cents"]).drop("received_at")
     difference = F.col("claimed_cents") - F.col("charged_cents")
     outcome = (
         F.when(F.isnull("claimed_cents"), "not_claimed")
@@ -31,18 +30,17 @@ def reconcile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("differs")
     )
     return (
-        charges.join(claims, "claim_id", "full")
+        charges.join(latest, "claim_id", "full")
         .fillna({"n_charges": 0})
         .withColumns({"difference_cents": difference, "outcome": outcome})
     )
 
 
-def encounter_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find visits never billed, charges without a visit, and charges filed under another patient."""
+def visits_against_charges(encounters: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The visit ids with an `issue`: `unbilled`, `no_encounter` or `patient_mismatch`."""
     visit = ["source", "encounter_id"]
     charges = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("encounter_id"))
+        transactions.where(F.isnotnull("encounter_id"))
         .withColumn("patient", fold("patient_id"))
         .groupBy(*visit)
         .agg(
@@ -52,7 +50,7 @@ def encounter_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("patient").alias("greatest_patient"),
         )
     )
-    encounters = read_extract(spark, data_dir, "encounters").select(
+    visits = encounters.select(
         *visit, "encounter_date", fold("patient_id").alias("patient"), F.lit(True).alias("took_place")
     )
     # Some charge names another patient exactly if the least or the greatest of them does.
@@ -63,7 +61,7 @@ def encounter_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(mismatch, "patient_mismatch")
     )
     return (
-        encounters.join(charges, visit, "full")
+        visits.join(charges, visit, "full")
         .select(*visit, issue.alias("issue"), "encounter_date", "n_charges", "billed_cents")
         .where(F.isnotnull("issue"))
         .fillna(0, ["n_charges", "billed_cents"])

@@ -1,7 +1,6 @@
 """How patients use the hospitals."""
 
-from wardledger.plans.care.referrals import provider_referral_rank
-from wardledger.plans.care.visits import care_episodes, patient_cohorts, readmissions
+from wardledger.plans.care.jobs import care_episodes, patient_cohorts, provider_referral_rank, readmissions
 
 __all__ = [
     "care_episodes",

@@ -1,6 +1,6 @@
 """How patients move from one provider to the next."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import total
@@ -11,9 +11,12 @@ from wardledger.plans.care.visits import dated_visits
 from wardledger.scratch import materialize
 
 
-def provider_referral_rank(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
-    """Rank providers by PageRank over referrals: a patient's consecutive visits to different providers."""
-    visits = dated_visits(spark, data_dir).where(F.isnotnull("provider_id"))
+def referral_centrality(encounters: DataFrame, within_days: int) -> DataFrame:
+    """Each provider's referrals in and out, and their PageRank `score` over all referrals.
+
+    A referral is two consecutive visits of a patient to different providers, at most `within_days` apart.
+    """
+    visits = dated_visits(encounters).where(F.isnotnull("provider_id"))
     is_referral = (F.col("previous.provider_id") != F.col("provider_id")) & (
         F.datediff("encounter_date", "previous.encounter_date") <= within_days
     )
@@ -28,5 +31,6 @@ def provider_referral_rank(spark: SparkSession, data_dir: str, within_days: int
     referrals = arrivals.where(F.isnotnull("src"))
     incoming = arrivals.select(F.col("dst").alias("node"), F.col("weight").alias("n_in"))
     outgoing = referrals.select(F.col("src").alias("node"), F.col("weight").alias("n_out"))
-    providers = stack([incoming, outgoing]).groupBy("node").agg(total("n_in").alias("n_in"), total("n_out").alias("n_out"))
+    totals = [total(name).alias(name) for name in ("n_in", "n_out")]
+    providers = stack([incoming, outgoing]).groupBy("node").agg(*totals)
     return providers.join(page_rank(providers, referrals), "node").withColumnRenamed("node", "provider_id")

@@ -4,7 +4,7 @@ Visits are first reduced to one row per patient and day or month, so the calenda
 set here, house accounts included.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import calendar_months_between
@@ -12,19 +12,17 @@ from wardledger.functions.identity import patient_key
 from wardledger.functions.money import billed_cents, total
 from wardledger.functions.text import fold
 from wardledger.operators.joins import lookup
-from wardledger.sources.extracts import read_extract, read_transactions
 
 
-def dated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def dated_visits(encounters: DataFrame) -> DataFrame:
     """The encounters that have a patient and a date, with `patient_key`."""
-    encounters = read_extract(spark, data_dir, "encounters")
     return encounters.where(F.isnotnull("patient_id") & F.isnotnull("encounter_date")).select("*", patient_key())
 
 
-def readmissions(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
-    """Measure how often an inpatient visit is followed by another on a later day, by department and quarter."""
+def readmission_rates(encounters: DataFrame, within_days: int) -> DataFrame:
+    """Per department and quarter, the inpatient visits and those followed by another 1 to `within_days` later."""
     patient_day = ["patient_key", "encounter_date"]
-    admissions = dated_visits(spark, data_dir).where(fold("encounter_type") == "inpatient")
+    admissions = dated_visits(encounters).where(fold("encounter_type") == "inpatient")
     next_day = F.lead("encounter_date").over(Window.partitionBy("patient_key").orderBy("encounter_date"))
     days = (
         admissions.select(*patient_day)
@@ -40,14 +38,14 @@ def readmissions(spark: SparkSession, data_dir: str, within_days: int = 30) -> D
     )
 
 
-def care_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 30) -> DataFrame:
-    """Group each patient's visits into episodes of care, split at long gaps, and price each episode."""
+def priced_episodes(encounters: DataFrame, transactions: DataFrame, max_gap_days: int) -> DataFrame:
+    """Each patient's runs of visits at most `max_gap_days` apart, numbered, with what was billed for them."""
     visit = ["source", "encounter_id"]
-    charges = read_transactions(spark, data_dir).groupBy(*visit).agg(billed_cents())
+    charges = transactions.groupBy(*visit).agg(billed_cents())
     by_day = Window.partitionBy("patient_key").orderBy("encounter_date")
     gap = F.datediff("encounter_date", F.lag("encounter_date").over(by_day))
     return (
-        dated_visits(spark, data_dir)
+        dated_visits(encounters)
         .join(charges, visit, "left")
         .groupBy("patient_key", "encounter_date")
         .agg(F.count("*").alias("n_encounters"), total("billed_cents").alias("billed_cents"))
@@ -63,12 +61,12 @@ def care_episodes(spark: SparkSession, data_dir: str, max_gap_days: int = 30) ->
     )
 
 
-def patient_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow patients from the month of their first visit and count how many return in each later month."""
+def return_rates(encounters: DataFrame) -> DataFrame:
+    """Per month of first visit and number of months after it, the share of those patients who were seen."""
     # Everyone in a cohort is active in its first month, so that month has the cohort's largest count.
     n_cohort = F.max("n_active").over(Window.partitionBy("cohort_month"))
     return (
-        dated_visits(spark, data_dir)
+        dated_visits(encounters)
         .groupBy("patient_key")
         .agg(F.collect_set(F.trunc("encounter_date", "month")).alias("months"))
         .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))

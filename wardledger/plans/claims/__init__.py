@@ -1,15 +1,17 @@
 """The life of claims and what is billed on them."""
 
-from wardledger.plans.claims.bundles import frequent_procedure_sets
-from wardledger.plans.claims.lifecycle import (
+from wardledger.plans.claims.jobs import (
     claim_first_pass_rate,
     claim_resubmission_chains,
+    denial_recovery,
+    frequent_procedure_sets,
     latest_claim_state,
 )
 
 __all__ = [
     "claim_first_pass_rate",
     "claim_resubmission_chains",
+    "denial_recovery",
     "frequent_procedure_sets",
     "latest_claim_state",
 ]

@@ -4,24 +4,23 @@ import json
 import math
 
 from pyspark.ml.fpm import PrefixSpan
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import json_constant
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_transactions
 
 
-def frequent_procedure_sets(
-    spark: SparkSession, data_dir: str, max_codes: int = 4, min_claims: int = 5, one_claim_in: int = 500
-) -> DataFrame:
-    """Find sets of procedures that are often on one claim, as candidates for bundles, with exact counts.
+def billed_together(transactions: DataFrame, max_codes: int, min_claims: int, one_claim_in: int) -> DataFrame:
+    """The sets of two to `max_codes` procedures that are often on one claim, with exact counts.
 
     A set must be on `min_claims` claims and on one claim in `one_claim_in`. `lift` is how much more often
     it occurs than if its codes were billed independently. A basket holds each code once, so the code list
     bounds its size however many charges a claim has.
     """
-    charges = read_transactions(spark, data_dir).where(F.isnotnull("claim_id") & F.isnotnull("procedure_code"))
-    baskets = materialize(charges.groupBy("claim_id").agg(F.collect_set("procedure_code").alias("codes")).drop("claim_id"))
+    charges = transactions.where(F.isnotnull("claim_id") & F.isnotnull("procedure_code"))
+    per_claim = charges.groupBy("claim_id").agg(F.collect_set("procedure_code").alias("codes"))
+    baskets = materialize(per_claim.select("codes"))
     n_baskets = max(baskets.count(), 1)
     needed = max(min_claims, math.ceil(n_baskets / one_claim_in))
 
@@ -29,7 +28,7 @@ def frequent_procedure_sets(
     tallies = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
     frequent = dict(tallies.where(F.col("count") >= needed).collect())
     supports = {code: n_claims / n_baskets for code, n_claims in frequent.items()}
-    support_of = F.from_json(F.lit(json.dumps(supports)), "map<string, double>")
+    support_of = json_constant(json.dumps(supports), "map<string, double>")
 
     trimmed = baskets.select(F.filter("codes", lambda code: code.isin(list(frequent))).alias("codes"))
     sets = _frequent_sets(trimmed.where(F.size("codes") > 1), needed, max_codes)

@@ -1,19 +1,18 @@
 """From weekly claim reports to the state and the ancestry of each claim."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.money import cents, total
 from wardledger.functions.text import fold
 from wardledger.operators.graphs import trace_roots
 from wardledger.operators.joins import lookup
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_extract
 
 ACCEPTED_STATUSES = ("paid", "partial")
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    claims = read_extract(spark, data_dir, "claims")
+def _reports(claims: DataFrame) -> DataFrame:
     return claims.where(F.isnotnull("claim_id")).withColumn("status", fold("claim_status"))
 
 
@@ -22,10 +21,10 @@ def _last_report() -> Column:
     return F.max(F.struct("received_at", "paid_amount", "claim_amount", "status")).alias("last")
 
 
-def latest_claim_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the weekly reports to each claim's present status and amounts."""
-    claims = (
-        _reports(spark, data_dir)
+def present_states(claims: DataFrame) -> DataFrame:
+    """One row per claim, with the status and amounts of its latest report and when it was first reported."""
+    states = (
+        _reports(claims)
         .groupBy("claim_id")
         .agg(
             _last_report(),
@@ -34,12 +33,12 @@ def latest_claim_state(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     latest = [f"last.{name}" for name in ("status", "claim_amount", "paid_amount", "received_at")]
-    return claims.select("claim_id", *latest, "first_received_at", "n_files")
+    return states.select("claim_id", *latest, "first_received_at", "n_files")
 
 
-def claim_first_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per payor how many original claims are accepted at once and how many denials are sent again."""
-    reports = _reports(spark, data_dir)
+def first_pass_outcomes(claims: DataFrame) -> DataFrame:
+    """Per payor, the original claims: how many were accepted, denied, and denied and then sent again."""
+    reports = _reports(claims)
     originals = (
         reports.groupBy("claim_id")
         .agg(_last_report(), F.min("payor_id").alias("payor_id"), F.count("prior_claim_id").alias("n_priors"))
@@ -64,25 +63,66 @@ def claim_first_pass_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def claim_resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every claim back through any number of resubmissions to the original.
+def _with_roots(claims: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per claim with `aggregates` of its reports, the `parent` it names, `root_claim_id` and `depth`."""
+    parent = F.min("prior_claim_id").alias("parent")
+    nodes = materialize(_reports(claims).groupBy(F.col("claim_id").alias("node")).agg(parent, *aggregates))
+    links = nodes.join(nodes.select(F.col("node").alias("parent")), "parent", "left_semi")
+    is_root = F.isnull("has_parent")
+    return (
+        nodes.join(trace_roots(links).withColumn("has_parent", F.lit(True)), "node", "left")
+        .withColumns(
+            {
+                "root_claim_id": F.when(is_root, F.col("node")).otherwise(F.col("root")),
+                "depth": F.when(is_root, 0).otherwise(F.col("depth").cast("int")),
+            }
+        )
+        .withColumnRenamed("node", "claim_id")
+    )
+
+
+def ancestry(claims: DataFrame) -> DataFrame:
+    """Each claim's original, the number of resubmissions since then, and the size of that original's family.
 
     A chain is `broken` if its root names a prior claim that is not in the archive. Claims whose ancestry
     never ends are `looped` and have no root.
     """
-    priors = _reports(spark, data_dir).groupBy("claim_id").agg(F.min("prior_claim_id"))
-    claims = materialize(priors.toDF("node", "parent"))
-    links = claims.join(claims.select(F.col("node").alias("parent")), "parent", "left_semi")
-    is_root = F.isnull("has_parent")
-    placed = claims.join(trace_roots(links).withColumn("has_parent", F.lit(True)), "node", "left").select(
-        F.col("node").alias("claim_id"),
-        F.when(is_root, F.col("node")).otherwise(F.col("root")).alias("root_claim_id"),
-        F.when(is_root, 0).otherwise(F.col("depth").cast("int")).alias("depth"),
-        (is_root & F.isnotnull("parent")).alias("breaks_off"),
-    )
+    placed = _with_roots(claims)
+    breaks_off = (F.col("depth") == 0) & F.isnotnull("parent")
     families = placed.groupBy("root_claim_id").agg(
-        F.count("*").alias("n_family"), F.bool_or("breaks_off").alias("broken")
+        F.count("*").alias("n_family"), F.bool_or(breaks_off).alias("broken")
     )
     return lookup(placed, families, ["root_claim_id"]).select(
         "claim_id", "root_claim_id", "depth", "n_family", "broken", F.isnull("root_claim_id").alias("looped")
     )
+
+
+def recovered_denials(claims: DataFrame) -> DataFrame:
+    """Per payor, the denied original claims and what their resubmissions, however many, went on to collect.
+
+    A denial is recovered if any claim that descends from it is now paid in full or in part.
+    """
+    is_original = F.isnull("parent")
+    is_recovery = ~is_original & F.col("last.status").isin(*ACCEPTED_STATUSES)
+    families = (
+        _with_roots(claims, _last_report(), F.min("payor_id").alias("payor_id"))
+        .where(~is_original | (F.col("last.status") == "denied"))
+        .groupBy("root_claim_id")
+        .agg(
+            F.max(F.when(is_original, F.col("payor_id"))).alias("payor_id"),
+            F.max(F.when(is_original, cents("last.claim_amount"))).alias("denied_cents"),
+            F.count_if(~is_original).alias("n_resubmissions"),
+            F.sum(F.when(is_recovery, cents("last.paid_amount"))).alias("recovered_cents"),
+        )
+        .where(F.isnotnull("denied_cents"))
+    )
+    return (
+        families.groupBy("payor_id")
+        .agg(
+            F.count("*").alias("n_denied"),
+            F.count_if(F.col("n_resubmissions") > 0).alias("n_pursued"),
+            F.count("recovered_cents").alias("n_recovered"),
+            *[total(name).alias(name) for name in ("n_resubmissions", "denied_cents", "recovered_cents")],
+        )
+        .withColumn("success_rate", F.try_divide("n_recovered", "n_pursued"))
+    )

@@ -1,16 +1,16 @@
 """The Type 2 history of patients."""
 
-from wardledger.plans.history.loads import (
+from wardledger.plans.history.jobs import (
+    audit_patient_history,
     backfill_patient_history,
+    compact_patient_history,
     detect_patient_changes,
     first_patient_load,
     merge_patient_history,
-)
-from wardledger.plans.history.point_in_time import patients_as_of, transactions_at_patient_version
-from wardledger.plans.history.upkeep import (
-    audit_patient_history,
-    compact_patient_history,
     patient_attribute_changes,
+    patients_as_of,
+    repair_patient_history,
+    transactions_at_patient_version,
 )
 
 __all__ = [
@@ -22,5 +22,6 @@ __all__ = [
     "merge_patient_history",
     "patient_attribute_changes",
     "patients_as_of",
+    "repair_patient_history",
     "transactions_at_patient_version",
 ]

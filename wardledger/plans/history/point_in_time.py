@@ -6,7 +6,7 @@ faulty history has several valid at once, the latest start wins, then the highes
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import first_utc_day_from, utc_midnight
@@ -14,45 +14,37 @@ from wardledger.operators.dedup import keep_last
 from wardledger.operators.history import PATIENT
 from wardledger.operators.intervals import best_covering_interval
 from wardledger.operators.joins import lookup
-from wardledger.sources.extracts import read_extract, read_transactions
 
 
-def patients_as_of(spark: SparkSession, data_dir: str, day: date = date(2024, 6, 30)) -> DataFrame:
-    """The patient dimension as it stood at the start of a day in UTC."""
+def versions_valid_on(history: DataFrame, day: date) -> DataFrame:
+    """The one row of each `patient_key` that was valid at the start of a day in UTC."""
     moment = utc_midnight(day)
     valid = (F.col("effective_date") <= moment) & (F.isnull("expiry_date") | (F.col("expiry_date") > moment))
-    versions = PATIENT.keyed(read_extract(spark, data_dir, "patient_history").where(valid)).select(
-        "patient_key",
-        "patient_sk",
-        "version",
-        "first_name",
-        "last_name",
-        "phone_number",
-        "address",
-        "effective_date",
-    )
-    return keep_last(versions, ["patient_key"], ["effective_date", "patient_sk"])
+    return keep_last(PATIENT.keyed(history.where(valid)), ["patient_key"], ["effective_date", "patient_sk"])
+
 
+def versions_at_service(transactions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each transaction with the key, number and address of the version valid on its service date.
 
-def transactions_at_patient_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each transaction to the patient version valid on its service date, or say why there is none."""
-    transactions = PATIENT.keyed(read_transactions(spark, data_dir)).select(
+    `outcome` is `matched`, or says why there is none: `unknown_patient`, `undated` or `no_version`.
+    """
+    services = PATIENT.keyed(transactions).select(
         "source", "transaction_id", "patient_key", F.col("service_date").alias("day")
     )
-    versions = PATIENT.keyed(read_extract(spark, data_dir, "patient_history")).select(
+    versions = PATIENT.keyed(history).select(
         "patient_key",
         first_utc_day_from("effective_date").alias("start"),
         first_utc_day_from("expiry_date").alias("end"),
         F.struct("effective_date", "patient_sk", "version", "address").alias("value"),
     )
-    found = best_covering_interval(transactions, versions, "patient_key")
+    found = best_covering_interval(services, versions, "patient_key")
     outcome = (
         F.when(F.isnull("is_known"), "unknown_patient")
         .when(F.isnull("day"), "undated")
         .when(F.isnull("value"), "no_version")
         .otherwise("matched")
     )
-    linked = lookup(transactions, found.withColumn("is_known", F.lit(True)), ["patient_key", "day"], match_nulls=True)
+    linked = lookup(services, found.withColumn("is_known", F.lit(True)), ["patient_key", "day"], match_nulls=True)
     return linked.select(
         "source", "transaction_id", "value.patient_sk", "value.version", "value.address", outcome.alias("outcome")
     )

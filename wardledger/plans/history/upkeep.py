@@ -1,35 +1,40 @@
-"""Checking, compacting and explaining the stored patient history."""
+"""Checking, repairing, compacting and explaining a prepared patient history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger import schemas
 from wardledger.functions.columns import tuple_of
+from wardledger.functions.dates import utc_midnight
 from wardledger.functions.text import fold
-from wardledger.operators.dedup import keep_first
-from wardledger.operators.history import PATIENT, prepare_history
-from wardledger.operators.joins import stack
+from wardledger.operators.history import OPEN_END, PATIENT
+from wardledger.operators.joins import lookup, stack
 from wardledger.operators.ordering import OrderedGroups
-from wardledger.plans.warehouse.model import STAR_TABLES, Warehouse
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_extract
 
 VERSION_ORDER = ("effective_date", "patient_sk")
+# A repaired version whose start was never recorded counts as valid since this day.
+UNKNOWN_START = date(1900, 1, 1)
+
 
+class Compaction(NamedTuple):
+    """A compacted `history`, and for each old `patient_sk` the `kept_sk` and validity of its run."""
 
-def _keyed_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PATIENT.keyed(prepare_history(read_extract(spark, data_dir, "patient_history")))
+    history: DataFrame
+    key_map: DataFrame
 
 
-def audit_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patients whose history breaks the Type 2 rules, one row per key and `fault` with a count `n`.
+def find_faults(history: DataFrame) -> DataFrame:
+    """One row per `patient_key` and `fault` against the Type 2 rules, with the number `n` of rows at fault.
 
     The faults are `many_current`, `no_current`, `repeated_version`, `missing_dates`, `gap` and `overlap`.
     """
-    history = _keyed_history(spark, data_dir)
+    keyed = PATIENT.keyed(history)
     dated = F.isnotnull("effective_date") & F.isnotnull("expiry_date")
     n_rows, n_current = F.count("*"), F.count_if("is_current")
-    bookkeeping = history.groupBy("patient_key").agg(
+    bookkeeping = keyed.groupBy("patient_key").agg(
         F.when(n_current > 1, n_current).alias("many_current"),
         F.when(n_current == 0, n_rows).alias("no_current"),
         (n_rows - F.count_distinct("version")).alias("repeated_version"),
@@ -37,7 +42,7 @@ def audit_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start, previous_end = F.col("effective_date"), F.col("previous.expiry_date")
     continuity = (
-        OrderedGroups.of(history.where(dated), ["patient_key"], ["effective_date", "expiry_date", "patient_sk"])
+        OrderedGroups.of(keyed.where(dated), ["patient_key"], ["effective_date", "expiry_date", "patient_sk"])
         .with_previous("expiry_date")
         .rows()
         .groupBy("patient_key")
@@ -47,37 +52,68 @@ def audit_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.where(F.col("n") > 0)
 
 
-def compact_patient_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Collapse adjoining versions that changed nothing, and map every old key to the one that is kept.
+def repair(history: DataFrame) -> DataFrame:
+    """The same rows under the same surrogate keys, with none of the faults that `find_faults` knows.
 
-    The result is stored as `dim_patients_compacted`, beside the history that the facts still point to.
+    The starts are trusted. Each version ends where the next begins, the last alone is open and current,
+    and they are numbered from 1.
     """
-    history = _keyed_history(spark, data_dir).withColumn("values", PATIENT.tracked_values())
+    started = PATIENT.keyed(history).withColumn(
+        "effective_date", F.coalesce("effective_date", utc_midnight(UNKNOWN_START))
+    )
+    return (
+        OrderedGroups.of(started, ["patient_key"], VERSION_ORDER)
+        .with_next("effective_date")
+        .with_running_sums(position=F.lit(1))
+        .rows()
+        .withColumns(
+            {
+                "expiry_date": F.coalesce("next.effective_date", utc_midnight(OPEN_END)),
+                "is_current": F.isnull("next"),
+                "version": F.col("position").cast("int"),
+            }
+        )
+        .select(*history.columns)
+    )
+
+
+def compact(history: DataFrame) -> Compaction:
+    """Collapse each run of adjoining versions with equal tracked values into its first row."""
+    compared = PATIENT.keyed(history).select(
+        "patient_key", *VERSION_ORDER, "expiry_date", "is_current", PATIENT.tracked_values().alias("values")
+    )
     adjoins = F.col("effective_date") == F.col("previous.expiry_date")
     starts_run = F.when(adjoins & (F.col("values") == F.col("previous.values")), 0).otherwise(1)
-    numbered = materialize(
-        OrderedGroups.of(history, ["patient_key"], VERSION_ORDER)
+    marked = materialize(
+        OrderedGroups.of(compared, ["patient_key"], VERSION_ORDER)
         .with_previous("expiry_date", "values")
-        .with_running_sums(run=starts_run)
+        .rows()
+        .withColumn("starts_run", starts_run)
+        .drop("values", "previous")
+    )
+    numbered = (
+        OrderedGroups.of(marked, ["patient_key"], VERSION_ORDER)
+        .with_running_sums(run=F.col("starts_run"))
         .rows()
         .withColumn("version", F.col("run").cast("int"))
-        .select("patient_key", *schemas.PATIENT_HISTORY.names)
     )
-    run = ["patient_key", "version"]
-    of_last_row = {name: F.max_by(name, tuple_of(VERSION_ORDER)) for name in ("expiry_date", "is_current")}
-    runs = materialize(keep_first(numbered, run, VERSION_ORDER, **of_last_row))
-    table = Warehouse(spark, location).table("dim_patients_compacted", STAR_TABLES["dim_patients"])
-    table.replace(runs.select(*schemas.PATIENT_HISTORY.names))
-    return (
-        numbered.select("patient_sk", *run)
-        .join(runs.withColumnRenamed("patient_sk", "kept_sk"), run)
-        .select("patient_sk", "patient_key", "kept_sk", "version", "effective_date", "expiry_date", "is_current")
+    run, order = ["patient_key", "version"], tuple_of(VERSION_ORDER)
+    runs = materialize(
+        numbered.groupBy(*run).agg(
+            F.min_by("patient_sk", order).alias("kept_sk"),
+            F.min_by("effective_date", order).alias("effective_date"),
+            F.max_by("expiry_date", order).alias("expiry_date"),
+            F.max_by("is_current", order).alias("is_current"),
+        )
     )
+    validity = ["version", "effective_date", "expiry_date", "is_current"]
+    kept = history.drop(*validity).join(runs, F.col("patient_sk") == F.col("kept_sk"))
+    key_map = lookup(numbered.select("patient_sk", *run), runs, run, "inner")
+    return Compaction(kept.select(*history.columns), key_map.select("patient_sk", "patient_key", "kept_sk", *validity))
 
 
-def patient_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the history into a log of which tracked field changed when, from what to what."""
-    versions = OrderedGroups.of(_keyed_history(spark, data_dir), ["patient_key"], VERSION_ORDER)
+def change_log(history: DataFrame) -> DataFrame:
+    """One row per version and tracked `attribute` in which it differs from the one before, with both values."""
     attributes = [
         F.struct(
             F.lit(name).alias("attribute"),
@@ -86,11 +122,14 @@ def patient_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in PATIENT.tracked
     ]
+    old, new = F.col("old_value"), F.col("new_value")
     return (
-        versions.with_previous(*PATIENT.tracked)
+        OrderedGroups.of(PATIENT.keyed(history), ["patient_key"], VERSION_ORDER)
+        .with_previous(*PATIENT.tracked)
         .rows()
         .where(F.isnotnull("previous"))
-        .select("patient_sk", "patient_key", F.col("effective_date").alias("changed_at"), F.inline(F.array(*attributes)))
-        .where(~fold("old_value").eqNullSafe(fold("new_value")))
-        .select("patient_sk", "attribute", "patient_key", "changed_at", "old_value", "new_value")
+        .select("patient_key", *VERSION_ORDER, F.inline(F.array(*attributes)))
+        # The first test is implied by the second, but spares most values the folding.
+        .where(~old.eqNullSafe(new) & ~fold(old).eqNullSafe(fold(new)))
+        .select("patient_sk", "attribute", "patient_key", F.col("effective_date").alias("changed_at"), old, new)
     )

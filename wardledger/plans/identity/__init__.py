@@ -1,9 +1,14 @@
 """Telling which patient records belong to one person."""
 
-from wardledger.plans.identity.learned import learned_patient_matching
-from wardledger.plans.identity.rules import master_patient_index, similar_patient_pairs
+from wardledger.plans.identity.jobs import (
+    golden_patient_records,
+    learned_patient_matching,
+    master_patient_index,
+    similar_patient_pairs,
+)
 
 __all__ = [
+    "golden_patient_records",
     "learned_patient_matching",
     "master_patient_index",
     "similar_patient_pairs",

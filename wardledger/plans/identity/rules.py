@@ -1,15 +1,20 @@
 """Finding records of one person by fixed rules."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.identity import HOSPITAL_A, HOSPITAL_B, phone_digits, ssn_digits
+from wardledger.functions.columns import tuple_of
+from wardledger.functions.identity import field_state, phone_digits, ssn_digits
 from wardledger.functions.text import empty_to_null, fold
+from wardledger.operators.cleaning import clean_phone_numbers, standardize_names
+from wardledger.operators.dedup import possible_repeats
 from wardledger.operators.graphs import connected_components
+from wardledger.operators.history import PATIENT
 from wardledger.operators.joins import lookup
 from wardledger.operators.similarity import similar_texts
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_patients
 
 
 def _name(column: str) -> Column:
@@ -17,27 +22,35 @@ def _name(column: str) -> Column:
 
 
 def _link_keys() -> Column:
-    """One array of values per rule; two records are linked if they share one that has no null."""
-    dob = F.col("dob").cast("string")
+    """One text per rule, null if a part is missing. Two records are linked if they share one."""
+    dob, first, last = F.col("dob").cast("string"), _name("first_name"), _name("last_name")
     return F.array(
-        F.array(ssn_digits()),
-        F.array(dob, phone_digits()),
-        F.array(dob, _name("first_name"), _name("last_name")),
+        F.concat(F.lit("ssn "), ssn_digits()),
+        F.concat(F.lit("phone "), phone_digits(), dob),
+        # The length says where the first name ends, whatever characters the names hold.
+        F.concat(F.lit("name "), F.length(first), F.lit(" "), dob, first, last),
     )
 
 
-def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the records of both registers into persons, named by their smallest unified patient id.
+def _links(records: DataFrame) -> DataFrame:
+    """Edges that tie each record to one member of every group it is in.
 
-    Records are linked by an equal SSN, birth date and phone, or birth date and name, and a person is
-    whatever any chain of links ties together. Each record is tied to one member of its group rather than
-    to all, so a value shared by a million records makes a million edges, not a million squared.
+    So a value shared by a million records makes a million edges, not a million squared.
     """
-    records = read_patients(spark, data_dir).withColumnRenamed("unified_patient_id", "node")
-    links = records.select("node", F.explode(_link_keys()).alias("link")).where(~F.exists("link", F.isnull))
-    hubs = links.groupBy("link").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where(F.col("n") > 1)
-    members = materialize(connected_components(lookup(links, hubs, ["link"], "inner").select("node", "hub").toDF("a", "b")))
+    keyed = records.select("node", F.explode(_link_keys()).alias("link")).where(F.isnotnull("link"))
+    shared = possible_repeats(keyed, ["link"])
+    hubs = shared.groupBy("link").agg(F.min("node").alias("hub"))
+    return lookup(shared, hubs, ["link"], "inner").select("node", "hub").toDF("a", "b")
+
+
+def group_into_persons(patients: DataFrame) -> DataFrame:
+    """Each record's `person_id`, the smallest unified id of its person, and that person's records and sources.
 
+    Records are linked by an equal SSN, birth date and phone, or birth date and name, and a person is
+    whatever any chain of links ties together.
+    """
+    records = patients.withColumnRenamed("unified_patient_id", "node")
+    members = materialize(connected_components(_links(records)))
     grouped = records.select("node", "source").join(members, "node", "left")
     persons = (
         grouped.where(F.isnotnull("component"))
@@ -48,6 +61,7 @@ def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
             F.size(F.collect_set("source")).alias("n_sources"),
         )
     )
+    # Unlinked records, the great majority, join under their own id rather than all under null.
     return (
         lookup(grouped.withColumn("component", F.coalesce("component", "node")), persons, ["component"])
         .select(
@@ -60,11 +74,31 @@ def master_patient_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_patient_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
-    """Find every pair of patients, one per hospital, with the same birth date and nearly the same name."""
-    full_name = F.concat(_name("first_name"), F.lit(" "), _name("last_name"))
-    records = read_patients(spark, data_dir).select("source", "patient_id", "dob", full_name.alias("text")).dropna()
-    left, right = (records.where(F.col("source") == name).drop("source") for name in (HOSPITAL_A, HOSPITAL_B))
+def best_values_per_person(patients: DataFrame, index: DataFrame, as_of: date) -> DataFrame:
+    """One cleaned record per `person_id` of an index such as `group_into_persons` gives.
+
+    Each tracked field comes from the most recently edited record in which it is usable, so a placeholder
+    never displaces a real value. Between records of one day the greater unified id decides.
+    """
+    recency = tuple_of(["modified_date", "unified_patient_id"])
+    best = {name: F.max_by(name, F.when(field_state(name, as_of) == "usable", recency)) for name in PATIENT.tracked}
+    return (
+        patients.join(index.select("unified_patient_id", "person_id"), "unified_patient_id")
+        .groupBy("person_id")
+        .agg(
+            *[value.alias(name) for name, value in best.items()],
+            F.max("modified_date").alias("modified_date"),
+            F.count("*").alias("n_records"),
+        )
+        .transform(standardize_names)
+        .transform(clean_phone_numbers)
+    )
+
+
+def near_namesakes(patients_a: DataFrame, patients_b: DataFrame, max_edits: int) -> DataFrame:
+    """Every pair of one patient from each side with the same birth date and names at most `max_edits` apart."""
+    full_name = F.concat(_name("first_name"), F.lit(" "), _name("last_name")).alias("text")
+    left, right = (side.select("patient_id", "dob", full_name).dropna() for side in (patients_a, patients_b))
     return (
         similar_texts(left, right, ["dob"], max_edits)
         .join(left.toDF("patient_id_a", "dob", "left_text"), ["dob", "left_text"])

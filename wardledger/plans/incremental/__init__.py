@@ -1,9 +1,11 @@
 """Applying later changes to what is already stored."""
 
-from wardledger.plans.incremental.dimensions import extend_dimension_keys, resolve_late_patients
-from wardledger.plans.incremental.transactions import (
+from wardledger.plans.incremental.jobs import (
+    extend_dimension_keys,
     reload_service_days,
+    resolve_late_patients,
     restate_monthly_revenue,
+    update_warehouse,
     upsert_transactions,
 )
 
@@ -12,5 +14,6 @@ __all__ = [
     "reload_service_days",
     "resolve_late_patients",
     "restate_monthly_revenue",
+    "update_warehouse",
     "upsert_transactions",
 ]

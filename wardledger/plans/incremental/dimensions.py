@@ -1,8 +1,6 @@
 """Dimension members that turn up after the facts."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.identity import patient_key
@@ -10,54 +8,46 @@ from wardledger.functions.money import billed_cents
 from wardledger.operators.history import PATIENT
 from wardledger.operators.joins import stack
 from wardledger.operators.star import new_members, number_members, observed_dates
-from wardledger.plans.warehouse.model import Warehouse
-from wardledger.session import in_parallel
-from wardledger.sources.extracts import read_extract, read_patients, read_transactions
-
-_MEMBERS = {
-    "provider": lambda transactions: transactions.select("provider_id"),
-    "procedure": lambda transactions: transactions.select("procedure_code"),
-    "date": observed_dates,
-}
-
+from wardledger.sources.tables import Table
 
-def _natural_keys(transactions: DataFrame, dimension: str) -> DataFrame:
-    values = _MEMBERS[dimension](transactions).distinct()
-    return values.select(values[0].cast("string").alias("natural_key"))
 
+def natural_keys(transactions: DataFrame) -> dict[str, DataFrame]:
+    """The distinct providers, procedures and dates that transactions mention, each as the text `natural_key`."""
+    mentions = {
+        "provider": transactions.select("provider_id"),
+        "procedure": transactions.select("procedure_code"),
+        "date": observed_dates(transactions),
+    }
+    return {
+        dimension: values.distinct().select(values[0].cast("string").alias("natural_key"))
+        for dimension, values in mentions.items()
+    }
 
-def extend_dimension_keys(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Append the feed's unseen providers, procedures and dates to the stored keys, changing none of them.
 
-    The tables `provider_keys`, `procedure_keys` and `date_keys` start from the full extract.
-    """
-    warehouse = Warehouse(spark, location)
-    extract, updates = read_transactions(spark, data_dir), read_extract(spark, data_dir, "transaction_updates")
-
-    def extend(dimension: str) -> DataFrame:
-        table = warehouse.table(f"{dimension}_keys")
-        if not table.exists():
-            table.replace(number_members(_natural_keys(extract, dimension), "sk").withColumn("is_new", F.lit(False)))
-        added = new_members(table.read(), _natural_keys(updates, dimension), "sk")
-        table.append(added.withColumn("is_new", F.lit(True)))
-        return table.read().select(F.lit(dimension).alias("dimension"), "*")
+def register_members(table: Table, members: DataFrame) -> Table:
+    """Store a key `sk` for each member that the table lacks. Those added after its first load are `is_new`."""
+    if not table.exists():
+        return table.replace(number_members(members, "sk").withColumn("is_new", F.lit(False)))
+    return table.append(new_members(table.read(), members, "sk").withColumn("is_new", F.lit(True)))
 
-    return stack(in_parallel(spark, *[partial(extend, dimension) for dimension in _MEMBERS]))
 
+def unregistered_patients(
+    transactions: DataFrame, patients: DataFrame, history: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """The billed patient keys that no register has, with their charges and a `resolution`.
 
-def resolve_late_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace billed patients that neither register knows: they have left, arrived late or are unknown."""
+    That is `no_id`, `in_history`, `arrived_late` or `unknown`. All four tables meet in one aggregation, so
+    there is one shuffle and no join for a house account to skew.
+    """
     mentions = stack(
         [
-            read_transactions(spark, data_dir).select(patient_key(), "amount", F.lit(True).alias("billed")),
-            read_patients(spark, data_dir).select(patient_key(), F.lit(True).alias("registered")),
-            PATIENT.keyed(read_extract(spark, data_dir, "patient_history")).select(
-                "patient_key", F.lit(True).alias("in_history")
-            ),
-            read_extract(spark, data_dir, "patient_updates").select(patient_key(), "extracted_at"),
+            transactions.select(patient_key(), "amount", F.lit(True).alias("billed")),
+            patients.select(patient_key(), F.lit(True).alias("registered")),
+            PATIENT.keyed(history).select("patient_key", F.lit(True).alias("in_history")),
+            updates.select(patient_key(), "extracted_at"),
         ]
     )
-    patients = mentions.groupBy("patient_key").agg(
+    accounts = mentions.groupBy("patient_key").agg(
         F.count("billed").alias("n_transactions"),
         billed_cents(),
         F.bool_or("registered").alias("registered"),
@@ -70,6 +60,6 @@ def resolve_late_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.isnotnull("arrived_at"), "arrived_late")
         .otherwise("unknown")
     )
-    return patients.where((F.col("n_transactions") > 0) & F.isnull("registered")).select(
+    return accounts.where((F.col("n_transactions") > 0) & F.isnull("registered")).select(
         "patient_key", resolution.alias("resolution"), "arrived_at", "n_transactions", "billed_cents"
     )

@@ -1,19 +1,14 @@
-"""Bringing stored transactions and their summaries up to date without reloading them."""
+"""Bringing transactions and their summaries up to date from the feed of later extracts."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger import schemas
-from wardledger.functions.money import billed_cents, cents, paid_cents, total
+from wardledger.functions.money import cents, total
 from wardledger.operators.joins import stack
 from wardledger.operators.upsert import replace_rows, winning_updates
-from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_extract, read_transactions
 from wardledger.sources.keyed_tables import KeyedTable
-from wardledger.sources.tables import Layout
 
 TRANSACTION_KEY = ("source", "transaction_id")
 # A row from a full extract has no update id, so an update with the same date beats it.
@@ -23,53 +18,27 @@ _MONTH = ("source", "month")
 _MEASURES = ("rows", "billed_cents", "paid_cents")
 
 
-def _full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_transactions(spark, data_dir).select(
-        "source",
-        *schemas.TRANSACTIONS.names,
-        F.lit(None).cast("long").alias("update_id"),
-        F.lit("kept").alias("outcome"),
+def as_baseline(transactions: DataFrame) -> DataFrame:
+    """A full extract in the form that updates are merged into: without an `update_id`, its `outcome` `kept`."""
+    return transactions.select("source", *schemas.TRANSACTIONS.names).withColumns(
+        {"update_id": F.lit(None).cast("long"), "outcome": F.lit("kept")}
     )
 
 
-def current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full extract with the update feed applied: what the hospitals' systems hold now."""
-    extract, updates = _full_extract(spark, data_dir), read_extract(spark, data_dir, "transaction_updates")
-    return replace_rows(extract, winning_updates(extract, updates, TRANSACTION_KEY, RECENCY), TRANSACTION_KEY)
+def changed_transactions(baseline: DataFrame, updates: DataFrame) -> DataFrame:
+    """The latest update of each transaction that the baseline lacks or holds in an older state."""
+    return winning_updates(baseline, updates, TRANSACTION_KEY, RECENCY)
 
 
-def upsert_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge the update feed into the stored `transactions`, which start as the full extract.
+def current_transactions(baseline: DataFrame, updates: DataFrame) -> DataFrame:
+    """The baseline with the updates applied: what the hospitals' systems hold now."""
+    return replace_rows(baseline, changed_transactions(baseline, updates), TRANSACTION_KEY)
 
-    Only the winning updates are written, and their order and repeats do not matter. `update_id` and
-    `outcome` (`kept`, `updated` or `inserted`) tell where each row came from.
-    """
-    table = KeyedTable(Warehouse(spark, location).table("transactions"), TRANSACTION_KEY)
-    if not table.exists():
-        table.put(_full_extract(spark, data_dir))
-    stored, updates = table.read(), read_extract(spark, data_dir, "transaction_updates")
-    table.put(winning_updates(stored, updates, TRANSACTION_KEY, RECENCY).select(*stored.columns))
-    values = ("patient_id", "service_date", "paid_date", "amount", "paid_amount")
-    return table.read().select(*TRANSACTION_KEY, *values, *RECENCY, "outcome")
-
-
-def reload_service_days(
-    spark: SparkSession,
-    data_dir: str,
-    location: str | None = None,
-    first_day: date = date(2024, 12, 1),
-    last_day: date = date(2025, 1, 31),
-) -> DataFrame:
-    """Replace one range of service days in `transactions_by_day` and total every stored day.
-
-    Days outside the range keep their files, even where the sources have changed or moved their rows.
-    """
-    table = Warehouse(spark, location).table("transactions_by_day", Layout(partition_by="service_date"))
-    if not table.exists():
-        table.replace(_full_extract(spark, data_dir))
-    table.replace_days(current_transactions(spark, data_dir), first_day, last_day)
-    days = table.read().groupBy("source", "service_date")
-    return days.agg(F.count("*").alias("n_rows"), billed_cents(), paid_cents())
+
+def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
+    """Write only the updates that beat the stored rows. Their order and repeats do not matter."""
+    stored = table.read()
+    table.put(changed_transactions(stored, updates).select(*stored.columns))
 
 
 def _monthly_entries(transactions: DataFrame, sign: int = 1) -> DataFrame:
@@ -86,22 +55,24 @@ def _monthly_totals(*entries: DataFrame) -> DataFrame:
     return totals.where(F.col("rows") > 0)
 
 
-def restate_monthly_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store `monthly_revenue` for the full extract, restate it for the update feed and show both states.
+def monthly_summary(transactions: DataFrame) -> DataFrame:
+    """The `rows`, `billed_cents` and `paid_cents` of each hospital and service month."""
+    return _monthly_totals(_monthly_entries(transactions))
+
 
-    The restatement books only what moved: each winning update is added and the row it beats taken out.
+def restated_summary(summary: DataFrame, baseline: DataFrame, updates: DataFrame) -> DataFrame:
+    """The baseline's `monthly_summary` after the updates.
+
+    Only what moved is booked: each winning update is added and the row that it beats taken out.
     """
-    table = Warehouse(spark, location).table("monthly_revenue")
-    extract = _full_extract(spark, data_dir)
-    old = table.replace(_monthly_totals(_monthly_entries(extract))).read()
+    needed = updates.select(*TRANSACTION_KEY, *RECENCY, "service_date", "amount", "paid_amount")
+    winners = materialize(changed_transactions(baseline, needed))
+    beaten = baseline.join(winners, list(TRANSACTION_KEY), "left_semi")
+    return _monthly_totals(summary, _monthly_entries(winners), _monthly_entries(beaten, -1))
 
-    updates = read_extract(spark, data_dir, "transaction_updates").select(
-        *TRANSACTION_KEY, *RECENCY, "service_date", "amount", "paid_amount"
-    )
-    winners = materialize(winning_updates(extract, updates, TRANSACTION_KEY, RECENCY))
-    beaten = extract.join(winners, list(TRANSACTION_KEY), "left_semi")
-    new = table.replace(_monthly_totals(old, _monthly_entries(winners), _monthly_entries(beaten, -1))).read()
 
+def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two monthly summaries in one, as `old_` and `new_` columns that are 0 where a side lacks the month."""
     states = [
         summary.withColumnsRenamed({name: f"{state}_{name}" for name in _MEASURES})
         for state, summary in (("old", old), ("new", new))

@@ -1,22 +1,24 @@
 """Reading, conforming and cleaning what the hospitals deliver."""
 
-from wardledger.plans.intake.claims import (
+from wardledger.plans.intake.jobs import (
     claims_file_report,
-    dedup_claim_rows,
-    read_claims_folder,
-    type_claims_for_load,
-    write_partitioned_clustered,
-)
-from wardledger.plans.intake.patients import clean_patients, dedup_patients_keep_first, validate_emails
-from wardledger.plans.intake.transactions import (
+    claims_heading_drift,
+    clean_patients,
     clean_transactions,
+    dedup_claim_rows,
+    dedup_patients_keep_first,
     extract_transactions_range,
+    read_claims_folder,
     standardize_procedure_lookup,
+    type_claims_for_load,
     validate_business_rules,
+    validate_emails,
+    write_partitioned_clustered,
 )
 
 __all__ = [
     "claims_file_report",
+    "claims_heading_drift",
     "clean_patients",
     "clean_transactions",
     "dedup_claim_rows",

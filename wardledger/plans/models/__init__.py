@@ -1,8 +1,11 @@
 """Predictions, segments and forecasts."""
 
-from wardledger.plans.models.charges import predict_days_to_payment, predict_denials
-from wardledger.plans.models.forecast import forecast_collections
-from wardledger.plans.models.segments import segment_patients
+from wardledger.plans.models.jobs import (
+    forecast_collections,
+    predict_days_to_payment,
+    predict_denials,
+    segment_patients,
+)
 
 __all__ = [
     "forecast_collections",

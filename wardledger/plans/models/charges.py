@@ -1,4 +1,8 @@
-"""Predicting what becomes of a charge, from what is known when it is billed."""
+"""Predicting what becomes of a charge, from what is known when it is billed.
+
+Charges that look alike to a model are merged into one weighted row before training. The charges are then
+scanned once, and the cost of fitting stops growing with their number.
+"""
 
 from datetime import date
 
@@ -6,13 +10,12 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import days_to_payment, is_price
 from wardledger.functions.text import fold
 from wardledger.scratch import materialize_and_measure
-from wardledger.sources.extracts import read_transactions
 
 TRAINING_CUTOFF = date(2024, 7, 1)
 
@@ -31,53 +34,58 @@ WAIT_SHRINKAGE = 3.0
 LONGEST_PLAUSIBLE_WAIT = 365
 
 
-def _with_features(charges: DataFrame, features: dict[str, Column], size: int) -> DataFrame:
-    inputs = {f"_{name}": value for name, value in features.items()}
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=size)
-    return hasher.transform(charges.withColumns(inputs))
-
-
 def _categories(*columns: str) -> dict[str, Column]:
-    return {name: F.coalesce(fold(F.col(name).cast("string")), F.lit("")) for name in columns}
-
-
-def _training_set(charges: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, int]:
-    rows = charges.where(F.col("service_date") < cutoff).select("features", label.cast("double").alias("label"))
-    rows, measured = materialize_and_measure(rows, n_rows=F.count("*"))
-    return rows, measured.n_rows
+    return {f"_{name}": F.coalesce(fold(F.col(name).cast("string")), F.lit("")) for name in columns}
 
 
-def predict_denials(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from charges served before `cutoff` which ones are denied, and score the settled later ones."""
+def score_denials(transactions: DataFrame, cutoff: date) -> DataFrame:
+    """The `denial_probability` of each settled charge served from `cutoff` on, by logistic regression."""
     features = {
         **_categories("source", "payor_id", "procedure_code", "visit_type", "line_of_business", "dept_id"),
-        "is_price": F.coalesce(is_price(), F.lit(False)),
-        "log_price": F.when(is_price(), F.log(F.col("amount") / 100)).otherwise(0.0),
+        "_is_price": F.coalesce(is_price(), F.lit(False)),
+        # The number of doublings from a price of 100.
+        "_price_level": F.when(is_price(), F.rint(F.log2(F.col("amount") / 100))).otherwise(0.0),
     }
-    settled = read_transactions(spark, data_dir).where(F.isnotnull("paid_amount"))
-    charges = _with_features(settled, features, DENIAL_FEATURES).withColumn("denied", F.col("paid_amount") == 0)
-    training, n_rows = _training_set(charges, F.col("denied"), cutoff)
+    charges = transactions.where(F.isnotnull("paid_amount")).withColumns(
+        {**features, "denied": F.col("paid_amount") == 0}
+    )
+    examples, measured = materialize_and_measure(
+        charges.where(F.col("service_date") < cutoff)
+        .groupBy(*features, F.col("denied").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight")),
+        n_charges=F.sum("weight"),
+    )
 
     later, probability = charges.where(F.col("service_date") >= cutoff), F.lit(0.5)
-    if n_rows:
-        learner = LogisticRegression(regParam=DENIAL_SHRINKAGE / n_rows, standardization=False, maxIter=30, tol=1e-4)
-        later, probability = learner.fit(training).transform(later), vector_to_array(F.col("probability"))[1]
+    if measured.n_charges:
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=DENIAL_FEATURES)
+        shrinkage = DENIAL_SHRINKAGE / measured.n_charges
+        learner = LogisticRegression(regParam=shrinkage, standardization=False, maxIter=30, tol=1e-4)
+        later = learner.setWeightCol("weight").fit(hasher.transform(examples)).transform(hasher.transform(later))
+        probability = vector_to_array(F.col("probability"))[1]
     return later.select("source", "transaction_id", "denied", probability.alias("denial_probability"))
 
 
-def predict_days_to_payment(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """Learn from charges served before `cutoff` how long payment takes, and predict it for the later ones.
+def estimate_waits(transactions: DataFrame, cutoff: date) -> DataFrame:
+    """The `predicted_days` until payment of each paid charge served from `cutoff` on.
 
     The regression is on the logarithm of the wait, so it predicts the typical wait rather than a mean that
     the slowest payments pull up.
     """
     features = _categories("source", "payor_id", "visit_type", "line_of_business", "amount_type")
-    paid = read_transactions(spark, data_dir).withColumn("actual_days", days_to_payment())
-    charges = _with_features(paid.where(F.isnotnull("actual_days")), features, WAIT_FEATURES)
-    training, n_rows = _training_set(charges, F.log1p(F.least("actual_days", F.lit(LONGEST_PLAUSIBLE_WAIT))), cutoff)
+    charges = transactions.withColumns({**features, "actual_days": days_to_payment()}).where(F.isnotnull("actual_days"))
+    log_wait = F.log1p(F.least("actual_days", F.lit(LONGEST_PLAUSIBLE_WAIT)))
+    examples, measured = materialize_and_measure(
+        charges.where(F.col("service_date") < cutoff)
+        .groupBy(*features)
+        .agg(F.avg(log_wait).alias("label"), F.count("*").alias("weight")),
+        n_charges=F.sum("weight"),
+    )
 
     later, days = charges.where(F.col("service_date") >= cutoff), F.lit(0.0)
-    if n_rows:
-        learner = LinearRegression(regParam=WAIT_SHRINKAGE / n_rows, standardization=False, solver="normal")
-        later, days = learner.fit(training).transform(later), F.greatest(F.expm1("prediction"), F.lit(0.0))
+    if measured.n_charges:
+        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=WAIT_FEATURES)
+        learner = LinearRegression(regParam=WAIT_SHRINKAGE / measured.n_charges, standardization=False, solver="normal")
+        later = learner.setWeightCol("weight").fit(hasher.transform(examples)).transform(hasher.transform(later))
+        days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return later.select("source", "transaction_id", "actual_days", days.alias("predicted_days"))

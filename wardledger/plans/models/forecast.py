@@ -2,23 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import cents
-from wardledger.sources.extracts import read_transactions
 
 SERIES = ("source", "payor_id")
 
 
-def forecast_collections(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2024, 12, 1),
-    horizon_days: int = 28,
-    history_weeks: int = 26,
-) -> DataFrame:
-    """Forecast daily collections per hospital and payor from `first_day` on, beside what really came in.
+def weekday_medians(transactions: DataFrame, first_day: date, horizon_days: int, history_weeks: int) -> DataFrame:
+    """Per hospital, payor and day from `first_day` on, the `forecast_cents` beside the `actual_cents`.
 
     Payors remit on fixed weekdays and single payments can be huge, so a day's forecast is the median of the
     same weekday over the recent weeks in which the payor was active, days without payments counting as 0.
@@ -28,8 +21,7 @@ def forecast_collections(
     # Older payments only show that a series exists, so they are all booked on the day before the history.
     booked_on = F.greatest("paid_date", F.lit(start - timedelta(days=1))).alias("day")
     payments = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("payor_id") & (F.col("paid_date") <= end))
+        transactions.where(F.isnotnull("payor_id") & (F.col("paid_date") <= end))
         .groupBy(*SERIES, booked_on)
         .agg(F.sum(cents("paid_amount")).alias("actual_cents"))
     )

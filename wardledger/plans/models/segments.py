@@ -5,47 +5,42 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.identity import patient_key
 from wardledger.functions.money import is_price
-from wardledger.plans import EXTRACT_DATE
 from wardledger.scratch import materialize_and_measure
 from wardledger.session import in_parallel
-from wardledger.sources.extracts import read_transactions
 
 MEASURES = ("n_transactions", "billed", "days_since")
 # A measure that varies no more than this is constant but for floating point noise.
 NO_SPREAD = 1e-12
 
 
-def segment_patients(
-    spark: SparkSession,
-    data_dir: str,
-    n_segments: int = 5,
-    first_day: date = date(2023, 1, 1),
-    as_of: date = EXTRACT_DATE,
-    n_starts: int = 4,
-) -> DataFrame:
-    """Divide the patients billed from `first_day` until before `as_of` into segments by k-means.
-
-    The three measures are taken as logarithms and standardized, so that neither their units nor the house
-    accounts decide the result. k-means can settle on a poor split, so the best of several starts is kept.
-    """
+def patient_activity(transactions: DataFrame, first_day: date, as_of: date) -> DataFrame:
+    """The `MEASURES` of each patient who was charged from `first_day` until before `as_of`."""
     served = F.col("service_date")
-    logs = [F.log1p(name) for name in MEASURES]
-    patients, measured = materialize_and_measure(
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("patient_id") & is_price() & (served >= first_day) & (served < as_of))
+    return (
+        transactions.where(F.isnotnull("patient_id") & is_price() & (served >= first_day) & (served < as_of))
         .groupBy(patient_key())
         .agg(
             F.count("*").alias("n_transactions"),
             F.sum("amount").alias("billed"),
             F.datediff(F.lit(as_of), F.max(served)).alias("days_since"),
-        ),
-        means=F.array(*map(F.avg, logs)),
-        spreads=F.array(*map(F.stddev_pop, logs)),
+        )
+    )
+
+
+def add_segments(activity: DataFrame, n_segments: int, n_starts: int) -> DataFrame:
+    """Add each patient's k-means `segment` to `patient_activity`.
+
+    The measures are taken as logarithms and standardized, so that neither their units nor the house
+    accounts decide the result. k-means can settle on a poor split, so the best of several starts is kept.
+    """
+    logs = [F.log1p(name) for name in MEASURES]
+    patients, measured = materialize_and_measure(
+        activity, means=F.array(*map(F.avg, logs)), spreads=F.array(*map(F.stddev_pop, logs))
     )
     point = [
         (value - mean) / spread
@@ -56,7 +51,7 @@ def segment_patients(
         return patients.withColumn("segment", F.lit(0))
 
     points = patients.withColumn("features", array_to_vector(F.array(*point)))
-    starts = [KMeans(k=n_segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment") for seed in range(n_starts)]
-    models = in_parallel(spark, *[partial(start.fit, points) for start in starts])
+    starts = [KMeans(k=n_segments, seed=seed, maxIter=40, tol=5e-3) for seed in range(n_starts)]
+    models = in_parallel(activity.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.setPredictionCol("segment").transform(points).drop("features")

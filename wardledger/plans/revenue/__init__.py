@@ -1,22 +1,21 @@
 """Revenue cycle reports."""
 
-from wardledger.plans.revenue.accounts import patient_ledger, revenue_by_age_and_gender, spend_deciles
-from wardledger.plans.revenue.estimates import (
+from wardledger.plans.revenue.jobs import (
     approx_amount_quantiles,
     approx_distinct_patients,
     approx_heavy_accounts,
-)
-from wardledger.plans.revenue.receivables import (
     collection_triangle,
+    credit_balances,
     daily_receivables,
+    hospital_price_comparison,
+    patient_ledger,
     payment_lag_percentiles,
     payor_payment_status,
-    receivables_aging,
-)
-from wardledger.plans.revenue.totals import (
-    hospital_price_comparison,
     provider_scorecard,
+    receivables_aging,
+    revenue_by_age_and_gender,
     revenue_rollup,
+    spend_deciles,
     top_procedures_by_department,
 )
 
@@ -25,6 +24,7 @@ __all__ = [
     "approx_distinct_patients",
     "approx_heavy_accounts",
     "collection_triangle",
+    "credit_balances",
     "daily_receivables",
     "hospital_price_comparison",
     "patient_ledger",

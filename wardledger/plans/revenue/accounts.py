@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.columns import nulls_last
@@ -13,30 +13,31 @@ from wardledger.functions.text import fold
 from wardledger.operators.dedup import keep_first
 from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import OrderedGroups, number_rows
-from wardledger.plans import EXTRACT_DATE
-from wardledger.scratch import materialize_and_measure
-from wardledger.sources.extracts import read_patients, read_transactions
+from wardledger.scratch import materialize
 
 
-def revenue_by_age_and_gender(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Break billing down by the patients' age band and gender and by line of business."""
-    records = read_patients(spark, data_dir).select(patient_key(), "patient_id", "dob", "gender")
-    patients = keep_first(records, ["patient_key"], ["patient_id"])
-    accounts = (
-        read_transactions(spark, data_dir)
-        .groupBy("source", patient_key(), "line_of_business")
-        .agg(F.count("*").alias("n_transactions"), billed_cents(), paid_cents())
-    )
-    age = age_on(as_of)
-    age_band = (
+def _age_band(age: Column) -> Column:
+    return (
         F.when(age >= 65, "65+")
         .when(age >= 45, "45-64")
         .when(age >= 18, "18-44")
         .when(age >= 0, "0-17")
         .otherwise("unknown")
     )
+
+
+def billing_by_demographics(transactions: DataFrame, patients: DataFrame, as_of: date) -> DataFrame:
+    """Totals per hospital, age band, gender and line of business. Charges without a patient count too.
+
+    Charges are totalled per account first, so a house account enters the join as a handful of rows.
+    """
+    records = patients.select(patient_key(), "patient_id", "dob", "gender")
+    accounts = transactions.groupBy("source", patient_key(), "line_of_business").agg(
+        F.count("*").alias("n_transactions"), billed_cents(), paid_cents()
+    )
+    age_band = _age_band(age_on(as_of))
     return (
-        lookup(accounts, patients, ["patient_key"])
+        lookup(accounts, keep_first(records, ["patient_key"], ["patient_id"]), ["patient_key"])
         .groupBy("source", age_band.alias("age_band"), fold("gender").alias("gender"), "line_of_business")
         .agg(
             F.sum("n_transactions").alias("n_transactions"),
@@ -47,12 +48,10 @@ def revenue_by_age_and_gender(spark: SparkSession, data_dir: str, as_of: date =
     )
 
 
-def patient_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every account a statement: its charges in date order, undated last, with a running balance."""
-    entries = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("patient_id"))
-        .select("source", "transaction_id", patient_key(), "service_date", open_cents().alias("open_cents"))
+def statements(transactions: DataFrame) -> DataFrame:
+    """Each account's charges, numbered in date order with undated ones last, and the balance after each."""
+    entries = transactions.where(F.isnotnull("patient_id")).select(
+        "source", "transaction_id", patient_key(), "service_date", open_cents().alias("open_cents")
     )
     return (
         OrderedGroups.of(entries, ["patient_key"], [*nulls_last("service_date"), "transaction_id"])
@@ -62,14 +61,11 @@ def patient_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spend_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how billing concentrates on few patients, by exact tenths from the highest spend down."""
-    spend, measured = materialize_and_measure(
-        read_transactions(spark, data_dir).where(F.isnotnull("patient_id")).groupBy(patient_key()).agg(billed_cents()),
-        n_patients=F.count("*"),
-    )
+def concentration_by_decile(transactions: DataFrame) -> DataFrame:
+    """Patients in exact tenths from the highest spend down, with each tenth's share of all billing so far."""
+    spend = materialize(transactions.where(F.isnotnull("patient_id")).groupBy(patient_key()).agg(billed_cents()))
     ranked = number_rows(spend, [-F.col("billed_cents"), "patient_key"], "position")
-    decile = F.floor((F.col("position") - 1) * 10 / max(measured.n_patients, 1)) + 1
+    decile = F.floor((F.col("position") - 1) * 10 / max(spend.count(), 1)) + 1
     deciles = ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("n_patients"),
         F.min("billed_cents").alias("min_cents"),

@@ -1,12 +1,10 @@
 """Estimates from sketches: one scan, and a shuffle whose size does not grow with the number of rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.identity import patient_key
 from wardledger.functions.money import is_finite
-from wardledger.plans.warehouse.model import Warehouse
-from wardledger.sources.extracts import read_transactions
 
 # 2^15 buckets give a standard error of about 0.6% from at most 32 KB per summary.
 SKETCH_LOG_BUCKETS = 15
@@ -19,21 +17,20 @@ QUANTILE_ACCURACY = 2_000
 ACCOUNTS_TRACKED = 10_000
 
 
-def approx_distinct_patients(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Estimate distinct patients per hospital and month, year and overall from stored monthly sketches.
-
-    The sketches are kept in `monthly_patient_sketches`; longer periods are answered from them alone.
-    """
-    monthly = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("patient_id") & F.isnotnull("service_date"))
+def monthly_patient_sketches(transactions: DataFrame) -> DataFrame:
+    """Per hospital and service month, the exact number of charges and a mergeable sketch of their `patients`."""
+    return (
+        transactions.where(F.isnotnull("patient_id") & F.isnotnull("service_date"))
         .groupBy("source", F.trunc("service_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_transactions"),
             F.hll_sketch_agg(patient_key(), SKETCH_LOG_BUCKETS).alias("patients"),
         )
     )
-    sketches = Warehouse(spark, location).table("monthly_patient_sketches").replace(monthly).read()
+
+
+def patients_per_period(sketches: DataFrame) -> DataFrame:
+    """Distinct patients per month, year and `all` time, from `monthly_patient_sketches` alone."""
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
     return (
         sketches.withColumn("period", F.explode(periods))
@@ -45,13 +42,12 @@ def approx_distinct_patients(spark: SparkSession, data_dir: str, location: str |
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the finite charge amounts per hospital and line of business."""
+def amount_percentiles(transactions: DataFrame) -> DataFrame:
+    """One row per hospital, line of business and each of `AMOUNT_PERCENTILES` of the finite amounts."""
     fractions = [percent / 100 for percent in AMOUNT_PERCENTILES]
     amounts = F.percentile_approx("amount", fractions, QUANTILE_ACCURACY)
     return (
-        read_transactions(spark, data_dir)
-        .where(is_finite("amount"))
+        transactions.where(is_finite("amount"))
         .groupBy("source", "line_of_business")
         .agg(
             F.count("*").alias("n_amounts"),
@@ -62,13 +58,12 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_heavy_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
-    """Find accounts, such as catch-all ones, estimated to carry at least `min_share` of a hospital's charges."""
+def heavy_accounts(transactions: DataFrame, min_share: float) -> DataFrame:
+    """The accounts whose estimated number of charges is at least `min_share` of their hospital's."""
     tracked = F.lit(ACCOUNTS_TRACKED)
     heaviest = F.call_function("approx_top_k", patient_key(), tracked, tracked)
     return (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("patient_id"))
+        transactions.where(F.isnotnull("patient_id"))
         .groupBy("source")
         .agg(heaviest.alias("accounts"), F.count("*").alias("n_total"))
         .select("source", F.inline("accounts").alias("patient_key", "approx_count"), "n_total")

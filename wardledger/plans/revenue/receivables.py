@@ -3,50 +3,21 @@
 Transactions are first reduced to days, months or lags, so the calendar bounds every window here.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import calendar_months_between
-from wardledger.functions.identity import HOSPITALS
-from wardledger.functions.money import (
-    billed_cents,
-    cents,
-    coverage_ratio,
-    days_to_payment,
-    denial_rate,
-    is_finite,
-    open_cents,
-    paid_cents,
-    payment_status,
-    total,
-)
+from wardledger.functions.money import billed_cents, cents, days_to_payment, open_cents, paid_cents, total
 from wardledger.operators.joins import stack
-from wardledger.plans import EXTRACT_DATE
-from wardledger.sources.extracts import read_transactions
 
-PAYMENT_STATUSES = ("Paid", "Partial", "Denied", "Pending")
 LAG_PERCENTILES = (50, 90, 99)
 
 
-def payor_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare payors by payment status, and by denial rate and mean coverage of their settled charges."""
-    status, coverage = F.col("status"), F.col("coverage")
-    return (
-        read_transactions(spark, data_dir)
-        .withColumns({"status": payment_status(), "coverage": coverage_ratio()})
-        .groupBy("source", "payor_id")
-        .agg(
-            *[F.count_if(status == name).alias(f"n_{name.lower()}") for name in PAYMENT_STATUSES],
-            denial_rate(),
-            F.avg(F.when((status != "Pending") & is_finite(coverage), coverage)).alias("mean_coverage"),
-        )
-    )
-
-
-def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_DATE) -> DataFrame:
-    """Sort the unpaid balances of each hospital and payor into buckets by days since service."""
+def open_balances_by_age(transactions: DataFrame, as_of: date) -> DataFrame:
+    """The unpaid balances per hospital, payor and `bucket` of days since service, with each bucket's share."""
     age = F.datediff(F.lit(as_of), "service_date")
     bucket = (
         F.when(age.isNull(), "undated")
@@ -58,8 +29,7 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_
     )
     payor_total = F.sum("open_cents").over(Window.partitionBy("source", "payor_id"))
     return (
-        read_transactions(spark, data_dir)
-        .withColumn("balance", open_cents())
+        transactions.withColumn("balance", open_cents())
         .where(F.col("balance") > 0)
         .groupBy("source", "payor_id", bucket.alias("bucket"))
         .agg(F.count("*").alias("n_open"), F.sum("balance").alias("open_cents"))
@@ -67,25 +37,24 @@ def receivables_aging(spark: SparkSession, data_dir: str, as_of: date = EXTRACT_
     )
 
 
-def daily_receivables(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2023, 1, 1),
-    last_day: date = date(2024, 12, 31),
-    trailing_days: int = 90,
+def balance_by_day(
+    transactions: DataFrame, sources: Sequence[str], first_day: date, last_day: date, trailing_days: int
 ) -> DataFrame:
-    """Track each hospital's balance for every day, and how many days of recent billing it amounts to."""
+    """Billing, collections and the running balance of each of `sources` on every day, quiet ones included.
+
+    Earlier days count towards the balance. `days_in_receivables` is the balance over the average daily
+    billing of the last `trailing_days`.
+    """
     billing = F.struct(F.col("service_date"), cents("amount"), F.lit(0))
     payment = F.struct(F.col("paid_date"), F.lit(0), cents("paid_amount"))
     entry_type = "struct<day: date, billed: bigint, collected: bigint>"
     entries = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("service_date"))
+        transactions.where(F.isnotnull("service_date"))
         .select("source", F.inline(F.array(billing.cast(entry_type), payment.cast(entry_type))))
         .where(F.col("day") <= last_day)
     )
-    calendar = spark.range((last_day - first_day).days + 1, numPartitions=1).select(
-        F.explode(F.lit(list(HOSPITALS))).alias("source"),
+    calendar = transactions.sparkSession.range((last_day - first_day).days + 1, numPartitions=1).select(
+        F.explode(F.lit(list(sources))).alias("source"),
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"),
     )
     by_day = Window.partitionBy("source").orderBy(F.unix_date("day"))
@@ -101,13 +70,12 @@ def daily_receivables(
     )
 
 
-def payment_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many days each payor takes to pay, by year of service, with exact percentiles."""
+def lag_distribution(transactions: DataFrame) -> DataFrame:
+    """Mean, exact `LAG_PERCENTILES` and maximum of the days to payment, per payor and year of service."""
     group = Window.partitionBy("payor_id", "year")
     lag, count = F.col("lag"), F.col("count")
     histogram = (
-        read_transactions(spark, data_dir)
-        .select("payor_id", F.year("service_date").alias("year"), days_to_payment().alias("lag"))
+        transactions.select("payor_id", F.year("service_date").alias("year"), days_to_payment().alias("lag"))
         .where(lag.isNotNull())
         .groupBy("payor_id", "year", "lag")
         .count()
@@ -122,16 +90,15 @@ def payment_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def collection_triangle(spark: SparkSession, data_dir: str, horizon_months: int = 12) -> DataFrame:
-    """Show how much of each service month's billing had been collected 0, 1, 2, ... months later."""
+def collections_by_months_after(transactions: DataFrame, horizon_months: int) -> DataFrame:
+    """Per hospital and service month, what came in 0 to `horizon_months` calendar months later."""
     cohort = ["source", "service_month"]
     months_later = calendar_months_between("service_date", "paid_date")
     lag = F.when(months_later < 0, 0).when(months_later <= horizon_months, months_later)
     collections = [total(F.when(F.col("lag") == n, F.col("paid_cents"))) for n in range(horizon_months + 1)]
     so_far = F.sum("collected_cents").over(Window.partitionBy(*cohort).orderBy("months_after"))
     return (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("service_date"))
+        transactions.where(F.isnotnull("service_date"))
         .groupBy("source", F.trunc("service_date", "month").alias("service_month"), lag.alias("lag"))
         .agg(billed_cents(), paid_cents())
         .groupBy(*cohort)

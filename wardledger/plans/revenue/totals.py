@@ -1,56 +1,61 @@
 """Billing and collections by period, provider, department and procedure."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.identity import HOSPITAL_A, HOSPITAL_B, patient_key
+from wardledger.functions.columns import tuple_of
+from wardledger.functions.identity import patient_key
 from wardledger.functions.money import billed_cents, denial_rate, is_price, paid_cents, total
 from wardledger.functions.text import fold
 from wardledger.operators.medians import middle_values
 from wardledger.operators.star import add_specialization, describe_procedures, procedure_descriptions
-from wardledger.sources.extracts import read_extract, read_transactions
 
 ROLLUP_COLUMNS = ("source", "year", "quarter", "month")
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total billing, collections and distinct patients by hospital, year, quarter and month, with subtotals."""
-    # Reducing to patient months first means that the rollup multiplies far fewer rows.
-    patient_months = (
-        read_transactions(spark, data_dir)
-        .groupBy(
-            "source",
-            F.year("service_date").alias("year"),
-            F.quarter("service_date").alias("quarter"),
-            F.month("service_date").alias("month"),
-            patient_key(),
+def period_totals(transactions: DataFrame) -> DataFrame:
+    """Totals and exact distinct patients at every `level` from month up to the grand total.
+
+    A distinct count in a rollup shuffles every patient once per level. Instead each patient's months are
+    put in order once and marked where they open a new quarter or year, and the rollup counts the marks.
+    """
+    patient_months = transactions.groupBy(
+        patient_key(),
+        "source",
+        F.year("service_date").alias("year"),
+        F.quarter("service_date").alias("quarter"),
+        F.month("service_date").alias("month"),
+    ).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.sum("paid_amount").alias("paid"))
+
+    levels = ["total", *ROLLUP_COLUMNS]
+    in_order = Window.partitionBy("patient_key").orderBy(*ROLLUP_COLUMNS)
+    periods = {level: tuple_of(["patient_key", *ROLLUP_COLUMNS[:depth]]) for depth, level in enumerate(levels)}
+    marks = {
+        f"opens_{level}": F.isnotnull("patient_key") & ~period.eqNullSafe(F.lag(period).over(in_order))
+        for level, period in periods.items()
+    }
+    depth = len(ROLLUP_COLUMNS) - F.bit_count(F.grouping_id())
+    return (
+        patient_months.withColumns(marks)
+        .rollup(*ROLLUP_COLUMNS)
+        .agg(
+            F.lit(levels)[depth].alias("level"),
+            F.sum("n").alias("n_transactions"),
+            F.array(*map(F.count_if, marks))[depth].alias("n_patients"),
+            total("amount").alias("billed"),
+            total("paid").alias("collected"),
         )
-        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.sum("paid_amount").alias("paid"))
-    )
-    level = F.lit([*reversed(ROLLUP_COLUMNS), "total"])[F.bit_count(F.grouping_id())]
-    totals = patient_months.rollup(*ROLLUP_COLUMNS).agg(
-        level.alias("level"),
-        F.sum("n").alias("n_transactions"),
-        F.count_distinct("patient_key").alias("n_patients"),
-        total("amount").alias("billed"),
-        total("paid").alias("collected"),
-    )
-    return totals.select(
-        "level",
-        *ROLLUP_COLUMNS,
-        "n_transactions",
-        "n_patients",
-        "billed",
-        "collected",
-        F.try_divide("collected", "billed").alias("collection_rate"),
+        .select("level", *ROLLUP_COLUMNS, "n_transactions", "n_patients", "billed", "collected")
+        .withColumn("collection_rate", F.try_divide("collected", "billed"))
     )
 
 
-def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each hospital's providers within their specialization by billing, with patients and denials."""
+def rank_providers(transactions: DataFrame, providers: DataFrame) -> DataFrame:
+    """Each provider's charges, patients, billing and denial rate, ranked within hospital and specialization."""
     activity = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("provider_id"))
+        transactions.where(F.isnotnull("provider_id"))
         .groupBy("source", "provider_id")
         .agg(
             F.count("*").alias("n_transactions"),
@@ -61,7 +66,7 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     peers = Window.partitionBy("source", "specialization").orderBy(F.desc("billed_cents"))
-    return add_specialization(activity, read_extract(spark, data_dir, "providers")).select(
+    return add_specialization(activity, providers).select(
         "source",
         "provider_id",
         "specialization",
@@ -74,34 +79,28 @@ def provider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_procedures_by_department(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """List each department's procedures with the highest billing; ties go to the smaller code."""
+def leading_procedures(transactions: DataFrame, procedure_lookup: DataFrame, top: int) -> DataFrame:
+    """Each department's `top` procedures by billing, with their descriptions; ties go to the smaller code."""
     ranking = Window.partitionBy("source", "dept_id").orderBy(F.desc("billed_cents"), "procedure_code")
     leaders = (
-        read_transactions(spark, data_dir)
-        .where(F.isnotnull("dept_id") & F.isnotnull("procedure_code"))
+        transactions.where(F.isnotnull("dept_id") & F.isnotnull("procedure_code"))
         .groupBy("source", "dept_id", "procedure_code")
         .agg(F.count("*").alias("n_transactions"), billed_cents())
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= top)
     )
-    descriptions = procedure_descriptions(read_extract(spark, data_dir, "procedure_lookup"))
-    return describe_procedures(leaders, descriptions).select(
+    return describe_procedures(leaders, procedure_descriptions(procedure_lookup)).select(
         "source", "dept_id", "place", "procedure_code", "procedure_description", "n_transactions", "billed_cents"
     )
 
 
-def hospital_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the exact median prices that the two hospitals charge for each procedure."""
-    charges = read_transactions(spark, data_dir).where(is_price() & F.isnotnull("procedure_code"))
+def median_prices(transactions: DataFrame, hospitals: Mapping[str, str]) -> DataFrame:
+    """Per procedure, the columns `n_<label>` and `median_<label>` for each label and hospital, side by side."""
+    charges = transactions.where(is_price() & F.isnotnull("procedure_code"))
     prices = middle_values(charges, ["source", "procedure_code"], "amount")
     median = (F.col("lower") + F.col("upper")) / 2
-    at = {"a": F.col("source") == HOSPITAL_A, "b": F.col("source") == HOSPITAL_B}
-    return (
-        prices.groupBy(F.col("procedure_code").cast("string").alias("procedure_code"))
-        .agg(
-            *[total(F.when(here, F.col("n"))).alias(f"n_{side}") for side, here in at.items()],
-            *[F.max(F.when(here, median)).alias(f"median_{side}") for side, here in at.items()],
-        )
-        .withColumn("price_ratio", F.col("median_b") / F.col("median_a"))
+    at = {label: F.col("source") == name for label, name in hospitals.items()}
+    return prices.groupBy(F.col("procedure_code").cast("string").alias("procedure_code")).agg(
+        *[total(F.when(here, F.col("n"))).alias(f"n_{label}") for label, here in at.items()],
+        *[F.max(F.when(here, median)).alias(f"median_{label}") for label, here in at.items()],
     )

@@ -1,7 +1,7 @@
 """The star schema: whole loads, single tables and the check of their keys."""
 
-from wardledger.plans.warehouse.runs import build_warehouse, refresh_warehouse, resume_warehouse_load
-from wardledger.plans.warehouse.single_tables import (
+from wardledger.plans.warehouse.jobs import (
+    build_warehouse,
     check_referential_integrity,
     dim_patients_snapshot,
     fact_claims,
@@ -11,6 +11,8 @@ from wardledger.plans.warehouse.single_tables import (
     load_dim_providers,
     load_fact_claims,
     load_fact_transactions,
+    refresh_warehouse,
+    resume_warehouse_load,
 )
 
 __all__ = [

@@ -1,11 +1,17 @@
-"""One table of the star schema at a time, with the keys that a first load gives it."""
+"""Whole warehouse loads, and single tables with the keys of a first load, as jobs over an extract folder."""
+
+import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.operators import star
 from wardledger.operators.cleaning import standardize_procedures
 from wardledger.operators.quality import check_foreign_keys
+from wardledger.plans import EXTRACT_DATE
+from wardledger.plans.warehouse.load import Sources, load_warehouse, sources_in
 from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse
+from wardledger.plans.warehouse.reports import key_summary, table_summary, transactions_with_dimensions
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import ClaimFiles, open_claims_folder
 from wardledger.sources.extracts import (
@@ -17,14 +23,62 @@ from wardledger.sources.extracts import (
 )
 from wardledger.sources.procedure_codes import read_procedure_file
 
-CLAIM_FACT_OVERVIEW = (
-    "claim_sk",
-    *star.CLAIM_ORDER,
-    "unified_patient_id",
-    "patient_sk",
-    "service_date_sk",
-    "paid_date_sk",
-)
+log = logging.getLogger(__name__)
+
+
+class LoadInterruptedError(RuntimeError):
+    """A load was stopped on purpose between two tables."""
+
+
+def _prepare_refresh(warehouse: Warehouse, data_dir: str) -> Sources:
+    """Give the warehouse the extract folder's patient history, if it has none yet, and return the sources."""
+    spark = warehouse.spark
+    history = read_extract(spark, data_dir, "patient_history")
+    return in_parallel(spark, lambda: sources_in(spark, data_dir), lambda: warehouse.adopt_patient_history(history))[0]
+
+
+def build_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Load all six tables and summarize what was stored, one row per table."""
+    warehouse = Warehouse(spark, location)
+    load_warehouse(spark, sources_in(spark, data_dir), warehouse.location, as_of)
+    return table_summary(warehouse)
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Load on top of the existing patient history and read every transaction back through its keys."""
+    warehouse = Warehouse(spark, location)
+    load_warehouse(spark, _prepare_refresh(warehouse, data_dir), warehouse.location, as_of)
+    return transactions_with_dimensions(warehouse)
+
+
+def resume_warehouse_load(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    as_of: date = EXTRACT_DATE,
+    stop_after: str = "dim_patients",
+) -> DataFrame:
+    """Rehearse a recovery: stop a refresh after one table, start it again and summarize the stored keys.
+
+    The second attempt knows nothing of the first except what that one stored.
+    """
+
+    def interrupt(table: str) -> None:
+        if table == stop_after:
+            raise LoadInterruptedError(f"stopped after {table}")
+
+    warehouse = Warehouse(spark, location)
+    sources = _prepare_refresh(warehouse, data_dir)
+    try:
+        load_warehouse(spark, sources, warehouse.location, as_of, on_stored=interrupt)
+    except LoadInterruptedError:
+        log.warning("restarting the failed load of %s", warehouse.location)
+    load_warehouse(spark, sources, warehouse.location, as_of)
+    return key_summary(warehouse, read_extract(spark, data_dir, "patient_history"))
 
 
 def _transaction_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -94,8 +148,9 @@ def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_claims(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned."""
-    table = Warehouse(spark, location).table("fact_claims")
-    return table.replace(fact_claims(spark, data_dir)).read().select(*CLAIM_FACT_OVERVIEW)
+    stored = Warehouse(spark, location).table("fact_claims").replace(fact_claims(spark, data_dir)).read()
+    keys = ("unified_patient_id", "patient_sk", "service_date_sk", "paid_date_sk")
+    return stored.select("claim_sk", *star.CLAIM_ORDER, *keys)
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

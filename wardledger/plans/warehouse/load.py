@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -16,12 +17,18 @@ from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse
 from wardledger.scratch import materialize, scratch_scope
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import open_claims_folder
-from wardledger.sources.hospitals import Hospital, all_patients, all_transactions
+from wardledger.sources.extracts import hospitals_in, unpack_claims_folder, unpack_procedure_file
+from wardledger.sources.hospitals import Hospital, all_patients, all_transactions, file_markers
 from wardledger.sources.procedure_codes import read_procedure_file
+from wardledger.sources.tables import Version
 
 log = logging.getLogger(__name__)
 
 
+class RowCountError(RuntimeError):
+    """A fact came out with more or fewer rows than its sources gave, and was not published."""
+
+
 @dataclass(frozen=True)
 class Sources:
     """Everything that a load reads."""
@@ -39,6 +46,14 @@ class LoadReport:
     missing_keys: list[Row]
 
 
+def sources_in(spark: SparkSession, data_dir: str) -> Sources:
+    """The sources that an extract folder holds, with its CSV deliveries restored as files."""
+    claims_folder, procedure_file = in_parallel(
+        spark, lambda: unpack_claims_folder(spark, data_dir), lambda: unpack_procedure_file(spark, data_dir)
+    )
+    return Sources(hospitals_in(data_dir), claims_folder, procedure_file)
+
+
 def store_patient_history(warehouse: Warehouse, patients: DataFrame, as_of: date) -> DataFrame:
     """Clean the unified patients, merge them into the stored dimension and return it as stored."""
     merged = merge_history(warehouse.patient_history(), clean_patient_rows(patients, as_of), as_of)
@@ -71,50 +86,66 @@ def load_warehouse(
 
 def _load(warehouse: Warehouse, sources: Sources, as_of: date, on_stored: Callable[[str], None]) -> LoadReport:
     spark = warehouse.spark
-    names = [hospital.name for hospital in sources.hospitals]
+    markers = file_markers(sources.hospitals)
     hospitals = in_parallel(spark, *[partial(hospital.snapshot, spark) for hospital in sources.hospitals])
     patients = all_patients(spark, hospitals)
     transactions = clean_transaction_rows(all_transactions(spark, hospitals))
+    staged: dict[str, Version] = {}
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        staged[name] = warehouse.table(name).stage(rows)
+        return rows
 
     def update_patients() -> tuple[DataFrame, DataFrame]:
         history = store_patient_history(warehouse, patients, as_of)
         on_stored("dim_patients")
         return history, materialize(star.current_patient_keys(history))
 
-    (dim_patients, patient_keys), claim_files, dim_providers, dim_procedures, dim_date = in_parallel(
+    def read_claims() -> tuple[DataFrame, list[Row]]:
+        files = open_claims_folder(spark, sources.claims_folder, markers)
+        counts = row_counts(patients, transactions, files.report(), list(markers))
+        return in_parallel(spark, lambda: star.number_claims(files.records()), counts.collect)
+
+    def build_procedures() -> DataFrame:
+        return star.procedure_dimension(transactions, read_procedure_file(spark, sources.procedure_file))
+
+    (dim_patients, patient_keys), (claims, counts), dim_providers, dim_procedures, dim_date = in_parallel(
         spark,
         update_patients,
-        lambda: open_claims_folder(spark, sources.claims_folder, names),
-        lambda: star.provider_dimension(transactions),
-        lambda: star.procedure_dimension(transactions, read_procedure_file(spark, sources.procedure_file)),
-        lambda: star.date_dimension(transactions),
+        read_claims,
+        lambda: stage("dim_providers", star.provider_dimension(transactions)),
+        lambda: stage("dim_procedures", build_procedures()),
+        lambda: stage("dim_date", star.date_dimension(transactions)),
     )
-
     dimensions = {"dim_providers": dim_providers, "dim_procedures": dim_procedures, "dim_date": dim_date}
+
+    def stage_and_check(name: str, fact: DataFrame) -> list[Row]:
+        stage(name, fact)
+        tables = {name: warehouse.table(name).read(staged[name]), "dim_patients": dim_patients, **dimensions}
+        return check_foreign_keys(tables, FOREIGN_KEYS).collect()
+
     facts = {
-        "fact_transactions": lambda: star.transaction_fact(transactions, patient_keys, **dimensions),
-        "fact_claims": lambda: star.claim_fact(claim_files.records(), patient_keys, dim_date),
+        "fact_transactions": star.transaction_fact(transactions, patient_keys, **dimensions),
+        "fact_claims": star.add_claim_keys(claims, patient_keys, dim_date),
     }
-    tables = {name: warehouse.table(name) for name in [*dimensions, *facts]}
-    counts, *versions = in_parallel(
-        spark,
-        lambda: row_counts(patients, transactions, claim_files.report(), names).collect(),
-        *[partial(tables[name].stage, rows) for name, rows in dimensions.items()],
-        *[lambda name=name: tables[name].stage(facts[name]()) for name in facts],
-    )
-    staged = dict(zip(tables, versions))
-
-    staged_facts = {name: tables[name].read(staged[name]) for name in facts}
-    star_schema = {"dim_patients": dim_patients, **dimensions, **staged_facts}
-    report = LoadReport(counts, check_foreign_keys(star_schema, FOREIGN_KEYS).collect())
+    checks = in_parallel(spark, *[partial(stage_and_check, name, fact) for name, fact in facts.items()])
+    report = LoadReport(counts, list(chain(*checks)))
     _log_report(report)
+    _require_whole_facts(report)
 
-    for name, version in staged.items():
-        tables[name].publish(version)
+    for name in [*dimensions, *facts]:
+        warehouse.table(name).publish(staged[name])
         on_stored(name)
     return report
 
 
+def _require_whole_facts(report: LoadReport) -> None:
+    extracted = {f"fact_{count.item}": count.n_rows for count in report.row_counts if count.stage == "union"}
+    for check in report.missing_keys:
+        if check.n_rows != extracted[check.fact_table]:
+            raise RowCountError(f"{check.fact_table} has {check.n_rows} rows for {extracted[check.fact_table]} read")
+
+
 def _log_report(report: LoadReport) -> None:
     for count in report.row_counts:
         log.info("%s, %s: %d rows", count.stage, count.item, count.n_rows)

@@ -28,6 +28,9 @@ FOREIGN_KEYS = (
     ForeignKey("fact_claims", "paid_date_sk", "dim_date", "date_sk"),
 )
 
+# The surrogate key of each table that has one.
+OWN_KEYS = {key.dim_table: key.dim_key for key in FOREIGN_KEYS} | {"fact_claims": "claim_sk"}
+
 
 class Warehouse:
     """A folder with one subfolder per table. Without a location it lasts until the application ends."""

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from wardledger.functions.dates import to_day
 from wardledger.functions.money import total
 from wardledger.operators.joins import stack
-from wardledger.plans.warehouse.model import FOREIGN_KEYS, STAR_TABLES, Warehouse
+from wardledger.plans.warehouse.model import FOREIGN_KEYS, OWN_KEYS, STAR_TABLES, Warehouse
 from wardledger.session import in_parallel
 
-OWN_KEYS = {key.dim_table: key.dim_key for key in FOREIGN_KEYS} | {"fact_claims": "claim_sk"}
-
 
 def _per_table(warehouse: Warehouse, describe: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     tables = in_parallel(warehouse.spark, *[warehouse.table(name).read for name in STAR_TABLES])

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from wardledger.files import TemporaryFolder
+from wardledger.files import TemporaryFolder, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,7 +63,7 @@ def materialize(df: DataFrame) -> DataFrame:
     from which Spark decides whether the result is small enough to broadcast.
     """
     path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
+    write_parquet(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,13 +9,13 @@ Each line is one record. Quoted fields may hold commas and doubled quotes; backs
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.identity import HOSPITALS, source_of_file
+from wardledger.functions.identity import FILE_MARKERS, source_of_file
 from wardledger.functions.text import empty_to_null
 from wardledger.scratch import materialize
 from wardledger.sources.text_folders import read_lines
@@ -87,7 +87,7 @@ def is_claims_file(file_name: Column) -> Column:
     return file_name.endswith(".csv") & ~file_name.contains("/")
 
 
-def judge_files(lines: DataFrame, sources: Sequence[str] = HOSPITALS) -> DataFrame:
+def judge_files(lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) -> DataFrame:
     """One row per file with `REPORT_COLUMNS`, its `headings` and the `header_line_no`.
 
     `status` is `ignored` for anything but a claims file; `unreadable` without a header, with an unclosed
@@ -117,12 +117,25 @@ def judge_files(lines: DataFrame, sources: Sequence[str] = HOSPITALS) -> DataFra
         .otherwise("no_patient_id")
     )
     return (
-        files.withColumns({"status": verdict, "source": source_of_file(file_name, sources)})
+        files.withColumns({"status": verdict, "source": source_of_file(file_name, markers)})
         .withColumn("n_records", F.when(status == "accepted", F.col("n_lines") - 1).otherwise(0))
         .select(*REPORT_COLUMNS, "headings", "header_line_no")
     )
 
 
+def heading_usage(files: DataFrame) -> DataFrame:
+    """Per hospital and `heading` of the accepted files that `judge_files` gives, the files and records with it."""
+    # Every accepted file has the required heading, so its count is the hospital's total.
+    all_records = F.max("n_records").over(Window.partitionBy("source"))
+    return (
+        files.where(F.col("status") == "accepted")
+        .withColumn("heading", F.explode(F.array_distinct("headings")))
+        .groupBy("source", "heading", F.col("heading").isin(*KNOWN_HEADINGS).alias("is_known"))
+        .agg(F.count("*").alias("n_files"), F.sum("n_records").alias("n_records"))
+        .withColumn("record_share", F.try_divide("n_records", all_records))
+    )
+
+
 def column_names(headings: Sequence[str]) -> dict[str, str]:
     """A column name for every known heading and for each of `headings`: snake case, numbered if taken."""
     names = dict(KNOWN_HEADINGS)
@@ -147,16 +160,16 @@ class ClaimFiles:
     _files: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, sources: Sequence[str] = HOSPITALS) -> "ClaimFiles":
+    def from_lines(cls, lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) -> "ClaimFiles":
         """From a stored table of `file_name`, `line_no` and `line_text`."""
-        return cls(lines, materialize(judge_files(lines, sources)))
+        return cls(lines, materialize(judge_files(lines, markers)))
 
     @classmethod
     def in_folder(
         cls,
         spark: SparkSession,
         folder: str,
-        sources: Sequence[str] = HOSPITALS,
+        markers: Mapping[str, str] = FILE_MARKERS,
         only: Sequence[str] | None = None,
     ) -> "ClaimFiles":
         """From the files now in a folder, or `only` the named ones. Each is opened once."""
@@ -165,7 +178,7 @@ class ClaimFiles:
             return F.lit(True) if only is None else name.isin(list(only))
 
         lines = read_lines(spark, folder, lambda name: is_claims_file(name) & wanted(name))
-        return cls.from_lines(materialize(lines.where(wanted(F.col("file_name")))), sources)
+        return cls.from_lines(materialize(lines.where(wanted(F.col("file_name")))), markers)
 
     def report(self) -> DataFrame:
         return self._files.select(*REPORT_COLUMNS)
@@ -204,9 +217,9 @@ class ClaimFiles:
         )
 
 
-def open_claims_folder(spark: SparkSession, folder: str, sources: Sequence[str] = HOSPITALS) -> ClaimFiles:
+def open_claims_folder(spark: SparkSession, folder: str, markers: Mapping[str, str] = FILE_MARKERS) -> ClaimFiles:
     """Judge and log the files of a claims folder. Bad files are skipped, but at least one must be good."""
-    files = ClaimFiles.in_folder(spark, folder, sources)
+    files = ClaimFiles.in_folder(spark, folder, markers)
     if not files.log_report():
         raise NoClaimFilesError(f"no claims file in {folder} could be accepted")
     return files

@@ -1,4 +1,4 @@
-"""A hospital's patients and transactions, from its database or from Parquet extracts."""
+"""A hospital's patients and transactions, from its database or from Parquet or CSV extracts."""
 
 import logging
 import math
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger import schemas
+from wardledger.files import write_parquet
 from wardledger.operators.conform import between_days, conform, nans_to_null, unify
 from wardledger.scratch import scratch_path
 from wardledger.session import in_parallel
+from wardledger.sources.csv_files import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +29,15 @@ _PLAIN_KEY = re.compile(r"[A-Za-z0-9_.-]+")
 
 @dataclass(frozen=True, kw_only=True)
 class Hospital(ABC):
-    """A source system. `patient_columns` gives its own names for patient columns that it calls differently."""
+    """A source system.
+
+    `patient_columns` gives its own names for patient columns that it calls differently. `file_marker` is
+    the text by which the names of its claims files are recognized, if that is not its `name`.
+    """
 
     name: str
     patient_columns: Mapping[str, str] = field(default_factory=dict)
+    file_marker: str | None = None
 
     def patients(self, spark: SparkSession) -> DataFrame:
         """The patient register under the common column names."""
@@ -38,11 +45,15 @@ class Hospital(ABC):
         return self._read(spark, "patients", local_schema).toDF(*schemas.PATIENTS.names)
 
     def transactions(
-        self, spark: SparkSession, first_day: date | None = None, last_day: date | None = None
+        self,
+        spark: SparkSession,
+        first_day: date | None = None,
+        last_day: date | None = None,
+        date_column: str = "service_date",
     ) -> DataFrame:
-        """The billed charges. With both bounds, the source returns only those service days."""
+        """The billed charges. With both bounds, the source returns only those days of `date_column`."""
         rows = self._read(spark, "transactions", schemas.TRANSACTIONS)
-        return between_days(rows, "service_date", first_day, last_day)
+        return between_days(rows, date_column, first_day, last_day)
 
     def land(self, spark: SparkSession, folder: str) -> "ParquetHospital":
         """Copy both tables, tagged with `source`, into a new folder and return the copy."""
@@ -50,16 +61,16 @@ class Hospital(ABC):
         def copy(table: str) -> str:
             path = f"{folder}/{table}"
             rows = self.patients(spark) if table == "patients" else self.transactions(spark)
-            rows.withColumn("source", F.lit(self.name)).write.parquet(path)
+            write_parquet(rows.withColumn("source", F.lit(self.name)), path)
             log.info("%s: extracted %d %s", self.name, spark.read.parquet(path).count(), table)
             return path
 
         patients, transactions = in_parallel(spark, partial(copy, "patients"), partial(copy, "transactions"))
         return ParquetHospital(name=self.name, patients_path=patients, transactions_path=transactions)
 
-    @abstractmethod
     def snapshot(self, spark: SparkSession) -> "Hospital":
-        """The same data in a form that can be scanned repeatedly and always gives the same rows."""
+        """The same data in a form that is cheap to scan repeatedly and always gives the same rows."""
+        return self.land(spark, scratch_path(spark, "extract"))
 
     @abstractmethod
     def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -81,6 +92,21 @@ class ParquetHospital(Hospital):
         return spark.read.schema(schema).parquet(path)
 
 
+@dataclass(frozen=True, kw_only=True)
+class CsvHospital(Hospital):
+    """Exports with a header line, such as `PatientID,FirstName,...`. Columns are found by their headings.
+
+    A file is read by one task, since addresses may span lines, so deliver large tables as folders of files.
+    """
+
+    patients_path: str
+    transactions_path: str
+
+    def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+        path = self.patients_path if table == "patients" else self.transactions_path
+        return conform(read_csv(spark, path), schema)
+
+
 @dataclass(frozen=True, kw_only=True)
 class DatabaseHospital(Hospital):
     """A relational database. `properties` are Spark's JDBC options, such as user and password.
@@ -96,9 +122,6 @@ class DatabaseHospital(Hospital):
     rows_per_connection: int = 500_000
     max_connections: int = 32
 
-    def snapshot(self, spark: SparkSession) -> Hospital:
-        return self.land(spark, scratch_path(spark, "extract"))
-
     def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
         table = self.patients_table if table == "patients" else self.transactions_table
         rows = self._query(spark, table)
@@ -141,7 +164,15 @@ def all_transactions(
     hospitals: Sequence[Hospital],
     first_day: date | None = None,
     last_day: date | None = None,
+    date_column: str = "service_date",
 ) -> DataFrame:
     """Every hospital's transactions, with `source` and `unified_patient_id` and with NaN as null."""
-    tables = {hospital.name: hospital.transactions(spark, first_day, last_day) for hospital in hospitals}
+    tables = {hospital.name: hospital.transactions(spark, first_day, last_day, date_column) for hospital in hospitals}
     return nans_to_null(unify(tables))
+
+
+def file_markers(hospitals: Sequence[Hospital]) -> dict[str, str]:
+    """Each hospital's name and the text that marks its claims files, in the order in which they are tried."""
+    return {
+        hospital.name: hospital.name if hospital.file_marker is None else hospital.file_marker for hospital in hospitals
+    }

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger import schemas
 from wardledger.operators.conform import conform
+from wardledger.sources.csv_files import read_csv, write_csv
 
 # The file's heading for each column of the lookup.
 HEADINGS = {
@@ -12,18 +13,10 @@ HEADINGS = {
     "category": "Procedure Code",
 }
 
-_CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def read_procedure_file(spark: SparkSession, path: str) -> DataFrame:
     """The lookup by its headings, in any order, all as unchanged text. The category may be absent."""
-    # With a null marker that never occurs, an empty field is null and a quoted empty one is empty text.
-    rows = spark.read.csv(path, multiLine=True, nullValue="\0", **_CSV_OPTIONS)
+    rows = read_csv(spark, path)
     missing = {HEADINGS["cpt_code"], HEADINGS["description"]} - set(rows.columns)
     if missing:
         raise ValueError(f"{path} has no column headed {' or '.join(sorted(missing))}")
@@ -32,4 +25,4 @@ def read_procedure_file(spark: SparkSession, path: str) -> DataFrame:
 
 def write_procedure_file(procedure_lookup: DataFrame, path: str) -> None:
     """Export a lookup table in the form that `read_procedure_file` reads."""
-    procedure_lookup.withColumnsRenamed(HEADINGS).write.csv(path, **_CSV_OPTIONS)
+    write_csv(procedure_lookup.withColumnsRenamed(HEADINGS), path)

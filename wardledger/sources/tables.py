@@ -7,9 +7,11 @@ subfolders that make up the table. Nothing is deleted. A table has one writer at
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
@@ -17,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardledger.files import StoragePath
-from wardledger.functions.dates import to_day
+from wardledger.files import StoragePath, write_parquet
+from wardledger.functions.dates import is_among_days, to_day
 from wardledger.session import session_setting
 
 log = logging.getLogger(__name__)
@@ -53,27 +55,34 @@ class Layout:
         if self.grain not in ("day", "month", "year"):
             raise ValueError(f"unknown partition grain: {self.grain}")
 
+    def partitioned(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows with their partition column, if the layout has one, and its name."""
+        if self.partition_by is None:
+            return df, []
+        data_type = df.schema[self.partition_by].dataType
+        if self.grain == "day" and isinstance(data_type, T.DateType):
+            return df, [self.partition_by]
+        day = to_day(self.partition_by, data_type)
+        column = f"{self.partition_by.removesuffix('_date')}_{self.grain}"
+        return df.withColumn(column, day if self.grain == "day" else F.trunc(day, self.grain)), [column]
+
     def arrange(self, df: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows as they are to be written, and their partition columns."""
+        """The rows as they are to be written, and their partition columns. Untyped columns become text."""
         untyped = [field.name for field in df.schema if isinstance(field.dataType, T.NullType)]
-        df = df.withColumns({name: F.col(name).cast("string") for name in untyped})
-        if self.partition_by is None:
-            return (df.sortWithinPartitions(*self.cluster_by) if self.cluster_by else df), []
-        column, data_type = self.partition_by, df.schema[self.partition_by].dataType
-        if self.grain != "day" or not isinstance(data_type, T.DateType):
-            day = to_day(column, data_type)
-            column = f"{column.removesuffix('_date')}_{self.grain}"
-            df = df.withColumn(column, day if self.grain == "day" else F.trunc(day, self.grain))
-        # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
-        return df.hint("rebalance", column).sortWithinPartitions(column, *self.cluster_by), [column]
+        rows, columns = self.partitioned(df.withColumns({name: F.col(name).cast("string") for name in untyped}))
+        if columns:
+            # Rebalancing gives a quiet day one file and spreads a busy day over as many tasks as it needs.
+            rows = rows.hint("rebalance", *columns)
+        order = [*columns, *self.cluster_by]
+        return (rows.sortWithinPartitions(*order) if order else rows), columns
 
 
 @dataclass(frozen=True)
 class Version:
-    """A table's schema and its loads, each with the ranges of days that later loads have replaced."""
+    """A table's schema and its loads, each with those of its days that later loads have replaced."""
 
     schema: dict
-    loads: dict[str, list[list[str]]]
+    loads: dict[str, list[str | None]]
     partition_columns: list[str]
     batch_id: int | None = None
 
@@ -91,6 +100,7 @@ class Table:
         return str(self._folder)
 
     def exists(self) -> bool:
+        """Whether a load has ever been completed, even an empty one."""
         return self._current() is not None
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -102,9 +112,9 @@ class Table:
         with session_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
             rows = reader.option("basePath", str(self)).parquet(*map(self._load_path, version.loads))
         for load, replaced in version.loads.items():
-            for days in replaced:
-                in_range = F.col(version.partition_columns[0]).between(*map(date.fromisoformat, days))
-                rows = rows.where(~((F.col(_LOAD) == load) & in_range).eqNullSafe(True))
+            if replaced:
+                days = [day and date.fromisoformat(day) for day in replaced]
+                rows = rows.where((F.col(_LOAD) != load) | ~is_among_days(version.partition_columns[0], days))
         return rows.select(*schema.names)
 
     def stage(self, df: DataFrame) -> Version:
@@ -113,21 +123,20 @@ class Table:
         load = uuid4().hex
         # Opening a file per day is slow even where the days are tiny, so keep all cores writing.
         with session_setting(df.sparkSession, _MIN_TASK_SIZE, "1b"):
-            rows.write.partitionBy(*partition_columns).parquet(self._load_path(load))
+            write_parquet(rows, self._load_path(load), partition_columns)
         return Version(rows.schema.jsonValue(), {load: []}, partition_columns)
 
     def publish(self, version: Version) -> None:
         """Make `version` the table's contents, in one rename."""
         draft = self._folder / f"_draft-{uuid4().hex}.json"
-        draft.create_text(json.dumps(asdict(version)))
+        draft.create_text(json.dumps(dataclasses.asdict(version)))
         number = int((self._versions.last_name() or "0").removesuffix(".json")) + 1
         draft.move_to(self._versions / f"{number:012d}.json")
         log.info("stored version %d of %s", number, self)
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> Table:
         """Make `df`, which may be computed from this table, its only contents."""
-        staged = self.stage(df)
-        self.publish(Version(staged.schema, staged.loads, staged.partition_columns, batch_id))
+        self.publish(dataclasses.replace(self.stage(df), batch_id=batch_id))
         return self
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> Table:
@@ -148,18 +157,23 @@ class Table:
             raise TableNotEmptyError(f"{self} already holds rows")
         return self.replace(df)
 
-    def replace_days(self, df: DataFrame, first_day: date, last_day: date) -> Table:
-        """Replace an inclusive range of days by the rows `df` has for them; no other day is rewritten."""
-        column = self.layout.partition_by
-        if column is None or self.layout.grain != "day":
+    def replace_days(self, df: DataFrame, days: Collection[date | None]) -> Table:
+        """Replace some days by the rows `df` has for them, rewriting no other. None is the undated rows."""
+        if self.layout.partition_by is None or self.layout.grain != "day":
             raise ValueError(f"{self} is not partitioned by day")
         current = self._required()
-        staged = self.stage(df.where(to_day(column, df.schema[column].dataType).between(first_day, last_day)))
-        for replaced in current.loads.values():
-            replaced.append([first_day.isoformat(), last_day.isoformat()])
-        self.publish(_combined(current, staged, current.batch_id))
+        rows, (column,) = self.layout.partitioned(df)
+        staged = self.stage(rows.where(is_among_days(column, days)))
+        names = [day and day.isoformat() for day in days]
+        loads = {load: list(dict.fromkeys([*replaced, *names])) for load, replaced in current.loads.items()}
+        self.publish(_combined(dataclasses.replace(current, loads=loads), staged, current.batch_id))
         return self
 
+    def compact(self) -> Table:
+        """Rewrite the table as one load, so that the small files of many appends do not slow its readers."""
+        current = self._required()
+        return self.replace(self.read(current), current.batch_id) if len(current.loads) > 1 else self
+
     def count_loads(self) -> int:
         """How many loads make up the table; 0 if it is missing."""
         current = self._current()

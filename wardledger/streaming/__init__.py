@@ -1,14 +1,15 @@
-"""Structured Streaming jobs.
+"""Structured Streaming.
 
 Each `start_...` function runs on live streams and keeps warehouse tables current. Each `stream_...` job
-replays an extract folder through one of them, with a stop and a restart between deliveries.
+replays an extract folder through one of them.
 """
 
-from wardledger.streaming.claims import stream_claim_matching, stream_claims_folder
-from wardledger.streaming.patients import stream_patient_history
-from wardledger.streaming.transactions import (
+from wardledger.streaming.jobs import (
+    stream_claim_matching,
+    stream_claims_folder,
     stream_daily_revenue,
     stream_fact_transactions,
+    stream_patient_history,
     stream_rule_monitor,
     stream_transaction_state,
 )

@@ -1,37 +1,41 @@
 """Streams of claims files and of claim reports."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.files import StoragePath
 from wardledger.functions.dates import parse_date
-from wardledger.functions.identity import patient_key, source_of_file
+from wardledger.functions.identity import FILE_MARKERS, patient_key, source_of_file
 from wardledger.operators.joins import lookup, stack
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize_and_measure
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import ClaimFiles
-from wardledger.sources.extracts import read_extract, read_patients
-from wardledger.sources.tables import Layout
-from wardledger.sources.text_folders import locate, write_files
-from wardledger.streaming.feeds import replay_folders, replay_tables
+from wardledger.sources.tables import Layout, Table
+from wardledger.sources.text_folders import locate
 from wardledger.streaming.sinks import start_batches
 
 CLAIM_RECORDS = "claim_records"
 CLAIM_FILE_LOG = "claim_file_log"
 CLAIM_MATCHES = "claim_matches"
+# Further files wait for the next batch.
 MAX_FILES_PER_BATCH = 10_000
 MAX_DAYS_TO_FILE = 30
+# Thirty days can reach two months on: from the end of January to the start of March.
+_MONTHS_TO_FILE = (0, 1, 2)
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _VISIT = ["source", "encounter_id"]
 _MATCH = [*_VISIT, "claim_id", "claim_date"]
 
 
-def start_claims_intake(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_claims_intake(
+    folder: str, warehouse: Warehouse, every: str | None = None, markers: Mapping[str, str] = FILE_MARKERS
+) -> StreamingQuery:
     """Append the records of each good file that lands in `folder` to `claim_records`, exactly once.
 
     The stream carries only file names; each batch then reads its files by their own headers. What became
@@ -42,7 +46,7 @@ def start_claims_intake(folder: str, warehouse: Warehouse, every: str | None = N
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.join(file_log.read(), "file_name", "left_anti") if file_log.exists() else batch
-        files = ClaimFiles.in_folder(spark, folder, only=sorted({row.file_name for row in arrived.collect()}))
+        files = ClaimFiles.in_folder(spark, folder, markers, only=sorted({row.file_name for row in arrived.collect()}))
         files.log_report()
         records.append(files.records(), batch_id)
         file_log.append(files.report(), batch_id)
@@ -53,16 +57,11 @@ def start_claims_intake(folder: str, warehouse: Warehouse, every: str | None = N
     return start_batches(names, warehouse.checkpoint(CLAIM_RECORDS), store_batch, every)
 
 
-def stream_claims_folder(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the claims files into a watched folder and describe what was loaded from each."""
-    warehouse = Warehouse(spark, location)
-    unpack = partial(write_files, read_extract(spark, data_dir, "claim_lines"))
-    replay_folders(spark, [unpack], partial(start_claims_intake, warehouse=warehouse))
-
-    records = warehouse.table(CLAIM_RECORDS).read().select("*", patient_key())
-    registered = read_patients(spark, data_dir).select(patient_key(), F.lit(True).alias("known")).distinct()
+def describe_loaded_files(records: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per file of claim records: its rows, distinct claims, readable service dates and registered patients."""
+    registered = patients.select(patient_key(), F.lit(True).alias("known")).distinct()
     return (
-        lookup(records, registered, ["patient_key"])
+        lookup(records.select("*", patient_key()), registered, ["patient_key"])
         .groupBy("file_name", "source")
         .agg(
             F.count("*").alias("n_rows"),
@@ -82,40 +81,42 @@ def start_claim_matching(
     would keep all claims of one visit in one task. Instead both sides wait in tables partitioned by month.
     A batch is joined only with the months it can match, and adaptive execution splits a hot visit.
     """
-    spark = warehouse.spark
-    seen_claims = warehouse.table("seen_claims", Layout("claim_date", grain="month"))
-    seen_visits = warehouse.table("seen_visits", Layout("encounter_date", grain="month"))
-    matches = warehouse.table(CLAIM_MATCHES)
-
-    def store_batch(batch: DataFrame, batch_id: int) -> None:
-        batch, months = materialize_and_measure(
-            batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")),
-            of_claims=F.collect_set(_month_number("claim_date")),
-            of_visits=F.collect_set(_month_number("encounter_date")),
-        )
-        # Thirty days can reach two months on: from the end of January to the start of March.
-        claim_months = {month + step for month in months.of_visits for step in range(3)} | set(months.of_claims)
-        visit_months = {month - step for month in months.of_claims for step in range(3)}
-
-        new_claims = batch.where(F.isnotnull("claim_date")).select(*_MATCH, "batch_id")
-        new_visits = batch.where(F.isnotnull("encounter_date")).select(*_VISIT, "encounter_date", "batch_id")
-        in_parallel(
-            spark, partial(seen_claims.append, new_claims, batch_id), partial(seen_visits.append, new_visits, batch_id)
-        )
-        earlier = F.col("batch_id") < batch_id
-        old_claims = seen_claims.read().where(earlier & _month_number("claim_month").isin(claim_months)).select(*_MATCH).distinct()
-        old_visits = seen_visits.read().where(earlier & _month_number("encounter_month").isin(visit_months))
-        pairs = [
-            _filed_in_time(new_claims.join(old_claims, _MATCH, "left_anti"), stack([old_visits, new_visits])),
-            _filed_in_time(old_claims, new_visits),
-        ]
-        matches.append(stack(pairs), batch_id)
-
     reports = claims.select(
         source_of_file().alias("source"), "encounter_id", "claim_id", parse_date("claim_date").alias("claim_date")
     )
     visits = encounters.select(*_VISIT, "encounter_date")
-    return start_batches(stack([reports.dropna(), visits.dropna()]), warehouse.checkpoint(CLAIM_MATCHES), store_batch, every)
+    both = stack([reports.dropna(subset=["encounter_id", "claim_id"]), visits.dropna()])
+    return start_batches(both, warehouse.checkpoint(CLAIM_MATCHES), partial(_match_batch, warehouse), every)
+
+
+def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    batch, months = materialize_and_measure(
+        batch.distinct().withColumn("batch_id", F.lit(batch_id).cast("long")),
+        of_claims=F.collect_set(_month_number("claim_date")),
+        of_visits=F.collect_set(_month_number("encounter_date")),
+    )
+    new_claims = batch.where(F.isnotnull("claim_date")).select(*_MATCH, "batch_id")
+    new_visits = batch.where(F.isnotnull("encounter_date")).select(*_VISIT, "encounter_date", "batch_id")
+
+    def store_and_recall(table: Table, rows: DataFrame, month: str, wanted_months: set[int]) -> DataFrame:
+        stored = table.append(rows, batch_id).read()
+        return stored.where((F.col("batch_id") < batch_id) & _month_number(month).isin(wanted_months))
+
+    seen_claims = warehouse.table("seen_claims", Layout("claim_date", grain="month"))
+    seen_visits = warehouse.table("seen_visits", Layout("encounter_date", grain="month"))
+    claim_months = {month + step for month in months.of_visits for step in _MONTHS_TO_FILE} | set(months.of_claims)
+    visit_months = {month - step for month in months.of_claims for step in _MONTHS_TO_FILE}
+    old_claims, old_visits = in_parallel(
+        warehouse.spark,
+        partial(store_and_recall, seen_claims, new_claims, "claim_month", claim_months),
+        partial(store_and_recall, seen_visits, new_visits, "encounter_month", visit_months),
+    )
+    old_claims = old_claims.select(*_MATCH).distinct()
+    matches = [
+        _filed_in_time(new_claims.join(old_claims, _MATCH, "left_anti"), stack([old_visits, new_visits])),
+        _filed_in_time(old_claims, new_visits),
+    ]
+    warehouse.table(CLAIM_MATCHES).append(stack(matches), batch_id)
 
 
 def _month_number(day: str) -> Column:
@@ -128,11 +129,3 @@ def _filed_in_time(claims: DataFrame, visits: DataFrame) -> DataFrame:
         .select(*_MATCH, "encounter_date", F.datediff("claim_date", "encounter_date").alias("days_to_file"))
         .where(F.col("days_to_file").between(0, MAX_DAYS_TO_FILE))
     )
-
-
-def stream_claim_matching(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay claim reports and visits as two streams and return the claims filed within 30 days."""
-    warehouse = Warehouse(spark, location)
-    feeds = [read_extract(spark, data_dir, table) for table in ("claims", "encounters")]
-    replay_tables(feeds, partial(start_claim_matching, warehouse=warehouse))
-    return warehouse.table(CLAIM_MATCHES).read()

@@ -1,15 +1,17 @@
-"""Watched folders, and replaying stored data through them."""
+"""Watched folders, and replaying stored data through them to backfill a stream's tables."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from wardledger.files import StoragePath
+from wardledger.files import StoragePath, write_parquet
 from wardledger.operators.conform import nans_to_null
 from wardledger.scratch import scratch_path
+from wardledger.session import in_parallel
 
 DELIVERIES = 2
 MAX_BATCH_BYTES = 16 * 2**30
@@ -30,20 +32,18 @@ def replay_folders(
     """Let what each writer puts in a folder arrive in several deliveries, and run the stream after each.
 
     `start` gets one watched folder per writer. The stream ends after every delivery and is started afresh
-    for the next, so it carries nothing over but its checkpoint and its tables.
+    for the next, so it carries nothing over but its checkpoint and its tables. A checkpoint belongs to the
+    folders that it watched, so each replay needs a new one.
     """
-    routes = []
-    for write in writers:
-        folder = StoragePath(spark, scratch_path(spark, "replay"))
-        outbox, inbox = folder / "outbox", folder / "inbox"
-        write(str(outbox))
-        inbox.make_folder()
-        routes.append((outbox, inbox, [name for name in outbox.names() if not name.startswith("_")]))
+    folders = [StoragePath(spark, scratch_path(spark, "replay")) for _ in writers]
+    in_parallel(spark, *[partial(write, f"{folder}/outbox") for write, folder in zip(writers, folders)])
+    waiting = [[name for name in (folder / "outbox").names() if not name.startswith("_")] for folder in folders]
     for delivery in range(deliveries):
-        for outbox, inbox, names in routes:
+        for folder, names in zip(folders, waiting):
+            (folder / "inbox").make_folder()
             for name in names[delivery::deliveries]:
-                (outbox / name).move_to(inbox / name)
-        start(*[str(inbox) for _, inbox, _ in routes]).awaitTermination()
+                (folder / f"outbox/{name}").move_to(folder / f"inbox/{name}")
+        start(*[f"{folder}/inbox" for folder in folders]).awaitTermination()
 
 
 def replay_tables(
@@ -55,16 +55,13 @@ def replay_tables(
     """
     spark = tables[0].sparkSession
 
-    def writer(table: DataFrame, seed: int) -> Callable[[str], None]:
-        def write(folder: str) -> None:
-            dealt = table.withColumn("delivery", F.floor(F.rand(seed) * deliveries))
-            dealt.write.partitionBy("delivery").parquet(folder)
-            if table.isEmpty():
-                table.write.parquet(f"{folder}/delivery=0")
-
-        return write
+    def deal(seed: int, table: DataFrame, folder: str) -> None:
+        write_parquet(table.withColumn("delivery", F.floor(F.rand(seed) * deliveries)), folder, ["delivery"])
+        # An empty file still makes a batch, so that the stream creates its tables.
+        if not StoragePath(spark, f"{folder}/delivery=0").exists():
+            write_parquet(table.limit(0), f"{folder}/delivery=0")
 
     def start_on(*folders: str) -> StreamingQuery:
         return start(*[watch_folder(spark, folder, table.schema) for folder, table in zip(folders, tables)])
 
-    replay_folders(spark, [writer(table, seed) for seed, table in enumerate(tables)], start_on, deliveries)
+    replay_folders(spark, [partial(deal, seed, table) for seed, table in enumerate(tables)], start_on, deliveries)

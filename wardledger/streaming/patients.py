@@ -1,27 +1,25 @@
 """Keeping the patient history current from the stream of patient updates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import schemas
-from wardledger.functions.identity import patient_key
-from wardledger.operators.dedup import keep_last
 from wardledger.operators.history import PATIENT, add_versions, highest_key, prepare_history
 from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import number_rows
-from wardledger.plans.history.loads import last_update_per_day, versions_from_updates
+from wardledger.plans.history.updates import last_update_per_day, versions_from_updates
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
-from wardledger.sources.extracts import read_extract
+from wardledger.session import in_parallel
 from wardledger.sources.keyed_tables import KeyedTable
-from wardledger.streaming.feeds import replay_tables
 from wardledger.streaming.sinks import start_batches
 
 UPDATE_LOG = "patient_update_log"
 
 
 def live_patient_history(warehouse: Warehouse) -> KeyedTable:
+    """The table that `start_patient_history` keeps."""
     return KeyedTable(warehouse.table("live_patient_history"), ["patient_key"])
 
 
@@ -34,43 +32,30 @@ def start_patient_history(
     each batch derives the versions of the patients it mentions again from the unchanging starting history
     and their logged days. A patient's day reserves its surrogate key when first logged and keeps it.
     """
-    base = prepare_history(starting_history)
+    base = PATIENT.keyed(prepare_history(starting_history))
     history, update_log = live_patient_history(warehouse), warehouse.table(UPDATE_LOG)
     last_base_key = highest_key(base, "patient_sk")
 
     def store(versions: DataFrame, batch_id: int | None = None) -> None:
         history.put(PATIENT.keyed(versions.select(*schemas.PATIENT_HISTORY.names)), batch_id)
 
+    def log_with_keys(days: DataFrame, batch_id: int) -> DataFrame:
+        last_key = max(last_base_key, highest_key(update_log.read(), "patient_sk") if update_log.exists() else 0)
+        numbered = number_rows(days, ["effective_date", "patient_key"], "patient_sk", after=last_key)
+        return update_log.append(numbered, batch_id).read()
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(last_update_per_day(batch))
-        last_key = max(last_base_key, highest_key(update_log.read(), "patient_sk") if update_log.exists() else 0)
-        update_log.append(number_rows(arrived, ["effective_date", "patient_key"], "patient_sk", last_key), batch_id)
 
-        touched = arrived.select("patient_key").distinct()
-        logged, before = (lookup(rows, touched, ["patient_key"], "left_semi") for rows in (update_log.read(), PATIENT.keyed(base)))
-        before = materialize(before)
-        added = materialize(versions_from_updates(before, last_update_per_day(logged, patient_sk=F.min("patient_sk"))))
-        store(add_versions(before, added), batch_id)
+        def of_these_patients(rows: DataFrame) -> DataFrame:
+            return lookup(rows, arrived.select("patient_key").distinct(), ["patient_key"], "left_semi")
+
+        logged, before = in_parallel(
+            warehouse.spark, lambda: log_with_keys(arrived, batch_id), lambda: materialize(of_these_patients(base))
+        )
+        days = last_update_per_day(of_these_patients(logged), patient_sk=F.min("patient_sk"))
+        store(add_versions(before, materialize(versions_from_updates(before, days))), batch_id)
 
     if not history.exists():
         store(base)
     return start_batches(updates, warehouse.checkpoint("live_patient_history"), store_batch, every)
-
-
-def stream_patient_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the patient updates into the history, and return each updated patient's current version."""
-    warehouse = Warehouse(spark, location)
-    feed, base = (read_extract(spark, data_dir, table) for table in ("patient_updates", "patient_history"))
-    replay_tables([feed], lambda updates: start_patient_history(updates, base, warehouse))
-
-    shown = ("version", "effective_date", "last_name", "phone_number", "address")
-    versions = live_patient_history(warehouse).read().select("patient_key", "is_current", "patient_sk", *shown)
-    patients = keep_last(
-        versions,
-        ["patient_key"],
-        ["is_current", "version", "patient_sk"],
-        n_added=F.count_if(F.col("patient_sk") > highest_key(base, "patient_sk")),
-        n_current=F.count_if("is_current"),
-    )
-    updated = patients.join(feed.select(patient_key()).distinct(), "patient_key", "left_semi")
-    return updated.select("patient_key", "n_added", "n_current", *shown)

@@ -5,25 +5,20 @@ Billing rows can come months late and must still count, so these streams set no
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.functions.money import billed_cents, paid_cents
 from wardledger.operators import star
 from wardledger.operators.cleaning import add_payment_status
-from wardledger.operators.conform import unify
 from wardledger.operators.dedup import keep_last
-from wardledger.operators.history import prepare_history
-from wardledger.operators.joins import stack
 from wardledger.operators.quality import breaks_a_rule, business_rules
 from wardledger.plans.incremental.transactions import RECENCY, TRANSACTION_KEY
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
 from wardledger.session import in_parallel
-from wardledger.sources.extracts import hospitals_in, read_extract
 from wardledger.sources.keyed_tables import KeyedTable
-from wardledger.streaming.feeds import replay_tables
 from wardledger.streaming.sinks import start_batches
 
 LATE_AFTER_DAYS = 7
@@ -32,6 +27,7 @@ ROUTES = {"fact": "fact_transaction_updates", "quarantine": "quarantined_transac
 
 
 def transaction_states(warehouse: Warehouse) -> KeyedTable:
+    """The table that `start_transaction_states` keeps."""
     return KeyedTable(warehouse.table("transaction_states"), TRANSACTION_KEY)
 
 
@@ -45,14 +41,6 @@ def start_transaction_states(updates: DataFrame, warehouse: Warehouse, every: st
     return start_batches(states, checkpoint, transaction_states(warehouse).put, every, "update")
 
 
-def stream_transaction_state(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the update feed and return each transaction's newest state and payment status."""
-    warehouse = Warehouse(spark, location)
-    feed = read_extract(spark, data_dir, "transaction_updates")
-    replay_tables([feed], partial(start_transaction_states, warehouse=warehouse))
-    return transaction_states(warehouse).read()
-
-
 def start_transaction_routing(
     updates: DataFrame,
     patient_keys: DataFrame,
@@ -71,32 +59,18 @@ def start_transaction_routing(
             .transform(star.describe_procedures, descriptions)
             .withColumn("route", F.when(breaks_a_rule(batch), "quarantine").otherwise("fact"))
         )
-        for route, table in ROUTES.items():
-            warehouse.table(table).append(routed.where(F.col("route") == route), batch_id)
+        appends = [
+            partial(warehouse.table(table).append, routed.where(F.col("route") == route), batch_id)
+            for route, table in ROUTES.items()
+        ]
+        in_parallel(warehouse.spark, *appends)
 
     checkpoint = warehouse.checkpoint("transaction_routing")
     return start_batches(updates.dropDuplicates(["update_id"]), checkpoint, store_batch, every)
 
 
-def stream_fact_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the update feed into a fact table and a quarantine, and return the rows of both."""
-    warehouse = Warehouse(spark, location)
-    history = prepare_history(read_extract(spark, data_dir, "patient_history"))
-    patient_keys, descriptions = in_parallel(
-        spark,
-        lambda: materialize(star.current_patient_keys(history)),
-        lambda: materialize(star.procedure_descriptions(read_extract(spark, data_dir, "procedure_lookup"))),
-    )
-    replay_tables(
-        [read_extract(spark, data_dir, "transaction_updates")],
-        lambda updates: start_transaction_routing(updates, patient_keys, descriptions, warehouse),
-    )
-    return stack(warehouse.table(table).read() for table in ROUTES.values()).select(
-        "update_id", *TRANSACTION_KEY, "patient_sk", "procedure_description", "service_date", "amount", "route"
-    )
-
-
 def daily_revenue(warehouse: Warehouse) -> KeyedTable:
+    """The table that `start_daily_revenue` keeps."""
     return KeyedTable(warehouse.table("daily_revenue"), REVENUE_KEY)
 
 
@@ -111,19 +85,8 @@ def start_daily_revenue(charges: DataFrame, warehouse: Warehouse, every: str | N
     return start_batches(totals, warehouse.checkpoint("daily_revenue"), daily_revenue(warehouse).put, every, "update")
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay both hospitals' charges and return the billing totals per department and service day."""
-    warehouse, hospitals = Warehouse(spark, location), hospitals_in(data_dir)
-
-    def start(*streams: DataFrame) -> StreamingQuery:
-        charges = unify({hospital.name: stream for hospital, stream in zip(hospitals, streams)})
-        return start_daily_revenue(charges, warehouse)
-
-    replay_tables([hospital.transactions(spark) for hospital in hospitals], start)
-    return daily_revenue(warehouse).read()
-
-
 def rule_monitor(warehouse: Warehouse) -> KeyedTable:
+    """The table that `start_rule_monitor` keeps."""
     return KeyedTable(warehouse.table("rule_monitor"), ["source", "window_start"])
 
 
@@ -151,11 +114,3 @@ def start_rule_monitor(updates: DataFrame, warehouse: Warehouse, every: str | No
         .withColumn("window_start", F.col("window_start.start"))
     )
     return start_batches(windows, warehouse.checkpoint("rule_monitor"), rule_monitor(warehouse).put, every, "update")
-
-
-def stream_rule_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replay the update feed and return its rule violations and denials per sliding window."""
-    warehouse = Warehouse(spark, location)
-    feed = read_extract(spark, data_dir, "transaction_updates")
-    replay_tables([feed], partial(start_rule_monitor, warehouse=warehouse))
-    return rule_monitor(warehouse).read()
