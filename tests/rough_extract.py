@@ -141,13 +141,15 @@ def rough_tables(seed: int = 0) -> dict[str, list[dict]]:
 
     def feed(rows):
         rows = [
-            {"update_id": n - 20, "extracted_at": make.instant(date(2025, 1, 1), 5), **row} for n, row in enumerate(rows)
+            {"update_id": n - 20, "extracted_at": make.instant(date(2025, 1, 1), 5), **row}
+            for n, row in enumerate(rows)
         ]
         return rows + make.sample(rows, 25)
 
     def charges():
         rows = [make.transaction(f"T{n}") for n in range(300)]
-        return rows + [{**make.choice(rows[:40]), "transaction_id": f"t{n}", "insert_date": make.day()} for n in range(60)]
+        again = [{**make.choice(rows[:40]), "transaction_id": f"t{n}", "insert_date": make.day()} for n in range(60)]
+        return rows + again
 
     return {
         "patients_a": registers["hospital_a"],

@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 from wardledger import schemas
 from wardledger.operators import cleaning
 from wardledger.operators.conform import between_days, conform, unify
-from wardledger.operators.dedup import distinct_rows, keep_first, keep_last
+from wardledger.operators.dedup import distinct_rows, keep_first, keep_last, possible_repeats
 from wardledger.plans import intake
 
 
@@ -32,6 +32,11 @@ def test_unify_stacks_by_name_and_keeps_null_ids_null(spark):
     ]
 
 
+def test_possible_repeats_keeps_every_row_of_a_repeated_key(spark):
+    rows = [("a", 1), ("a", 2), ("b", 3), (None, 4), (None, 5)]
+    assert rows_of(possible_repeats(frame(spark, "key string, n int", rows), ["key"])) == [*rows[:2], *rows[3:]]
+
+
 def test_a_date_range_needs_both_bounds_as_dates(spark):
     days = frame(spark, "day date", [(date(2024, 1, n),) for n in (1, 2, 3, 4)] + [(None,)])
     assert between_days(days, "day", date(2024, 1, 2), date(2024, 1, 3)).count() == 2

@@ -77,4 +77,5 @@ def test_the_warehouse_loads_straight_from_a_database(spark, clinic, tmp_path):
     report = load_warehouse(spark, sources, warehouse.location, date(2025, 1, 1))
     missing = {(check.fact_table, check.fact_key): check.n_missing for check in report.missing_keys}
     assert (missing["fact_transactions", "patient_sk"], missing["fact_transactions", "service_date_sk"]) == (32, 19)
-    assert rows_of(warehouse.table("fact_claims").read(), "source", "patient_sk", "service_date_sk") == [("clinic", 2, 2)]
+    claims = warehouse.table("fact_claims").read()
+    assert rows_of(claims, "source", "patient_sk", "service_date_sk") == [("clinic", 2, 2)]

@@ -32,7 +32,8 @@ def test_distinct_patients(spark, data_dir):
 
 
 def test_amount_quantiles(spark, data_dir):
-    groups = exact("SELECT source, line_of_business, list(amount) FROM all_charges WHERE isfinite(amount) GROUP BY ALL", data_dir)
+    statement = "SELECT source, line_of_business, list(amount) FROM all_charges WHERE isfinite(amount) GROUP BY ALL"
+    groups = exact(statement, data_dir)
     amounts = {(source, line): np.array(values) for source, line, values in groups}
     estimated = rows_of(revenue.approx_amount_quantiles(spark, data_dir))
     assert len(estimated) == 5 * len(amounts)
@@ -59,7 +60,8 @@ def test_heavy_accounts(spark, data_dir):
 
 
 def test_audit_sample_has_exact_sizes_and_no_bias(spark, data_dir):
-    strata = exact("SELECT source, provider_id, list(transaction_id ORDER BY transaction_id) FROM all_charges GROUP BY ALL", data_dir)
+    statement = "SELECT source, provider_id, list(transaction_id ORDER BY transaction_id) FROM all_charges GROUP BY ALL"
+    strata = exact(statement, data_dir)
     members = {(source, provider): ids for source, provider, ids in strata}
     drawn = audits.audit_sample(spark, data_dir).collect()
     assert len({row[:2] for row in drawn}) == len(drawn) == sum(min(5, len(ids)) for ids in members.values())

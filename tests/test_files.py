@@ -1,7 +1,8 @@
-"""Claims folders and the procedure code file. The broken files here are made up for the tests."""
+"""Claims folders, hospital exports and the procedure code file. All people and broken files are made up."""
 
 import csv
 import random
+from datetime import date
 
 import pytest
 
@@ -12,6 +13,7 @@ from wardledger.definitions import SqlDefinitions
 from wardledger.plans.warehouse import fact_claims
 from wardledger.session import session_setting
 from wardledger.sources.claim_files import ClaimFiles, NoClaimFilesError, column_names, open_claims_folder
+from wardledger.sources.hospitals import CsvHospital
 from wardledger.sources.procedure_codes import read_procedure_file, write_procedure_file
 from wardledger.sources.text_folders import write_files
 
@@ -67,7 +69,8 @@ def test_a_file_read_in_many_splits_gives_back_what_was_written(spark, tmp_path)
 def test_unpacked_files_read_like_their_lines(spark, rough_extract, tmp_path, lines_per_piece):
     lines, folder = spark.read.parquet(f"{rough_extract}/claim_lines.parquet"), tmp_path / "claims"
     write_files(lines, str(folder), lines_per_piece)
-    assert rows_of(ClaimFiles.in_folder(spark, str(folder)).records()) == rows_of(ClaimFiles.from_lines(lines).records())
+    unpacked = ClaimFiles.in_folder(spark, str(folder))
+    assert rows_of(unpacked.records()) == rows_of(ClaimFiles.from_lines(lines).records())
     assert (folder / "surplus.csv").read_text().splitlines() == CLAIM_FILES["surplus.csv"]
     assert list(tmp_path.iterdir()) == [folder]
 
@@ -96,3 +99,25 @@ def test_the_procedure_file_is_read_by_heading(spark, tmp_path):
     assert rows_of(read_procedure_file(spark, str(tmp_path / "swapped.csv"))) == [("007", "x-ray", None)]
     with pytest.raises(ValueError, match="CPT Codes"):
         read_procedure_file(spark, str(tmp_path / "other.csv"))
+
+
+def test_csv_exports_are_typed_by_heading(spark, tmp_path):
+    (tmp_path / "people.csv").write_text('\ufeffID,Address,DOB,Shoe\n007,"1 Elm St\nBack",01/05/1985,38\n8,"",soon,\n')
+    (tmp_path / "charges").mkdir()
+    (tmp_path / "charges/1.csv").write_text("TransactionID,Amount,ProcedureCode\nT1,10.5,99213\nT2,n/a,\n")
+    clinic = CsvHospital(
+        name="clinic",
+        patients_path=str(tmp_path / "people.csv"),
+        transactions_path=str(tmp_path / "charges"),
+        patient_columns={"patient_id": "id"},
+    )
+    for source in (clinic, clinic.snapshot(spark)):
+        assert rows_of(source.patients(spark), "patient_id", "address", "dob", "ssn") == [
+            ("007", "1 Elm St\nBack", date(1985, 1, 5), None),
+            ("8", "", None, None),
+        ]
+        assert rows_of(source.transactions(spark), "amount", "procedure_code") == [(10.5, 99213), (None, None)]
+
+    (tmp_path / "charges/2.csv").write_text("Amount,TransactionID,ProcedureCode\n3.0,T3,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        clinic.transactions(spark).collect()

@@ -63,6 +63,19 @@ def test_a_file_belongs_to_the_first_hospital_it_names(check):
     check(identity.source_of_file(), "file_name string", cases)
 
 
+def test_an_empty_marker_takes_the_remaining_files(check):
+    source = identity.source_of_file(markers={"north": "Riverside", "south": ""})
+    check(source, "file_name string", {"RIVERSIDE.csv": "north", "north.csv": "south"})
+
+
+def test_placeholders_and_impossible_birth_dates_are_invalid(check):
+    today = date(2025, 1, 1)
+    numbers = {"900-11-0001": "usable", "000-00-0000": "invalid", "900": "invalid", "\t": "blank", None: "missing"}
+    check(identity.field_state("ssn", today), "ssn string", numbers)
+    days = {today: "usable", date(2025, 1, 2): "invalid", date(1900, 1, 1): "invalid", None: "missing"}
+    check(identity.field_state("dob", today), "dob date", days)
+
+
 def test_dates_are_read_leniently_but_not_guessed(check):
     readable = ["2024-02-29", "\xa02024-02-29 ", "2024-02-29T23:59:59-08:00", "2024-02-29 x", "02/29/2024"]
     unreadable = ["2023-02-29", "2024", "2024-2-9", "2024-02-29x", "29/02/2024", "02/29/2024 1:00", "0000-01-01", None]

@@ -9,15 +9,19 @@ from wardledger import schemas
 from wardledger.functions.dates import utc_day
 from wardledger.functions.identity import unified_patient_id
 from wardledger.operators.history import Dimension, detect_changes, merge_history, prepare_history
-from wardledger.plans.history import backfill_patient_history, compact_patient_history
+from wardledger.plans.history import backfill_patient_history, compact_patient_history, repair_patient_history
 from wardledger.plans.history.updates import last_update_per_day
+from wardledger.plans.history.upkeep import find_faults
 from wardledger.plans.warehouse.load import store_patient_history
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize
+from wardledger.sources.extracts import read_extract
 
 PAYOR = Dimension(natural_key="payor_id", surrogate_key="payor_sk", match_key="payor_key", tracked=("name", "city"))
 BATCH = "payor_id string, name string, city string, note string"
 HISTORY = f"{BATCH}, effective_date timestamp, expiry_date timestamp, is_current boolean, version int, payor_sk long"
+VALIDITY = ("version", "effective_date", "expiry_date", "is_current")
+CONTENT = ("patient_sk", *schemas.CLEAN_PATIENTS.names)
 THEN, TODAY, OPEN = (datetime(*day, tzinfo=UTC) for day in ((2020, 1, 1), (2025, 1, 1), (2099, 12, 31)))
 
 
@@ -55,7 +59,7 @@ def test_changes_ignore_case_padding_and_untracked_columns(history, batch):
 
 def test_merge_closes_every_current_row_and_can_be_repeated(history, batch):
     merged = materialize(merge_history(history, batch, TODAY.date(), PAYOR))
-    assert rows_of(merged, "payor_sk", "payor_id", "note", "version", "effective_date", "expiry_date", "is_current") == [
+    assert rows_of(merged, "payor_sk", "payor_id", "note", *VALIDITY) == [
         (1, "same", "old", 1, THEN, OPEN, True),
         (2, "moved", "old", 4, THEN, TODAY, False),
         (3, "moved", "old", 2, THEN, TODAY, False),
@@ -93,5 +97,15 @@ def test_backfill_equals_one_load_per_day(spark, rough_extract, tmp_path):
 def test_compaction_stores_one_row_per_run(spark, rough_extract, tmp_path):
     mapping = compact_patient_history(spark, rough_extract, str(tmp_path))
     stored = Warehouse(spark, str(tmp_path)).table("dim_patients_compacted").read()
-    run = ("version", "effective_date", "expiry_date", "is_current")
-    assert rows_of(stored, "patient_sk", *run) == rows_of(mapping.select("kept_sk", *run).distinct())
+    assert rows_of(stored, "patient_sk", *VALIDITY) == rows_of(mapping.select("kept_sk", *VALIDITY).distinct())
+    original = read_extract(spark, rough_extract, "patient_history")
+    assert set(rows_of(stored, *CONTENT)) < set(rows_of(original, *CONTENT))
+
+
+def test_a_repaired_history_passes_the_audit_and_keeps_its_rows(spark, rough_extract, tmp_path, small_slices):
+    faulty = prepare_history(read_extract(spark, rough_extract, "patient_history"))
+    once = rows_of(repair_patient_history(spark, rough_extract, str(tmp_path)))
+    repaired = Warehouse(spark, str(tmp_path)).patient_history()
+    assert (find_faults(faulty).isEmpty(), find_faults(repaired).isEmpty()) == (False, True)
+    assert rows_of(repaired, *CONTENT) == rows_of(faulty, *CONTENT)
+    assert rows_of(repair_patient_history(spark, rough_extract, str(tmp_path))) == once

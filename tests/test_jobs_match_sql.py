@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tests.support import assert_matches_sql, sample_extract
+from tests.support import assert_matches_sql, sample_extract, write_extract
 from wardledger.catalog import JOBS
 from wardledger.definitions import SqlDefinitions
 
@@ -22,3 +22,9 @@ def test_on_the_sample_extract(spark, name):
 @pytest.mark.parametrize("name", DEFINED_JOBS)
 def test_on_rough_data_with_hot_keys_split(spark, rough_extract, small_slices, name):
     assert_matches_sql(JOBS[name](spark, rough_extract), DEFINITIONS.statement(name), rough_extract)
+
+
+@pytest.mark.parametrize("name", [name for name in READ_ONLY_JOBS if name != "read_claims_folder"])
+def test_on_tables_without_rows(spark, tmp_path, name):
+    data_dir = write_extract(tmp_path)
+    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)

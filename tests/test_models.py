@@ -2,7 +2,9 @@
 
 import random
 import string
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.rough_extract import rough_tables
 from tests.support import rows_of, sample_extract, write_extract
+from wardledger.functions.identity import ssn_digits
 from wardledger.functions.money import cents, days_to_payment
 from wardledger.plans import audits, identity, models
 from wardledger.plans.models.charges import TRAINING_CUTOFF
-from wardledger.sources.extracts import read_transactions
+from wardledger.sources.extracts import read_patients, read_transactions
 
 PREDICTIONS = {
     models.predict_denials: "denial_probability",
@@ -38,7 +41,8 @@ def test_denials_are_ranked_and_calibrated(spark, sample):
 def test_waits_are_predicted_better_than_by_the_median(spark, sample):
     earlier = read_transactions(spark, sample).where(F.col("service_date") < TRAINING_CUTOFF)
     median = earlier.agg(F.median(days_to_payment())).first()[0]
-    actual, predicted = np.array(rows_of(models.predict_days_to_payment(spark, sample), "actual_days", "predicted_days")).T
+    waits = models.predict_days_to_payment(spark, sample)
+    actual, predicted = np.array(rows_of(waits, "actual_days", "predicted_days")).T
     assert np.abs(actual - predicted).mean() < 0.6 * np.abs(actual - median).mean()
 
 
@@ -49,7 +53,9 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample):
     days = rows_of(models.forecast_collections(spark, sample))
     assert len(days) == 28 * len({row[:2] for row in days})
     own_error = sum(abs(actual - forecast) for *_, actual, forecast in days)
-    naive_error = sum(abs(actual - repeated.get((source, payor, day.weekday()), 0)) for source, payor, day, actual, _ in days)
+    naive_error = sum(
+        abs(actual - repeated.get((source, payor, day.weekday()), 0)) for source, payor, day, actual, _ in days
+    )
     assert own_error < 0.8 * naive_error
 
 
@@ -105,9 +111,10 @@ def test_planted_providers_get_the_highest_scores(spark, tmp_path):
                 }
             )
     providers = [{"source": "hospital_a", "provider_id": name, "specialization": "Eyes"} for name in volumes]
-    scored = audits.provider_billing_anomalies(spark, write_extract(tmp_path, transactions_a=charges, providers=providers))
-    ranked = sorted(scored.collect(), key=lambda row: -row.anomaly_score)
-    assert {(row.provider_id, row.main_reason) for row in ranked[:3]} == {(name, name) for name in ("price", "mix", "denial")}
+    data_dir = write_extract(tmp_path, transactions_a=charges, providers=providers)
+    ranked = sorted(audits.provider_billing_anomalies(spark, data_dir).collect(), key=lambda row: -row.anomaly_score)
+    planted = {(name, name) for name in ("price", "mix", "denial")}
+    assert {(row.provider_id, row.main_reason) for row in ranked[:3]} == planted
     assert ranked[3].anomaly_score < 5 < ranked[2].anomaly_score
 
 
@@ -135,9 +142,22 @@ def test_learned_matching_finds_planted_duplicates(spark, tmp_path):
     first = [person() for _ in range(900)]
     second = [*map(registered_again, first[:200]), *(person() for _ in range(400))]
     registers = [[{**record, "patient_id": str(n)} for n, record in enumerate(side)] for side in (first, second)]
-    scored = identity.learned_patient_matching(spark, write_extract(tmp_path, patients_a=registers[0], patients_b=registers[1]))
+    data_dir = write_extract(tmp_path, patients_a=registers[0], patients_b=registers[1])
+    scored = identity.learned_patient_matching(spark, data_dir)
 
     matched = set(rows_of(scored.where("match_probability > 0.5"), "left_id", "right_id"))
     planted = {(f"hospital_a_{n}", f"hospital_b_{n}") for n in range(200)}
     assert len(matched & planted) >= 0.97 * max(len(matched), len(planted))
     assert scored.count() < 6 * (len(first) + len(second))
+
+
+def test_learned_persons_hold_all_records_that_share_ssn_and_birth_date(spark, sample):
+    matches = identity.learned_patient_matching(spark, sample).dropna(subset="person_id")
+    person_of = dict(rows_of(matches, "left_id", "person_id") + rows_of(matches, "right_id", "person_id"))
+    groups = defaultdict(list)
+    records = read_patients(spark, sample).select("unified_patient_id", ssn_digits().alias("ssn"), "dob")
+    for record, ssn, dob in rows_of(records.dropna()):
+        groups[ssn, dob].append(record)
+    assert max(map(len, groups.values())) > 2
+    for left, right in (pair for group in groups.values() for pair in combinations(group, 2)):
+        assert person_of[left] == person_of[right] <= left

@@ -1,18 +1,15 @@
-"""Scratch space, session helpers, configuration and the command line."""
+"""Scratch space, session helpers and configuration."""
 
-from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tests.support import rows_of
-from wardledger.cli import main
 from wardledger.config import read_sources
 from wardledger.files import TemporaryFolder
 from wardledger.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from wardledger.session import in_parallel, session_setting
-from wardledger.sources.hospitals import DatabaseHospital, ParquetHospital
+from wardledger.sources.hospitals import CsvHospital, DatabaseHospital, ParquetHospital, file_markers
 
 
 def test_scratch_lies_in_the_shared_folder_and_scopes_free_only_their_own(spark):
@@ -52,13 +49,7 @@ def test_the_example_configuration_keeps_secrets_out_of_sight(monkeypatch):
     # A made-up password.
     monkeypatch.setenv("HOSPITAL_A_PASSWORD", "not-a-secret")
     sources = read_sources(Path(__file__).parents[1] / "examples/sources.toml")
-    assert [type(hospital) for hospital in sources.hospitals] == [DatabaseHospital, ParquetHospital]
+    assert [type(hospital) for hospital in sources.hospitals] == [DatabaseHospital, ParquetHospital, CsvHospital]
+    assert list(file_markers(sources.hospitals).values()) == ["hospital_a", "hospital_b", "riverside"]
     assert sources.hospitals[0].properties["password"] == "not-a-secret"
     assert "not-a-secret" not in repr(sources)
-
-
-def test_a_job_runs_from_the_command_line_with_typed_options(spark, rough_extract, tmp_path, monkeypatch):
-    monkeypatch.setattr("wardledger.cli.build_session", lambda master: spark)
-    output, bounds = str(tmp_path / "out"), ["--first-day", "2024-02-01", "--last-day", "2024-02-29"]
-    main(["run", "extract_transactions_range", "--data", rough_extract, "--output", output, *bounds])
-    assert set(rows_of(spark.read.parquet(output), "service_date")) == {(date(2024, 2, 1),)}

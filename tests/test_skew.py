@@ -64,18 +64,18 @@ def test_numbering_has_no_gaps_among_equal_rows(spark, rows, small_slices):
     assert number_rows(frame(spark, SCHEMA, []), ["key"], "n").count() == 0
 
 
-def test_running_sums_and_previous_rows_cross_slices(spark, rows, small_slices):
+def test_running_sums_and_neighbouring_rows_cross_slices(spark, rows, small_slices):
     groups = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row[2] is not None, row[2] or "", row[0])):
         groups[row[1]].append(row)
     expected = []
     for group in groups.values():
         ids = [row[0] for row in group]
-        expected += zip(ids, [None, *ids], accumulate(row[3] or 0 for row in group))
+        expected += zip(ids, [None, *ids], [*ids[1:], None], accumulate(row[3] or 0 for row in group))
 
     ordered = OrderedGroups.of(frame(spark, SCHEMA, rows), ["key"], ["label", "id"])
-    result = ordered.with_previous("id").with_running_sums(total=F.col("value")).rows()
-    assert rows_of(result, "id", "previous.id", "total") == sorted(expected)
+    result = ordered.with_previous("id").with_next("id").with_running_sums(total=F.col("value")).rows()
+    assert rows_of(result, "id", "previous.id", "next.id", "total") == sorted(expected)
 
 
 def test_middle_values_are_exact(spark, rows, small_slices):
@@ -87,9 +87,12 @@ def test_middle_values_are_exact(spark, rows, small_slices):
     assert set(rows_of(middle_values(frame(spark, SCHEMA, rows), ["key"], "value"))) == expected
 
 
-def test_covering_intervals_agree_with_trying_them_all(spark):
+@pytest.mark.parametrize(
+    ("first_day", "step"), [(date(2024, 1, 1), 1), (date(1969, 12, 20), 1), (date(1600, 1, 1), 127_001)]
+)
+def test_covering_intervals_agree_with_trying_them_all(spark, first_day, step):
     make = random.Random(2)
-    days = [None, *(date(2024, 1, 1) + timedelta(days=n) for n in range(25))]
+    days = [None, *(first_day + timedelta(days=n * step) for n in range(25))]
     spans = [(make.choice("aaabcd"), make.choice(days), make.choice(days)) for _ in range(40)]
     spans = [(*span, n) for n, span in enumerate(sorted(spans, key=lambda span: span[1] or date.min))]
     points = [(key, day) for key in "abcde" for day in days]
@@ -98,9 +101,8 @@ def test_covering_intervals_agree_with_trying_them_all(spark):
         holding = [n for k, start, end, n in spans if k == key and day and start and start <= day < (end or date.max)]
         return max(holding, default=None)
 
-    found = best_covering_interval(
-        frame(spark, "k string, day date", points * 2), frame(spark, "k string, start date, end date, value int", spans), "k"
-    )
+    intervals = frame(spark, "k string, start date, end date, value int", spans)
+    found = best_covering_interval(frame(spark, "k string, day date", points * 2), intervals, "k")
     assert sorted(rows_of(found), key=str) == sorted(((k, d, best(k, d)) for k, d in points if k != "e"), key=str)
 
 

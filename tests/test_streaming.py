@@ -32,6 +32,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
         if str(table).endswith(crash_after) and batch_id == 1 and not crashes:
             crashes.append(batch_id)
             raise OSError("machine lost")
+        return table
 
     def replay_with_restarts(session, writers, start, deliveries=feeds.DELIVERIES):
         def start_until_done(*folders):
@@ -64,7 +65,8 @@ def test_late_updates_split_and_undo_versions_without_moving_keys(spark, tmp_pat
         update = {**patient, "update_id": update_id, "extracted_at": extracted_at, "address": address}
         frame(spark, schemas.PATIENT_UPDATES, [update]).write.mode("append").parquet(inbox)
         start(feeds.watch_folder(spark, inbox, schemas.PATIENT_UPDATES), warehouse=warehouse).awaitTermination()
-        return rows_of(patients.live_patient_history(warehouse).read(), "version", "patient_sk", "address", "is_current")
+        history = patients.live_patient_history(warehouse).read()
+        return rows_of(history, "version", "patient_sk", "address", "is_current")
 
     assert deliver(1, on(9), "new") == [(1, 7, "old", False), (2, 8, "new", True)]
     assert deliver(2, on(5), "between") == [(1, 7, "old", False), (2, 9, "between", False), (3, 8, "new", True)]

@@ -92,11 +92,25 @@ def test_replacing_days_keeps_the_files_of_all_others(spark, table):
     files_before = set(table.replace(frame(spark, SCHEMA, ROWS)).read().inputFiles())
     fresh = frame(spark, SCHEMA, [("outside", FIRST), ("new", THIRD), ("undated", None)])
     for _ in range(2):
-        stored = table.replace_days(fresh, SECOND, THIRD).read()
+        stored = table.replace_days(fresh, [SECOND, THIRD]).read()
         assert rows_of(stored) == [("a", FIRST), ("d", None), ("new", THIRD)]
     assert all(f"day={THIRD}" in file for file in set(stored.inputFiles()) - files_before)
 
 
+def test_undated_rows_are_replaced_only_when_named(spark, table):
+    table.replace(frame(spark, SCHEMA, ROWS))
+    fresh = frame(spark, SCHEMA, [("undated", None)])
+    assert rows_of(table.replace_days(fresh, []).read()) == ROWS
+    assert rows_of(table.replace_days(fresh, [FIRST, None]).read()) == [*ROWS[1:3], ("undated", None)]
+
+
+def test_compaction_keeps_the_rows_and_still_knows_a_repeated_batch(spark, table):
+    for batch_id, row in enumerate(ROWS):
+        table.append(frame(spark, SCHEMA, [row]), batch_id)
+    table.compact().append(frame(spark, SCHEMA, ROWS[-1:]), len(ROWS) - 1)
+    assert (rows_of(table.read()), table.count_loads()) == (ROWS, 1)
+
+
 def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     keyed = KeyedTable(table, ["key"], compact_after=2)

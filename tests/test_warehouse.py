@@ -8,11 +8,14 @@ from pathlib import Path
 import pytest
 
 from tests.rough_extract import rough_tables
-from tests.support import rows_of, write_extract
+from tests.support import frame, rows_of, write_extract
 from wardledger import schemas
+from wardledger.operators import star
+from wardledger.operators.quality import check_foreign_keys
 from wardledger.plans import EXTRACT_DATE, incremental
-from wardledger.plans.warehouse.load import load_warehouse, sources_in
-from wardledger.plans.warehouse.model import STAR_TABLES, Warehouse
+from wardledger.plans.incremental.facts import apply_changes
+from wardledger.plans.warehouse.load import RowCountError, load_warehouse, sources_in
+from wardledger.plans.warehouse.model import FOREIGN_KEYS, STAR_TABLES, Warehouse
 from wardledger.plans.warehouse.reports import facts_per_patient_version
 from wardledger.sources.extracts import hospitals_in
 from wardledger.sources.tables import Table
@@ -68,6 +71,47 @@ def test_a_failed_load_leaves_a_consistent_star_and_can_be_repeated(spark, sourc
     assert set(rows_of(versions.where("NOT is_current"), "n_transactions", "n_claims")) == {(0, 0)}
 
 
+def test_a_fact_that_gained_rows_is_not_published(spark, sources, tmp_path, monkeypatch):
+    keys = star.current_patient_keys
+    monkeypatch.setattr(star, "current_patient_keys", lambda history: keys(history).union(keys(history)))
+    with pytest.raises(RowCountError, match="for 721 read"):
+        load_warehouse(spark, sources, str(tmp_path), EXTRACT_DATE)
+    assert not Warehouse(spark, str(tmp_path)).table("fact_transactions").exists()
+
+
+def test_facts_reach_the_current_version_or_all_of_them(spark):
+    versions = [{"unified_patient_id": "h_P1", "version": n, "patient_sk": n, "is_current": n == 2} for n in (1, 2)]
+    history = frame(spark, schemas.PATIENT_HISTORY, versions)
+    charge = frame(spark, "source string, patient_id string", [("h", "p1")])
+    assert rows_of(star.add_patient_sk(charge, star.current_patient_keys(history)), "patient_sk") == [(2,)]
+    assert rows_of(star.add_patient_sk(charge, star.all_patient_keys(history)), "patient_sk") == [(1,), (2,)]
+
+
+def test_a_change_extends_the_dimensions_and_rewrites_only_its_days(spark, loaded):
+    fact = loaded.table("fact_transactions")
+    before, files_before = contents(loaded), set(fact.read().inputFiles())
+    old_day, new_day = date(2024, 2, 1), date(2030, 1, 1)
+    source, transaction_id = rows_of(fact.read().where(f"service_date = '{old_day}'"), "source", "transaction_id")[0]
+    moved = {"source": source, "transaction_id": transaction_id, "service_date": new_day, "procedure_code": 777}
+    codes = frame(spark, schemas.PROCEDURE_LOOKUP, [("777", "new scan", None)])
+
+    apply_changes(loaded, frame(spark, schemas.TRANSACTION_UPDATES, [moved]), codes)
+    after = contents(loaded)
+    added = {name: len(after[name]) - len(before[name]) for name in STAR_TABLES}
+    assert added == dict.fromkeys(STAR_TABLES, 0) | {"dim_procedures": 1, "dim_date": 1}
+    assert [name for name in STAR_TABLES if not set(before[name]) <= set(after[name])] == ["fact_transactions"]
+    assert ("777", len(after["dim_procedures"]), "new scan") in after["dim_procedures"]
+    rewritten = {Path(file).parent.name for file in set(fact.read().inputFiles()) - files_before}
+    assert rewritten == {f"service_date={day}" for day in (old_day, new_day)}
+
+    tables = {name: loaded.table(name).read() for name in STAR_TABLES}
+    tables["fact_transactions"] = fact.read().where(f"service_date = '{new_day}'")
+    assert rows_of(check_foreign_keys(tables, FOREIGN_KEYS[1:4]), "n_rows", "n_missing") == [(1, 0)] * 3
+
+    apply_changes(loaded, frame(spark, schemas.TRANSACTION_UPDATES, [moved]), codes)
+    assert contents(loaded) == after
+
+
 def test_only_a_missing_history_counts_as_empty(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     history = warehouse.patient_history()

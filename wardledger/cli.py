@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one on an extract folder, or load the warehouse from live sources."""
+"""Load and query the warehouse, watch a folder, or run one job on an extract folder."""
 
 import argparse
 import inspect
@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 from wardledger.catalog import JOBS
 from wardledger.config import read_sources
+from wardledger.files import write_parquet
 from wardledger.plans.intake.databases import land_hospitals
 from wardledger.plans.warehouse.load import load_warehouse
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.plans.warehouse.reports import table_summary
 from wardledger.session import build_session
+from wardledger.streaming.live import STREAMS
+
+_OUTPUT_HELP = "a new folder for the result as Parquet; without it, the first rows are shown"
 
 
 def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -27,7 +31,7 @@ def _add_job(jobs: argparse._SubParsersAction, name: str) -> None:
     description = inspect.getdoc(JOBS[name])
     parser = jobs.add_parser(name, help=description.splitlines()[0], description=description)
     parser.add_argument("--data", required=True, help="the extract folder")
-    parser.add_argument("--output", help="a new folder for the result as Parquet; without it, rows are shown")
+    parser.add_argument("--output", help=_OUTPUT_HELP)
     for option in _options_of(JOBS[name]):
         kind = (get_args(option.annotation) or [option.annotation])[0]
         parser.add_argument(
@@ -54,6 +58,19 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--sources", required=True, help="a TOML file that describes the sources")
     land.add_argument("--folder", required=True, help="a new folder for the copies")
 
+    query = commands.add_parser("query", help="run Spark SQL on the tables of the star schema")
+    query.set_defaults(action=_query)
+    query.add_argument("statement", help="for example: SELECT sum(amount) FROM fact_transactions")
+    query.add_argument("--location", required=True, help="the warehouse folder")
+    query.add_argument("--output", help=_OUTPUT_HELP)
+
+    watch = commands.add_parser("watch", help="keep a table current from the files that arrive in a folder")
+    watch.set_defaults(action=_watch)
+    watch.add_argument("table", choices=STREAMS)
+    watch.add_argument("--folder", required=True, help="the folder to watch")
+    watch.add_argument("--location", required=True, help="the warehouse folder")
+    watch.add_argument("--every", help='an interval such as "1 minute"; without it, catch up once and stop')
+
     run = commands.add_parser("run", help="run one job on an extract folder")
     run.set_defaults(action=_run)
     jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -73,17 +90,32 @@ def _land(arguments: argparse.Namespace) -> None:
     land_hospitals(build_session(arguments.master), hospitals, arguments.folder).show(truncate=False)
 
 
+def _query(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    Warehouse(spark, arguments.location).create_views()
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(arguments.master), arguments.location)
+    STREAMS[arguments.table](arguments.folder, warehouse, arguments.every).awaitTermination()
+
+
 def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
-    result = job(build_session(arguments.master), arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(job(build_session(arguments.master), arguments.data, **options), arguments.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(result, output)
     else:
         result.show(truncate=40)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, so the process ends with an error status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardledger").setLevel(logging.INFO)

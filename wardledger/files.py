@@ -39,6 +39,7 @@ class StoragePath:
         return getattr(self._spark._jvm, name)
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
     def depth(self) -> int:
@@ -59,9 +60,11 @@ class StoragePath:
         return self._fs.globStatus(everything) or []
 
     def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The whole content of a small file."""
         stream = self._fs.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -95,7 +98,9 @@ class TemporaryFolder(StoragePath):
         self.make_folder()
 
     def remove(self) -> None:
+        """Delete the folder and all in it now."""
         self._fs.delete(self._path, True)
 
     def remove_on_exit(self) -> None:
+        """Delete the folder and all in it when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -14,6 +14,7 @@ def nan_to_null(amount: ColumnOrName) -> Column:
 
 
 def is_finite(amount: ColumnOrName) -> Column:
+    """Whether an amount is neither infinite nor NaN; null if it is null."""
     return F.abs(amount) < INFINITY
 
 

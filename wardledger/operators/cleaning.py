@@ -31,6 +31,7 @@ def standardize_names(df: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> D
 
 
 def clean_phone_numbers(df: DataFrame, column: str = "phone_number") -> DataFrame:
+    """Write the last ten digits, an extension's included, as +1-XXX-XXX-XXXX. Fewer give null."""
     return df.withColumn(column, format_phone(column))
 
 
@@ -50,6 +51,7 @@ def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def add_age(df: DataFrame, as_of: Column | date, column: str = "dob") -> DataFrame:
+    """Add `age` in years of 365 days; null if the birth date is missing or unreadable."""
     return df.withColumn("age", age_on(as_of, to_day(column, df.schema[column].dataType)))
 
 
@@ -75,6 +77,7 @@ def add_coverage(df: DataFrame) -> DataFrame:
 
 
 def add_payment_status(df: DataFrame) -> DataFrame:
+    """Add `payment_status`: Pending, Denied, Partial or Paid."""
     return df.withColumn("payment_status", payment_status())
 
 

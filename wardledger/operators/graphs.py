@@ -11,8 +11,6 @@ from wardledger.scratch import materialize, materialize_and_measure
 
 JUMPS_PER_PASS = 3
 
-_TRACE = ("node", "root", "depth", "arrived")
-
 
 def _lot(node: str) -> Column:
     return F.struct(F.xxhash64(node).alias("lot"), F.col(node).alias("node"))
@@ -49,6 +47,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _jump(climbing: DataFrame, state: DataFrame) -> DataFrame:
+    """Move each climbing node on by the shortcut of the node it has reached; without one it has `arrived`."""
+    shortcuts = state.select("node", "root", "depth").toDF("root", "further", "distance")
+    return climbing.join(shortcuts, "root", "left").select(
+        "node",
+        F.coalesce("further", "root").alias("root"),
+        (F.col("depth") + F.zeroifnull("distance")).alias("depth"),
+        F.isnull("further").alias("arrived"),
+    )
+
+
 def trace_roots(links: DataFrame) -> DataFrame:
     """The `root` and `depth` of each `node` with a `parent`; both are null if it is in or leads into a loop.
 
@@ -57,17 +66,12 @@ def trace_roots(links: DataFrame) -> DataFrame:
     that the rest never will.
     """
     arrived = F.col("arrived")
-    state = materialize(links.select("node", "parent", F.lit(1).cast("long"), F.lit(False)).toDF(*_TRACE))
-    n_arrived = 0
+    first_steps = links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
+    state, n_arrived = materialize(first_steps.withColumn("arrived", F.lit(False))), 0
     while True:
-        shortcuts = state.select("node", "root", "depth").toDF("root", "further", "distance")
         climbing = state.where(~arrived)
         for _ in range(JUMPS_PER_PASS):
-            climbing = (
-                climbing.join(shortcuts, "root", "left")
-                .select("node", F.coalesce("further", "root"), F.col("depth") + F.zeroifnull("distance"), F.isnull("further"))
-                .toDF(*_TRACE)
-            )
+            climbing = _jump(climbing, state)
         state, measured = materialize_and_measure(
             state.where(arrived).union(climbing), n_nodes=F.count("*"), n_arrived=F.count_if(arrived)
         )

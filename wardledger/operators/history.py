@@ -33,6 +33,7 @@ class Dimension:
     tracked: tuple[str, ...]
 
     def keyed(self, df: DataFrame) -> DataFrame:
+        """Add the match key to rows that have the natural key."""
         return df.withColumn(self.match_key, fold(self.natural_key))
 
     def tracked_values(self) -> Column:

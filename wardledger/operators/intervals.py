@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.functions.columns import tuple_of
 from wardledger.operators.joins import lookup, stack
 from wardledger.scratch import materialize
 
@@ -68,18 +69,21 @@ def _match_by_blocks(points: DataFrame, spans: DataFrame, key: str) -> DataFrame
     """
     lengths, length = F.explode(F.lit(_BLOCK_LENGTHS)), F.col("length")
     first_block, last_block = F.ceil(F.unix_date("start") / length), F.floor(F.col("end") / length) - 1
+    # Grouping by one struct, not by the key itself, lets Spark spread a hot key's blocks over its tasks.
+    block = tuple_of([key, "length", "number"]).alias("block")
     best_per_block = (
         lookup(spans, points.select(key).distinct(), [key], "left_semi")
         .withColumn("length", lengths)
         .where(first_block <= last_block)
-        .withColumn("block", F.explode(F.array(first_block, last_block)))
-        .groupBy(key, "length", "block")
+        .withColumn("number", F.explode(F.array(first_block, last_block)))
+        .groupBy(block)
         .agg(F.max("value").alias("value"))
     )
     return (
         points.withColumn("length", lengths)
-        .withColumn("block", F.floor(F.unix_date("day") / length))
-        .join(best_per_block, [key, "length", "block"])
+        .withColumn("number", F.floor(F.unix_date("day") / length))
+        .select(key, "day", block)
+        .join(best_per_block, "block")
         .groupBy(key, "day")
         .agg(F.max("value").alias("value"))
     )

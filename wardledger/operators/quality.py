@@ -23,6 +23,7 @@ def business_rules(df: DataFrame) -> dict[str, Column]:
 
 
 def breaks_a_rule(df: DataFrame) -> Column:
+    """Whether a row breaks any of the `business_rules`; never null."""
     return F.array_contains(F.array(F.lit(False), *business_rules(df).values()), True)
 
 
@@ -40,6 +41,8 @@ def rule_violations(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A column of a fact table and the dimension column that it refers to."""
+
     fact_table: str
     fact_key: str
     dim_table: str
@@ -102,7 +105,9 @@ def _key_usage(tables: Mapping[str, DataFrame], keys: Mapping[int, ForeignKey])
     )
 
 
-def row_counts(patients: DataFrame, transactions: DataFrame, claim_files: DataFrame, sources: Sequence[str]) -> DataFrame:
+def row_counts(
+    patients: DataFrame, transactions: DataFrame, claim_files: DataFrame, sources: Sequence[str]
+) -> DataFrame:
     """`n_rows` per `stage` and `item`: each source, each accepted claims file, the unions and repeated ids."""
 
     def per_source(df: DataFrame, stage: str) -> DataFrame:

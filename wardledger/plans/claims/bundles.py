@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import json_constant
 from wardledger.scratch import materialize
 
+# One task finishes a set only if the baskets with it are a small part of all, within these bounds. The
+# sets of a code that is on many claims are grown across the cluster instead.
+_LEAST_CODES_PER_TASK = 10_000
+_MOST_CODES_PER_TASK = 8_000_000
+
 
 def billed_together(transactions: DataFrame, max_codes: int, min_claims: int, one_claim_in: int) -> DataFrame:
     """The sets of two to `max_codes` procedures that are often on one claim, with exact counts.
@@ -50,6 +55,11 @@ def _frequent_sets(baskets: DataFrame, needed: int, max_codes: int) -> DataFrame
     few large, similar claims do not make it enumerate all their subsets.
     """
     sequences = baskets.select(F.array("codes").alias("sequence"))
-    miner = PrefixSpan(minSupport=(needed - 0.5) / max(sequences.count(), needed), maxPatternLength=max_codes)
+    n_sequences = max(sequences.count(), needed)
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / n_sequences,
+        maxPatternLength=max_codes,
+        maxLocalProjDBSize=min(max(n_sequences // 4, _LEAST_CODES_PER_TASK), _MOST_CODES_PER_TASK),
+    )
     found = miner.findFrequentSequentialPatterns(sequences).where(F.col("freq") >= needed)
     return found.select(F.flatten("sequence").alias("codes"), F.col("freq").alias("n_claims"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.identity import phone_digits, ssn_digits
 from wardledger.functions.text import empty_to_null, fold
+from wardledger.operators.graphs import connected_components
+from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import OrderedGroups
 from wardledger.scratch import materialize, materialize_and_measure
 
@@ -34,6 +36,7 @@ class MatchModel:
     evidence: np.ndarray
 
     def log_odds(self, pattern: Column) -> Column:
+        """The log odds for an array with each field's agreement."""
         return sum((F.lit(row.tolist())[pattern[i]] for i, row in enumerate(self.evidence)), F.lit(self.prior))
 
 
@@ -76,7 +79,7 @@ def _agreement(field: str) -> Column:
     return F.when(edits == 0, EXACT).when(edits > 0, CLOSE).when(edits < 0, DIFFERENT).otherwise(MISSING)
 
 
-def _compared_pairs(records: DataFrame) -> DataFrame:
+def compared_pairs(records: DataFrame) -> DataFrame:
     """Distinct pairs with their `pattern` of agreement; `is_random` marks those paired by lot.
 
     A record joins one block per blocking rule, so a pair is missed only if errors break every rule. Within
@@ -85,9 +88,9 @@ def _compared_pairs(records: DataFrame) -> DataFrame:
     """
     first, last = F.soundex("first_name"), F.soundex("last_name")
     rules = [("ssn",), ("phone_number",), ("address",), ("dob", first), ("dob", last), ("first_name", "last_name")]
-    blocks = F.array(F.array(F.lit("everyone")), *[F.array(*rule) for rule in rules])
+    blocks = F.array(F.lit("everyone"), *[F.concat(*rule) for rule in rules])
     is_random = F.col("rule") == 0
-    entries = records.select("*", F.posexplode(blocks).alias("rule", "block")).where(~F.exists("block", F.isnull))
+    entries = records.select("*", F.posexplode(blocks).alias("rule", "block")).where(F.isnotnull("block"))
     order_by = [F.when(is_random, F.xxhash64("id")), "dob", "first_name", "last_name", "id"]
     return (
         OrderedGroups.of(entries, ["rule", "block"], order_by)
@@ -104,22 +107,24 @@ def _compared_pairs(records: DataFrame) -> DataFrame:
     )
 
 
+def learn_from_pairs(pairs: DataFrame, n_records: int) -> MatchModel:
+    """The model for a register of `n_records`, from the counts of the patterns in its `compared_pairs`."""
+    tallies = pairs.groupBy("pattern").agg(F.count_if(~F.col("is_random")), F.count_if("is_random")).collect()
+    table = np.array(sorted([*pattern, *counts] for pattern, *counts in tallies)).reshape(-1, len(TYPO_EDITS) + 2)
+    return fit_match_model(table[:, :-2], table[:, -2], table[:, -1], n_records * (n_records - 1) / 2)
+
+
 def score_patient_pairs(patients: DataFrame) -> DataFrame:
     """Candidate pairs of unified patients with each field's agreement and the `match_probability`.
 
     `match_weight` is the same judgement as log odds to base 2, which still ranks the near-certain pairs.
     """
     records, measured = materialize_and_measure(_comparable(patients), n_records=F.count("*"))
-    pairs = materialize(_compared_pairs(records))
-    tallies = pairs.groupBy("pattern").agg(F.count_if(~F.col("is_random")), F.count_if("is_random")).collect()
-    table = np.array(sorted([*pattern, *counts] for pattern, *counts in tallies)).reshape(-1, len(TYPO_EDITS) + 2)
-    n_records = measured.n_records
-    model = fit_match_model(table[:, :-2], table[:, -2], table[:, -1], n_records * (n_records - 1) / 2)
-
+    pairs = materialize(compared_pairs(records))
     pattern, labels = F.col("pattern"), F.lit(list(AGREEMENTS))
     return (
         pairs.where(~F.col("is_random"))
-        .withColumn("log_odds", model.log_odds(pattern))
+        .withColumn("log_odds", learn_from_pairs(pairs, measured.n_records).log_odds(pattern))
         .select(
             "left_id",
             "right_id",
@@ -128,3 +133,16 @@ def score_patient_pairs(patients: DataFrame) -> DataFrame:
             (1 / (1 + F.exp(-F.col("log_odds")))).alias("match_probability"),
         )
     )
+
+
+def add_person_ids(scored: DataFrame, min_probability: float) -> DataFrame:
+    """Give each pair of at least `min_probability` the smallest id that such pairs tie it to, as `person_id`.
+
+    Three records of one person are scored as two pairs. Their shared `person_id` stands for the third, so
+    all matches are reported without a row for every two records of a large group.
+    """
+    is_match = F.col("match_probability") >= min_probability
+    members = materialize(connected_components(scored.where(is_match).select("left_id", "right_id").toDF("a", "b")))
+    names = members.groupBy("component").agg(F.min("node").alias("person_id"))
+    persons = lookup(members, names, ["component"]).select(F.col("node").alias("left_id"), "person_id")
+    return scored.join(persons, "left_id", "left").withColumn("person_id", F.when(is_match, F.col("person_id")))

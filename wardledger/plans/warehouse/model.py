@@ -40,8 +40,15 @@ class Warehouse:
         self.location = location or scratch_path(spark, "warehouse")
 
     def table(self, name: str, layout: Layout | None = None) -> Table:
+        """The table of that name, stored or not. Those of the star schema know their own layout."""
         return Table(self.spark, f"{self.location}/{name}", layout or STAR_TABLES.get(name, Layout()))
 
+    def create_views(self) -> None:
+        """Make the stored tables of the star schema available to `spark.sql`, as they are now."""
+        for name in STAR_TABLES:
+            if self.table(name).exists():
+                self.table(name).read().createOrReplaceTempView(name)
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, as the two are only valid together."""
         return f"{self.location}/checkpoints/{stream}"

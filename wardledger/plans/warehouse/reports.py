@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wardledger.functions.dates import to_day
@@ -19,8 +19,8 @@ def _per_table(warehouse: Warehouse, describe: Callable[[str, DataFrame], DataFr
     )
 
 
-def _aggregate(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
-    return rows.agg(F.count("*").alias("n_rows"), *[value.alias(name) for name, value in measures.items()])
+def _aggregate(rows: DataFrame | GroupedData, measures: dict[str, Column]) -> DataFrame:
+    return rows.agg(*[value.alias(name) for name, value in measures.items()])
 
 
 def table_summary(warehouse: Warehouse) -> DataFrame:
@@ -31,7 +31,7 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
         for key in FOREIGN_KEYS:
             if key.fact_table == name:
                 unlinked |= F.isnull(key.fact_key)
-        measures = {"n_unlinked": F.count_if(unlinked)}
+        measures = {"n_rows": F.count("*"), "n_unlinked": F.count_if(unlinked)}
         if "patient_sk" in rows.columns:
             measures["n_patients"] = F.count_distinct("patient_sk")
         if column := STAR_TABLES[name].partition_by:
@@ -51,15 +51,18 @@ def key_summary(warehouse: Warehouse, earlier_history: DataFrame) -> DataFrame:
     earlier_keys = earlier_history.select("patient_sk", F.lit(True).alias("is_earlier"))
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        measures = {}
+        measures = {"n_rows": F.count("*")}
         if name in OWN_KEYS:
             measures["max_key"] = F.max(OWN_KEYS[name])
-        if "patient_sk" in rows.columns:
-            rows = rows.join(earlier_keys, "patient_sk", "left")
-            measures["n_new_version"] = F.count("patient_sk") - F.count("is_earlier")
         if name == "dim_patients":
             measures["n_current"] = F.count_if("is_current")
-        return _aggregate(rows, measures)
+        if "patient_sk" not in rows.columns:
+            return _aggregate(rows, measures)
+        # Measuring each version first lets a house account enter the join as one row.
+        versions = _aggregate(rows.groupBy("patient_sk"), measures).join(earlier_keys, "patient_sk", "left")
+        overall = {measure: F.max(measure) if measure == "max_key" else total(measure) for measure in measures}
+        is_new = F.isnotnull("patient_sk") & F.isnull("is_earlier")
+        return _aggregate(versions, overall | {"n_new_version": total(F.when(is_new, F.col("n_rows")))})
 
     summary = _per_table(warehouse, describe)
     return summary.select("table_name", "n_rows", "max_key", "n_new_version", "n_current")

@@ -63,9 +63,9 @@ TRANSACTIONS = _columns(
     modified_date=DATE,
 )
 
-CLEAN_PATIENTS = _joined(
-    PATIENTS, _columns(source=TEXT, unified_patient_id=TEXT, age=INT, data_quality_flag=INT)
-)
+LANDED_TRANSACTIONS = _joined(TRANSACTIONS, _columns(source=TEXT))
+
+CLEAN_PATIENTS = _joined(PATIENTS, _columns(source=TEXT, unified_patient_id=TEXT, age=INT, data_quality_flag=INT))
 
 PATIENT_HISTORY = _joined(
     CLEAN_PATIENTS,

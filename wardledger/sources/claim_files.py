@@ -181,6 +181,7 @@ class ClaimFiles:
         return cls.from_lines(materialize(lines.where(wanted(F.col("file_name")))), markers)
 
     def report(self) -> DataFrame:
+        """One row per file with its status, hospital and number of records."""
         return self._files.select(*REPORT_COLUMNS)
 
     def log_report(self) -> int:

@@ -85,6 +85,7 @@ class ParquetHospital(Hospital):
     transactions_path: str
 
     def snapshot(self, spark: SparkSession) -> Hospital:
+        """The files themselves, which need no copy."""
         return self
 
     def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

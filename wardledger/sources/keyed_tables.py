@@ -23,6 +23,7 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def exists(self) -> bool:
+        """Whether anything has been put yet."""
         return self._table.exists()
 
     def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -32,6 +33,7 @@ class KeyedTable:
             self._table.replace(self.read().withColumn("generation", F.lit(0)), batch_id)
 
     def read(self) -> DataFrame:
+        """The rows last put for each key."""
         rows, generation = self._table.read(), F.col("generation")
         changed = rows.where(generation > 0).groupBy(*self._keys).agg(F.max(generation).alias("newest"))
         newest = lookup(rows, changed, self._keys, match_nulls=True).where(generation == F.zeroifnull("newest"))
