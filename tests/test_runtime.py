@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from wardledger.config import read_sources
-from wardledger.files import TemporaryFolder
+from wardledger.files import OwnFolder
 from wardledger.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 from wardledger.session import in_parallel, session_setting
 from wardledger.sources.hospitals import CsvHospital, DatabaseHospital, ParquetHospital, file_markers
@@ -30,9 +30,9 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch_path(cluster, "step")
 
 
-def test_an_existing_folder_cannot_become_a_temporary_one(spark, tmp_path):
+def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
-        TemporaryFolder(spark, str(tmp_path))
+        OwnFolder(spark, str(tmp_path))
 
 
 def test_overlapping_overrides_restore_the_setting_once(spark):

@@ -51,6 +51,13 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
     assert crashes
 
 
+def test_on_a_cluster_state_is_kept_in_rocksdb(spark, rough_extract, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardledger.streaming.sinks.is_local", lambda session: False)
+    states = streaming.stream_transaction_state(spark, rough_extract, str(tmp_path))
+    assert_matches_sql(states, SqlDefinitions().statement("stream_transaction_state"), rough_extract)
+    assert "RocksDB" in (tmp_path / "checkpoints/transaction_states/offsets/1").read_text()
+
+
 def test_late_updates_split_and_undo_versions_without_moving_keys(spark, tmp_path):
     def on(day, hour=0):
         return datetime(2025, 1, day, hour, tzinfo=UTC)

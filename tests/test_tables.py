@@ -69,6 +69,7 @@ def test_a_repeated_batch_is_not_appended_again(spark, table):
     for batch_id, row in zip((0, 0, 1), ROWS):
         table.append(frame(spark, SCHEMA, [row]), batch_id)
     assert rows_of(table.read(), "id") == [("a",), ("c",)]
+    assert table.unused_folders() == []
 
 
 def test_files_are_sorted_and_one_day_reads_one_folder(spark, table):

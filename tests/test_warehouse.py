@@ -62,6 +62,7 @@ def test_a_failed_load_leaves_a_consistent_star_and_can_be_repeated(spark, sourc
         load_warehouse(spark, later, loaded.location, date(2025, 2, 1))
     after_failure = contents(loaded)
     assert [name for name in STAR_TABLES if after_failure[name] != before[name]] == ["dim_patients"]
+    assert [name for name in STAR_TABLES if loaded.table(name).unused_folders()] == ["dim_patients"]
 
     load_warehouse(spark, later, loaded.location, date(2025, 2, 1))
     versions = facts_per_patient_version(loaded)

@@ -88,14 +88,13 @@ class StoragePath:
             raise OSError(f"could not move {self} to {target}")
 
 
-class TemporaryFolder(StoragePath):
-    """A folder that this object creates, and so the only kind of path the library ever removes."""
+class OwnFolder(StoragePath):
+    """A folder that did not exist before this object claimed it, and so the only kind the library removes."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
-        self.make_folder()
 
     def remove(self) -> None:
         """Delete the folder and all in it now."""
@@ -103,4 +102,5 @@ class TemporaryFolder(StoragePath):
 
     def remove_on_exit(self) -> None:
         """Delete the folder and all in it when the application ends."""
+        self.make_folder()
         self._fs.deleteOnExit(self._path)

@@ -20,7 +20,7 @@ from wardledger.sources.claim_files import open_claims_folder
 from wardledger.sources.extracts import hospitals_in, unpack_claims_folder, unpack_procedure_file
 from wardledger.sources.hospitals import Hospital, all_patients, all_transactions, file_markers
 from wardledger.sources.procedure_codes import read_procedure_file
-from wardledger.sources.tables import Version
+from wardledger.sources.tables import StagedLoad
 
 log = logging.getLogger(__name__)
 
@@ -76,21 +76,33 @@ def load_warehouse(
     A failure is raised and loses nothing, and the same call can be repeated: merging one batch twice adds
     no versions. `on_stored` is told the name of each table as it becomes visible.
     """
+    warehouse = Warehouse(spark, location)
+    staged: dict[str, StagedLoad] = {}
     try:
         with scratch_scope(spark):
-            return _load(Warehouse(spark, location), sources, as_of, on_stored)
+            report = _stage_star(warehouse, sources, as_of, staged, on_stored)
+        _log_report(report)
+        _require_whole_facts(report)
+        for name in sorted(staged):
+            staged.pop(name).publish()
+            on_stored(name)
     except Exception as error:
         log.error("the load of %s as of %s failed: %s", location, as_of, error)
+        for unpublished in staged.values():
+            unpublished.discard()
         raise
+    return report
 
 
-def _load(warehouse: Warehouse, sources: Sources, as_of: date, on_stored: Callable[[str], None]) -> LoadReport:
+def _stage_star(
+    warehouse: Warehouse, sources: Sources, as_of: date, staged: dict[str, StagedLoad], on_stored: Callable[[str], None]
+) -> LoadReport:
+    """Store the patient history, and enter each other table in `staged` as soon as it is written."""
     spark = warehouse.spark
     markers = file_markers(sources.hospitals)
     hospitals = in_parallel(spark, *[partial(hospital.snapshot, spark) for hospital in sources.hospitals])
     patients = all_patients(spark, hospitals)
     transactions = clean_transaction_rows(all_transactions(spark, hospitals))
-    staged: dict[str, Version] = {}
 
     def stage(name: str, rows: DataFrame) -> DataFrame:
         staged[name] = warehouse.table(name).stage(rows)
@@ -104,7 +116,7 @@ def _load(warehouse: Warehouse, sources: Sources, as_of: date, on_stored: Callab
     def read_claims() -> tuple[DataFrame, list[Row]]:
         files = open_claims_folder(spark, sources.claims_folder, markers)
         counts = row_counts(patients, transactions, files.report(), list(markers))
-        return in_parallel(spark, lambda: star.number_claims(files.records()), counts.collect)
+        return tuple(in_parallel(spark, lambda: star.number_claims(files.records()), counts.collect))
 
     def build_procedures() -> DataFrame:
         return star.procedure_dimension(transactions, read_procedure_file(spark, sources.procedure_file))
@@ -121,7 +133,7 @@ def _load(warehouse: Warehouse, sources: Sources, as_of: date, on_stored: Callab
 
     def stage_and_check(name: str, fact: DataFrame) -> list[Row]:
         stage(name, fact)
-        tables = {name: warehouse.table(name).read(staged[name]), "dim_patients": dim_patients, **dimensions}
+        tables = {name: staged[name].read(), "dim_patients": dim_patients, **dimensions}
         return check_foreign_keys(tables, FOREIGN_KEYS).collect()
 
     facts = {
@@ -129,14 +141,7 @@ def _load(warehouse: Warehouse, sources: Sources, as_of: date, on_stored: Callab
         "fact_claims": star.add_claim_keys(claims, patient_keys, dim_date),
     }
     checks = in_parallel(spark, *[partial(stage_and_check, name, fact) for name, fact in facts.items()])
-    report = LoadReport(counts, list(chain(*checks)))
-    _log_report(report)
-    _require_whole_facts(report)
-
-    for name in [*dimensions, *facts]:
-        warehouse.table(name).publish(staged[name])
-        on_stored(name)
-    return report
+    return LoadReport(counts, list(chain(*checks)))
 
 
 def _require_whole_facts(report: LoadReport) -> None:

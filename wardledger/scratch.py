@@ -9,7 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
-from wardledger.files import TemporaryFolder, write_parquet
+from wardledger.files import OwnFolder, write_parquet
+from wardledger.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardledger-"))
     return context.getCheckpointDir()
@@ -33,7 +34,7 @@ def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         shared = _shared_folder(spark).rstrip("/")
         if shared not in _run_folders:
-            folder = TemporaryFolder(spark, f"{shared}/wardledger-{uuid4().hex}")
+            folder = OwnFolder(spark, f"{shared}/wardledger-{uuid4().hex}")
             folder.remove_on_exit()
             _run_folders[shared] = str(folder)
         return _run_folders[shared]
@@ -47,7 +48,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block. No DataFrame that reads it may leave the block."""
-    folder = TemporaryFolder(spark, scratch_path(spark, "scope"))
+    folder = OwnFolder(spark, scratch_path(spark, "scope"))
     token = _scope_folder.set(str(folder))
     try:
         yield

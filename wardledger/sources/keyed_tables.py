@@ -35,6 +35,8 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The rows last put for each key."""
         rows, generation = self._table.read(), F.col("generation")
+        if self._table.count_loads() == 1:
+            return rows.drop("generation")
         changed = rows.where(generation > 0).groupBy(*self._keys).agg(F.max(generation).alias("newest"))
         newest = lookup(rows, changed, self._keys, match_nulls=True).where(generation == F.zeroifnull("newest"))
         return newest.drop("generation", "newest")

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode empties a folder before it fills it, which loses the table if the job fails or reads
 the same folder. Here every load goes to a new subfolder, and only then does a small version file name the
-subfolders that make up the table. Nothing is deleted. A table has one writer at a time.
+subfolders that make up the table. Published data is never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import dataclasses
 import json
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardledger.files import StoragePath, write_parquet
+from wardledger.files import OwnFolder, StoragePath, write_parquet
 from wardledger.functions.dates import is_among_days, to_day
 from wardledger.session import session_setting
 
@@ -103,40 +104,13 @@ class Table:
         """Whether a load has ever been completed, even an empty one."""
         return self._current() is not None
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The present rows, or those of a staged version. Later loads do not change the result."""
-        version = version or self._required()
-        schema = T.StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(T.StructType([*schema, T.StructField(_LOAD, T.StringType())]))
-        # By default Spark lists each day's folder in a task of its own.
-        with session_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
-            rows = reader.option("basePath", str(self)).parquet(*map(self._load_path, version.loads))
-        for load, replaced in version.loads.items():
-            if replaced:
-                days = [day and date.fromisoformat(day) for day in replaced]
-                rows = rows.where((F.col(_LOAD) != load) | ~is_among_days(version.partition_columns[0], days))
-        return rows.select(*schema.names)
-
-    def stage(self, df: DataFrame) -> Version:
-        """Write rows without making them visible, so that they can be checked before `publish`."""
-        rows, partition_columns = self.layout.arrange(df)
-        load = uuid4().hex
-        # Opening a file per day is slow even where the days are tiny, so keep all cores writing.
-        with session_setting(df.sparkSession, _MIN_TASK_SIZE, "1b"):
-            write_parquet(rows, self._load_path(load), partition_columns)
-        return Version(rows.schema.jsonValue(), {load: []}, partition_columns)
-
-    def publish(self, version: Version) -> None:
-        """Make `version` the table's contents, in one rename."""
-        draft = self._folder / f"_draft-{uuid4().hex}.json"
-        draft.create_text(json.dumps(dataclasses.asdict(version)))
-        number = int((self._versions.last_name() or "0").removesuffix(".json")) + 1
-        draft.move_to(self._versions / f"{number:012d}.json")
-        log.info("stored version %d of %s", number, self)
+    def read(self) -> DataFrame:
+        """The present rows. Later loads do not change the result."""
+        return self._read(self._required())
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> Table:
         """Make `df`, which may be computed from this table, its only contents."""
-        self.publish(dataclasses.replace(self.stage(df), batch_id=batch_id))
+        self._commit(dataclasses.replace(self.stage(df).version, batch_id=batch_id))
         return self
 
     def append(self, df: DataFrame, batch_id: int | None = None) -> Table:
@@ -147,8 +121,11 @@ class Table:
         """
         staged, current = self.stage(df), self._current()
         last_batch = current.batch_id if current else None
-        if batch_id is None or last_batch is None or batch_id > last_batch:
-            self.publish(_combined(current or staged, staged, last_batch if batch_id is None else batch_id))
+        if batch_id is not None and last_batch is not None and batch_id <= last_batch:
+            staged.discard()
+        else:
+            latest_batch = last_batch if batch_id is None else batch_id
+            self._commit(_combined(current or staged.version, staged.version, latest_batch))
         return self
 
     def load_if_empty(self, df: DataFrame) -> Table:
@@ -166,13 +143,23 @@ class Table:
         staged = self.stage(rows.where(is_among_days(column, days)))
         names = [day and day.isoformat() for day in days]
         loads = {load: list(dict.fromkeys([*replaced, *names])) for load, replaced in current.loads.items()}
-        self.publish(_combined(dataclasses.replace(current, loads=loads), staged, current.batch_id))
+        self._commit(_combined(dataclasses.replace(current, loads=loads), staged.version, current.batch_id))
         return self
 
+    def stage(self, df: DataFrame) -> StagedLoad:
+        """Write rows without making them visible, so that they can be checked first."""
+        rows, partition_columns = self.layout.arrange(df)
+        load = uuid4().hex
+        folder = OwnFolder(self.spark, self._load_path(load))
+        # Opening a file per day is slow even where the days are tiny, so keep all cores writing.
+        with session_setting(df.sparkSession, _MIN_TASK_SIZE, "1b") if partition_columns else nullcontext():
+            write_parquet(rows, str(folder), partition_columns)
+        return StagedLoad(self, Version(rows.schema.jsonValue(), {load: []}, partition_columns), folder)
+
     def compact(self) -> Table:
         """Rewrite the table as one load, so that the small files of many appends do not slow its readers."""
         current = self._required()
-        return self.replace(self.read(current), current.batch_id) if len(current.loads) > 1 else self
+        return self.replace(self._read(current), current.batch_id) if len(current.loads) > 1 else self
 
     def count_loads(self) -> int:
         """How many loads make up the table; 0 if it is missing."""
@@ -189,6 +176,25 @@ class Table:
     def _load_path(self, load: str) -> str:
         return f"{self}/{_LOAD}={load}"
 
+    def _read(self, version: Version) -> DataFrame:
+        schema = T.StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(T.StructType([*schema, T.StructField(_LOAD, T.StringType())]))
+        # By default Spark lists each day's folder in a task of its own.
+        with session_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            rows = reader.option("basePath", str(self)).parquet(*map(self._load_path, version.loads))
+        for load, replaced in version.loads.items():
+            if replaced:
+                days = [day and date.fromisoformat(day) for day in replaced]
+                rows = rows.where((F.col(_LOAD) != load) | ~is_among_days(version.partition_columns[0], days))
+        return rows.select(*schema.names)
+
+    def _commit(self, version: Version) -> None:
+        draft = self._folder / f"_draft-{uuid4().hex}.json"
+        draft.create_text(json.dumps(dataclasses.asdict(version)))
+        number = int((self._versions.last_name() or "0").removesuffix(".json")) + 1
+        draft.move_to(self._versions / f"{number:012d}.json")
+        log.info("stored version %d of %s", number, self)
+
     def _current(self) -> Version | None:
         name = self._versions.last_name()
         if name:
@@ -204,6 +210,27 @@ class Table:
         return current
 
 
+@dataclass(frozen=True)
+class StagedLoad:
+    """Rows that are written, but not yet part of their table."""
+
+    table: Table
+    version: Version
+    folder: OwnFolder
+
+    def read(self) -> DataFrame:
+        """The rows as they were written."""
+        return self.table._read(self.version)
+
+    def publish(self) -> None:
+        """Make the rows the table's only contents, in one rename."""
+        self.table._commit(self.version)
+
+    def discard(self) -> None:
+        """Remove the files of a load that will not be published."""
+        self.folder.remove()
+
+
 def _combined(current: Version, added: Version, batch_id: int | None) -> Version:
     if added.partition_columns != current.partition_columns:
         raise ValueError(f"the table is partitioned by {current.partition_columns}, not {added.partition_columns}")

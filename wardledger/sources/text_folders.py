@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.files import StoragePath, TemporaryFolder
+from wardledger.files import StoragePath, OwnFolder
 from wardledger.functions.text import empty_to_null
 
 LINES_PER_PIECE = 1_000_000
@@ -60,7 +60,7 @@ def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_
     """Unpack a table of numbered lines into `folder`, where each file appears whole or not at all."""
     spark = lines.sparkSession
     root = StoragePath(spark, folder)
-    staging = TemporaryFolder(spark, f"{root}/_unpacking-{uuid4().hex}")
+    staging = OwnFolder(spark, f"{root}/_unpacking-{uuid4().hex}")
     placed = lines.withColumns(
         {"file": F.sha2("file_name", 256), "piece": F.floor(F.col("line_no") / lines_per_piece)}
     )

@@ -1,11 +1,23 @@
 """Running a stream into stored tables so that a restart loses and repeats nothing."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.scratch import scratch_scope
+from wardledger.session import is_local, session_setting
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_off_the_heap(spark: SparkSession) -> AbstractContextManager:
+    """State that never expires outgrows a cluster's heaps, so there it goes to RocksDB unless told otherwise."""
+    if is_local(spark) or spark.conf.get(_STATE_STORE, None):
+        return nullcontext()
+    return session_setting(spark, _STATE_STORE, _ROCKSDB)
 
 
 def start_batches(
@@ -23,4 +35,5 @@ def start_batches(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(store_and_free_scratch).start()
+    with _state_off_the_heap(stream.sparkSession):
+        return writer.foreachBatch(store_and_free_scratch).start()
