@@ -44,6 +44,7 @@ def batch(spark):
         ("Moved", "Bolt", "There", "new"),
         ("moved", "loses to the smaller id", "", "new"),
         ("left", "core", "here", "new"),
+        (None, "has no id", "here", "new"),
     ]
     return frame(spark, BATCH, rows)
 

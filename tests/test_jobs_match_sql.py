@@ -1,30 +1,62 @@
 """Every job that has a SQL definition returns exactly what that definition gives in DuckDB."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, sample_extract, write_extract
 from wardledger.catalog import JOBS
 from wardledger.definitions import SqlDefinitions
+from wardledger.operators.ordering import ROWS_PER_SLICE_SETTING
+from wardledger.session import session_setting
 
 DEFINITIONS = SqlDefinitions()
 DEFINED_JOBS = [name for name in JOBS if name in DEFINITIONS]
 READ_ONLY_JOBS = [name for name in DEFINED_JOBS if "location" not in inspect.signature(JOBS[name]).parameters]
 
 
+def compare_jobs(spark, data_dir, request) -> dict[str, Future]:
+    """Compare the job of every selected test that uses the calling fixture.
+
+    Jobs on small data leave most cores idle, so several run at a time.
+    """
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def compared_on_sample(spark, request):
+    return compare_jobs(spark, sample_extract("sf0.001"), request)
+
+
+@pytest.fixture(scope="module")
+def compared_on_rough_data(spark, rough_extract, request):
+    with session_setting(spark, ROWS_PER_SLICE_SETTING, "10"):
+        return compare_jobs(spark, rough_extract, request)
+
+
+@pytest.fixture(scope="module")
+def compared_on_nothing(spark, tmp_path_factory, request):
+    return compare_jobs(spark, write_extract(tmp_path_factory.mktemp("empty")), request)
+
+
 @pytest.mark.parametrize("name", [*READ_ONLY_JOBS, "build_warehouse"])
-def test_on_the_sample_extract(spark, name):
-    data_dir = sample_extract("sf0.001")
-    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)
+def test_on_the_sample_extract(compared_on_sample, name):
+    compared_on_sample[name].result()
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_on_rough_data_with_hot_keys_split(spark, rough_extract, small_slices, name):
-    assert_matches_sql(JOBS[name](spark, rough_extract), DEFINITIONS.statement(name), rough_extract)
+def test_on_rough_data_with_hot_keys_split(compared_on_rough_data, name):
+    compared_on_rough_data[name].result()
 
 
+# A claims folder without a good file is an error by design.
 @pytest.mark.parametrize("name", [name for name in READ_ONLY_JOBS if name != "read_claims_folder"])
-def test_on_tables_without_rows(spark, tmp_path, name):
-    data_dir = write_extract(tmp_path)
-    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS.statement(name), data_dir)
+def test_on_tables_without_rows(compared_on_nothing, name):
+    compared_on_nothing[name].result()

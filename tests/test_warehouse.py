@@ -80,6 +80,13 @@ def test_a_fact_that_gained_rows_is_not_published(spark, sources, tmp_path, monk
     assert not Warehouse(spark, str(tmp_path)).table("fact_transactions").exists()
 
 
+def test_an_extract_without_its_key_column_stops_the_load(spark, sources, tmp_path):
+    misdescribed = [replace(hospital, patient_columns={}) for hospital in sources.hospitals]
+    with pytest.raises(ValueError, match="patients_b.parquet has no column patient_id"):
+        load_warehouse(spark, replace(sources, hospitals=misdescribed), str(tmp_path), EXTRACT_DATE)
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_facts_reach_the_current_version_or_all_of_them(spark):
     versions = [{"unified_patient_id": "h_P1", "version": n, "patient_sk": n, "is_current": n == 2} for n in (1, 2)]
     history = frame(spark, schemas.PATIENT_HISTORY, versions)

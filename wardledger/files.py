@@ -42,9 +42,10 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._fs.exists(self._path)
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._fs.makeQualified(self._path).depth()
+    def address(self) -> str:
+        """The host, if any, and the absolute path, spelled as in the URIs that Spark reports for files."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
 
     def names(self) -> list[str]:
         """The names in this folder, sorted; none if the folder is missing."""

@@ -65,9 +65,12 @@ def flag_missing_values(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 def standardize_procedures(df: DataFrame) -> DataFrame:
     """Make `procedure_code` stripped upper-case text and `procedure_description` stripped title case."""
-    recase = {"procedure_code": F.upper, "procedure_description": title_case}
+    types, recase = dict(df.dtypes), {"procedure_code": F.upper, "procedure_description": title_case}
     return df.withColumns(
-        {name: recase[name](strip(F.col(name).cast("string"))) for name in _present(df, list(recase))}
+        {
+            name: recase[name](strip(name)) if types[name] == "string" else F.col(name).cast("string")
+            for name in _present(df, list(recase))
+        }
     )
 
 

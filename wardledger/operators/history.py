@@ -112,10 +112,12 @@ def detect_changes(history: DataFrame, batch: DataFrame, dimension: Dimension =
     """One batch row per key, classed as `new`, `changed` or `unchanged` in `change_type`.
 
     Also adds the comma-separated `changed_columns`, and `current_sk` and `current_version` of the row it
-    was compared with. Of batch rows that share a match key, the smallest natural key counts.
+    was compared with. Of batch rows that share a match key, the smallest natural key counts. Rows without a
+    key are left out: they could never be matched again, and so would be new in every batch.
     """
     order_by = [dimension.natural_key, *dimension.tracked]
-    one_per_key = keep_first(dimension.keyed(batch), [dimension.match_key], order_by)
+    identified = dimension.keyed(batch.where(F.isnotnull(dimension.natural_key)))
+    one_per_key = keep_first(identified, [dimension.match_key], order_by)
     before, after = F.col("_before"), F.col("_after")
     differing = [F.when(~before[name].eqNullSafe(after[name]), name) for name in dimension.tracked]
     verdict = {
@@ -138,9 +140,7 @@ def add_versions(history: DataFrame, versions: DataFrame, dimension: Dimension =
     return stack([closed, versions]).drop("_end", dimension.match_key)
 
 
-def merge_history(
-    history: DataFrame, batch: DataFrame, as_of: date, dimension: Dimension = PATIENT
-) -> DataFrame:
+def merge_history(history: DataFrame, batch: DataFrame, as_of: date, dimension: Dimension = PATIENT) -> DataFrame:
     """The whole history after applying one day's batch to a prepared history.
 
     New and changed keys get a version that starts at midnight UTC of `as_of`. Their surrogate keys follow

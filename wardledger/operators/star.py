@@ -99,7 +99,9 @@ def describe_procedures(df: DataFrame, descriptions: DataFrame) -> DataFrame:
 
 def billed_codes(transactions: DataFrame) -> DataFrame:
     """Every transaction's `procedure_code` as stripped text."""
-    return transactions.select(strip(F.col("procedure_code").cast("string")).alias("procedure_code"))
+    code = F.col("procedure_code").cast("string")
+    is_text = dict(transactions.dtypes)["procedure_code"] == "string"
+    return transactions.select((strip(code) if is_text else code).alias("procedure_code"))
 
 
 def procedure_keys(transactions: DataFrame) -> DataFrame:

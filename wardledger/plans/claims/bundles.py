@@ -1,65 +1,70 @@
-"""Procedures that tend to be billed together."""
+"""Procedures that tend to be billed together, found level by level (Apriori).
+
+A claim is first reduced to its distinct frequent codes, so the code list bounds its work however many
+charges it has, and claims with the same codes become one weighted basket. Only frequent sets are extended,
+and each task counts its extensions as it makes them, so nothing but counts is shuffled.
+"""
 
-import json
 import math
+from collections.abc import Iterator
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import json_constant
+from wardledger.operators.joins import stack
 from wardledger.scratch import materialize
 
-# One task finishes a set only if the baskets with it are a small part of all, within these bounds. The
-# sets of a code that is on many claims are grown across the cluster instead.
-_LEAST_CODES_PER_TASK = 10_000
-_MOST_CODES_PER_TASK = 8_000_000
-
 
 def billed_together(transactions: DataFrame, max_codes: int, min_claims: int, one_claim_in: int) -> DataFrame:
     """The sets of two to `max_codes` procedures that are often on one claim, with exact counts.
 
     A set must be on `min_claims` claims and on one claim in `one_claim_in`. `lift` is how much more often
-    it occurs than if its codes were billed independently. A basket holds each code once, so the code list
-    bounds its size however many charges a claim has.
+    it occurs than if its codes were billed independently.
     """
     charges = transactions.where(F.isnotnull("claim_id") & F.isnotnull("procedure_code"))
     per_claim = charges.groupBy("claim_id").agg(F.collect_set("procedure_code").alias("codes"))
-    baskets = materialize(per_claim.select("codes"))
-    n_baskets = max(baskets.count(), 1)
-    needed = max(min_claims, math.ceil(n_baskets / one_claim_in))
+    claims = materialize(per_claim.select("codes"))
+    n_claims = max(claims.count(), 1)
+    needed = max(min_claims, math.ceil(n_claims / one_claim_in))
 
-    # No more codes can be frequent than `one_claim_in` times the size of an average basket.
-    tallies = baskets.select(F.explode("codes").alias("code")).groupBy("code").count()
-    frequent = dict(tallies.where(F.col("count") >= needed).collect())
-    supports = {code: n_claims / n_baskets for code, n_claims in frequent.items()}
-    support_of = json_constant(json.dumps(supports), "map<string, double>")
+    # No more codes can be frequent than `one_claim_in` times the number of codes on an average claim.
+    tallies = claims.select(F.explode("codes").alias("code")).groupBy("code").count()
+    supports = {code: count / n_claims for code, count in tallies.where(F.col("count") >= needed).collect()}
+    frequent_codes = F.lit(list(supports)).cast(claims.schema["codes"].dataType)
+    support_of = F.map_from_arrays(frequent_codes, F.lit(list(supports.values())).cast("array<double>"))
 
-    trimmed = baskets.select(F.filter("codes", lambda code: code.isin(list(frequent))).alias("codes"))
-    sets = _frequent_sets(trimmed.where(F.size("codes") > 1), needed, max_codes)
-    members, support = F.array_sort("codes").cast("array<string>"), F.col("n_claims") / n_baskets
-    by_chance = F.aggregate(members, F.lit(1.0), lambda product, code: product * support_of[code])
-    return sets.where(F.size("codes") > 1).select(
-        F.array_join(members, ",").alias("codes"),
-        F.size(members).alias("n_codes"),
+    baskets = materialize(
+        claims.select(F.sort_array(F.filter("codes", lambda code: code.isin(list(supports)))).alias("codes"))
+        .where(F.size("codes") > 1)
+        .groupBy("codes")
+        .agg(F.count("*").alias("n_claims"))
+    )
+    support = F.col("n_claims") / n_claims
+    by_chance = F.aggregate("codes", F.lit(1.0), lambda product, code: product * support_of[code])
+    return stack(_frequent_sets(baskets, needed, max_codes)).select(
+        F.array_join(F.col("codes").cast("array<string>"), ",").alias("codes"),
+        F.size("codes").alias("n_codes"),
         "n_claims",
         support.alias("support"),
         (support / by_chance).alias("lift"),
     )
 
 
-def _frequent_sets(baskets: DataFrame, needed: int, max_codes: int) -> DataFrame:
-    """The sets of at most `max_codes` `codes` that `needed` baskets contain, with their `n_claims`.
+def _frequent_sets(baskets: DataFrame, needed: int, max_codes: int) -> Iterator[DataFrame]:
+    """For each size from two on, the sorted sets of `codes` whose baskets have `needed` claims or more."""
+    members = ["code_1"]
+    occurrences = _extend(baskets, "code_1")
+    for size in range(2, max_codes + 1):
+        members = [*members, f"code_{size}"]
+        occurrences = _extend(occurrences, members[-1])
+        counted = occurrences.groupBy(*members).agg(F.sum("n_claims").alias("n_claims"))
+        frequent = materialize(counted.where(F.col("n_claims") >= needed))
+        yield frequent.select(F.array(*members).alias("codes"), "n_claims")
+        occurrences = occurrences.join(frequent, members, "left_semi")
 
-    Each basket is mined as a sequence of one step. Unlike FPGrowth, PrefixSpan stops at a given size, so a
-    few large, similar claims do not make it enumerate all their subsets.
-    """
-    sequences = baskets.select(F.array("codes").alias("sequence"))
-    n_sequences = max(sequences.count(), needed)
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / n_sequences,
-        maxPatternLength=max_codes,
-        maxLocalProjDBSize=min(max(n_sequences // 4, _LEAST_CODES_PER_TASK), _MOST_CODES_PER_TASK),
-    )
-    found = miner.findFrequentSequentialPatterns(sequences).where(F.col("freq") >= needed)
-    return found.select(F.flatten("sequence").alias("codes"), F.col("freq").alias("n_claims"))
+
+def _extend(occurrences: DataFrame, member: str) -> DataFrame:
+    """Take each of a basket's remaining `codes` as the next `member`, leaving the greater ones for later."""
+    remaining = F.slice("codes", F.col("position") + 2, F.size("codes"))
+    picked = occurrences.select("*", F.posexplode("codes").alias("position", member))
+    return picked.withColumn("codes", remaining).drop("position")

@@ -4,13 +4,16 @@ Charges that look alike to a model are merged into one weighted row before train
 scanned once, and the cost of fitting stops growing with their number.
 """
 
+import math
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.money import days_to_payment, is_price
@@ -19,6 +22,9 @@ from wardledger.scratch import materialize_and_measure
 
 TRAINING_CUTOFF = date(2024, 7, 1)
 
+DENIAL_CATEGORIES = ("source", "payor_id", "procedure_code", "visit_type", "line_of_business", "dept_id")
+WAIT_CATEGORIES = ("source", "payor_id", "visit_type", "line_of_business", "amount_type")
+
 # Hashing fixes the size of a model however many payors, providers and codes there are, and needs no
 # special case for values that training never saw.
 DENIAL_FEATURES = 2**15
@@ -34,34 +40,35 @@ WAIT_SHRINKAGE = 3.0
 LONGEST_PLAUSIBLE_WAIT = 365
 
 
-def _categories(*columns: str) -> dict[str, Column]:
-    return {f"_{name}": F.coalesce(fold(F.col(name).cast("string")), F.lit("")) for name in columns}
+def _with_features(df: DataFrame, categories: Sequence[str], measures: Sequence[str], size: int) -> DataFrame:
+    """Add the vector `features`. Categories count without regard to case or padding, and null is one too."""
+    folded = {f"_{name}": F.coalesce(fold(F.col(name).cast("string")), F.lit("")) for name in categories}
+    hasher = FeatureHasher(inputCols=[*folded, *measures], outputCol="features", numFeatures=size)
+    return hasher.transform(df.withColumns(folded))
 
 
 def score_denials(transactions: DataFrame, cutoff: date) -> DataFrame:
     """The `denial_probability` of each settled charge served from `cutoff` on, by logistic regression."""
-    features = {
-        **_categories("source", "payor_id", "procedure_code", "visit_type", "line_of_business", "dept_id"),
+    measures = {
         "_is_price": F.coalesce(is_price(), F.lit(False)),
         # The number of doublings from a price of 100.
-        "_price_level": F.when(is_price(), F.rint(F.log2(F.col("amount") / 100))).otherwise(0.0),
+        "_price_level": F.when(is_price(), F.rint(F.log2("amount") - math.log2(100))).otherwise(0.0),
     }
-    charges = transactions.where(F.isnotnull("paid_amount")).withColumns(
-        {**features, "denied": F.col("paid_amount") == 0}
-    )
+    featurize = partial(_with_features, categories=DENIAL_CATEGORIES, measures=list(measures), size=DENIAL_FEATURES)
+    settled = transactions.where(F.isnotnull("paid_amount"))
+    charges = settled.withColumns({**measures, "denied": F.col("paid_amount") == 0})
     examples, measured = materialize_and_measure(
         charges.where(F.col("service_date") < cutoff)
-        .groupBy(*features, F.col("denied").cast("double").alias("label"))
+        .groupBy(*DENIAL_CATEGORIES, *measures, F.col("denied").cast("double").alias("label"))
         .agg(F.count("*").alias("weight")),
         n_charges=F.sum("weight"),
     )
 
     later, probability = charges.where(F.col("service_date") >= cutoff), F.lit(0.5)
     if measured.n_charges:
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=DENIAL_FEATURES)
         shrinkage = DENIAL_SHRINKAGE / measured.n_charges
         learner = LogisticRegression(regParam=shrinkage, standardization=False, maxIter=30, tol=1e-4)
-        later = learner.setWeightCol("weight").fit(hasher.transform(examples)).transform(hasher.transform(later))
+        later = learner.setWeightCol("weight").fit(featurize(examples)).transform(featurize(later))
         probability = vector_to_array(F.col("probability"))[1]
     return later.select("source", "transaction_id", "denied", probability.alias("denial_probability"))
 
@@ -72,20 +79,19 @@ def estimate_waits(transactions: DataFrame, cutoff: date) -> DataFrame:
     The regression is on the logarithm of the wait, so it predicts the typical wait rather than a mean that
     the slowest payments pull up.
     """
-    features = _categories("source", "payor_id", "visit_type", "line_of_business", "amount_type")
-    charges = transactions.withColumns({**features, "actual_days": days_to_payment()}).where(F.isnotnull("actual_days"))
+    featurize = partial(_with_features, categories=WAIT_CATEGORIES, measures=[], size=WAIT_FEATURES)
+    charges = transactions.withColumn("actual_days", days_to_payment()).where(F.isnotnull("actual_days"))
     log_wait = F.log1p(F.least("actual_days", F.lit(LONGEST_PLAUSIBLE_WAIT)))
     examples, measured = materialize_and_measure(
         charges.where(F.col("service_date") < cutoff)
-        .groupBy(*features)
+        .groupBy(*WAIT_CATEGORIES)
         .agg(F.avg(log_wait).alias("label"), F.count("*").alias("weight")),
         n_charges=F.sum("weight"),
     )
 
     later, days = charges.where(F.col("service_date") >= cutoff), F.lit(0.0)
     if measured.n_charges:
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=WAIT_FEATURES)
         learner = LinearRegression(regParam=WAIT_SHRINKAGE / measured.n_charges, standardization=False, solver="normal")
-        later = learner.setWeightCol("weight").fit(hasher.transform(examples)).transform(hasher.transform(later))
+        later = learner.setWeightCol("weight").fit(featurize(examples)).transform(featurize(later))
         days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return later.select("source", "transaction_id", "actual_days", days.alias("predicted_days"))

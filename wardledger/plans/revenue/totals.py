@@ -2,48 +2,64 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.functions.columns import tuple_of
 from wardledger.functions.identity import patient_key
 from wardledger.functions.money import billed_cents, denial_rate, is_price, paid_cents, total
 from wardledger.functions.text import fold
+from wardledger.operators.cleaning import add_calendar_fields
 from wardledger.operators.medians import middle_values
 from wardledger.operators.star import add_specialization, describe_procedures, procedure_descriptions
 
 ROLLUP_COLUMNS = ("source", "year", "quarter", "month")
 
 
+def _patient_months(transactions: DataFrame) -> DataFrame:
+    """Totals per patient and service month, flagged if it is the patient's first ever, of a year or of a quarter."""
+    start = F.col("month_start")
+    in_order = Window.partitionBy("source", "patient_key").orderBy(start)
+    is_first = F.row_number().over(in_order) == 1
+
+    def opens(period: str) -> Column:
+        return is_first | ~F.trunc(start, period).eqNullSafe(F.trunc(F.lag(start).over(in_order), period))
+
+    return (
+        transactions.groupBy("source", patient_key(), F.trunc("service_date", "month").alias("month_start"))
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.sum("paid_amount").alias("paid"))
+        .withColumns({"is_first": is_first, "opens_year": opens("year"), "opens_quarter": opens("quarter")})
+    )
+
+
 def period_totals(transactions: DataFrame) -> DataFrame:
     """Totals and exact distinct patients at every `level` from month up to the grand total.
 
-    A distinct count in a rollup shuffles every patient once per level. Instead each patient's months are
-    put in order once and marked where they open a new quarter or year, and the rollup counts the marks.
+    A distinct count in a rollup shuffles every patient once per level. Instead each patient is counted in
+    the first month in which they appear in a period, and those counts simply add up.
     """
-    patient_months = transactions.groupBy(
-        patient_key(),
-        "source",
-        F.year("service_date").alias("year"),
-        F.quarter("service_date").alias("quarter"),
-        F.month("service_date").alias("month"),
-    ).agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.sum("paid_amount").alias("paid"))
-
-    levels = ["total", *ROLLUP_COLUMNS]
-    in_order = Window.partitionBy("patient_key").orderBy(*ROLLUP_COLUMNS)
-    periods = {level: tuple_of(["patient_key", *ROLLUP_COLUMNS[:depth]]) for depth, level in enumerate(levels)}
-    marks = {
-        f"opens_{level}": F.isnotnull("patient_key") & ~period.eqNullSafe(F.lag(period).over(in_order))
-        for level, period in periods.items()
+    counts_in = {
+        "total": F.col("is_first"),
+        "source": F.col("is_first"),
+        "year": F.col("opens_year"),
+        "quarter": F.col("opens_quarter"),
+        "month": F.lit(True),
     }
+    months = (
+        _patient_months(transactions)
+        .groupBy("source", "month_start")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("n", "amount", "paid")],
+            *[F.count_if(flag & F.isnotnull("patient_key")).alias(f"in_{level}") for level, flag in counts_in.items()],
+        )
+        .transform(add_calendar_fields, "month_start")
+    )
     depth = len(ROLLUP_COLUMNS) - F.bit_count(F.grouping_id())
     return (
-        patient_months.withColumns(marks)
-        .rollup(*ROLLUP_COLUMNS)
+        months.rollup(*ROLLUP_COLUMNS)
         .agg(
-            F.lit(levels)[depth].alias("level"),
+            F.lit(list(counts_in))[depth].alias("level"),
             F.sum("n").alias("n_transactions"),
-            F.array(*map(F.count_if, marks))[depth].alias("n_patients"),
+            F.array(*[F.sum(f"in_{level}") for level in counts_in])[depth].alias("n_patients"),
             total("amount").alias("billed"),
             total("paid").alias("collected"),
         )

@@ -11,6 +11,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; speed and resilience do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -36,7 +38,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         builder = builder.master(master)
         if master.startswith("local") and sys.platform == "linux":
             builder = builder.config(map=_LOCAL_LINUX_SETTINGS)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -85,7 +85,11 @@ class ParquetHospital(Hospital):
     transactions_path: str
 
     def snapshot(self, spark: SparkSession) -> Hospital:
-        """The files themselves, which need no copy."""
+        """The files themselves. Files that lack their key are refused, rather than loaded as rows of nulls."""
+        patient_key = self.patient_columns.get("patient_id", "patient_id")
+        for path, key in ((self.patients_path, patient_key), (self.transactions_path, "transaction_id")):
+            if key.lower() not in map(str.lower, spark.read.parquet(path).columns):
+                raise ValueError(f"{path} has no column {key}")
         return self
 
     def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:

@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.files import StoragePath, OwnFolder
-from wardledger.functions.text import empty_to_null
+from wardledger.files import OwnFolder, StoragePath
 
 LINES_PER_PIECE = 1_000_000
 
@@ -28,10 +27,13 @@ def _unquote(text: Column) -> Column:
 
 def locate(uri: Column, folder: StoragePath) -> tuple[Column, Column]:
     """The name, relative to `folder`, of the file that `uri` belongs to, and which piece of it it is."""
-    path = _unquote(F.regexp_replace(uri, rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{folder.depth()}}}/", ""))
-    piece = empty_to_null(F.regexp_extract(path, _PIECE, 2)).cast("long")
-    name = F.when(path.rlike(_PIECE), _unquote(F.regexp_extract(path, _PIECE, 1))).otherwise(path)
-    return name, F.coalesce(piece, F.lit(0))
+    # This runs for every line, so ordinary files get by without a regular expression.
+    prefix = f"{folder.address()}/"
+    relative = F.substr(uri, F.instr(uri, prefix) + len(prefix))
+    path = _unquote(relative)
+    is_piece = relative.startswith("pieces=") & relative.rlike(_PIECE)
+    name = F.when(is_piece, _unquote(F.regexp_extract(path, _PIECE, 1))).otherwise(path)
+    return name, F.when(is_piece, F.regexp_extract(path, _PIECE, 2).cast("long")).otherwise(0)
 
 
 def read_lines(spark: SparkSession, folder: str, should_open: Callable[[Column], Column]) -> DataFrame:

@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.scratch import scratch_scope
-from wardledger.session import is_local, session_setting
+from wardledger.session import SHUFFLE_PARTITIONS, is_local, session_setting
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _state_off_the_heap(spark: SparkSession) -> AbstractContextManager:
-    """State that never expires outgrows a cluster's heaps, so there it goes to RocksDB unless told otherwise."""
-    if is_local(spark) or spark.conf.get(_STATE_STORE, None):
-        return nullcontext()
-    return session_setting(spark, _STATE_STORE, _ROCKSDB)
+def _state_default(spark: SparkSession) -> AbstractContextManager:
+    """Fit a new stream's state to where it runs, unless the session has made its own choice.
+
+    State that never expires outgrows a cluster's heaps, so there it goes to RocksDB. On one machine, each
+    of Spark's 200 partitions would write files in every batch, so there is one per core.
+    """
+    if is_local(spark):
+        key, value = SHUFFLE_PARTITIONS, str(spark.sparkContext.defaultParallelism)
+    else:
+        key, value = _STATE_STORE, _ROCKSDB
+    return nullcontext() if spark.conf.get(key, None) else session_setting(spark, key, value)
 
 
 def start_batches(
@@ -35,5 +41,5 @@ def start_batches(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_off_the_heap(stream.sparkSession):
+    with _state_default(stream.sparkSession):
         return writer.foreachBatch(store_and_free_scratch).start()
