@@ -25,7 +25,7 @@ from wardledger.streaming import feeds, patients
     ],
 )
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract, monkeypatch, name, crash_after):
-    append, replay_folders, crashes = Table.append, feeds.replay_folders, []
+    append, replay_files, crashes = Table.append, feeds.replay_files, []
 
     def append_and_crash_once(table, rows, batch_id=None):
         append(table, rows, batch_id)
@@ -34,7 +34,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
             raise OSError("machine lost")
         return table
 
-    def replay_with_restarts(session, writers, start, deliveries=feeds.DELIVERIES):
+    def replay_with_restarts(folder, writers, start, deliveries=feeds.DELIVERIES):
         def start_until_done(*folders):
             query = start(*folders)
             try:
@@ -43,14 +43,21 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
                 return start(*folders)
             return query
 
-        replay_folders(session, writers, start_until_done, deliveries)
+        replay_files(folder, writers, start_until_done, deliveries)
 
     monkeypatch.setattr(Table, "append", append_and_crash_once)
-    monkeypatch.setattr(feeds, "replay_folders", replay_with_restarts)
+    monkeypatch.setattr(feeds, "replay_files", replay_with_restarts)
     assert_matches_sql(getattr(streaming, name)(spark, rough_extract), SqlDefinitions().statement(name), rough_extract)
     assert crashes
 
 
+@pytest.mark.parametrize("job", [streaming.stream_daily_revenue, streaming.stream_claims_folder])
+def test_a_repeated_replay_counts_nothing_twice(spark, rough_extract, tmp_path, job):
+    location = str(tmp_path / "ward 7 é")
+    first = rows_of(job(spark, rough_extract, location))
+    assert first and rows_of(job(spark, rough_extract, location)) == first
+
+
 def test_on_a_cluster_state_is_kept_in_rocksdb(spark, rough_extract, tmp_path, monkeypatch):
     monkeypatch.setattr("wardledger.streaming.sinks.is_local", lambda session: False)
     states = streaming.stream_transaction_state(spark, rough_extract, str(tmp_path))

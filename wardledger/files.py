@@ -24,7 +24,7 @@ class StoragePath:
     """A local, HDFS or object store path, resolved with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._text = str(path).rstrip("/")
         self._path = self._java_class("org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -33,10 +33,10 @@ class StoragePath:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+        return StoragePath(self.spark, f"{self._text}/{name}")
 
     def _java_class(self, name: str):
-        return getattr(self._spark._jvm, name)
+        return getattr(self.spark._jvm, name)
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""

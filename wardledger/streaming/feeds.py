@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardledger.files import StoragePath, write_parquet
 from wardledger.operators.conform import nans_to_null
-from wardledger.scratch import scratch_path
+from wardledger.plans.warehouse.model import Warehouse
 from wardledger.session import in_parallel
 
 DELIVERIES = 2
@@ -23,45 +24,57 @@ def watch_folder(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return nans_to_null(reader.parquet(folder))
 
 
-def replay_folders(
-    spark: SparkSession,
+def replay_folder(warehouse: Warehouse, name: str) -> StoragePath:
+    """Where a replay keeps its files: in the warehouse, as the stream's checkpoint refers to them."""
+    return StoragePath(warehouse.spark, f"{warehouse.location}/replays/{name}")
+
+
+def replay_files(
+    folder: StoragePath,
     writers: Sequence[Callable[[str], None]],
     start: Callable[..., StreamingQuery],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Let what each writer puts in a folder arrive in several deliveries, and run the stream after each.
+    """Let the files of each writer arrive in several deliveries, and run the stream after each.
 
     `start` gets one watched folder per writer. The stream ends after every delivery and is started afresh
-    for the next, so it carries nothing over but its checkpoint and its tables. A checkpoint belongs to the
-    folders that it watched, so each replay needs a new one.
+    for the next, so it carries nothing over but its checkpoint and its tables. A replay that finds files
+    of an earlier one in `folder` only delivers what that one had left.
     """
-    folders = [StoragePath(spark, scratch_path(spark, "replay")) for _ in writers]
-    in_parallel(spark, *[partial(write, f"{folder}/outbox") for write, folder in zip(writers, folders)])
-    waiting = [[name for name in (folder / "outbox").names() if not name.startswith("_")] for folder in folders]
+    feeds = [folder / str(number) for number in range(len(writers))]
+    waiting = in_parallel(folder.spark, *[partial(_fill_outbox, feed, write) for feed, write in zip(feeds, writers)])
     for delivery in range(deliveries):
-        for folder, names in zip(folders, waiting):
-            (folder / "inbox").make_folder()
+        for feed, names in zip(feeds, waiting):
             for name in names[delivery::deliveries]:
-                (folder / f"outbox/{name}").move_to(folder / f"inbox/{name}")
-        start(*[f"{folder}/inbox" for folder in folders]).awaitTermination()
+                (feed / f"outbox/{name}").move_to(feed / f"inbox/{name}")
+        start(*[f"{feed}/inbox" for feed in feeds]).awaitTermination()
+
+
+def _fill_outbox(feed: StoragePath, write: Callable[[str], None]) -> list[str]:
+    """Write a feed's files, all or none and only once, and return the names of those still to be delivered."""
+    outbox, draft = feed / "outbox", feed / f"draft-{uuid4().hex}"
+    (feed / "inbox").make_folder()
+    if not outbox.exists():
+        write(str(draft))
+        draft.move_to(outbox)
+    return [name for name in outbox.names() if not name.startswith("_")]
 
 
 def replay_tables(
-    tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
+    folder: StoragePath, tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
 ) -> None:
     """Replay every row of stored tables; `start` gets one stream per table.
 
     Rows are dealt to the deliveries by lot, so they arrive out of order and copies arrive apart.
     """
-    spark = tables[0].sparkSession
 
-    def deal(seed: int, table: DataFrame, folder: str) -> None:
-        write_parquet(table.withColumn("delivery", F.floor(F.rand(seed) * deliveries)), folder, ["delivery"])
+    def deal(seed: int, table: DataFrame, path: str) -> None:
+        write_parquet(table.withColumn("delivery", F.floor(F.rand(seed) * deliveries)), path, ["delivery"])
         # An empty file still makes a batch, so that the stream creates its tables.
-        if not StoragePath(spark, f"{folder}/delivery=0").exists():
-            write_parquet(table.limit(0), f"{folder}/delivery=0")
+        if not StoragePath(folder.spark, f"{path}/delivery=0").exists():
+            write_parquet(table.limit(0), f"{path}/delivery=0")
 
-    def start_on(*folders: str) -> StreamingQuery:
-        return start(*[watch_folder(spark, folder, table.schema) for folder, table in zip(folders, tables)])
+    def start_on(*inboxes: str) -> StreamingQuery:
+        return start(*[watch_folder(folder.spark, inbox, table.schema) for inbox, table in zip(inboxes, tables)])
 
-    replay_folders(spark, [partial(deal, seed, table) for seed, table in enumerate(tables)], start_on, deliveries)
+    replay_files(folder, [partial(deal, seed, table) for seed, table in enumerate(tables)], start_on, deliveries)

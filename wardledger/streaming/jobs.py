@@ -23,7 +23,8 @@ def stream_claims_folder(spark: SparkSession, data_dir: str, location: str | Non
     """Load the claims files as they land in a watched folder, and describe what was loaded from each."""
     warehouse = Warehouse(spark, location)
     unpack = partial(write_files, read_extract(spark, data_dir, "claim_lines"))
-    feeds.replay_folders(spark, [unpack], partial(claims.start_claims_intake, warehouse=warehouse))
+    start = partial(claims.start_claims_intake, warehouse=warehouse)
+    feeds.replay_files(feeds.replay_folder(warehouse, "claim_files"), [unpack], start)
     return claims.describe_loaded_files(warehouse.table(claims.CLAIM_RECORDS).read(), read_patients(spark, data_dir))
 
 
@@ -32,7 +33,8 @@ def stream_claim_matching(spark: SparkSession, data_dir: str, location: str | No
     warehouse = Warehouse(spark, location)
     reports = read_extract(spark, data_dir, "claims").select("file_name", "encounter_id", "claim_id", "claim_date")
     visits = read_extract(spark, data_dir, "encounters").select("source", "encounter_id", "encounter_date")
-    feeds.replay_tables([reports, visits], partial(claims.start_claim_matching, warehouse=warehouse))
+    start = partial(claims.start_claim_matching, warehouse=warehouse)
+    feeds.replay_tables(feeds.replay_folder(warehouse, "claim_matches"), [reports, visits], start)
     return warehouse.table(claims.CLAIM_MATCHES).read()
 
 
@@ -40,7 +42,8 @@ def stream_patient_history(spark: SparkSession, data_dir: str, location: str | N
     """Stream the patient updates into the history, and return each updated patient's current version."""
     warehouse = Warehouse(spark, location)
     feed, base = (read_extract(spark, data_dir, table) for table in ("patient_updates", "patient_history"))
-    feeds.replay_tables([feed], lambda updates: patients.start_patient_history(updates, base, warehouse))
+    start = partial(patients.start_patient_history, starting_history=base, warehouse=warehouse)
+    feeds.replay_tables(feeds.replay_folder(warehouse, "patient_history"), [feed], start)
 
     shown = ("version", "effective_date", "last_name", "phone_number", "address")
     versions = patients.live_patient_history(warehouse).read().select("patient_key", "is_current", "patient_sk", *shown)
@@ -59,7 +62,8 @@ def stream_transaction_state(spark: SparkSession, data_dir: str, location: str |
     """Stream the update feed and return each transaction's newest state and payment status."""
     warehouse = Warehouse(spark, location)
     feed = read_extract(spark, data_dir, "transaction_updates")
-    feeds.replay_tables([feed], partial(transactions.start_transaction_states, warehouse=warehouse))
+    start = partial(transactions.start_transaction_states, warehouse=warehouse)
+    feeds.replay_tables(feeds.replay_folder(warehouse, "transaction_states"), [feed], start)
     return transactions.transaction_states(warehouse).read()
 
 
@@ -73,6 +77,7 @@ def stream_fact_transactions(spark: SparkSession, data_dir: str, location: str |
         lambda: materialize(star.procedure_descriptions(read_extract(spark, data_dir, "procedure_lookup"))),
     )
     feeds.replay_tables(
+        feeds.replay_folder(warehouse, "transaction_routing"),
         [read_extract(spark, data_dir, "transaction_updates")],
         lambda updates: transactions.start_transaction_routing(updates, patient_keys, descriptions, warehouse),
     )
@@ -90,7 +95,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, location: str | Non
         return transactions.start_daily_revenue(stack(tagged), warehouse)
 
     needed = ("dept_id", "service_date", "insert_date", "amount", "paid_amount")
-    feeds.replay_tables([hospital.transactions(spark).select(*needed) for hospital in hospitals], start)
+    charges = [hospital.transactions(spark).select(*needed) for hospital in hospitals]
+    feeds.replay_tables(feeds.replay_folder(warehouse, "daily_revenue"), charges, start)
     return transactions.daily_revenue(warehouse).read()
 
 
@@ -98,5 +104,6 @@ def stream_rule_monitor(spark: SparkSession, data_dir: str, location: str | None
     """Stream the update feed and return its rule violations and denials per sliding window."""
     warehouse = Warehouse(spark, location)
     feed = read_extract(spark, data_dir, "transaction_updates")
-    feeds.replay_tables([feed], partial(transactions.start_rule_monitor, warehouse=warehouse))
+    start = partial(transactions.start_rule_monitor, warehouse=warehouse)
+    feeds.replay_tables(feeds.replay_folder(warehouse, "rule_monitor"), [feed], start)
     return transactions.rule_monitor(warehouse).read()
