@@ -10,6 +10,7 @@ from wardledger.cli import main
 from wardledger.definitions import SqlDefinitions
 from wardledger.plans.warehouse.load import sources_in
 from wardledger.plans.warehouse.model import Warehouse
+from wardledger.streaming.claims import CLAIM_FILE_LOG
 from wardledger.streaming.transactions import daily_revenue
 
 
@@ -64,3 +65,9 @@ def test_landed_charges_can_be_watched(spark, rough_extract, sources_file, tmp_p
         main(["watch", "daily_revenue", "--folder", str(inbox), "--location", warehouse.location])
     expected = SqlDefinitions().statement("stream_daily_revenue")
     assert_matches_sql(daily_revenue(warehouse).read(), expected, rough_extract)
+
+
+def test_watching_the_claims_folder_judges_every_file(spark, rough_extract, sources_file, tmp_path):
+    main(["watch-claims", "--sources", sources_file, "--location", str(tmp_path)])
+    file_log = Warehouse(spark, str(tmp_path)).table(CLAIM_FILE_LOG).read()
+    assert_matches_sql(file_log, SqlDefinitions().statement("claims_file_report"), rough_extract)

@@ -13,6 +13,7 @@ from wardledger.definitions import SqlDefinitions
 from wardledger.plans.warehouse import fact_claims
 from wardledger.session import session_setting
 from wardledger.sources.claim_files import ClaimFiles, NoClaimFilesError, column_names, open_claims_folder
+from wardledger.sources.csv_lines import join_continued_lines
 from wardledger.sources.hospitals import CsvHospital
 from wardledger.sources.procedure_codes import read_procedure_file, write_procedure_file
 from wardledger.sources.text_folders import write_files
@@ -65,6 +66,26 @@ def test_a_file_read_in_many_splits_gives_back_what_was_written(spark, tmp_path)
         assert rows_of(open_claims_folder(spark, str(tmp_path)).records(), "patient_id", "remark") == records
 
 
+def test_records_span_lines_only_on_request(spark, tmp_path, small_slices):
+    make = random.Random(7)
+    records = [(f"P{n:03}", "".join(make.choices('a,"\n\né', k=make.randrange(8))) or None) for n in range(200)]
+    with open(tmp_path / "remarks.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("PatientID", "Remark"), *records])
+    (tmp_path / "cut_off.csv").write_text('PatientID,Remark\nP1,"never\nclosed\nP2,x\n')
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        delivery = open_claims_folder(spark, str(tmp_path), multiline=True)
+    assert rows_of(delivery.records(), "patient_id", "remark") == records
+    assert rows_of(delivery.report(), "status", "n_records") == [("accepted", 200), ("unreadable", 0)]
+    assert rows_of(ClaimFiles.in_folder(spark, str(tmp_path)).report(), "status") == [("unreadable",)] * 2
+
+
+def test_a_quote_that_stays_open_too_long_gathers_no_lines(spark):
+    lines = [("a.csv", n, text) for n, text in enumerate(['"one', "two", 'three"', '"four', 'five"'])]
+    joined = join_continued_lines(frame(spark, schemas.CLAIM_LINES, lines), max_lines=2)
+    assert rows_of(joined) == [*lines[:3], ("a.csv", 3, '"four\nfive"')]
+
+
 @pytest.mark.parametrize("lines_per_piece", [7, 1000])
 def test_unpacked_files_read_like_their_lines(spark, rough_extract, tmp_path, lines_per_piece):
     lines, folder = spark.read.parquet(f"{rough_extract}/claim_lines.parquet"), tmp_path / "claims"

@@ -17,9 +17,68 @@ from wardledger.plans.warehouse.load import load_warehouse
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.plans.warehouse.reports import table_summary
 from wardledger.session import build_session
-from wardledger.streaming.live import STREAMS
+from wardledger.sources.hospitals import file_markers
+from wardledger.streaming.claims import start_claims_intake
+from wardledger.streaming.live import STREAMS, start_stream
 
-_OUTPUT_HELP = "a new folder for the result as Parquet; without it, the first rows are shown"
+_OPTIONS = {
+    "--sources": {"required": True, "help": "a TOML file that describes the sources"},
+    "--location": {"required": True, "help": "the warehouse folder"},
+    "--data": {"required": True, "help": "the extract folder"},
+    "--as-of": {"type": date.fromisoformat, "help": "the run date; by default today in UTC"},
+    "--every": {"help": 'an interval such as "1 minute"; without it, catch up once and stop'},
+    "--output": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
+}
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Load the warehouse from the hospitals' systems."""
+    sources, spark = read_sources(arguments.sources), build_session(arguments.master)
+    load_warehouse(spark, sources, arguments.location, arguments.as_of or datetime.now(UTC).date())
+    table_summary(Warehouse(spark, arguments.location)).show(truncate=False)
+
+
+def _land(arguments: argparse.Namespace) -> None:
+    """Copy the hospitals' tables to Parquet."""
+    hospitals = read_sources(arguments.sources).hospitals
+    land_hospitals(build_session(arguments.master), hospitals, arguments.folder).show(truncate=False)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL on the tables of the star schema."""
+    warehouse = _warehouse(arguments)
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(arguments.statement), arguments.output)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    start_stream(arguments.table, arguments.folder, _warehouse(arguments), arguments.every).awaitTermination()
+
+
+def _watch_claims(arguments: argparse.Namespace) -> None:
+    """Append the files that arrive in the claims folder to claim_records."""
+    sources = read_sources(arguments.sources)
+    reading = {"markers": file_markers(sources.hospitals), "multiline": sources.multiline_claims}
+    start_claims_intake(sources.claims_folder, _warehouse(arguments), arguments.every, **reading).awaitTermination()
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run one job on an extract folder."""
+    job = JOBS[arguments.job]
+    options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
+    _deliver(job(build_session(arguments.master), arguments.data, **options), arguments.output)
+
+
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(arguments.master), arguments.location)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_parquet(result, output)
+    else:
+        result.show(truncate=40)
 
 
 def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
@@ -27,11 +86,21 @@ def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
+def _add_command(
+    commands: argparse._SubParsersAction, name: str, function: Callable, *options: str
+) -> argparse.ArgumentParser:
+    """A subcommand that is described by a function's docstring and takes some of the common options."""
+    description = inspect.getdoc(function)
+    parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    parser.set_defaults(action=function)
+    for option in options:
+        parser.add_argument(option, **_OPTIONS[option])
+    return parser
+
+
 def _add_job(jobs: argparse._SubParsersAction, name: str) -> None:
-    description = inspect.getdoc(JOBS[name])
-    parser = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-    parser.add_argument("--data", required=True, help="the extract folder")
-    parser.add_argument("--output", help=_OUTPUT_HELP)
+    parser = _add_command(jobs, name, JOBS[name], "--data", "--output")
+    parser.set_defaults(action=_run)
     for option in _options_of(JOBS[name]):
         kind = (get_args(option.annotation) or [option.annotation])[0]
         parser.add_argument(
@@ -47,73 +116,26 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="a Spark master such as local[*]; leave unset under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    load = commands.add_parser("load", help="load the warehouse from the hospitals' systems")
-    load.set_defaults(action=_load)
-    load.add_argument("--sources", required=True, help="a TOML file that describes the sources")
-    load.add_argument("--location", required=True, help="the warehouse folder")
-    load.add_argument("--as-of", type=date.fromisoformat, help="the run date; by default today in UTC")
+    _add_command(commands, "load", _load, "--sources", "--location", "--as-of")
 
-    land = commands.add_parser("land", help="copy the hospitals' tables to Parquet")
-    land.set_defaults(action=_land)
-    land.add_argument("--sources", required=True, help="a TOML file that describes the sources")
+    land = _add_command(commands, "land", _land, "--sources")
     land.add_argument("--folder", required=True, help="a new folder for the copies")
 
-    query = commands.add_parser("query", help="run Spark SQL on the tables of the star schema")
-    query.set_defaults(action=_query)
+    query = _add_command(commands, "query", _query, "--location", "--output")
     query.add_argument("statement", help="for example: SELECT sum(amount) FROM fact_transactions")
-    query.add_argument("--location", required=True, help="the warehouse folder")
-    query.add_argument("--output", help=_OUTPUT_HELP)
 
-    watch = commands.add_parser("watch", help="keep a table current from the files that arrive in a folder")
-    watch.set_defaults(action=_watch)
+    watch = _add_command(commands, "watch", _watch, "--location", "--every")
     watch.add_argument("table", choices=STREAMS)
     watch.add_argument("--folder", required=True, help="the folder to watch")
-    watch.add_argument("--location", required=True, help="the warehouse folder")
-    watch.add_argument("--every", help='an interval such as "1 minute"; without it, catch up once and stop')
 
-    run = commands.add_parser("run", help="run one job on an extract folder")
-    run.set_defaults(action=_run)
-    jobs = run.add_subparsers(dest="job", required=True, metavar="JOB")
+    _add_command(commands, "watch-claims", _watch_claims, "--sources", "--location", "--every")
+
+    jobs = _add_command(commands, "run", _run).add_subparsers(dest="job", required=True, metavar="JOB")
     for name in JOBS:
         _add_job(jobs, name)
     return parser
 
 
-def _load(arguments: argparse.Namespace) -> None:
-    sources, spark = read_sources(arguments.sources), build_session(arguments.master)
-    load_warehouse(spark, sources, arguments.location, arguments.as_of or datetime.now(UTC).date())
-    table_summary(Warehouse(spark, arguments.location)).show(truncate=False)
-
-
-def _land(arguments: argparse.Namespace) -> None:
-    hospitals = read_sources(arguments.sources).hospitals
-    land_hospitals(build_session(arguments.master), hospitals, arguments.folder).show(truncate=False)
-
-
-def _query(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
-    Warehouse(spark, arguments.location).create_views()
-    _deliver(spark.sql(arguments.statement), arguments.output)
-
-
-def _watch(arguments: argparse.Namespace) -> None:
-    warehouse = Warehouse(build_session(arguments.master), arguments.location)
-    STREAMS[arguments.table](arguments.folder, warehouse, arguments.every).awaitTermination()
-
-
-def _run(arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
-    options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
-    _deliver(job(build_session(arguments.master), arguments.data, **options), arguments.output)
-
-
-def _deliver(result: DataFrame, output: str | None) -> None:
-    if output:
-        write_parquet(result, output)
-    else:
-        result.show(truncate=40)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process ends with an error status."""
     arguments = _parser().parse_args(argv)

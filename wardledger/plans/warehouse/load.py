@@ -31,11 +31,12 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Sources:
-    """Everything that a load reads."""
+    """Everything that a load reads. With `multiline_claims`, quoted fields of claims may hold line breaks."""
 
     hospitals: Sequence[Hospital]
     claims_folder: str
     procedure_file: str
+    multiline_claims: bool = False
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,7 @@ def _stage_star(
         return history, materialize(star.current_patient_keys(history))
 
     def read_claims() -> tuple[DataFrame, list[Row]]:
-        files = open_claims_folder(spark, sources.claims_folder, markers)
+        files = open_claims_folder(spark, sources.claims_folder, markers, sources.multiline_claims)
         counts = row_counts(patients, transactions, files.report(), list(markers))
         return tuple(in_parallel(spark, lambda: star.number_claims(files.records()), counts.collect))
 

@@ -4,7 +4,7 @@ Spark's CSV reader maps all files of a folder by position and cannot reject a fi
 are read as lines instead. One aggregation judges every file, and each record then picks its fields by its
 own file's header. The plan is the same for any number of files and headers, and large files are split.
 
-Each line is one record. Quoted fields may hold commas and doubled quotes; backslashes mean nothing.
+Each line is one record, unless `multiline` is asked for, which costs a shuffle of all lines.
 """
 
 import logging
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.identity import FILE_MARKERS, source_of_file
 from wardledger.functions.text import empty_to_null
 from wardledger.scratch import materialize
+from wardledger.sources.csv_lines import field_values, join_continued_lines, split_fields, without_byte_order_mark
 from wardledger.sources.text_folders import read_lines
 
 log = logging.getLogger(__name__)
@@ -52,36 +53,11 @@ _ADDED_COLUMNS = (
     "paid_date_sk",
 )
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-
 
 class NoClaimFilesError(ValueError):
     """The claims folder holds no file that can be accepted."""
 
 
-def _split_fields(line: Column) -> Column:
-    """A line's fields, still quoted; null if a quote is never closed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields
-    )
-
-
-def _unquote(field: Column) -> Column:
-    parts = rf'(?s)^"({_QUOTED_TEXT})"(.*)'
-    inner = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, parts, 2))).otherwise(field)
-
-
-def _field_values(line: Column) -> Column:
-    return F.when(line.contains('"'), F.transform(_split_fields(line), _unquote)).otherwise(F.split(line, ","))
-
-
-def _without_byte_order_mark(line: Column) -> Column:
-    return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
-
-
 def is_claims_file(file_name: Column) -> Column:
     """Only files directly in the folder whose name ends in lower-case `.csv` count."""
     return file_name.endswith(".csv") & ~file_name.contains("/")
@@ -98,11 +74,11 @@ def judge_files(lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) ->
     measured = lines.select(
         "file_name",
         F.when(counts, F.col("line_no")).alias("line_no"),
-        F.when(counts, _without_byte_order_mark(F.col("line_text"))).alias("line"),
-    ).withColumn("n_fields", F.array_size(_split_fields(F.col("line"))))
+        F.when(counts, without_byte_order_mark(F.col("line_text"))).alias("line"),
+    ).withColumn("n_fields", F.array_size(split_fields(F.col("line"))))
     files = measured.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
-        _field_values(F.min_by("line", "line_no")).alias("headings"),
+        field_values(F.min_by("line", "line_no")).alias("headings"),
         F.count("line").alias("n_lines"),
         F.count("n_fields").alias("n_closed"),
         F.max("n_fields").alias("widest"),
@@ -171,6 +147,7 @@ class ClaimFiles:
         folder: str,
         markers: Mapping[str, str] = FILE_MARKERS,
         only: Sequence[str] | None = None,
+        multiline: bool = False,
     ) -> "ClaimFiles":
         """From the files now in a folder, or `only` the named ones. Each is opened once."""
 
@@ -178,7 +155,8 @@ class ClaimFiles:
             return F.lit(True) if only is None else name.isin(list(only))
 
         lines = read_lines(spark, folder, lambda name: is_claims_file(name) & wanted(name))
-        return cls.from_lines(materialize(lines.where(wanted(F.col("file_name")))), markers)
+        stored = materialize(lines.where(wanted(F.col("file_name"))))
+        return cls.from_lines(materialize(join_continued_lines(stored)) if multiline else stored, markers)
 
     def report(self) -> DataFrame:
         """One row per file with its status, hospital and number of records."""
@@ -212,15 +190,17 @@ class ClaimFiles:
             self._lines.where(F.col("line_text") != "")
             .join(layouts, "file_name")
             .where(F.col("line_no") != F.col("header_line_no"))
-            .withColumn("fields", _field_values(F.col("line_text")))
+            .withColumn("fields", field_values(F.col("line_text")))
             .select("file_name", "source", *values)
             .toDF("file_name", "source", *names.values())
         )
 
 
-def open_claims_folder(spark: SparkSession, folder: str, markers: Mapping[str, str] = FILE_MARKERS) -> ClaimFiles:
+def open_claims_folder(
+    spark: SparkSession, folder: str, markers: Mapping[str, str] = FILE_MARKERS, multiline: bool = False
+) -> ClaimFiles:
     """Judge and log the files of a claims folder. Bad files are skipped, but at least one must be good."""
-    files = ClaimFiles.in_folder(spark, folder, markers)
+    files = ClaimFiles.in_folder(spark, folder, markers, multiline=multiline)
     if not files.log_report():
         raise NoClaimFilesError(f"no claims file in {folder} could be accepted")
     return files

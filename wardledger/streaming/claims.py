@@ -34,7 +34,11 @@ _MATCH = [*_VISIT, "claim_id", "claim_date"]
 
 
 def start_claims_intake(
-    folder: str, warehouse: Warehouse, every: str | None = None, markers: Mapping[str, str] = FILE_MARKERS
+    folder: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    markers: Mapping[str, str] = FILE_MARKERS,
+    multiline: bool = False,
 ) -> StreamingQuery:
     """Append the records of each good file that lands in `folder` to `claim_records`, exactly once.
 
@@ -46,15 +50,17 @@ def start_claims_intake(
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.join(file_log.read(), "file_name", "left_anti") if file_log.exists() else batch
-        files = ClaimFiles.in_folder(spark, folder, markers, only=sorted({row.file_name for row in arrived.collect()}))
+        names = sorted({row.file_name for row in arrived.collect()})
+        files = ClaimFiles.in_folder(spark, folder, markers, only=names, multiline=multiline)
         files.log_report()
         records.append(files.records(), batch_id)
         file_log.append(files.report(), batch_id)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
     listing = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-    names = listing.select(locate(F.col("_metadata.file_path"), StoragePath(spark, folder))[0].alias("file_name"))
-    return start_batches(names, warehouse.checkpoint(CLAIM_RECORDS), store_batch, every)
+    name, _ = locate(F.col("_metadata.file_path"), StoragePath(spark, folder))
+    arrivals = listing.select(name.alias("file_name"))
+    return start_batches(arrivals, warehouse.checkpoint(CLAIM_RECORDS), store_batch, every)
 
 
 def describe_loaded_files(records: DataFrame, patients: DataFrame) -> DataFrame:

@@ -1,26 +1,20 @@
-"""The streams that need nothing but a watched folder and a warehouse, by name."""
+"""The streams that need nothing but a watched folder of Parquet files, by the table that each keeps."""
 
-from collections.abc import Callable
-
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardledger import schemas
 from wardledger.plans.warehouse.model import Warehouse
-from wardledger.streaming import claims, transactions
+from wardledger.streaming import transactions
 from wardledger.streaming.feeds import watch_folder
 
-# Takes the folder, the warehouse and the interval between batches.
-StartStream = Callable[[str, Warehouse, str | None], StreamingQuery]
-
-
-def _on_parquet(schema: T.StructType, start: Callable[..., StreamingQuery]) -> StartStream:
-    return lambda folder, warehouse, every: start(watch_folder(warehouse.spark, folder, schema), warehouse, every)
+STREAMS = {
+    "daily_revenue": (schemas.LANDED_TRANSACTIONS, transactions.start_daily_revenue),
+    "rule_monitor": (schemas.TRANSACTION_UPDATES, transactions.start_rule_monitor),
+    "transaction_states": (schemas.TRANSACTION_UPDATES, transactions.start_transaction_states),
+}
 
 
-STREAMS: dict[str, StartStream] = {
-    "claim_records": claims.start_claims_intake,
-    "daily_revenue": _on_parquet(schemas.LANDED_TRANSACTIONS, transactions.start_daily_revenue),
-    "rule_monitor": _on_parquet(schemas.TRANSACTION_UPDATES, transactions.start_rule_monitor),
-    "transaction_states": _on_parquet(schemas.TRANSACTION_UPDATES, transactions.start_transaction_states),
-}
+def start_stream(table: str, folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep one of the tables in `STREAMS` current from the files that arrive in `folder`."""
+    schema, start = STREAMS[table]
+    return start(watch_folder(warehouse.spark, folder, schema), warehouse, every)
