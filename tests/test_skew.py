@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, frame, rows_of
 from wardledger.functions.columns import nulls_last
 from wardledger.operators.intervals import best_covering_interval
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, salted_lookup
 from wardledger.operators.medians import middle_values
 from wardledger.operators.ordering import ROWS_PER_SLICE_SETTING, OrderedGroups, number_rows
-from wardledger.session import session_setting
+from wardledger.session import SHUFFLE_PARTITIONS, session_setting
 
 SCHEMA = "id int, key string, label string, value int"
 
@@ -117,6 +117,27 @@ def test_no_task_gets_the_whole_hot_key_or_table(lopsided, like_a_cluster):
     assert largest_task_share(number_rows(lopsided, ["key", "id"], "n"), "n") < 0.1
 
 
-def test_lookup_lets_spark_split_a_hot_key(lopsided, like_a_cluster):
-    joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
-    assert "skew=true" in final_plan(joined.agg(F.sum("count"), F.sum("id")))
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, lopsided, like_a_cluster):
+    rows = lopsided.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
+    table = spark.range(60_000).select(F.col("id").alias("key"), (F.col("id") + 7).alias("value"))
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        plain, salted = rows.join(table, "key", "left"), salted_lookup(rows, table, ["key"], row_id=["id"])
+        assert largest_task_share(salted, "value") < 0.1 < 0.3 < largest_task_share(plain, "value")
+        assert rows_of(salted) == rows_of(plain)
+
+
+def test_numbers_stay_the_same_when_shuffle_output_is_lost(spark, lopsided, like_a_cluster):
+    numbered = number_rows(lopsided.repartition(5), ["key", "id"], "n")
+    before = sorted(numbered.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect()) == before
+
+
+# Beyond 2,000 partitions Spark keeps only a summary of the shuffle's block sizes.
+@pytest.mark.parametrize(("partitions", "coalesce"), [("32", "false"), ("2001", "true")])
+def test_lookup_lets_spark_split_a_hot_key(spark, lopsided, like_a_cluster, partitions, coalesce):
+    coalescing = "spark.sql.adaptive.coalescePartitions.enabled"
+    with session_setting(spark, SHUFFLE_PARTITIONS, partitions), session_setting(spark, coalescing, coalesce):
+        joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
+        assert "skew=true" in final_plan(joined.agg(F.sum("count"), F.sum("id")))

@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.operators.ordering import rows_per_slice
+from wardledger.scratch import measure
+from wardledger.session import SHUFFLE_PARTITIONS
+
+# Hot keys are looked for in this share of the rows. One that is missed makes a join slower, never wrong.
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -24,6 +32,30 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str], n_partitions: int) -> list[int]:
+    """Hashes of the keys whose rows alone would fill both a shuffle partition and a slice."""
+    heaviest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MAX_HOT_KEYS))
+    sample = measure(rows.select(*on).sample(_SAMPLED_SHARE, seed=0), heaviest=heaviest, n_rows=F.count("*"))
+    enough = max(sample.n_rows / n_partitions, rows_per_slice(rows.sparkSession) * _SAMPLED_SHARE)
+    return [key for key, n_rows in sample.heaviest if n_rows > enough]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """A left `lookup` that spreads the rows of hot keys over all partitions itself, whatever the settings.
+
+    Only the table's rows for those keys are copied. The salt is a hash of `row_id`, so a retried task sends
+    each row to the same place. Finding the hot keys takes a scan of the key columns.
+    """
+    n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    hot_keys = _hot_keys(rows, on, n_partitions)
+    if not hot_keys:
+        return lookup(rows, table, on)
+    n_salts = F.when(F.xxhash64(*on).isin(hot_keys), n_partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union all by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -33,10 +33,14 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one group or table a single task is meant to take."""
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 def _count_slices(spark: SparkSession, n_rows: int) -> int:
-    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     for_all_cores = min(2 * spark.sparkContext.defaultParallelism, n_rows // SMALLEST_USEFUL_SLICE)
-    return min(max(math.ceil(n_rows / rows_per_slice), for_all_cores), MAX_SLICES)
+    return min(max(math.ceil(n_rows / rows_per_slice(spark)), for_all_cores), MAX_SLICES)
 
 
 def _cut_points(df: DataFrame, position: Column, group: Column) -> list[Row]:

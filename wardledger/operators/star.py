@@ -14,7 +14,7 @@ from wardledger.functions.identity import unified_patient_id
 from wardledger.functions.text import strip
 from wardledger.operators.cleaning import parse_dates
 from wardledger.operators.history import PATIENT, current_versions, highest_key
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, salted_lookup
 from wardledger.operators.ordering import number_rows
 from wardledger.scratch import materialize
 
@@ -152,10 +152,15 @@ def first_load_patient_keys(patients: DataFrame) -> DataFrame:
     return number_members(PATIENT.keyed(patients).select("patient_key"), "patient_sk")
 
 
-def add_patient_sk(df: DataFrame, patient_keys: DataFrame) -> DataFrame:
-    """Add `unified_patient_id` and the `patient_sk` it leads to; null for unknown patients."""
-    keyed = PATIENT.keyed(df.withColumn("unified_patient_id", unified_patient_id()))
-    return lookup(keyed, patient_keys, ["patient_key"]).drop("patient_key")
+def add_patient_sk(df: DataFrame, patient_keys: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
+    """Add `unified_patient_id` and the `patient_sk` it leads to; null for unknown patients.
+
+    There are too many patients to broadcast, and house accounts hold much of a fact. Given the columns that
+    identify a row, those accounts are salted.
+    """
+    keyed, on = PATIENT.keyed(df.withColumn("unified_patient_id", unified_patient_id())), ["patient_key"]
+    linked = salted_lookup(keyed, patient_keys, on, row_id) if row_id else lookup(keyed, patient_keys, on)
+    return linked.drop(*on)
 
 
 def add_date_keys(df: DataFrame, dim_date: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -177,17 +182,18 @@ def transaction_fact(
 ) -> DataFrame:
     """One row per cleaned transaction, natural keys exchanged for surrogate keys. Orphans stay."""
     return (
-        transactions.transform(lookup, dim_providers, ["provider_id"], match_nulls=True)
+        transactions.transform(add_patient_sk, patient_keys, row_id=["transaction_id"])
+        .transform(lookup, dim_providers, ["provider_id"], match_nulls=True)
         .transform(lookup, dim_procedures, ["procedure_code"], match_nulls=True)
         .transform(add_date_keys, dim_date, ["service_date"])
-        .transform(add_patient_sk, patient_keys)
         .select(*TRANSACTION_FACT_COLUMNS)
     )
 
 
 def add_claim_keys(claims: DataFrame, patient_keys: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Add the patient key and the service and payment date keys to claim records."""
-    return claims.transform(add_patient_sk, patient_keys).transform(add_date_keys, dim_date, CLAIM_DATES)
+    """Add the patient key and the service and payment date keys to claim records, numbered or not."""
+    row_id = ["claim_sk"] if "claim_sk" in claims.columns else []
+    return claims.transform(add_patient_sk, patient_keys, row_id).transform(add_date_keys, dim_date, CLAIM_DATES)
 
 
 def number_claims(claims: DataFrame) -> DataFrame:

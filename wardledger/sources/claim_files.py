@@ -163,9 +163,9 @@ class ClaimFiles:
         return self._files.select(*REPORT_COLUMNS)
 
     def log_report(self) -> int:
-        """Log what became of each file and return how many were accepted."""
+        """Log one line per file, in order of name, and return how many were accepted."""
         n_accepted = 0
-        for file in self.report().toLocalIterator():
+        for file in sorted(self.report().collect()):
             if file.status == "accepted":
                 n_accepted += 1
                 log.info("claims file %s: %d records", file.file_name, file.n_records)
