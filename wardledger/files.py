@@ -74,9 +74,13 @@ class StoragePath:
 
     def create_text(self, text: str) -> None:
         """Write a small new file; an existing one is an error."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """`create_text` for binary content."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

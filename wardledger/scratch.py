@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from wardledger.files import OwnFolder, write_parquet
 from wardledger.session import is_local
@@ -45,6 +45,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """An unused path that ends in `name` and is kept until the application ends, even inside a scope."""
+    return f"{_run_folder(spark)}/{uuid4().hex}-{name}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block. No DataFrame that reads it may leave the block."""
@@ -69,9 +74,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """`materialize`, together with whole-table aggregates of what was written."""
-    stored = materialize(df)
-    return stored, measure(stored, **aggregates)
+    """`materialize`, together with whole-table aggregates that are gathered while the rows are written."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
+    return stored, Row(**observation.get)
 
 
 def measure(df: DataFrame, **aggregates: Column) -> Row:
