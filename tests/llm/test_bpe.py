@@ -56,7 +56,8 @@ def test_suffixes_are_shared_and_the_file_is_used_in_place(tmp_path):
     (tmp_path / "lexicon").write_bytes(compiled.to_bytes())
     mapped = Transducer.memory_map(str(tmp_path / "lexicon"))
     assert not mapped.keys.flags.owndata and not mapped.keys.flags.writeable
-    assert mapped.translate(Ragged.of_bytes(pa.array(["talking", "talki"])))[1].to_lists().to_pylist() == [[2, 8, 9], []]
+    _, ids = mapped.translate(Ragged.of_bytes(pa.array(["talking", "talki"])))
+    assert ids.to_lists().to_pylist() == [[2, 8, 9], []]
 
 
 @pytest.mark.parametrize("max_words", [0, 500])

@@ -117,10 +117,9 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs, vocabulary = _documents(spark, data_dir), load_vocabulary(tokenizer_dir)
-    encoded = bpe.encode(docs, vocabulary, bpe.compile_lexicon(docs, vocabulary))
-    return bpe.pack_ids(bpe.decode(encoded, vocabulary)).select(
+    return bpe.round_trip(docs, vocabulary, bpe.compile_lexicon(docs, vocabulary)).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
