@@ -7,7 +7,7 @@ from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from wardledger.files import OwnFolder, write_parquet
 from wardledger.session import is_local
@@ -74,10 +74,10 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
-    """`materialize`, together with whole-table aggregates that are gathered while the rows are written."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
-    return stored, Row(**observation.get)
+    """`materialize`, together with whole-table aggregates of what was written."""
+    # An `Observation` would save a job, but in Spark 4.1 it leaves the session unable to serialize MLlib models.
+    stored = materialize(df)
+    return stored, measure(stored, **aggregates)
 
 
 def measure(df: DataFrame, **aggregates: Column) -> Row:
