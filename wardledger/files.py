@@ -51,14 +51,21 @@ class StoragePath:
         """The names in this folder, sorted; none if the folder is missing."""
         return [status.getPath().getName() for status in self._listing()]
 
+    def files_matching(self, pattern: str) -> list[str]:
+        """The names of the plain files in this folder that match a glob pattern, sorted."""
+        return [status.getPath().getName() for status in self._listing(pattern) if status.isFile()]
+
     def last_name(self) -> str | None:
         """The greatest name in this folder, without fetching the others into Python."""
         listing = self._listing()
         return listing[-1].getPath().getName() if len(listing) else None
 
-    def _listing(self):
-        everything = self._java_class("org.apache.hadoop.fs.Path")(self._path, "*")
-        return self._fs.globStatus(everything) or []
+    def _listing(self, pattern: str = "*"):
+        return self._fs.globStatus(self._java_class("org.apache.hadoop.fs.Path")(self._path, pattern)) or []
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -84,6 +91,11 @@ class StoragePath:
         finally:
             stream.close()
 
+    def copy_to(self, target: StoragePath) -> None:
+        """Copy a file to any file system, never replacing what is there."""
+        copy = self._java_class("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
+
     def move_to(self, target: StoragePath) -> None:
         """Rename within one file system, never replacing what is there."""
         if target.exists():

@@ -24,7 +24,7 @@ def possible_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Where most keys are unique, counting eight bytes per row first leaves little for the exact comparison.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    hashed = materialize(df).withColumn("_hash", F.xxhash64(*keys))
     repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
     return materialize(lookup(hashed, repeated, ["_hash"], "left_semi").drop("_hash"))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.operators.ordering import rows_per_slice
@@ -11,20 +11,25 @@ from wardledger.scratch import measure
 from wardledger.session import SHUFFLE_PARTITIONS
 
 # Hot keys are looked for in this share of the rows. One that is missed makes a join slower, never wrong.
-_SAMPLED_SHARE = 0.01
-_MAX_HOT_KEYS = 1_000
+SAMPLED_SHARE = 0.01
+MAX_HOT_KEYS = 1_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    grouped: bool = True,
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per key.
 
     Spark broadcasts the table if its size allows. Otherwise adaptive execution splits a hot key over
-    many tasks, but only when both sides come straight from a shuffle, which a table just grouped by the
+    many tasks, but only when both sides come straight from a shuffle, which a table just `grouped` by the
     same key does not. Rebalancing the table, the smaller side, restores that shape.
     """
-    table = table.hint("rebalance")
+    table = table.hint("rebalance") if grouped else table
     if not match_nulls:
         return rows.join(table, list(on), how)
     aliases = {name: f"_lookup_{name}" for name in on}
@@ -32,22 +37,29 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str], n_partitions: int) -> list[int]:
-    """Hashes of the keys whose rows alone would fill both a shuffle partition and a slice."""
-    heaviest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(_MAX_HOT_KEYS))
-    sample = measure(rows.select(*on).sample(_SAMPLED_SHARE, seed=0), heaviest=heaviest, n_rows=F.count("*"))
-    enough = max(sample.n_rows / n_partitions, rows_per_slice(rows.sparkSession) * _SAMPLED_SHARE)
-    return [key for key, n_rows in sample.heaviest if n_rows > enough]
+def hot_among(spark: SparkSession, heaviest: Iterable[tuple[int, int]], n_sampled: float) -> list[int]:
+    """Of key hashes with their counts in a sample, those whose rows would fill a shuffle partition and a slice."""
+    enough = max(n_sampled / int(spark.conf.get(SHUFFLE_PARTITIONS)), rows_per_slice(spark) * SAMPLED_SHARE)
+    return [key for key, n_rows in heaviest if n_rows > enough]
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from a sample of the key columns."""
+    heaviest = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(MAX_HOT_KEYS))
+    sample = measure(rows.select(*on).sample(SAMPLED_SHARE, seed=0), heaviest=heaviest, n_rows=F.count("*"))
+    return hot_among(rows.sparkSession, sample.heaviest, sample.n_rows)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], row_id: Sequence[str], hot_keys: list[int] | None = None
+) -> DataFrame:
     """A left `lookup` that spreads the rows of hot keys over all partitions itself, whatever the settings.
 
     Only the table's rows for those keys are copied. The salt is a hash of `row_id`, so a retried task sends
-    each row to the same place. Finding the hot keys takes a scan of the key columns.
+    each row to the same place. Unless `hot_keys` are given, it calls `find_hot_keys`.
     """
     n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    hot_keys = _hot_keys(rows, on, n_partitions)
+    hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
     if not hot_keys:
         return lookup(rows, table, on)
     n_salts = F.when(F.xxhash64(*on).isin(hot_keys), n_partitions).otherwise(1)

@@ -136,6 +136,16 @@ class OrderedGroups:
         """Add the struct `next` with these columns of the key's following row; null in its last."""
         return self._with_neighbour("next", F.struct(*columns), shift=F.lead, edge_row=F.min_by)
 
+    def with_last_known(self, name: str, value: Column) -> OrderedGroups:
+        """Add the last `value` that is not null among the key's rows before this one."""
+        before = (Window.unboundedPreceding, -1)
+        filled = self._sliced.withColumn(name, F.last(value, True).over(self._within_slice().rowsBetween(*before)))
+        if self._has_hot_keys:
+            edges = self._summaries(F.max_by(value, F.when(value.isNotNull(), tuple_of(self._order_by))).alias("_edge"))
+            carry = F.last("_edge", True).over(self._across_slices().rowsBetween(*before))
+            filled = self._with_carry(filled, edges, carry).withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
+        return replace(self, _sliced=filled)
+
     def _with_neighbour(
         self, name: str, value: Column, shift: Callable[..., Column], edge_row: Callable[..., Column]
     ) -> OrderedGroups:
