@@ -28,6 +28,7 @@ def clinic(spark):
     for n, key in enumerate(TRANSACTION_IDS):
         literal = "NULL" if key is None else "'" + key.replace("'", "''") + "'"
         run(f"INSERT INTO transactions VALUES ({literal}, {n % 3}, {SERVICE_DATES[n % 5]}, 1.5)")
+    run("CREATE VIEW odd_keys AS SELECT 'l''é ' || TransactionID || '\\' AS TransactionID FROM transactions")
     connection.close()
     return DatabaseHospital(
         name="clinic",
@@ -63,6 +64,19 @@ def test_landing_tags_and_describes_the_tables(spark, clinic, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "clinic/patients")), "source") == [("clinic",)] * 2
 
 
+@pytest.mark.parametrize(
+    ("first_day", "last_day", "n_rows"), [(date(2024, 3, 1), date(2024, 3, 1), 38), (date(2024, 3, 2), None, 19)]
+)
+def test_landing_takes_inclusive_bounds(spark, clinic, first_day, last_day, n_rows):
+    landed = land_hospitals(spark, [clinic], first_day=first_day, last_day=last_day)
+    assert rows_of(landed, "table_name", "n_rows") == [("patients", 2), ("transactions", n_rows)]
+
+
+def test_keys_that_need_escaping_still_divide_the_read(spark, clinic):
+    divided = replace(clinic, transactions_table="odd_keys").transactions(spark)
+    assert (divided.rdd.getNumPartitions(), divided.distinct().count(), divided.count()) == (5, 95, 95)
+
+
 def test_an_unreachable_source_fails_the_extraction(spark, clinic):
     with pytest.raises(Exception, match="not found"):
         land_hospitals(spark, [replace(clinic, url="jdbc:derby:memory:missing")])

@@ -41,7 +41,8 @@ def _load(arguments: argparse.Namespace) -> None:
 def _land(arguments: argparse.Namespace) -> None:
     """Copy the hospitals' tables to Parquet."""
     hospitals = read_sources(arguments.sources).hospitals
-    land_hospitals(build_session(arguments.master), hospitals, arguments.folder).show(truncate=False)
+    days = (arguments.first_day, arguments.last_day)
+    land_hospitals(build_session(arguments.master), hospitals, arguments.folder, *days).show(truncate=False)
 
 
 def _query(arguments: argparse.Namespace) -> None:
@@ -103,11 +104,12 @@ def _add_job(jobs: argparse._SubParsersAction, name: str) -> None:
     parser.set_defaults(action=_run)
     for option in _options_of(JOBS[name]):
         kind = (get_args(option.annotation) or [option.annotation])[0]
+        reading = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=date.fromisoformat if kind is date else kind,
             default=option.default,
             help=f"default: {option.default}",
+            **reading.get(kind, {"type": kind}),
         )
 
 
@@ -120,6 +122,8 @@ def _parser() -> argparse.ArgumentParser:
 
     land = _add_command(commands, "land", _land, "--sources")
     land.add_argument("--folder", required=True, help="a new folder for the copies")
+    land.add_argument("--first-day", type=date.fromisoformat, help="leave out transactions served before this day")
+    land.add_argument("--last-day", type=date.fromisoformat, help="leave out transactions served after this day")
 
     query = _add_command(commands, "query", _query, "--location", "--output")
     query.add_argument("statement", help="for example: SELECT sum(amount) FROM fact_transactions")

@@ -21,14 +21,15 @@ _US_DAY = r"\d\d/\d\d/(?!0000)\d{4}"
 def parse_date(text: ColumnOrName, other_formats: Sequence[str] = ()) -> Column:
     """Read text as a day; anything unreadable or impossible is null, never an error.
 
-    `other_formats` are Spark datetime patterns, tried in order after the two standard spellings.
+    `other_formats` are Spark datetime patterns. They are tried in order before the two standard spellings, so
+    that a source that puts the day first is never read the American way.
     """
     text = as_column(text)
     day = F.regexp_extract(strip(text), rf"^(?:{_ISO_DAY}(?=[ T]|\z)|{_US_DAY}\z)", 0)
     respelled = F.regexp_replace(day, r"^(..)/(..)/(....)", "$3-$1-$2")
     # Most values are plain ISO days already and skip the rewriting.
     standard = F.when(text.rlike(rf"^{_ISO_DAY}\z"), text).otherwise(respelled).try_cast(T.DateType())
-    return F.coalesce(standard, *[F.try_to_date(strip(text), pattern) for pattern in other_formats])
+    return F.coalesce(*[F.try_to_date(strip(text), pattern) for pattern in other_formats], standard)
 
 
 def utc_midnight(day: ColumnOrName | date) -> Column:
@@ -47,14 +48,14 @@ def first_utc_day_from(instant: ColumnOrName) -> Column:
     return F.date_add(utc_day(F.timestamp_micros(F.unix_micros(instant) - 1)), 1)
 
 
-def to_day(column: ColumnOrName, data_type: T.DataType) -> Column:
+def to_day(column: ColumnOrName, data_type: T.DataType, other_formats: Sequence[str] = ()) -> Column:
     """The day held by a date, timestamp or text column."""
     column = as_column(column)
     if isinstance(data_type, T.TimestampType):
         return utc_day(column)
     if isinstance(data_type, T.DateType | T.TimestampNTZType):
         return column.cast("date")
-    return parse_date(column.cast("string"))
+    return parse_date(column.cast("string"), other_formats)
 
 
 def is_among_days(column: str, days: Collection[date | None]) -> Column:

@@ -45,9 +45,9 @@ def fold_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({name: fold(F.col(name).cast("string")) for name in columns})
 
 
-def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_dates(df: DataFrame, columns: Sequence[str], formats: Sequence[str] = ()) -> DataFrame:
     """Turn those of the columns that exist into dates; unreadable values become null."""
-    return df.withColumns({name: to_day(name, df.schema[name].dataType) for name in _present(df, columns)})
+    return df.withColumns({name: to_day(name, df.schema[name].dataType, formats) for name in _present(df, columns)})
 
 
 def add_age(df: DataFrame, as_of: Column | date, column: str = "dob") -> DataFrame:

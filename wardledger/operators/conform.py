@@ -1,6 +1,8 @@
 """Bringing the hospitals' differing tables to one schema."""
 
-from collections.abc import Mapping
+import re
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,32 +16,59 @@ from wardledger.operators.joins import stack
 
 
 def _spelling(name: str) -> str:
-    return name.replace("_", "").lower()
+    return re.sub(r"[\W_]", "", name).lower()
 
 
-def _converted(field: T.StructField | None, data_type: T.DataType) -> Column:
-    if field is None:
-        return F.lit(None).cast(data_type)
-    if isinstance(data_type, T.DateType):
-        return to_day(field.name, field.dataType)
-    return F.col(field.name).try_cast(data_type)
+def free_name(heading: str, taken: Collection[str]) -> str:
+    """A column name for any heading: in snake case, and numbered if that is taken."""
+    words = re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", heading))
+    stem = "_".join(words).lower() or "unnamed"
+    name, copy = stem, 1
+    while name in taken:
+        copy += 1
+        name = f"{stem}_{copy}"
+    return name
+
+
+def find_column(df: DataFrame, name: str, local_names: Mapping[str, str]) -> T.StructField | None:
+    """The column that stands for `name`. Only letters and digits count, so `PatientID` is found as `patient_id`."""
+    found = {_spelling(field.name): field for field in df.schema}
+    return found.get(_spelling(local_names.get(name, name))) or found.get(_spelling(name))
+
 
+def _as_spelled(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
 
-def conform(df: DataFrame, schema: T.StructType, local_names: Mapping[str, str] | None = None) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and types: absent ones null, extra ones dropped.
 
-    Case and underscores are ignored, so `PatientID` is found as `patient_id`. `local_names` gives the
-    source's own name for columns that differ by more than that. Values that cannot be read become null.
+def _converted(field: T.StructField | None, wanted: T.StructField, date_formats: Sequence[str]) -> Column | str:
+    if field is None:
+        return F.lit(None).cast(wanted.dataType).alias(wanted.name)
+    if (field.name, field.dataType) == (wanted.name, wanted.dataType):
+        return wanted.name
+    if isinstance(wanted.dataType, T.DateType):
+        return to_day(_as_spelled(field.name), field.dataType, date_formats).alias(wanted.name)
+    return _as_spelled(field.name).try_cast(wanted.dataType).alias(wanted.name)
+
+
+def conform(
+    df: DataFrame,
+    schema: T.StructType,
+    local_names: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = (),
+    keep_extras: bool = False,
+    reserved: Collection[str] = (),
+) -> DataFrame:
+    """The columns of `schema`, in its order and types. Absent ones and values that cannot be read are null.
+
+    `local_names` gives the source's own name for columns that `find_column` would miss. Other columns are
+    dropped or, with `keep_extras`, follow under a `free_name` that is not `reserved`.
     """
-    found = {_spelling(field.name): field for field in df.schema}
-    columns = []
-    for wanted in schema:
-        local_name = (local_names or {}).get(wanted.name, wanted.name)
-        field = found.get(_spelling(local_name)) or found.get(_spelling(wanted.name))
-        if field and (field.name, field.dataType) == (wanted.name, wanted.dataType):
-            columns.append(wanted.name)
-        else:
-            columns.append(_converted(field, wanted.dataType).alias(wanted.name))
+    fields = [find_column(df, wanted.name, local_names or {}) for wanted in schema]
+    columns = [_converted(field, wanted, date_formats) for field, wanted in zip(fields, schema)]
+    taken = [*schema.names, *reserved]
+    for extra in [field for field in df.schema if keep_extras and field not in fields]:
+        taken.append(free_name(extra.name, taken))
+        columns.append(_as_spelled(extra.name).alias(taken[-1]))
     return df.select(*columns)
 
 
@@ -59,6 +88,17 @@ def between_days(df: DataFrame, column: str, first_day: date | None, last_day: d
 
 
 def unify(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack one table per hospital, adding the hospital's name as `source` and `unified_patient_id`."""
-    tagged = stack(df.withColumn("source", F.lit(source)) for source, df in tables.items())
+    """Stack one table per hospital, adding the hospital's name as `source` and `unified_patient_id`.
+
+    A column that the hospitals hold in different types becomes text.
+    """
+    types = defaultdict(set)
+    for name, data_type in (column for df in tables.values() for column in df.dtypes):
+        types[name].add(data_type)
+
+    def tag(source: str, df: DataFrame) -> DataFrame:
+        as_text = {name: F.col(name).cast("string") for name in df.columns if len(types[name]) > 1}
+        return df.withColumns({**as_text, "source": F.lit(source)})
+
+    tagged = stack(tag(source, df) for source, df in tables.items())
     return tagged.withColumn("unified_patient_id", unified_patient_id())

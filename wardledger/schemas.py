@@ -63,6 +63,8 @@ TRANSACTIONS = _columns(
     modified_date=DATE,
 )
 
+TEXT_CODED_TRANSACTIONS = _columns(**{field.name: field.dataType for field in TRANSACTIONS} | {"procedure_code": TEXT})
+
 LANDED_TRANSACTIONS = _joined(TRANSACTIONS, _columns(source=TEXT))
 
 CLEAN_PATIENTS = _joined(PATIENTS, _columns(source=TEXT, unified_patient_id=TEXT, age=INT, data_quality_flag=INT))

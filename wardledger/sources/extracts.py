@@ -6,7 +6,7 @@ from wardledger import schemas
 from wardledger.functions.identity import HOSPITAL_A, HOSPITAL_B
 from wardledger.operators.conform import nans_to_null
 from wardledger.scratch import scratch_path
-from wardledger.sources.hospitals import ParquetHospital, all_patients, all_transactions
+from wardledger.sources.hospitals import DeclaredParquetHospital, ParquetHospital, all_patients, all_transactions
 from wardledger.sources.procedure_codes import write_procedure_file
 from wardledger.sources.text_folders import write_files
 
@@ -34,12 +34,12 @@ SHARED_TABLES = {
 def hospitals_in(data_dir: str) -> list[ParquetHospital]:
     """The two hospitals, whose own tables end in `_a` and `_b`."""
     return [
-        ParquetHospital(
+        DeclaredParquetHospital(
             name=HOSPITAL_A,
             patients_path=f"{data_dir}/patients_a.parquet",
             transactions_path=f"{data_dir}/transactions_a.parquet",
         ),
-        ParquetHospital(
+        DeclaredParquetHospital(
             name=HOSPITAL_B,
             patients_path=f"{data_dir}/patients_b.parquet",
             transactions_path=f"{data_dir}/transactions_b.parquet",

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
+from numbers import Number
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from wardledger import schemas
 from wardledger.files import write_parquet
-from wardledger.operators.conform import between_days, conform, nans_to_null, unify
+from wardledger.operators.conform import between_days, conform, find_column, nans_to_null, unify
 from wardledger.scratch import scratch_path
 from wardledger.session import in_parallel
 from wardledger.sources.csv_files import read_csv
@@ -23,26 +24,35 @@ from wardledger.sources.csv_files import read_csv
 log = logging.getLogger(__name__)
 
 _SAMPLES_PER_RANGE = 10
-# Keys that can stand in a SQL literal of any dialect without escaping.
-_PLAIN_KEY = re.compile(r"[A-Za-z0-9_.-]+")
+# Dialects disagree on backslashes and control characters in literals. A key up to the first is as good a cut.
+_UNPORTABLE_END = re.compile(r"[\\\x00-\x1f].*", re.DOTALL)
+# Columns that cleaning and loading add to transactions; a hospital's own column of such a name is numbered.
+_ADDED_COLUMNS = """
+    source unified_patient_id patient_key coverage_percent payment_status year month quarter weekday transaction_key
+    patient_sk provider_sk procedure_sk procedure_description service_date_sk update_id patient day_of_week
+    """.split()
 
 
 @dataclass(frozen=True, kw_only=True)
 class Hospital(ABC):
     """A source system.
 
-    `patient_columns` gives its own names for patient columns that it calls differently. `file_marker` is
-    the text by which the names of its claims files are recognized, if that is not its `name`.
+    Columns are found regardless of case and underscores. `patient_columns` and `transaction_columns` give the
+    source's own names for those that differ by more, and `date_formats` the Spark datetime patterns of dates
+    that it holds as text. `file_marker` is the text by which the names of its claims files are recognized, if
+    that is not its `name`.
     """
 
     name: str
     patient_columns: Mapping[str, str] = field(default_factory=dict)
+    transaction_columns: Mapping[str, str] = field(default_factory=dict)
+    date_formats: Sequence[str] = ()
     file_marker: str | None = None
 
     def patients(self, spark: SparkSession) -> DataFrame:
         """The patient register under the common column names."""
-        local_schema = schemas.renamed(schemas.PATIENTS, self.patient_columns)
-        return self._read(spark, "patients", local_schema).toDF(*schemas.PATIENTS.names)
+        rows = self._keyed(spark, "patients", "patient_id", self.patient_columns)
+        return conform(rows, schemas.PATIENTS, self.patient_columns, self.date_formats)
 
     def transactions(
         self,
@@ -51,16 +61,29 @@ class Hospital(ABC):
         last_day: date | None = None,
         date_column: str = "service_date",
     ) -> DataFrame:
-        """The billed charges. With both bounds, the source returns only those days of `date_column`."""
-        rows = self._read(spark, "transactions", schemas.TRANSACTIONS)
+        """The billed charges. With both bounds, the source returns only those days of `date_column`.
+
+        The hospital's own columns follow the common ones. Codes that it holds as text stay text, letters and all.
+        """
+        rows = self._keyed(spark, "transactions", "transaction_id", self.transaction_columns)
+        code = find_column(rows, "procedure_code", self.transaction_columns)
+        is_text = code is not None and isinstance(code.dataType, T.StringType)
+        schema = schemas.TEXT_CODED_TRANSACTIONS if is_text else schemas.TRANSACTIONS
+        rows = conform(rows, schema, self.transaction_columns, self.date_formats, True, _ADDED_COLUMNS)
         return between_days(rows, date_column, first_day, last_day)
 
-    def land(self, spark: SparkSession, folder: str) -> "ParquetHospital":
-        """Copy both tables, tagged with `source`, into a new folder and return the copy."""
+    def land(
+        self, spark: SparkSession, folder: str, first_day: date | None = None, last_day: date | None = None
+    ) -> "ParquetHospital":
+        """Copy both tables, tagged with `source`, into a new folder and return the copy.
+
+        Given one bound or both, only the transactions served on or between those days are extracted.
+        """
+        days = (first_day or date.min, last_day or date.max) if first_day or last_day else ()
 
         def copy(table: str) -> str:
             path = f"{folder}/{table}"
-            rows = self.patients(spark) if table == "patients" else self.transactions(spark)
+            rows = self.patients(spark) if table == "patients" else self.transactions(spark, *days)
             write_parquet(rows.withColumn("source", F.lit(self.name)), path)
             log.info("%s: extracted %d %s", self.name, spark.read.parquet(path).count(), table)
             return path
@@ -72,28 +95,46 @@ class Hospital(ABC):
         """The same data in a form that is cheap to scan repeatedly and always gives the same rows."""
         return self.land(spark, scratch_path(spark, "extract"))
 
+    def _keyed(self, spark: SparkSession, table: str, key: str, local_names: Mapping[str, str]) -> DataFrame:
+        """A table that lacks its key is refused, rather than loaded as rows of nulls."""
+        rows = self._read(spark, table)
+        if find_column(rows, key, local_names) is None:
+            raise ValueError(f"the {table} of {self.name} have no column {key}")
+        return rows
+
     @abstractmethod
-    def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        """The table `patients` or `transactions`, with exactly the columns of `schema`."""
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The table `patients` or `transactions` as the source has it."""
 
 
 @dataclass(frozen=True, kw_only=True)
 class ParquetHospital(Hospital):
-    """Extracts that lie in Parquet files. Columns that a file lacks are null; extra ones are dropped."""
+    """Extracts that lie in Parquet files. The `source` that landing adds to them is not read back."""
 
     patients_path: str
     transactions_path: str
 
     def snapshot(self, spark: SparkSession) -> Hospital:
-        """The files themselves. Files that lack their key are refused, rather than loaded as rows of nulls."""
-        patient_key = self.patient_columns.get("patient_id", "patient_id")
-        for path, key in ((self.patients_path, patient_key), (self.transactions_path, "transaction_id")):
-            if key.lower() not in map(str.lower, spark.read.parquet(path).columns):
-                raise ValueError(f"{path} has no column {key}")
+        """The files themselves."""
         return self
 
-    def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        path = self.patients_path if table == "patients" else self.transactions_path
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.read.parquet(self.patients_path if table == "patients" else self.transactions_path).drop("source")
+
+
+@dataclass(frozen=True, kw_only=True)
+class DeclaredParquetHospital(ParquetHospital):
+    """Parquet files in exactly the layout of `schemas`, which a report can read without first asking for it."""
+
+    def snapshot(self, spark: SparkSession) -> Hospital:
+        """The files with the columns that they really have: a load does not take the declaration on trust."""
+        return ParquetHospital(**vars(self))
+
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        if table == "patients":
+            path, schema = self.patients_path, schemas.renamed(schemas.PATIENTS, self.patient_columns)
+        else:
+            path, schema = self.transactions_path, schemas.renamed(schemas.TRANSACTIONS, self.transaction_columns)
         return spark.read.schema(schema).parquet(path)
 
 
@@ -107,9 +148,8 @@ class CsvHospital(Hospital):
     patients_path: str
     transactions_path: str
 
-    def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-        path = self.patients_path if table == "patients" else self.transactions_path
-        return conform(read_csv(spark, path), schema)
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
+        return read_csv(spark, self.patients_path if table == "patients" else self.transactions_path)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -127,11 +167,11 @@ class DatabaseHospital(Hospital):
     rows_per_connection: int = 500_000
     max_connections: int = 32
 
-    def _read(self, spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    def _read(self, spark: SparkSession, table: str) -> DataFrame:
         table = self.patients_table if table == "patients" else self.transactions_table
         rows = self._query(spark, table)
         ranges = self._key_ranges(spark, table, rows.columns[0])
-        return conform(self._query(spark, table, ranges) if ranges else rows, schema)
+        return self._query(spark, table, ranges) if ranges else rows
 
     def _query(self, spark: SparkSession, table: str, predicates: list[str] | None = None) -> DataFrame:
         properties = {"fetchsize": "10000", **self.properties}
@@ -147,10 +187,11 @@ class DatabaseHospital(Hospital):
         stride = max(n_rows // (n_ranges * _SAMPLES_PER_RANGE), 1)
         numbered = f"SELECT {key} AS k, ROW_NUMBER() OVER () AS n FROM {table}"
         sample = self._query(spark, f"(SELECT k FROM ({numbered}) numbered WHERE MOD(n, {stride}) = 0) sampled")
-        keys = sorted({row[0] for row in sample.dropna().collect() if _PLAIN_KEY.fullmatch(str(row[0]))})
+        keys = sorted({row[0] for row in sample.dropna().collect()})
         step = max(math.ceil(len(keys) / n_ranges), 1)
-        cuts = [f"'{cut}'" if isinstance(cut, str) else str(cut) for cut in keys[step::step]]
+        cuts = [_literal(cut) for cut in keys[step::step]]
         if not cuts:
+            log.warning("%s: %s is read over one connection, as its key has too few values", self.name, table)
             return []
         # Each range excludes all earlier ones, so they stay disjoint under any collation of the database.
         below = [f"{key} < {cut}" for cut in cuts]
@@ -159,6 +200,12 @@ class DatabaseHospital(Hospital):
         return [f"{below[0]} OR {key} IS NULL", *later]
 
 
+def _literal(key: object) -> str:
+    if isinstance(key, Number):
+        return str(key)
+    return "'" + _UNPORTABLE_END.sub("", str(key)).replace("'", "''") + "'"
+
+
 def all_patients(spark: SparkSession, hospitals: Sequence[Hospital]) -> DataFrame:
     """Every hospital's patients, with `source` and `unified_patient_id`."""
     return unify({hospital.name: hospital.patients(spark) for hospital in hospitals})
