@@ -119,5 +119,27 @@ def test_a_keyed_table_replaces_whole_keys_across_compactions(spark, tmp_path):
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
             keyed.put(frame(spark, "key string, n int", rows), batch_id)
+            assert table.count_loads() <= 2
     assert rows_of(keyed.read()) == [("a", 2), ("b", 0), ("c", 4), ("c", 5), (None, 3)]
-    assert table.count_loads() == 2
+
+
+def test_compacting_a_keyed_table_by_its_path_keeps_one_newest_row_per_key(spark, table):
+    keyed = KeyedTable(table, ["id"])
+    keyed.put(frame(spark, SCHEMA, ROWS))
+    keyed.put(frame(spark, SCHEMA, [("a", THIRD)]))
+    compacted = Table(spark, str(table)).compact()
+    assert (rows_of(compacted.read()), compacted.count_loads()) == ([("a", THIRD), *ROWS[1:]], 1)
+    keyed.put(frame(spark, SCHEMA, [("b", None)]))
+    assert rows_of(keyed.read()) == [("a", THIRD), ("b", None), *ROWS[2:]]
+    assert rows_of(table.replace_days(frame(spark, SCHEMA, []), [None]).read(), "id") == [("a",), ("c",)]
+
+
+def test_small_changes_are_merged_without_rewriting_the_bulk(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    keyed = KeyedTable(table, ["id"], compact_after=2)
+    keyed.put(spark.range(50_000).withColumn("n", F.lit(0)))
+    bulk = set(keyed.read().inputFiles())
+    for n in (1, 2, 3):
+        keyed.put(spark.range(n, n + 2).withColumn("n", F.lit(n)))
+    assert bulk < set(keyed.read().inputFiles()) and table.count_loads() == 2
+    assert rows_of(keyed.read().where("id < 6")) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 0)]

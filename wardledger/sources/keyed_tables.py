@@ -3,21 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardledger.operators.joins import lookup
-from wardledger.sources.tables import Table
+from wardledger.sources.tables import MAX_LOADS, Table
 
 
 class KeyedTable:
-    """A table in which `put` replaces all rows of the keys it is given.
+    """A table that is only ever written by `Table.upsert`, with the same keys.
 
-    Changes are appended as a new `generation` of rows, and a reader drops what a later generation has
-    replaced. Only the changed keys take part in that join, so the bulk of the table is not shuffled while
-    they are few. Every `compact_after` generations the table is rewritten without the replaced rows.
+    Beyond `compact_after` loads the small ones are merged. The bulk is rewritten only once the changes outweigh it.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 50):
+    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = MAX_LOADS):
         self._table = table
         self._keys = keys
         self._compact_after = compact_after
@@ -28,15 +24,8 @@ class KeyedTable:
 
     def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store the rows, all or none. As with `Table.append`, a repeated `batch_id` changes nothing."""
-        self._table.append(rows.withColumn("generation", F.lit(self._table.count_loads())), batch_id)
-        if self._table.count_loads() > self._compact_after:
-            self._table.replace(self.read().withColumn("generation", F.lit(0)), batch_id)
+        self._table.upsert(rows, self._keys, batch_id, self._compact_after)
 
     def read(self) -> DataFrame:
         """The rows last put for each key."""
-        rows, generation = self._table.read(), F.col("generation")
-        if self._table.count_loads() == 1:
-            return rows.drop("generation")
-        changed = rows.where(generation > 0).groupBy(*self._keys).agg(F.max(generation).alias("newest"))
-        newest = lookup(rows, changed, self._keys, match_nulls=True).where(generation == F.zeroifnull("newest"))
-        return newest.drop("generation", "newest")
+        return self._table.read()

@@ -10,10 +10,11 @@ from __future__ import annotations
 import dataclasses
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +23,16 @@ from pyspark.sql import types as T
 
 from wardledger.files import OwnFolder, StoragePath, write_parquet
 from wardledger.functions.dates import is_among_days, to_day
-from wardledger.session import session_setting
+from wardledger.operators.joins import lookup
+from wardledger.session import in_parallel, session_setting
 
 log = logging.getLogger(__name__)
 
+# Beyond this many loads, streams and upserts merge the small ones.
+MAX_LOADS = 50
+
 _LOAD = "_load"
+_RELEASES = "_releases"
 _VERSIONS = "_versions"
 _MIN_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -80,12 +86,18 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """A table's schema and its loads, each with those of its days that later loads have replaced."""
+    """A table's schema and its loads, each with those of its days that later loads have replaced.
+
+    With `keys`, a load's rows replace all rows of their key in earlier loads. A version that is part of a
+    `release` counts only once the file of that name exists beside the tables.
+    """
 
     schema: dict
     loads: dict[str, list[str | None]]
     partition_columns: list[str]
     batch_id: int | None = None
+    keys: list[str] | None = None
+    release: str | None = None
 
 
 class Table:
@@ -119,14 +131,33 @@ class Table:
         A stream passes its `batch_id`, and a batch that it repeats after a restart is not added twice.
         The repeat is still computed, since a stateful stream has to rebuild its state from it.
         """
-        staged, current = self.stage(df), self._current()
+        self._add(df, batch_id, keys=None)
+        return self if batch_id is None else self._merge_small_loads(MAX_LOADS)
+
+    def upsert(
+        self, df: DataFrame, keys: Sequence[str], batch_id: int | None = None, max_loads: int = MAX_LOADS
+    ) -> Table:
+        """Like `append`, but the rows replace all stored rows of their keys. Only they are written.
+
+        A reader joins the table with just the changed keys, so its bulk is not shuffled while those are few.
+        """
+        self._add(df, batch_id, list(keys))
+        return self._merge_small_loads(max_loads)
+
+    def _add(self, df: DataFrame, batch_id: int | None, keys: list[str] | None) -> None:
+        staged, current = self.stage(df), self._keyed_by(keys)
         last_batch = current.batch_id if current else None
         if batch_id is not None and last_batch is not None and batch_id <= last_batch:
             staged.discard()
         else:
             latest_batch = last_batch if batch_id is None else batch_id
-            self._commit(_combined(current or staged.version, staged.version, latest_batch))
-        return self
+            combined = _combined(current or staged.version, staged.version, latest_batch)
+            self._commit(dataclasses.replace(combined, keys=keys))
+
+    def _keyed_by(self, keys: list[str] | None) -> Version | None:
+        """The current version, compacted first if its loads are combined by another rule."""
+        current = self._current()
+        return self.compact()._current() if current and current.keys != keys else current
 
     def load_if_empty(self, df: DataFrame) -> Table:
         """Fill a missing or empty table; one that holds rows is left alone and an error raised."""
@@ -138,7 +169,7 @@ class Table:
         """Replace some days by the rows `df` has for them, rewriting no other. None is the undated rows."""
         if self.layout.partition_by is None or self.layout.grain != "day":
             raise ValueError(f"{self} is not partitioned by day")
-        current = self._required()
+        current = self._keyed_by(None) or self._required()
         rows, (column,) = self.layout.partitioned(df)
         staged = self.stage(rows.where(is_among_days(column, days)))
         names = [day and day.isoformat() for day in days]
@@ -159,7 +190,25 @@ class Table:
     def compact(self) -> Table:
         """Rewrite the table as one load, so that the small files of many appends do not slow its readers."""
         current = self._required()
-        return self.replace(self._read(current), current.batch_id) if len(current.loads) > 1 else self
+        return self._merge_loads(current, 0) if len(current.loads) > 1 else self
+
+    def _merge_small_loads(self, max_loads: int) -> Table:
+        """Where there are too many loads, merge from the first that those after it together outweigh."""
+        current = self._required()
+        if len(current.loads) <= max_loads:
+            return self
+        sizes = [StoragePath(self.spark, self._load_path(load)).size() for load in current.loads]
+        outweighed = (place for place, size in enumerate(sizes[:-1]) if size <= sum(sizes[place + 1 :]))
+        return self._merge_loads(current, next(outweighed, len(sizes) - 2))
+
+    def _merge_loads(self, current: Version, first: int) -> Table:
+        loads = list(current.loads.items())
+        rows = self._read(dataclasses.replace(current, loads=dict(loads[first:])))
+        # The stored partitioning holds even if this table was opened without its layout.
+        layout = Layout(next(iter(current.partition_columns), None), self.layout.cluster_by)
+        merged = Table(self.spark, str(self), layout).stage(rows).version
+        self._commit(dataclasses.replace(current, loads=dict(loads[:first]) | merged.loads))
+        return self
 
     def count_loads(self) -> int:
         """How many loads make up the table; 0 if it is missing."""
@@ -186,6 +235,8 @@ class Table:
             if replaced:
                 days = [day and date.fromisoformat(day) for day in replaced]
                 rows = rows.where((F.col(_LOAD) != load) | ~is_among_days(version.partition_columns[0], days))
+        if version.keys and len(version.loads) > 1:
+            rows = _newest_by_key(rows, list(version.loads), version.keys)
         return rows.select(*schema.names)
 
     def _commit(self, version: Version) -> None:
@@ -197,12 +248,17 @@ class Table:
 
     def _current(self) -> Version | None:
         name = self._versions.last_name()
-        if name:
-            return Version(**json.loads((self._versions / name).read_text()))
+        for number in range(int(name.removesuffix(".json")) if name else 0, 0, -1):
+            version = Version(**json.loads((self._versions / f"{number:012d}.json").read_text()))
+            if version.release is None or self._release_file(version.release).exists():
+                return version
         if any(not name.startswith("_") for name in self._folder.names()):
             raise ValueError(f"{self} holds files that were not written as a table")
         return None
 
+    def _release_file(self, release: str) -> StoragePath:
+        return StoragePath(self.spark, f"{str(self).rpartition('/')[0]}/{_RELEASES}/{release}")
+
     def _required(self) -> Version:
         current = self._current()
         if current is None:
@@ -222,15 +278,33 @@ class StagedLoad:
         """The rows as they were written."""
         return self.table._read(self.version)
 
-    def publish(self) -> None:
-        """Make the rows the table's only contents, in one rename."""
-        self.table._commit(self.version)
-
     def discard(self) -> None:
         """Remove the files of a load that will not be published."""
         self.folder.remove()
 
 
+def publish_together(loads: Sequence[StagedLoad]) -> None:
+    """Make each load its table's only contents, all at one moment or none. The tables must share a folder."""
+    release = uuid4().hex
+    for load in loads:
+        load.table._commit(dataclasses.replace(load.version, release=release))
+    loads[0].table._release_file(release).create_text("")
+
+
+def read_together(tables: Sequence[Table]) -> list[DataFrame]:
+    """The rows that the tables held at one moment, even while they are being published."""
+    versions, earlier = [table._required() for table in tables], None
+    while versions != earlier:
+        versions, earlier = [table._required() for table in tables], versions
+    return in_parallel(tables[0].spark, *map(partial, [table._read for table in tables], versions)) if tables else []
+
+
+def _newest_by_key(rows: DataFrame, loads: list[str], keys: Sequence[str]) -> DataFrame:
+    generation = F.array_position(F.lit(loads), F.col(_LOAD))
+    changed = rows.where(F.col(_LOAD) != loads[0]).groupBy(*keys).agg(F.max(generation).alias("_newest"))
+    return lookup(rows, changed, keys, match_nulls=True).where(F.isnull("_newest") | (generation == F.col("_newest")))
+
+
 def _combined(current: Version, added: Version, batch_id: int | None) -> Version:
     if added.partition_columns != current.partition_columns:
         raise ValueError(f"the table is partitioned by {current.partition_columns}, not {added.partition_columns}")
