@@ -7,12 +7,13 @@ from datetime import date
 import pytest
 
 from tests.rough_extract import CLAIM_FILES
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, rows_of, write_extract
 from wardledger import schemas
 from wardledger.definitions import SqlDefinitions
+from wardledger.plans.intake import claims_heading_drift
 from wardledger.plans.warehouse import fact_claims
 from wardledger.session import session_setting
-from wardledger.sources.claim_files import ClaimFiles, NoClaimFilesError, column_names, open_claims_folder
+from wardledger.sources.claim_files import ClaimFiles, NoClaimFilesError, column_names, judge_files, open_claims_folder
 from wardledger.sources.csv_lines import join_continued_lines
 from wardledger.sources.hospitals import CsvHospital
 from wardledger.sources.procedure_codes import read_procedure_file, write_procedure_file
@@ -66,24 +67,42 @@ def test_a_file_read_in_many_splits_gives_back_what_was_written(spark, tmp_path)
         assert rows_of(open_claims_folder(spark, str(tmp_path)).records(), "patient_id", "remark") == records
 
 
-def test_records_span_lines_only_on_request(spark, tmp_path, small_slices):
+def test_records_span_lines_unless_that_is_turned_off(spark, tmp_path, small_slices):
     make = random.Random(7)
-    records = [(f"P{n:03}", "".join(make.choices('a,"\n\né', k=make.randrange(8))) or None) for n in range(200)]
+    records = [(f"P{n:03}", "".join(make.choices('a,"\n\n\ré', k=make.randrange(8))) or None) for n in range(200)]
     with open(tmp_path / "remarks.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows([("PatientID", "Remark"), *records])
     (tmp_path / "cut_off.csv").write_text('PatientID,Remark\nP1,"never\nclosed\nP2,x\n')
 
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
-        delivery = open_claims_folder(spark, str(tmp_path), multiline=True)
+        delivery = open_claims_folder(spark, str(tmp_path))
     assert rows_of(delivery.records(), "patient_id", "remark") == records
     assert rows_of(delivery.report(), "status", "n_records") == [("accepted", 200), ("unreadable", 0)]
-    assert rows_of(ClaimFiles.in_folder(spark, str(tmp_path)).report(), "status") == [("unreadable",)] * 2
+    by_line = ClaimFiles.in_folder(spark, str(tmp_path), multiline=False)
+    assert rows_of(by_line.report(), "status") == [("unreadable",)] * 2
 
 
-def test_a_quote_that_stays_open_too_long_gathers_no_lines(spark):
-    lines = [("a.csv", n, text) for n, text in enumerate(['"one', "two", 'three"', '"four', 'five"'])]
-    joined = join_continued_lines(frame(spark, schemas.CLAIM_LINES, lines), max_lines=2)
-    assert rows_of(joined) == [*lines[:3], ("a.csv", 3, '"four\nfive"')]
+def test_a_record_of_any_length_is_joined_but_an_unclosed_quote_gathers_nothing(spark):
+    records = ['5" nail,x', '"one\n' + "more\n" * 12_000 + 'end",6" nail', '"a\n",b,"\n"""', '"never', 'cl""osed']
+    lines = [("a.csv", n, text) for n, text in enumerate("\n".join(records).split("\n"))]
+    joined = join_continued_lines(frame(spark, schemas.CLAIM_LINES, lines))
+    assert [text for _, _, text in rows_of(joined)] == records
+
+
+@pytest.mark.parametrize("by_name", [False, True])
+def test_hidden_names_and_carriage_returns_lose_nothing(spark, tmp_path, by_name):
+    files = {
+        "_x.csv": ["PatientID,Remark", 'P1,"a\rb"'],
+        ".x.csv": ["PatientID,Remark\r", "P2,a\rb\r"],
+        "x [1].csv": ["PatientID", "P3"],
+        "_SUCCESS": [""],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    delivery = ClaimFiles.in_folder(spark, str(tmp_path), only=list(files) if by_name else None)
+    assert rows_of(delivery.records(), "patient_id", "remark") == [("P1", "a\rb"), ("P2", "a\rb"), ("P3", None)]
+    lines = frame(spark, schemas.CLAIM_LINES, [(name, *line) for name in files for line in enumerate(files[name])])
+    assert rows_of(delivery.report()) == rows_of(judge_files(lines), *delivery.report().columns)
 
 
 @pytest.mark.parametrize("lines_per_piece", [7, 1000])
@@ -96,6 +115,15 @@ def test_unpacked_files_read_like_their_lines(spark, rough_extract, tmp_path, li
     assert list(tmp_path.iterdir()) == [folder]
 
 
+def test_a_renamed_key_column_shows_as_drift(spark, tmp_path):
+    files = {"hospital_a_1.csv": ["PatientID", "P1"], "hospital_a_2.csv": ["Patient_ID", "P2"]}
+    lines = [dict(zip(schemas.CLAIM_LINES.names, (name, *line))) for name in files for line in enumerate(files[name])]
+    assert rows_of(claims_heading_drift(spark, write_extract(tmp_path, claim_lines=lines))) == [
+        ("hospital_a", "PatientID", True, "accepted", 1, 1, 1.0),
+        ("hospital_a", "Patient_ID", False, "no_patient_id", 1, 0, 0.0),
+    ]
+
+
 def test_unknown_headings_never_collide():
     names = column_names(["patientId", "Ward No", "WardNo", "", "claim_sk"])
     assert len(set(names.values())) == len(names)
@@ -125,7 +153,7 @@ def test_the_procedure_file_is_read_by_heading(spark, tmp_path):
 def test_csv_exports_are_typed_by_heading(spark, tmp_path):
     (tmp_path / "people.csv").write_text('\ufeffID,Address,DOB,Shoe\n007,"1 Elm St\nBack",01/05/1985,38\n8,"",soon,\n')
     (tmp_path / "charges").mkdir()
-    (tmp_path / "charges/1.csv").write_text("TransactionID,Amount,ProcedureCode\nT1,10.5,99213\nT2,n/a,\n")
+    (tmp_path / "charges/1.csv").write_text("TransactionID,Amount,ProcedureCode\nT1,10.5,99213\nT2,n/a,G0439\n")
     clinic = CsvHospital(
         name="clinic",
         patients_path=str(tmp_path / "people.csv"),
@@ -137,7 +165,7 @@ def test_csv_exports_are_typed_by_heading(spark, tmp_path):
             ("007", "1 Elm St\nBack", date(1985, 1, 5), None),
             ("8", "", None, None),
         ]
-        assert rows_of(source.transactions(spark), "amount", "procedure_code") == [(10.5, 99213), (None, None)]
+        assert rows_of(source.transactions(spark), "amount", "procedure_code") == [(10.5, "99213"), (None, "G0439")]
 
     (tmp_path / "charges/2.csv").write_text("Amount,TransactionID,ProcedureCode\n3.0,T3,1\n")
     with pytest.raises(Exception, match="header does not conform"):

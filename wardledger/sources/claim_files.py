@@ -4,11 +4,10 @@ Spark's CSV reader maps all files of a folder by position and cannot reject a fi
 are read as lines instead. One aggregation judges every file, and each record then picks its fields by its
 own file's header. The plan is the same for any number of files and headers, and large files are split.
 
-Each line is one record, unless `multiline` is asked for, which costs a shuffle of all lines.
+Quoted fields may hold line breaks. Only the lines of files in which one might are shuffled, to be joined.
 """
 
 import logging
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,9 +16,16 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.identity import FILE_MARKERS, source_of_file
 from wardledger.functions.text import empty_to_null
-from wardledger.scratch import materialize
-from wardledger.sources.csv_lines import field_values, join_continued_lines, split_fields, without_byte_order_mark
-from wardledger.sources.text_folders import read_lines
+from wardledger.operators.conform import free_name
+from wardledger.scratch import materialize, materialize_and_measure
+from wardledger.sources.csv_lines import (
+    field_values,
+    join_continued_lines,
+    split_fields,
+    without_byte_order_mark,
+    without_final_carriage_return,
+)
+from wardledger.sources.text_folders import is_csv_file, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -58,36 +64,35 @@ class NoClaimFilesError(ValueError):
     """The claims folder holds no file that can be accepted."""
 
 
-def is_claims_file(file_name: Column) -> Column:
-    """Only files directly in the folder whose name ends in lower-case `.csv` count."""
-    return file_name.endswith(".csv") & ~file_name.contains("/")
-
-
 def judge_files(lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) -> DataFrame:
-    """One row per file with `REPORT_COLUMNS`, its `headings` and the `header_line_no`.
+    """One row per file with `REPORT_COLUMNS`, its `headings` and the `header_line_no`, each line being a record.
 
     `status` is `ignored` for anything but a claims file; `unreadable` without a header, with an unclosed
     quote or with a record longer than the header; `no_patient_id` without that heading; else `accepted`.
+    `may_span` says that a line leaves a quote open which a later one could close.
     """
     file_name, status = F.col("file_name"), F.col("status")
-    counts = is_claims_file(file_name) & (F.col("line_text") != "")
+    counts = is_csv_file(file_name) & (F.col("line_text") != "")
     measured = lines.select(
         "file_name",
         F.when(counts, F.col("line_no")).alias("line_no"),
         F.when(counts, without_byte_order_mark(F.col("line_text"))).alias("line"),
     ).withColumn("n_fields", F.array_size(split_fields(F.col("line"))))
+    first_open = F.min(F.when(F.isnull("n_fields"), F.col("line_no")))
+    last_quoting = F.max(F.when(F.col("line").contains('"'), F.col("line_no")))
     files = measured.groupBy("file_name").agg(
         F.min("line_no").alias("header_line_no"),
         field_values(F.min_by("line", "line_no")).alias("headings"),
         F.count("line").alias("n_lines"),
         F.count("n_fields").alias("n_closed"),
         F.max("n_fields").alias("widest"),
+        (first_open < last_quoting).alias("may_span"),
     )
     unreadable = (
         (F.col("n_lines") == 0) | (F.col("n_closed") < F.col("n_lines")) | (F.col("widest") > F.size("headings"))
     )
     verdict = (
-        F.when(~is_claims_file(file_name), "ignored")
+        F.when(~is_csv_file(file_name), "ignored")
         .when(unreadable, "unreadable")
         .when(F.array_contains("headings", REQUIRED_HEADING), "accepted")
         .otherwise("no_patient_id")
@@ -95,18 +100,20 @@ def judge_files(lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) ->
     return (
         files.withColumns({"status": verdict, "source": source_of_file(file_name, markers)})
         .withColumn("n_records", F.when(status == "accepted", F.col("n_lines") - 1).otherwise(0))
-        .select(*REPORT_COLUMNS, "headings", "header_line_no")
+        .select(*REPORT_COLUMNS, "headings", "header_line_no", "may_span")
     )
 
 
 def heading_usage(files: DataFrame) -> DataFrame:
-    """Per hospital and `heading` of the accepted files that `judge_files` gives, the files and records with it."""
+    """Per hospital, `heading` and `status` of the files that `judge_files` gives, the files and records with it.
+
+    Rejected files count too, with no records, since a renamed key column is what gets a file rejected.
+    """
     # Every accepted file has the required heading, so its count is the hospital's total.
     all_records = F.max("n_records").over(Window.partitionBy("source"))
     return (
-        files.where(F.col("status") == "accepted")
-        .withColumn("heading", F.explode(F.array_distinct("headings")))
-        .groupBy("source", "heading", F.col("heading").isin(*KNOWN_HEADINGS).alias("is_known"))
+        files.withColumn("heading", F.explode(F.array_distinct("headings")))
+        .groupBy("source", "heading", F.col("heading").isin(*KNOWN_HEADINGS).alias("is_known"), "status")
         .agg(F.count("*").alias("n_files"), F.sum("n_records").alias("n_records"))
         .withColumn("record_share", F.try_divide("n_records", all_records))
     )
@@ -117,14 +124,8 @@ def column_names(headings: Sequence[str]) -> dict[str, str]:
     names = dict(KNOWN_HEADINGS)
     taken = {*names.values(), *_ADDED_COLUMNS}
     for heading in sorted(set(headings) - set(names)):
-        words = re.findall(r"[^\W_]+", re.sub(r"(?<=[a-z0-9])(?=[A-Z])", " ", heading))
-        stem = "_".join(words).lower() or "unnamed"
-        name, copy = stem, 1
-        while name in taken:
-            copy += 1
-            name = f"{stem}_{copy}"
-        names[heading] = name
-        taken.add(name)
+        names[heading] = free_name(heading, taken)
+        taken.add(names[heading])
     return names
 
 
@@ -136,9 +137,21 @@ class ClaimFiles:
     _files: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS) -> "ClaimFiles":
-        """From a stored table of `file_name`, `line_no` and `line_text`."""
-        return cls(lines, materialize(judge_files(lines, markers)))
+    def from_lines(
+        cls, lines: DataFrame, markers: Mapping[str, str] = FILE_MARKERS, multiline: bool = True
+    ) -> "ClaimFiles":
+        """From a stored table of `file_name`, `line_no` and `line_text`. Without `multiline`, a line is a record."""
+        records = without_final_carriage_return(lines)
+        files, measured = materialize_and_measure(judge_files(records, markers), n_spanning=F.count_if("may_span"))
+        if not (multiline and measured.n_spanning):
+            return cls(records, files)
+        spanning = files.where("may_span").select("file_name")
+        joined = join_continued_lines(lines.join(spanning, "file_name", "left_semi"))
+        joined = materialize(without_final_carriage_return(joined))
+        return cls(
+            records.join(spanning, "file_name", "left_anti").unionByName(joined),
+            materialize(files.where("may_span IS NOT TRUE").union(judge_files(joined, markers))),
+        )
 
     @classmethod
     def in_folder(
@@ -147,16 +160,10 @@ class ClaimFiles:
         folder: str,
         markers: Mapping[str, str] = FILE_MARKERS,
         only: Sequence[str] | None = None,
-        multiline: bool = False,
+        multiline: bool = True,
     ) -> "ClaimFiles":
         """From the files now in a folder, or `only` the named ones. Each is opened once."""
-
-        def wanted(name: Column) -> Column:
-            return F.lit(True) if only is None else name.isin(list(only))
-
-        lines = read_lines(spark, folder, lambda name: is_claims_file(name) & wanted(name))
-        stored = materialize(lines.where(wanted(F.col("file_name"))))
-        return cls.from_lines(materialize(join_continued_lines(stored)) if multiline else stored, markers)
+        return cls.from_lines(materialize(read_lines(spark, folder, only)), markers, multiline)
 
     def report(self) -> DataFrame:
         """One row per file with its status, hospital and number of records."""
@@ -197,7 +204,7 @@ class ClaimFiles:
 
 
 def open_claims_folder(
-    spark: SparkSession, folder: str, markers: Mapping[str, str] = FILE_MARKERS, multiline: bool = False
+    spark: SparkSession, folder: str, markers: Mapping[str, str] = FILE_MARKERS, multiline: bool = True
 ) -> ClaimFiles:
     """Judge and log the files of a claims folder. Bad files are skipped, but at least one must be good."""
     files = ClaimFiles.in_folder(spark, folder, markers, multiline=multiline)

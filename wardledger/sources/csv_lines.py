@@ -6,22 +6,21 @@ Quoted fields may hold commas and doubled quotes; backslashes mean nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import OrderedGroups
 from wardledger.scratch import materialize
 
-# A quote that stays open for longer than this is taken to be unclosed.
-MAX_LINES_PER_RECORD = 10_000
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
+def _quotes_close(line: Column) -> Column:
+    return line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields, still quoted; null if a quote is never closed."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    quotes_close = line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(quotes_close, quoted_fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(_quotes_close(line), quoted_fields)
 
 
 def _unquote(field: Column) -> Column:
@@ -40,25 +39,38 @@ def without_byte_order_mark(line: Column) -> Column:
     return F.when(line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
 
 
-def join_continued_lines(lines: DataFrame, max_lines: int = MAX_LINES_PER_RECORD) -> DataFrame:
-    """Make one line, with line feeds in it, of each record whose quoted fields span several.
+def without_final_carriage_return(lines: DataFrame) -> DataFrame:
+    """The lines without the first half of a Windows line ending. Any other carriage return is data."""
+    line = F.col("line_text")
+    return lines.withColumn("line_text", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
+
+
+def join_continued_lines(lines: DataFrame) -> DataFrame:
+    """Make one line, with line feeds in it, of each record whose quoted fields span several, however many.
 
-    A line continues a record if an odd number of quotes precede it in its file, so quotes must occur only
-    in quoted fields, as RFC 4180 asks. The lines after a quote that stays open too long are left apart.
+    A line either ends inside or outside quotes however it began, or keeps the state it began in, or flips it.
+    So a line's state follows from the last line of the first kind and the number of flips since. A quote opens
+    only at the start of a field, and the lines after one that never closes are left apart.
     """
-    n_quotes = F.regexp_count("line_text", F.lit('"'))
+    line = F.col("line_text")
+    opens = ~_quotes_close(without_byte_order_mark(line))
+    stays_open = ~_quotes_close(F.concat(F.lit('"'), line))
+    kinds = lines.withColumns({"opens": opens.cast("int"), "flips": (opens & ~stays_open).cast("int")})
+    kinds = materialize(kinds.withColumns({"settles": opens == stays_open, "closes": ~stays_open}))
+    continues = (F.zeroifnull("settled") + F.col("n_flips") - F.col("flips")) % 2 == 1
     numbered = materialize(
-        OrderedGroups.of(lines, ["file_name"], ["line_no"])
-        .with_running_sums(quotes_so_far=n_quotes)
-        .with_running_sums(record=(F.col("quotes_so_far") - n_quotes) % 2 == 0)
+        OrderedGroups.of(kinds, ["file_name"], ["line_no"])
+        .with_running_sums(n_flips=F.col("flips"))
+        .with_last_known("settled", F.when(F.col("settles"), F.col("opens") + F.col("n_flips")))
+        .with_running_sums(record=~continues)
         .rows()
     )
     record = ["file_name", "record"]
-    spanning = numbered.groupBy(*record).count().where(F.col("count").between(2, max_lines))
+    spanning = numbered.where(continues & F.col("closes")).select(*record)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
     joined = (
-        lookup(numbered, spanning, record, "left_semi")
+        numbered.join(spanning, record, "left_semi")
         .groupBy(*record)
         .agg(F.min("line_no").alias("line_no"), F.array_join(parts["line_text"], "\n").alias("line_text"))
     )
-    return lookup(numbered, spanning, record, "left_anti").select(*lines.columns).union(joined.select(*lines.columns))
+    return numbered.join(spanning, record, "left_anti").select(*lines.columns).union(joined.select(*lines.columns))

@@ -1,11 +1,13 @@
 """A folder of text files as a table of lines (`file_name`, `line_no`, `line_text`), and back.
 
 A file is normally just a file. One that is too long for a single task to write, or whose name Spark would
-hide or misread, is kept as a folder `pieces=<URL-encoded name>` of numbered pieces and read as one file.
+misread, is kept as a folder `pieces=<URL-encoded name>` of numbered pieces and read as one file.
+
+No reader of Spark opens a file whose name begins with `_` or `.`, so those are read from a scratch copy.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Sequence
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -14,10 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.files import OwnFolder, StoragePath
+from wardledger.operators.joins import stack
+from wardledger.scratch import scratch_path
 
 LINES_PER_PIECE = 1_000_000
 
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_ .-]*(/[A-Za-z0-9][A-Za-z0-9_ .-]*)*")
+_PLAIN_PART = r"[A-Za-z0-9][A-Za-z0-9_ .-]*"
+_PLAIN_NAME = re.compile(rf"[_.]{_PLAIN_PART}|{_PLAIN_PART}(/{_PLAIN_PART})*")
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
 _PIECE = r"^pieces=([^/]*)/piece=(-?\d+)/"
 
 
@@ -36,26 +42,62 @@ def locate(uri: Column, folder: StoragePath) -> tuple[Column, Column]:
     return name, F.when(is_piece, F.regexp_extract(path, _PIECE, 2).cast("long")).otherwise(0)
 
 
-def read_lines(spark: SparkSession, folder: str, should_open: Callable[[Column], Column]) -> DataFrame:
-    """The lines of the files whose name passes `should_open`, plus one empty line for every file.
+def pieces_folder(root: StoragePath, name: str) -> StoragePath:
+    """Where the file of this name lies if it is kept in pieces."""
+    return root / f"pieces={quote(name, safe='')}"
 
-    The empty line keeps unopened and zero-length files visible. `line_no` orders a file's lines but differs
-    from scan to scan, so materialize the result before using it twice.
-    """
-    root = StoragePath(spark, folder)
-    text = spark.read.text(folder, recursiveFileLookup=True)
+
+def hidden_names(folder: StoragePath) -> list[str]:
+    """The files directly in the folder that Spark does not list."""
+    return folder.files_matching("[_.]*")
+
+
+def _scan(root: StoragePath, paths: Sequence[StoragePath]) -> DataFrame:
+    literal_paths = [_GLOB_SIGN.sub(r"\\\g<0>", str(path)) for path in paths]
+    text = root.spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True)
     name, piece = locate(F.col("_metadata.file_path"), root)
     line_no = F.struct(
         piece.alias("piece"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    lines = text.where(should_open(name)).select(
+    return text.where(is_csv_file(name)).select(
         name.alias("file_name"), line_no.alias("line_no"), F.col("value").alias("line_text")
     )
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(text.inputFiles(), pa.string())}))
-    listed = listing.select(locate(F.col("uri"), root)[0].alias("file_name"), F.lit("").alias("line_text"))
-    return lines.unionByName(listed.coalesce(1), allowMissingColumns=True)
+
+
+def is_csv_file(file_name: Column) -> Column:
+    """Whether a file lies directly in the folder and its name ends in lower-case `.csv`."""
+    return file_name.endswith(".csv") & ~file_name.contains("/")
+
+
+def _listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({column: pa.array(values, pa.string())})).coalesce(1)
+
+
+def read_lines(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The lines of each file that `is_csv_file`, plus one empty line for every file. Only line feeds end lines.
+
+    The empty line keeps unopened and zero-length files visible. Given `only` some names, the folder is not
+    listed. `line_no` orders a file's lines but differs from scan to scan, so materialize the result before
+    using it twice.
+    """
+    root, copies = StoragePath(spark, folder), StoragePath(spark, scratch_path(spark, "hidden-files"))
+    names = hidden_names(root) if only is None else only
+    opened = [name for name in names if name.endswith(".csv")]
+    in_pieces = {name for name in opened if pieces_folder(root, name).exists()}
+    hidden = {name for name in opened if name.startswith(("_", "."))} - in_pieces
+    for name in hidden:
+        (root / name).copy_to(pieces_folder(copies, name) / "piece=0/copy")
+
+    listing = _listed(spark, "file_name", names)
+    if only is None:
+        lines = _scan(root, [root])
+        listing = listing.union(_listed(spark, "uri", lines.inputFiles()).select(locate(F.col("uri"), root)[0]))
+    else:
+        whole = [root / name for name in opened if name not in hidden and name not in in_pieces]
+        lines = _scan(root, [*whole, *[pieces_folder(root, name) for name in in_pieces]])
+    return stack([lines, _scan(copies, [copies] if hidden else []), listing.withColumn("line_text", F.lit(""))])
 
 
 def write_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
@@ -87,4 +129,4 @@ def _deliver(written: StoragePath, root: StoragePath, name: str) -> None:
         piece = written / pieces[0]
         (piece / piece.last_name()).move_to(root / name)
     else:
-        written.move_to(root / f"pieces={quote(name, safe='')}")
+        written.move_to(pieces_folder(root, name))
