@@ -106,20 +106,23 @@ def _key_usage(tables: Mapping[str, DataFrame], keys: Mapping[int, ForeignKey])
 
 
 def row_counts(
-    patients: DataFrame, transactions: DataFrame, claim_files: DataFrame, sources: Sequence[str]
+    patients: DataFrame, transaction_counts: DataFrame, claim_files: DataFrame, sources: Sequence[str]
 ) -> DataFrame:
-    """`n_rows` per `stage` and `item`: each source, each accepted claims file, the unions and repeated ids."""
+    """`n_rows` per `stage` and `item`: each source, each accepted claims file, the unions and repeated ids.
 
-    def per_source(df: DataFrame, stage: str) -> DataFrame:
-        counts = [(stage, source, F.count_if(F.col("source") == source)) for source in sources]
-        return _as_stage_rows(df, [*counts, ("union", stage, F.count("*"))])
+    `transaction_counts` has the `count` of each `source`.
+    """
+
+    def per_source(counted: DataFrame, stage: str) -> DataFrame:
+        counts = [(stage, source, total(F.when(F.col("source") == source, F.col("count")))) for source in sources]
+        return _as_stage_rows(counted, [*counts, ("union", stage, total("count"))])
 
     accepted = claim_files.where(F.col("status") == "accepted")
     repeats = patients.groupBy("patient_id").agg((F.count("*") - 1).alias("n_repeats"))
     return stack(
         [
-            per_source(patients, "patients"),
-            per_source(transactions, "transactions"),
+            per_source(patients.withColumn("count", F.lit(1)), "patients"),
+            per_source(transaction_counts, "transactions"),
             accepted.select(F.lit("claims_file"), "file_name", "n_records").toDF("stage", "item", "n_rows"),
             _as_stage_rows(accepted, [("union", "claims", total("n_records"))]),
             _as_stage_rows(repeats, [("duplicates", "patient_id", total("n_repeats"))]),

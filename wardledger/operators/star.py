@@ -91,10 +91,14 @@ def procedure_descriptions(procedure_lookup: DataFrame) -> DataFrame:
     )
 
 
-def describe_procedures(df: DataFrame, descriptions: DataFrame) -> DataFrame:
-    """Turn `procedure_code` into text and add its entry of `procedure_descriptions`, or a placeholder."""
-    coded = df.withColumn("procedure_code", F.col("procedure_code").cast("string"))
-    return lookup(coded, descriptions, ["procedure_code"]).fillna({"procedure_description": UNKNOWN_PROCEDURE})
+def describe_procedures(df: DataFrame, descriptions: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
+    """Turn `procedure_code` into text and add its entry of `procedure_descriptions`, or a placeholder.
+
+    Given the columns that identify a row, hot codes are salted.
+    """
+    coded, on = df.withColumn("procedure_code", F.col("procedure_code").cast("string")), ["procedure_code"]
+    described = salted_lookup(coded, descriptions, on, row_id) if row_id else lookup(coded, descriptions, on)
+    return described.fillna({"procedure_description": UNKNOWN_PROCEDURE})
 
 
 def billed_codes(transactions: DataFrame) -> DataFrame:
@@ -152,14 +156,16 @@ def first_load_patient_keys(patients: DataFrame) -> DataFrame:
     return number_members(PATIENT.keyed(patients).select("patient_key"), "patient_sk")
 
 
-def add_patient_sk(df: DataFrame, patient_keys: DataFrame, row_id: Sequence[str] = ()) -> DataFrame:
+def add_patient_sk(
+    df: DataFrame, patient_keys: DataFrame, row_id: Sequence[str] = (), hot_accounts: list[int] | None = None
+) -> DataFrame:
     """Add `unified_patient_id` and the `patient_sk` it leads to; null for unknown patients.
 
     There are too many patients to broadcast, and house accounts hold much of a fact. Given the columns that
     identify a row, those accounts are salted.
     """
     keyed, on = PATIENT.keyed(df.withColumn("unified_patient_id", unified_patient_id())), ["patient_key"]
-    linked = salted_lookup(keyed, patient_keys, on, row_id) if row_id else lookup(keyed, patient_keys, on)
+    linked = salted_lookup(keyed, patient_keys, on, row_id, hot_accounts) if row_id else lookup(keyed, patient_keys, on)
     return linked.drop(*on)
 
 
@@ -169,7 +175,7 @@ def add_date_keys(df: DataFrame, dim_date: DataFrame, columns: Sequence[str]) ->
     keyed = parse_dates(df, roles)
     for name in roles:
         days = dim_date.select(F.col("date").alias(name), F.col("date_sk").alias(f"{name}_sk"))
-        keyed = lookup(keyed, days, [name])
+        keyed = lookup(keyed, days, [name], grouped=False)
     return keyed.select(*df.columns, *[f"{name}_sk" for name in roles])
 
 
@@ -179,14 +185,19 @@ def transaction_fact(
     dim_providers: DataFrame,
     dim_procedures: DataFrame,
     dim_date: DataFrame,
+    carried: Sequence[str] = (),
+    hot_accounts: list[int] | None = None,
 ) -> DataFrame:
-    """One row per cleaned transaction, natural keys exchanged for surrogate keys. Orphans stay."""
+    """One row per cleaned transaction, natural keys exchanged for surrogate keys. Orphans stay.
+
+    The `carried` columns follow the fact's own.
+    """
     return (
-        transactions.transform(add_patient_sk, patient_keys, row_id=["transaction_id"])
-        .transform(lookup, dim_providers, ["provider_id"], match_nulls=True)
-        .transform(lookup, dim_procedures, ["procedure_code"], match_nulls=True)
+        transactions.transform(add_patient_sk, patient_keys, ["transaction_id"], hot_accounts)
+        .transform(lookup, dim_providers, ["provider_id"], match_nulls=True, grouped=False)
+        .transform(lookup, dim_procedures, ["procedure_code"], match_nulls=True, grouped=False)
         .transform(add_date_keys, dim_date, ["service_date"])
-        .select(*TRANSACTION_FACT_COLUMNS)
+        .select(*TRANSACTION_FACT_COLUMNS, *carried)
     )
 
 
@@ -196,10 +207,11 @@ def add_claim_keys(claims: DataFrame, patient_keys: DataFrame, dim_date: DataFra
     return claims.transform(add_patient_sk, patient_keys, row_id).transform(add_date_keys, dim_date, CLAIM_DATES)
 
 
-def number_claims(claims: DataFrame) -> DataFrame:
+def number_claims(claims: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Claim records with their dates read and their own `claim_sk` in front."""
     # The stored row id lets even a large group of identical records be numbered by several tasks.
-    records = materialize(parse_dates(claims, CLAIM_DATES).withColumn("_id", F.monotonically_increasing_id()))
+    dated = parse_dates(claims, CLAIM_DATES, date_formats)
+    records = materialize(dated.withColumn("_id", F.monotonically_increasing_id()))
     leading = [name for name in CLAIM_ORDER if name in claims.columns]
     others = sorted(set(claims.columns) - set(leading))
     numbered = number_rows(records, [*nulls_last(*leading), *others, "_id"], "claim_sk")

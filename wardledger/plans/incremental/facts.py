@@ -1,55 +1,34 @@
 """Applying changed transactions to a loaded star schema instead of rebuilding it."""
 
-import logging
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardledger.operators import star
 from wardledger.operators.cleaning import standardize_procedures
-from wardledger.plans.incremental.transactions import TRANSACTION_KEY
-from wardledger.plans.warehouse.model import OWN_KEYS, Warehouse
+from wardledger.plans.incremental.transactions import RECENCY, TRANSACTION_KEY, changed_transactions
+from wardledger.plans.warehouse.dimensions import store_transaction_dimensions
+from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize, scratch_scope
-from wardledger.session import in_parallel
 
-log = logging.getLogger(__name__)
+
+def apply_updates(warehouse: Warehouse, updates: DataFrame, procedure_lookup: DataFrame) -> None:
+    """Apply those updates that are more recent than the stored fact rows, so order and repeats do not matter."""
+    stored = warehouse.table("fact_transactions").read()
+    if "update_id" not in stored.columns:
+        stored = stored.withColumn("update_id", F.lit(None).cast("long"))
+    apply_changes(warehouse, changed_transactions(stored, updates), procedure_lookup)
 
 
 def apply_changes(warehouse: Warehouse, changed: DataFrame, procedure_lookup: DataFrame) -> None:
     """Put `changed`, one whole row per new or edited transaction, into `fact_transactions`.
 
     Unseen providers, procedures and days are appended to their dimensions first, so no stored key moves.
-    Then only the service days that a changed row leaves or enters are rewritten, in one step. A failure in
-    between leaves at most some dimension rows that no fact uses yet, and the call can be repeated.
+    Then just the changed rows are written, with their recency, in one step. A failure in between leaves at
+    most some dimension rows that no fact uses yet, and the call can be repeated.
     """
     with scratch_scope(warehouse.spark):
         changed = materialize(standardize_procedures(changed))
-        dimensions = _extend_dimensions(warehouse, changed, procedure_lookup)
-        fresh = star.transaction_fact(changed, star.current_patient_keys(warehouse.patient_history()), *dimensions)
-
-        table = warehouse.table("fact_transactions")
-        stored, key = table.read(), list(TRANSACTION_KEY)
-        days_left = stored.join(changed, key, "left_semi").select("service_date")
-        days = [day for (day,) in days_left.union(changed.select("service_date")).distinct().collect()]
-        table.replace_days(fresh.unionByName(stored.join(changed, key, "left_anti")), days)
-    log.info("rewrote %d service days of %s", len(days), table)
-
-
-def _extend_dimensions(warehouse: Warehouse, changed: DataFrame, procedure_lookup: DataFrame) -> list[DataFrame]:
-    """The stored provider, procedure and date dimensions, after appending the members that they lacked."""
-    descriptions = star.procedure_descriptions(procedure_lookup)
-
-    def extend(name: str, values: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        table = warehouse.table(name)
-        added = star.new_members(table.read(), values, OWN_KEYS[name])
-        return (table if added.isEmpty() else table.append(describe(added))).read()
-
-    def describe_codes(codes: DataFrame) -> DataFrame:
-        return star.describe_procedures(codes, descriptions)
-
-    return in_parallel(
-        warehouse.spark,
-        lambda: extend("dim_providers", changed.select("provider_id"), lambda providers: providers),
-        lambda: extend("dim_procedures", star.billed_codes(changed), describe_codes),
-        lambda: extend("dim_date", star.observed_dates(changed), star.describe_dates),
-    )
+        dimensions = store_transaction_dimensions(warehouse, changed, procedure_lookup)
+        patient_keys = star.current_patient_keys(warehouse.patient_history())
+        fresh = star.transaction_fact(changed, patient_keys, *dimensions, carried=RECENCY)
+        warehouse.table("fact_transactions").upsert(fresh, TRANSACTION_KEY)

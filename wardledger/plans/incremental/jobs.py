@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.money import billed_cents, paid_cents
 from wardledger.operators.joins import stack
+from wardledger.operators.star import TRANSACTION_FACT_COLUMNS
 from wardledger.plans import EXTRACT_DATE
 from wardledger.plans.incremental import dimensions, facts, transactions
 from wardledger.plans.warehouse.load import load_warehouse, sources_in
@@ -28,15 +29,16 @@ def update_warehouse(
 ) -> DataFrame:
     """Apply the update feed to the stored star schema between full loads, and return `fact_transactions`.
 
-    Existing keys stay and only the affected service days are rewritten. An empty warehouse is loaded first.
+    Existing keys stay, only changed rows are written, and a stale copy never replaces what is stored. An empty
+    warehouse is loaded first.
     """
     warehouse = Warehouse(spark, location)
     table = warehouse.table("fact_transactions")
     if not table.exists():
         load_warehouse(spark, sources_in(spark, data_dir), warehouse.location, as_of)
-    changed = transactions.changed_transactions(*_baseline_and_updates(spark, data_dir))
-    facts.apply_changes(warehouse, changed, read_extract(spark, data_dir, "procedure_lookup"))
-    return table.read()
+    updates, codes = (read_extract(spark, data_dir, name) for name in ("transaction_updates", "procedure_lookup"))
+    facts.apply_updates(warehouse, updates, codes)
+    return table.read().select(*TRANSACTION_FACT_COLUMNS)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Whole warehouse loads, and single tables with the keys of a first load, as jobs over an extract folder."""
+"""Whole warehouse loads, and loads of single tables, as jobs over an extract folder.
+
+In an empty warehouse a single table gets the keys of a first load. In a filled one it keeps and uses the stored keys.
+"""
 
 import logging
 from datetime import date
@@ -9,8 +12,9 @@ from wardledger.operators import star
 from wardledger.operators.cleaning import standardize_procedures
 from wardledger.operators.quality import check_foreign_keys
 from wardledger.plans import EXTRACT_DATE
-from wardledger.plans.warehouse.load import Sources, load_warehouse, sources_in
-from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse
+from wardledger.plans.warehouse import dimensions
+from wardledger.plans.warehouse.load import Sources, load_warehouse, sources_in, store_patient_history
+from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse, carried_columns
 from wardledger.plans.warehouse.reports import key_summary, table_summary, transactions_with_dimensions
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import ClaimFiles, open_claims_folder
@@ -107,21 +111,21 @@ def dim_patients_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dim_providers(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace `dim_providers` by the providers seen in transactions."""
-    dimension = star.provider_dimension(read_transactions(spark, data_dir))
-    return Warehouse(spark, location).table("dim_providers").replace(dimension).read()
+    return dimensions.store_providers(Warehouse(spark, location), read_transactions(spark, data_dir))
 
 
 def load_dim_procedures(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace `dim_procedures` by the billed codes, described from the procedure code file."""
     procedure_lookup = read_procedure_file(spark, unpack_procedure_file(spark, data_dir))
-    dimension = star.procedure_dimension(read_transactions(spark, data_dir), procedure_lookup)
-    return Warehouse(spark, location).table("dim_procedures").replace(dimension).read()
+    warehouse = Warehouse(spark, location)
+    if warehouse.is_referred_to("dim_procedures"):
+        dimensions.describe_procedures_anew(warehouse, procedure_lookup)
+    return dimensions.store_procedures(warehouse, read_transactions(spark, data_dir), procedure_lookup)
 
 
 def load_dim_date(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Replace `dim_date` by the visit, service and payment days seen in transactions."""
-    dimension = star.date_dimension(read_transactions(spark, data_dir))
-    return Warehouse(spark, location).table("dim_date").replace(dimension).read()
+    return dimensions.store_dates(Warehouse(spark, location), read_transactions(spark, data_dir))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,26 +133,69 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _transaction_star(spark, data_dir)["fact_transactions"]
 
 
-def load_fact_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace `fact_transactions`, partitioned by service day and clustered by claim."""
-    fact = fact_transactions(spark, data_dir)
-    return Warehouse(spark, location).table("fact_transactions").replace(fact).read()
+def _stored_patient_keys(warehouse: Warehouse, data_dir: str, as_of: date) -> DataFrame:
+    """The current keys of the stored patient history, which a first load starts if there is none."""
+    if not warehouse.table("dim_patients").exists():
+        store_patient_history(warehouse, read_patients(warehouse.spark, data_dir), as_of)
+    return star.current_patient_keys(warehouse.patient_history())
+
+
+def load_fact_transactions(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Replace `fact_transactions`, partitioned by service day and clustered by claim.
+
+    At a `location`, the keys are those of the dimensions there, which are first extended or, if missing, loaded.
+    """
+    warehouse = Warehouse(spark, location)
+    if location:
+        transactions = standardize_procedures(read_transactions(spark, data_dir))
+        procedure_lookup = read_extract(spark, data_dir, "procedure_lookup")
+        patient_keys, others = in_parallel(
+            spark,
+            lambda: _stored_patient_keys(warehouse, data_dir, as_of),
+            lambda: dimensions.store_transaction_dimensions(warehouse, transactions, procedure_lookup),
+        )
+        fact = star.transaction_fact(transactions, patient_keys, *others, carried_columns(transactions))
+    else:
+        fact = fact_transactions(spark, data_dir)
+    return warehouse.table("fact_transactions").replace(fact).read().select(*star.TRANSACTION_FACT_COLUMNS)
+
+
+def _claim_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_claims_folder(spark, unpack_claims_folder(spark, data_dir)).records()
 
 
 def fact_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the claims files with all its columns and its four keys, without storing it."""
     claims, patient_keys, days = in_parallel(
         spark,
-        lambda: open_claims_folder(spark, unpack_claims_folder(spark, data_dir)).records(),
+        lambda: _claim_records(spark, data_dir),
         lambda: star.first_load_patient_keys(read_patients(spark, data_dir)),
         lambda: star.date_dimension(read_transactions(spark, data_dir)),
     )
     return star.claim_fact(claims, patient_keys, days)
 
 
-def load_fact_claims(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned."""
-    stored = Warehouse(spark, location).table("fact_claims").replace(fact_claims(spark, data_dir)).read()
+def load_fact_claims(
+    spark: SparkSession, data_dir: str, location: str | None = None, as_of: date = EXTRACT_DATE
+) -> DataFrame:
+    """Replace `fact_claims` from the claims files. Every CSV column is stored; the main ones are returned.
+
+    At a `location`, the keys are those of the dimensions there, which are first extended or, if missing, loaded.
+    """
+    warehouse = Warehouse(spark, location)
+    if location:
+        claims, patient_keys, days = in_parallel(
+            spark,
+            lambda: _claim_records(spark, data_dir),
+            lambda: _stored_patient_keys(warehouse, data_dir, as_of),
+            lambda: dimensions.store_dates(warehouse, read_transactions(spark, data_dir)),
+        )
+        fact = star.claim_fact(claims, patient_keys, days)
+    else:
+        fact = fact_claims(spark, data_dir)
+    stored = warehouse.table("fact_claims").replace(fact).read()
     keys = ("unified_patient_id", "patient_sk", "service_date_sk", "paid_date_sk")
     return stored.select("claim_sk", *star.CLAIM_ORDER, *keys)
 

@@ -5,22 +5,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import chain
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardledger.operators import star
+from wardledger.operators.census import Census
 from wardledger.operators.cleaning import clean_patient_rows, clean_transaction_rows
 from wardledger.operators.history import merge_history
 from wardledger.operators.quality import check_foreign_keys, row_counts
-from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse
+from wardledger.plans.warehouse.model import FOREIGN_KEYS, Warehouse, carried_columns
 from wardledger.scratch import materialize, scratch_scope
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import open_claims_folder
 from wardledger.sources.extracts import hospitals_in, unpack_claims_folder, unpack_procedure_file
 from wardledger.sources.hospitals import Hospital, all_patients, all_transactions, file_markers
 from wardledger.sources.procedure_codes import read_procedure_file
-from wardledger.sources.tables import StagedLoad
+from wardledger.sources.tables import StagedLoad, publish_together
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +31,16 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Sources:
-    """Everything that a load reads. With `multiline_claims`, quoted fields of claims may hold line breaks."""
+    """Everything that a load reads. With `multiline_claims`, quoted fields of claims may hold line breaks.
+
+    `claim_date_formats` are Spark datetime patterns for claim dates beyond the two standard spellings.
+    """
 
     hospitals: Sequence[Hospital]
     claims_folder: str
     procedure_file: str
-    multiline_claims: bool = False
+    multiline_claims: bool = True
+    claim_date_formats: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -72,7 +76,7 @@ def load_warehouse(
     """Merge the patients into the stored history as of a day and rebuild the other five tables.
 
     The history is stored first: it only grows, so the facts already there stay valid. The other keys are
-    assigned anew, so those five tables are written out of sight, checked, and only then published.
+    assigned anew, so those five tables are written out of sight, checked, and published in one step.
 
     A failure is raised and loses nothing, and the same call can be repeated: merging one batch twice adds
     no versions. `on_stored` is told the name of each table as it becomes visible.
@@ -84,14 +88,14 @@ def load_warehouse(
             report = _stage_star(warehouse, sources, as_of, staged, on_stored)
         _log_report(report)
         _require_whole_facts(report)
-        for name in sorted(staged):
-            staged.pop(name).publish()
-            on_stored(name)
     except Exception as error:
         log.error("the load of %s as of %s failed: %s", location, as_of, error)
         for unpublished in staged.values():
             unpublished.discard()
         raise
+    publish_together(list(staged.values()))
+    for name in sorted(staged):
+        on_stored(name)
     return report
 
 
@@ -102,47 +106,62 @@ def _stage_star(
     spark = warehouse.spark
     markers = file_markers(sources.hospitals)
     hospitals = in_parallel(spark, *[partial(hospital.snapshot, spark) for hospital in sources.hospitals])
-    patients = all_patients(spark, hospitals)
-    transactions = clean_transaction_rows(all_transactions(spark, hospitals))
+    patients, extracted = in_parallel(
+        spark, lambda: all_patients(spark, hospitals), lambda: all_transactions(spark, hospitals)
+    )
+    transactions = clean_transaction_rows(extracted)
 
-    def stage(name: str, rows: DataFrame) -> DataFrame:
+    def stage(name: str, rows: DataFrame) -> None:
         staged[name] = warehouse.table(name).stage(rows)
-        return rows
+
+    def keep(name: str, dimension: DataFrame) -> tuple[str, DataFrame]:
+        # The facts join one small file rather than a stored table with a folder per day.
+        numbered = materialize(dimension)
+        stage(name, numbered)
+        return name, numbered
 
     def update_patients() -> tuple[DataFrame, DataFrame]:
         history = store_patient_history(warehouse, patients, as_of)
         on_stored("dim_patients")
         return history, materialize(star.current_patient_keys(history))
 
-    def read_claims() -> tuple[DataFrame, list[Row]]:
+    def read_claims() -> tuple[DataFrame, DataFrame]:
         files = open_claims_folder(spark, sources.claims_folder, markers, sources.multiline_claims)
-        counts = row_counts(patients, transactions, files.report(), list(markers))
-        return tuple(in_parallel(spark, lambda: star.number_claims(files.records()), counts.collect))
-
-    def build_procedures() -> DataFrame:
-        return star.procedure_dimension(transactions, read_procedure_file(spark, sources.procedure_file))
+        return star.number_claims(files.records(), sources.claim_date_formats), files.report()
+
+    def build_dimensions() -> tuple[Census, dict[str, DataFrame]]:
+        census, codes = Census(transactions), read_procedure_file(spark, sources.procedure_file)
+        built = in_parallel(
+            spark,
+            lambda: keep("dim_providers", star.provider_dimension(census.by("provider_id"))),
+            lambda: keep("dim_procedures", star.procedure_dimension(census.by("procedure_code"), codes)),
+            lambda: keep("dim_date", star.date_dimension(census.by(*star.TRANSACTION_DATES))),
+        )
+        return census, dict(built)
 
-    (dim_patients, patient_keys), (claims, counts), dim_providers, dim_procedures, dim_date = in_parallel(
-        spark,
-        update_patients,
-        read_claims,
-        lambda: stage("dim_providers", star.provider_dimension(transactions)),
-        lambda: stage("dim_procedures", build_procedures()),
-        lambda: stage("dim_date", star.date_dimension(transactions)),
+    (dim_patients, patient_keys), (claims, claim_files), (census, dimensions) = in_parallel(
+        spark, update_patients, read_claims, build_dimensions
     )
-    dimensions = {"dim_providers": dim_providers, "dim_procedures": dim_procedures, "dim_date": dim_date}
 
-    def stage_and_check(name: str, fact: DataFrame) -> list[Row]:
-        stage(name, fact)
+    def stage_and_check(name: str, build: Callable[[], DataFrame]) -> list[Row]:
+        stage(name, build())
         tables = {name: staged[name].read(), "dim_patients": dim_patients, **dimensions}
         return check_foreign_keys(tables, FOREIGN_KEYS).collect()
 
-    facts = {
-        "fact_transactions": star.transaction_fact(transactions, patient_keys, **dimensions),
-        "fact_claims": star.add_claim_keys(claims, patient_keys, dim_date),
-    }
-    checks = in_parallel(spark, *[partial(stage_and_check, name, fact) for name, fact in facts.items()])
-    return LoadReport(counts, list(chain(*checks)))
+    def transaction_fact() -> DataFrame:
+        carried, hot = carried_columns(extracted), census.hot_accounts()
+        return star.transaction_fact(transactions, patient_keys, **dimensions, carried=carried, hot_accounts=hot)
+
+    def claim_fact() -> DataFrame:
+        return star.add_claim_keys(claims, patient_keys, dimensions["dim_date"])
+
+    of_transactions, of_claims, counts = in_parallel(
+        spark,
+        partial(stage_and_check, "fact_transactions", transaction_fact),
+        partial(stage_and_check, "fact_claims", claim_fact),
+        lambda: row_counts(patients, census.by("source"), claim_files, list(markers)).collect(),
+    )
+    return LoadReport(counts, [*of_transactions, *of_claims])
 
 
 def _require_whole_facts(report: LoadReport) -> None:

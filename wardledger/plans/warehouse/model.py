@@ -7,7 +7,7 @@ from wardledger.operators.history import prepare_history
 from wardledger.operators.joins import stack
 from wardledger.operators.quality import ForeignKey
 from wardledger.scratch import scratch_path
-from wardledger.sources.tables import Layout, Table, TableNotFoundError
+from wardledger.sources.tables import Layout, Table, TableNotFoundError, read_together
 
 STAR_TABLES = {
     "dim_patients": Layout(partition_by="effective_date", cluster_by=("unified_patient_id",)),
@@ -32,6 +32,15 @@ FOREIGN_KEYS = (
 OWN_KEYS = {key.dim_table: key.dim_key for key in FOREIGN_KEYS} | {"fact_claims": "claim_sk"}
 
 
+def carried_columns(extracted: DataFrame) -> list[str]:
+    """What the stored transaction fact has beyond its own columns.
+
+    That is the day of the last edit, by which an update is known to be stale, and the hospitals' extra columns.
+    """
+    common = {*schemas.LANDED_TRANSACTIONS.names, "unified_patient_id"}
+    return ["modified_date", *[name for name in extracted.columns if name not in common]]
+
+
 class Warehouse:
     """A folder with one subfolder per table. Without a location it lasts until the application ends."""
 
@@ -43,11 +52,20 @@ class Warehouse:
         """The table of that name, stored or not. Those of the star schema know their own layout."""
         return Table(self.spark, f"{self.location}/{name}", layout or STAR_TABLES.get(name, Layout()))
 
+    def read(self, *names: str) -> list[DataFrame]:
+        """Several tables as they were at one moment, so that their keys agree even during a load."""
+        return read_together([self.table(name) for name in names])
+
     def create_views(self) -> None:
         """Make the stored tables of the star schema available to `spark.sql`, as they are now."""
-        for name in STAR_TABLES:
-            if self.table(name).exists():
-                self.table(name).read().createOrReplaceTempView(name)
+        names = [name for name in STAR_TABLES if self.table(name).exists()]
+        for name, rows in zip(names, self.read(*names)):
+            rows.createOrReplaceTempView(name)
+
+    def is_referred_to(self, dimension: str) -> bool:
+        """Whether a stored fact holds keys of this stored dimension, which therefore must not be renumbered."""
+        facts = {key.fact_table for key in FOREIGN_KEYS if key.dim_table == dimension}
+        return self.table(dimension).exists() and any(self.table(fact).exists() for fact in facts)
 
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside its tables, as the two are only valid together."""

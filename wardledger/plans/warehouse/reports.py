@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.dates import to_day
 from wardledger.functions.money import total
-from wardledger.operators.joins import stack
+from wardledger.operators.joins import find_hot_keys, salted_lookup, stack
 from wardledger.plans.warehouse.model import FOREIGN_KEYS, OWN_KEYS, STAR_TABLES, Warehouse
-from wardledger.session import in_parallel
 
 
 def _per_table(warehouse: Warehouse, describe: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
-    tables = in_parallel(warehouse.spark, *[warehouse.table(name).read for name in STAR_TABLES])
+    tables = warehouse.read(*STAR_TABLES)
     return stack(
         describe(name, rows).withColumn("table_name", F.lit(name)) for name, rows in zip(STAR_TABLES, tables)
     )
@@ -68,36 +67,38 @@ def key_summary(warehouse: Warehouse, earlier_history: DataFrame) -> DataFrame:
     return summary.select("table_name", "n_rows", "max_key", "n_new_version", "n_current")
 
 
-def transactions_with_dimensions(warehouse: Warehouse) -> DataFrame:
-    """Every stored transaction with what its four keys reach in the stored dimensions."""
+def read_back_transactions(warehouse: Warehouse, *patient_columns: str) -> DataFrame:
+    """Every stored transaction with what its four keys reach in the stored dimensions, or null.
+
+    That is the struct `patient` with the given columns, `provider_id`, `procedure_code`, `procedure_description`,
+    `service_date` and `day_of_week`.
+    """
     names = ("fact_transactions", "dim_patients", "dim_providers", "dim_procedures", "dim_date")
-    fact, patients, providers, procedures, days = in_parallel(
-        warehouse.spark, *[warehouse.table(name).read for name in names]
-    )
-    patients = patients.select(
-        "patient_sk", F.col("version").alias("patient_version"), F.col("address").alias("patient_address")
-    )
-    days = days.select(
-        F.col("date_sk").alias("service_date_sk"), F.col("date").alias("service_date"), "day_of_week"
-    )
-    return (
+    fact, patients, providers, procedures, days = warehouse.read(*names)
+    patients = patients.select("patient_sk", F.struct(*patient_columns).alias("patient"))
+    days = days.select("date_sk", "date", "day_of_week").toDF("service_date_sk", "service_date", "day_of_week")
+    described = (
         fact.drop("service_date")
         .join(providers, "provider_sk", "left")
         .join(procedures, "procedure_sk", "left")
         .join(days, "service_date_sk", "left")
-        .join(patients, "patient_sk", "left")
-        .select(
-            "source",
-            "transaction_id",
-            "patient_sk",
-            "amount",
-            "patient_version",
-            "patient_address",
-            "provider_id",
-            "procedure_description",
-            "service_date",
-            "day_of_week",
-        )
+    )
+    return salted_lookup(described, patients, ["patient_sk"], ["transaction_id"], find_hot_keys(fact, ["patient_sk"]))
+
+
+def transactions_with_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Every stored transaction with its patient's version and address, its provider, procedure and day."""
+    return read_back_transactions(warehouse, "version", "address").select(
+        "source",
+        "transaction_id",
+        "patient_sk",
+        "amount",
+        F.col("patient.version").alias("patient_version"),
+        F.col("patient.address").alias("patient_address"),
+        "provider_id",
+        "procedure_description",
+        "service_date",
+        "day_of_week",
     )
 
 
