@@ -10,15 +10,18 @@ import pytest
 from tests.rough_extract import rough_tables
 from tests.support import frame, rows_of, write_extract
 from wardledger import schemas
+from wardledger.functions.text import fold
 from wardledger.operators import star
 from wardledger.operators.quality import check_foreign_keys
-from wardledger.plans import EXTRACT_DATE, incremental
+from wardledger.plans import EXTRACT_DATE, audits, incremental
+from wardledger.plans.history import merge_patient_history
 from wardledger.plans.incremental.facts import apply_changes
+from wardledger.plans.warehouse import jobs
 from wardledger.plans.warehouse.load import RowCountError, load_warehouse, sources_in
 from wardledger.plans.warehouse.model import FOREIGN_KEYS, STAR_TABLES, Warehouse
 from wardledger.plans.warehouse.reports import facts_per_patient_version
-from wardledger.sources.extracts import hospitals_in
-from wardledger.sources.tables import Table
+from wardledger.sources.extracts import hospitals_in, read_transactions
+from wardledger.sources.tables import Table, publish_together, read_together
 
 
 def contents(warehouse):
@@ -82,20 +85,20 @@ def test_a_fact_that_gained_rows_is_not_published(spark, sources, tmp_path, monk
 
 def test_an_extract_without_its_key_column_stops_the_load(spark, sources, tmp_path):
     misdescribed = [replace(hospital, patient_columns={}) for hospital in sources.hospitals]
-    with pytest.raises(ValueError, match="patients_b.parquet has no column patient_id"):
+    with pytest.raises(ValueError, match="the patients of hospital_b have no column patient_id"):
         load_warehouse(spark, replace(sources, hospitals=misdescribed), str(tmp_path), EXTRACT_DATE)
     assert list(tmp_path.iterdir()) == []
 
 
 def test_facts_reach_the_current_version_or_all_of_them(spark):
     versions = [{"unified_patient_id": "h_P1", "version": n, "patient_sk": n, "is_current": n == 2} for n in (1, 2)]
-    history = frame(spark, schemas.PATIENT_HISTORY, versions)
+    stored = frame(spark, schemas.PATIENT_HISTORY, versions)
     charge = frame(spark, "source string, patient_id string", [("h", "p1")])
-    assert rows_of(star.add_patient_sk(charge, star.current_patient_keys(history)), "patient_sk") == [(2,)]
-    assert rows_of(star.add_patient_sk(charge, star.all_patient_keys(history)), "patient_sk") == [(1,), (2,)]
+    assert rows_of(star.add_patient_sk(charge, star.current_patient_keys(stored)), "patient_sk") == [(2,)]
+    assert rows_of(star.add_patient_sk(charge, star.all_patient_keys(stored)), "patient_sk") == [(1,), (2,)]
 
 
-def test_a_change_extends_the_dimensions_and_rewrites_only_its_days(spark, loaded):
+def test_a_change_extends_the_dimensions_and_writes_only_its_row(spark, loaded):
     fact = loaded.table("fact_transactions")
     before, files_before = contents(loaded), set(fact.read().inputFiles())
     old_day, new_day = date(2024, 2, 1), date(2030, 1, 1)
@@ -109,8 +112,8 @@ def test_a_change_extends_the_dimensions_and_rewrites_only_its_days(spark, loade
     assert added == dict.fromkeys(STAR_TABLES, 0) | {"dim_procedures": 1, "dim_date": 1}
     assert [name for name in STAR_TABLES if not set(before[name]) <= set(after[name])] == ["fact_transactions"]
     assert ("777", len(after["dim_procedures"]), "new scan") in after["dim_procedures"]
-    rewritten = {Path(file).parent.name for file in set(fact.read().inputFiles()) - files_before}
-    assert rewritten == {f"service_date={day}" for day in (old_day, new_day)}
+    written = spark.read.parquet(*set(fact.read().inputFiles()) - files_before)
+    assert rows_of(written, "transaction_id") == [(transaction_id,)]
 
     tables = {name: loaded.table(name).read() for name in STAR_TABLES}
     tables["fact_transactions"] = fact.read().where(f"service_date = '{new_day}'")
@@ -138,3 +141,67 @@ def test_only_a_missing_history_counts_as_empty(spark, tmp_path):
 def test_incremental_jobs_can_be_run_again(spark, rough_extract, tmp_path, job):
     first = rows_of(job(spark, rough_extract, str(tmp_path)))
     assert rows_of(job(spark, rough_extract, str(tmp_path))) == first
+
+
+def test_a_crash_between_two_tables_of_a_release_publishes_neither(spark, tmp_path, monkeypatch):
+    tables = [Table(spark, str(tmp_path / name)).replace(spark.range(1)) for name in "abc"]
+    commit = Table._commit
+    for failing in tables:
+
+        def commit_and_crash(table, version, failing=failing):
+            commit(table, version)
+            if table is failing:
+                raise OSError("machine lost")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
+            patch.setattr(Table, "_commit", commit_and_crash)
+            publish_together([table.stage(spark.range(2)) for table in tables])
+        assert [rows.count() for rows in read_together(tables)] == [1, 1, 1]
+    publish_together([table.stage(spark.range(3)) for table in tables])
+    assert [rows.count() for rows in read_together(tables)] == [3, 3, 3]
+
+
+def test_single_facts_take_their_keys_from_the_stored_history(spark, rough_extract, tmp_path):
+    location = str(tmp_path)
+    versions = merge_patient_history(spark, rough_extract, location)
+    reached = versions.select("patient_sk", "is_current", fold("unified_patient_id").alias("reached"))
+    charges = jobs.load_fact_transactions(spark, rough_extract, location).join(
+        read_transactions(spark, rough_extract), ["source", "transaction_id"]
+    )
+    for fact in (charges, jobs.load_fact_claims(spark, rough_extract, location)):
+        linked = rows_of(fact.join(reached, "patient_sk").select(fold("unified_patient_id"), "reached", "is_current"))
+        assert len(linked) == fact.dropna(subset="patient_sk").count() > 0
+        assert all(own == found and is_current for own, found, is_current in linked)
+
+
+def test_dimensions_keep_their_keys_under_a_stored_fact_and_the_audit_sees_what_changed(spark, tmp_path):
+    def charge(number, provider, amount):
+        values = {"provider_id": provider, "procedure_code": 9 - number, "service_date": date(2024, 1, 9 - number)}
+        return {"transaction_id": f"T{number}", "amount": amount, **values}
+
+    earlier = write_extract(tmp_path / "1", transactions_a=[charge(1, "M", 1.0), charge(2, "N", 2.0)])
+    later = write_extract(tmp_path / "2", transactions_a=[charge(2, "N", 2.5), charge(3, "A", 3.0)])
+    location = str(tmp_path / "warehouse")
+    jobs.load_fact_transactions(spark, earlier, location)
+    assert rows_of(jobs.load_dim_providers(spark, later, location)) == [(1, "M"), (2, "N"), (3, "A")]
+    jobs.load_dim_procedures(spark, later, location)
+    jobs.load_dim_date(spark, later, location)
+    assert rows_of(audits.reconcile_warehouse(spark, later, location).drop("source")) == [
+        ("T1", "surplus", 1.0, None),
+        ("T2", "amount", 2.0, 2.5),
+        ("T3", "missing", None, 3.0),
+    ]
+
+
+@pytest.mark.parametrize("days", [(10, 5), (5, 10)])
+def test_a_stale_update_never_overwrites_a_newer_row(spark, tmp_path, days):
+    def copy(transaction_id, day):
+        return {"transaction_id": transaction_id, "modified_date": date(2025, 1, day), "paid_amount": float(day)}
+
+    location = str(tmp_path / "warehouse")
+    extract = write_extract(tmp_path / "extract", transactions_a=[copy("old", 1), copy("recent", 20)])
+    jobs.load_fact_transactions(spark, extract, location)
+    for n, day in enumerate(days):
+        feed = [{**copy(name, day), "source": "hospital_a", "update_id": n} for name in ("old", "recent", "new")]
+        fact = incremental.update_warehouse(spark, write_extract(tmp_path / str(n), transaction_updates=feed), location)
+    assert rows_of(fact, "transaction_id", "paid_amount") == [("new", 10.0), ("old", 10.0), ("recent", 20.0)]

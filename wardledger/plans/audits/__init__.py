@@ -9,6 +9,7 @@ from wardledger.plans.audits.jobs import (
     profile_transaction_columns,
     provider_billing_anomalies,
     reconcile_claims,
+    reconcile_warehouse,
     row_count_audit,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "profile_transaction_columns",
     "provider_billing_anomalies",
     "reconcile_claims",
+    "reconcile_warehouse",
     "row_count_audit",
 ]

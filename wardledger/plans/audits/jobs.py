@@ -10,6 +10,10 @@ from wardledger.operators.joins import stack
 from wardledger.operators.quality import profile_columns, row_counts
 from wardledger.plans import EXTRACT_DATE
 from wardledger.plans.audits import charges, completeness, providers, reconciliation
+from wardledger.plans.incremental.transactions import as_baseline, current_transactions
+from wardledger.plans.warehouse import load_fact_transactions
+from wardledger.plans.warehouse.model import Warehouse
+from wardledger.plans.warehouse.reports import read_back_transactions
 from wardledger.sources.claim_files import judge_files
 from wardledger.sources.extracts import hospitals_in, read_extract, read_patients, read_transactions
 
@@ -17,7 +21,8 @@ from wardledger.sources.extracts import hospitals_in, read_extract, read_patient
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each source, accepted claims file and union, and the patient ids that repeat."""
     claim_files = judge_files(read_extract(spark, data_dir, "claim_lines"))
-    return row_counts(read_patients(spark, data_dir), read_transactions(spark, data_dir), claim_files, HOSPITALS)
+    transaction_counts = read_transactions(spark, data_dir).groupBy("source").count()
+    return row_counts(read_patients(spark, data_dir), transaction_counts, claim_files, HOSPITALS)
 
 
 def profile_transaction_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +47,20 @@ def reconcile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.claims_against_charges(claims, read_transactions(spark, data_dir))
 
 
+def reconcile_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """List every charge that the stored star lacks, has too many, or reads back otherwise than its source now has it.
+
+    The sources are the extract with the update feed applied. A warehouse without the fact is loaded first; the
+    audit itself changes no table.
+    """
+    warehouse = Warehouse(spark, location)
+    if not warehouse.table("fact_transactions").exists():
+        load_fact_transactions(spark, data_dir, warehouse.location)
+    baseline = as_baseline(read_transactions(spark, data_dir))
+    current = current_transactions(baseline, read_extract(spark, data_dir, "transaction_updates"))
+    return reconciliation.star_against_sources(read_back_transactions(warehouse, "unified_patient_id"), current)
+
+
 def encounter_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find visits never billed, charges without a visit, and charges filed under another patient."""
     encounters = read_extract(spark, data_dir, "encounters")

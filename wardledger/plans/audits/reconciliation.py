@@ -1,12 +1,16 @@
-"""Checking the charges against the claims and the visits. Charges are totalled before any join."""
+"""Checking the charges against the claims, the visits and the stored star. Every join is one to one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardledger.functions.identity import patient_key
 from wardledger.functions.money import billed_cents, cents
 from wardledger.functions.text import fold
 from wardledger.operators.dedup import keep_last
 
+# What the star holds of a charge, besides its patient.
+_STORED_FIELDS = "provider_id procedure_code service_date amount amount_type paid_amount claim_id payor_id visit_type"
+
 
 def claims_against_charges(claims: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per claim id on either side, the last reported amount, the charges billed under it and the `outcome`.
@@ -66,3 +70,29 @@ def visits_against_charges(encounters: DataFrame, transactions: DataFrame) -> Da
         .where(F.isnotnull("issue"))
         .fillna(0, ["n_charges", "billed_cents"])
     )
+
+
+def star_against_sources(read_back: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One row per charge and `finding`: `missing` from the star, `surplus` in it, or the name of a differing field.
+
+    The star's side is what its keys reach, so it does not matter how they are numbered. Null equals only null.
+    """
+    charge, fields = ["source", "transaction_id"], _STORED_FIELDS.split()
+    stored_patient = fold("patient.unified_patient_id").alias("patient_key")
+    stored = read_back.select(*charge, F.struct(stored_patient, *fields).alias("stored"))
+    coded = transactions.withColumn("procedure_code", F.col("procedure_code").cast("string"))
+    present = coded.select(*charge, F.struct(patient_key(), *fields).alias("present"))
+    differing = [
+        F.when(~F.col("stored")[name].eqNullSafe(F.col("present")[name]), name) for name in ("patient_key", *fields)
+    ]
+    findings = (
+        F.when(F.isnull("stored"), F.lit(["missing"]))
+        .when(F.isnull("present"), F.lit(["surplus"]))
+        .otherwise(F.array_compact(F.array(*differing)))
+    )
+    return stored.join(present, charge, "full").select(
+        *charge,
+        F.explode(findings).alias("finding"),
+        F.col("stored.amount").alias("stored_amount"),
+        F.col("present.amount").alias("source_amount"),
+    )
