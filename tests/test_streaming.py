@@ -1,17 +1,23 @@
 """Streams give the same result however their input is delivered and wherever they crash."""
 
+import os
+import time
 from datetime import UTC, date, datetime
 from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, frame, rows_of
 from wardledger import schemas, streaming
 from wardledger.definitions import SqlDefinitions
 from wardledger.plans.warehouse.model import Warehouse
+from wardledger.scratch import materialize
 from wardledger.sources.tables import Table
-from wardledger.streaming import feeds, patients
+from wardledger.streaming import claims, feeds, patients, transactions
 
 
 @pytest.mark.parametrize(
@@ -25,14 +31,13 @@ from wardledger.streaming import feeds, patients
     ],
 )
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract, monkeypatch, name, crash_after):
-    append, replay_files, crashes = Table.append, feeds.replay_files, []
+    append, replay_files, crashes = Table._add, feeds.replay_files, []
 
-    def append_and_crash_once(table, rows, batch_id=None):
-        append(table, rows, batch_id)
+    def append_and_crash_once(table, rows, batch_id, keys):
+        append(table, rows, batch_id, keys)
         if str(table).endswith(crash_after) and batch_id == 1 and not crashes:
             crashes.append(batch_id)
             raise OSError("machine lost")
-        return table
 
     def replay_with_restarts(folder, writers, start, deliveries=feeds.DELIVERIES):
         def start_until_done(*folders):
@@ -45,7 +50,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, rough_extract,
 
         replay_files(folder, writers, start_until_done, deliveries)
 
-    monkeypatch.setattr(Table, "append", append_and_crash_once)
+    monkeypatch.setattr(Table, "_add", append_and_crash_once)
     monkeypatch.setattr(feeds, "replay_files", replay_with_restarts)
     assert_matches_sql(getattr(streaming, name)(spark, rough_extract), SqlDefinitions().statement(name), rough_extract)
     assert crashes
@@ -85,3 +90,57 @@ def test_late_updates_split_and_undo_versions_without_moving_keys(spark, tmp_pat
     assert deliver(1, on(9), "new") == [(1, 7, "old", False), (2, 8, "new", True)]
     assert deliver(2, on(5), "between") == [(1, 7, "old", False), (2, 9, "between", False), (3, 8, "new", True)]
     assert deliver(3, on(5, 23), "OLD") == [(1, 7, "old", False), (2, 8, "new", True)]
+
+
+def test_files_dated_long_ago_and_hidden_names_are_loaded_once(spark, tmp_path):
+    warehouse, a_year_ago = Warehouse(spark), time.time() - 365 * 86_400
+    texts, tables = tmp_path / "claims", tmp_path / "charges"
+    texts.mkdir()
+    tables.mkdir()
+
+    def deliver(name):
+        (texts / f"{name}.csv").write_text(f"PatientID\n{name}\n")
+        pq.write_table(pa.table({"dept_id": [name]}), tables / f"{name}.parquet")
+
+    def catch_up():
+        claims.start_claims_intake(str(texts), warehouse).awaitTermination()
+        charges = feeds.watch_folder(spark, str(tables), schemas.LANDED_TRANSACTIONS)
+        transactions.start_daily_revenue(charges, warehouse).awaitTermination()
+
+    deliver("fresh")
+    catch_up()
+    deliver("old")
+    for path in tmp_path.glob("*/old.*"):
+        os.utime(path, (a_year_ago, a_year_ago))
+    (texts / "_x.csv").write_text("PatientID\n_x\n")
+    catch_up()
+    (texts / ".x.csv").write_text("PatientID\n.x\n")
+    catch_up()
+    assert rows_of(warehouse.table("claim_records").read(), "patient_id") == [(".x",), ("_x",), ("fresh",), ("old",)]
+    revenue = transactions.daily_revenue(warehouse).read()
+    assert rows_of(revenue, "dept_id", "n_transactions") == [("fresh", 1), ("old", 1)]
+
+
+def test_compacting_a_streams_table_moves_no_total(spark, rough_extract, tmp_path):
+    before = rows_of(streaming.stream_daily_revenue(spark, rough_extract, str(tmp_path)))
+    assert rows_of(Warehouse(spark, str(tmp_path)).table("daily_revenue").compact().read()) == before
+
+
+def test_a_hot_account_is_spread_over_the_tasks_of_a_batch(spark, tmp_path, like_a_cluster):
+    account = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).cast("string")
+    updates = spark.range(30_000).withColumns({"update_id": F.col("id"), "source": F.lit("h"), "patient_id": account})
+    updates.write.parquet(str(tmp_path / "inbox"))
+    keys = frame(spark, "patient_key string, patient_sk long", [("h_0", 1)])
+    descriptions = frame(spark, "procedure_code string, procedure_description string", [("1", "Scan")])
+    warehouse, feed = Warehouse(spark), feeds.watch_folder(spark, str(tmp_path / "inbox"), schemas.TRANSACTION_UPDATES)
+    written = []
+
+    def materialize_and_note(rows):
+        stored = materialize(rows)
+        written.append([count for _, count in stored.groupBy("_metadata.file_path").count().collect()])
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transactions, "materialize", materialize_and_note)
+        transactions.start_transaction_routing(feed, keys, descriptions, warehouse).awaitTermination()
+    assert sum(written[-1]) == 30_000 and max(written[-1]) < 3_000

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wardledger.files import StoragePath
 from wardledger.functions.dates import parse_date
 from wardledger.functions.identity import FILE_MARKERS, patient_key, source_of_file
-from wardledger.operators.joins import lookup, stack
+from wardledger.operators.joins import lookup, salted_lookup, stack
 from wardledger.plans.warehouse.model import Warehouse
 from wardledger.scratch import materialize_and_measure
 from wardledger.session import in_parallel
 from wardledger.sources.claim_files import ClaimFiles
 from wardledger.sources.tables import Layout, Table
-from wardledger.sources.text_folders import locate
+from wardledger.sources.text_folders import hidden_names, locate, pieces_folder
+from wardledger.streaming.feeds import ANY_FILE_AGE
 from wardledger.streaming.sinks import start_batches
 
 CLAIM_RECORDS = "claim_records"
@@ -38,15 +40,27 @@ def start_claims_intake(
     warehouse: Warehouse,
     every: str | None = None,
     markers: Mapping[str, str] = FILE_MARKERS,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> StreamingQuery:
     """Append the records of each good file that lands in `folder` to `claim_records`, exactly once.
 
     The stream carries only file names; each batch then reads its files by their own headers. What became
     of every file is kept in `claim_file_log`, which also stops a file in pieces from being loaded twice.
+
+    Spark does not see a name that begins with `_` or `.`. Such files are looked for at every start and after
+    every batch, and announced by a note in a second watched folder.
     """
     spark = warehouse.spark
     records, file_log = warehouse.table(CLAIM_RECORDS), warehouse.table(CLAIM_FILE_LOG)
+    root, notes = StoragePath(spark, folder), StoragePath(spark, warehouse.checkpoint("hidden_claim_files"))
+
+    def announce_hidden_files() -> None:
+        notes.make_folder()
+        for name in hidden_names(root):
+            note, draft = pieces_folder(notes, name) / "piece=0/note", notes / f"_draft-{uuid4().hex}"
+            if not note.exists():
+                draft.create_text(name)
+                draft.move_to(note)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.join(file_log.read(), "file_name", "left_anti") if file_log.exists() else batch
@@ -55,19 +69,25 @@ def start_claims_intake(
         files.log_report()
         records.append(files.records(), batch_id)
         file_log.append(files.report(), batch_id)
+        announce_hidden_files()
 
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    listing = reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-    name, _ = locate(F.col("_metadata.file_path"), StoragePath(spark, folder))
-    arrivals = listing.select(name.alias("file_name"))
+    announce_hidden_files()
+    arrivals = _arriving_names(root).union(_arriving_names(notes))
     return start_batches(arrivals, warehouse.checkpoint(CLAIM_RECORDS), store_batch, every)
 
 
+def _arriving_names(folder: StoragePath) -> DataFrame:
+    reader = folder.spark.readStream.format("binaryFile").schema(_FILE_LISTING).options(**ANY_FILE_AGE)
+    listing = reader.load(str(folder), recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+    return listing.select(locate(F.col("_metadata.file_path"), folder)[0].alias("file_name"))
+
+
 def describe_loaded_files(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Per file of claim records: its rows, distinct claims, readable service dates and registered patients."""
     registered = patients.select(patient_key(), F.lit(True).alias("known")).distinct()
+    keyed = records.select("*", patient_key())
     return (
-        lookup(records.select("*", patient_key()), registered, ["patient_key"])
+        salted_lookup(keyed, registered, ["patient_key"], row_id=["file_name", "claim_id", "service_date"])
         .groupBy("file_name", "source")
         .agg(
             F.count("*").alias("n_rows"),
@@ -85,7 +105,8 @@ def start_claim_matching(
 
     Either side may come first and by any margin, so a stream-to-stream join could never drop its state, and
     would keep all claims of one visit in one task. Instead both sides wait in tables partitioned by month.
-    A batch is joined only with the months it can match, and adaptive execution splits a hot visit.
+    A batch is joined only with its own visits in the months it can match, and adaptive execution
+    splits a hot visit.
     """
     reports = claims.select(
         source_of_file().alias("source"), "encounter_id", "claim_id", parse_date("claim_date").alias("claim_date")
@@ -106,7 +127,8 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
     def store_and_recall(table: Table, rows: DataFrame, month: str, wanted_months: set[int]) -> DataFrame:
         stored = table.append(rows, batch_id).read()
-        return stored.where((F.col("batch_id") < batch_id) & _month_number(month).isin(wanted_months))
+        in_reach = stored.where((F.col("batch_id") < batch_id) & _month_number(month).isin(wanted_months))
+        return lookup(in_reach, batch.select(*_VISIT).distinct(), _VISIT, "left_semi")
 
     seen_claims = warehouse.table("seen_claims", Layout("claim_date", grain="month"))
     seen_visits = warehouse.table("seen_visits", Layout("encounter_date", grain="month"))

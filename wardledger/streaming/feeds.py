@@ -16,12 +16,14 @@ from wardledger.session import in_parallel
 
 DELIVERIES = 2
 MAX_BATCH_BYTES = 16 * 2**30
+# By default Spark ignores a file dated a week before the newest, as one that was moved or synced in can be.
+ANY_FILE_AGE = {"maxFileAge": "36500000d"}
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows of Parquet files as they arrive in a folder, in batches of bounded size, with NaN as null."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
-    return nans_to_null(reader.parquet(folder))
+    return nans_to_null(reader.options(**ANY_FILE_AGE).parquet(folder))
 
 
 def replay_folder(warehouse: Warehouse, name: str) -> StoragePath:
@@ -57,7 +59,7 @@ def _fill_outbox(feed: StoragePath, write: Callable[[str], None]) -> list[str]:
     if not outbox.exists():
         write(str(draft))
         draft.move_to(outbox)
-    return [name for name in outbox.names() if not name.startswith("_")]
+    return [name for name in outbox.names() if name != "_SUCCESS"]
 
 
 def replay_tables(

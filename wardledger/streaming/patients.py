@@ -1,6 +1,6 @@
 """Keeping the patient history current from the stream of patient updates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,18 @@ from wardledger.operators.joins import lookup
 from wardledger.operators.ordering import number_rows
 from wardledger.plans.history.updates import last_update_per_day, versions_from_updates
 from wardledger.plans.warehouse.model import Warehouse
-from wardledger.scratch import materialize
+from wardledger.scratch import materialize, materialize_and_measure
 from wardledger.session import in_parallel
 from wardledger.sources.keyed_tables import KeyedTable
+from wardledger.sources.tables import Layout
 from wardledger.streaming.sinks import start_batches
 
 UPDATE_LOG = "patient_update_log"
+STARTING_HISTORY = "starting_patient_history"
+KEY_RESERVATIONS = "patient_key_reservations"
+# A batch with more patients than this touches about every part of a table, so naming them would skip nothing.
+_MAX_NAMED_PATIENTS = 2_000
+_BY_PATIENT = Layout(cluster_by=("key_hash",))
 
 
 def live_patient_history(warehouse: Warehouse) -> KeyedTable:
@@ -23,6 +29,18 @@ def live_patient_history(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table("live_patient_history"), ["patient_key"])
 
 
+def _with_key_hash(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("key_hash", F.xxhash64("patient_key"))
+
+
+def _may_be_among(patients: DataFrame) -> Column:
+    """A condition on `key_hash` by which Parquet skips the parts of a sorted file that hold none of the patients."""
+    named = _with_key_hash(patients).limit(_MAX_NAMED_PATIENTS + 1).collect()
+    if not named or len(named) > _MAX_NAMED_PATIENTS:
+        return F.lit(bool(named))
+    return F.expr(f"key_hash IN ({', '.join(f'{row.key_hash}L' for row in named)})")
+
+
 def start_patient_history(
     updates: DataFrame, starting_history: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -32,26 +50,41 @@ def start_patient_history(
     each batch derives the versions of the patients it mentions again from the unchanging starting history
     and their logged days. A patient's day reserves its surrogate key when first logged and keeps it.
     """
-    base = PATIENT.keyed(prepare_history(starting_history))
-    history, update_log = live_patient_history(warehouse), warehouse.table(UPDATE_LOG)
+    history, reservations = live_patient_history(warehouse), warehouse.table(KEY_RESERVATIONS)
+    start, update_log = (warehouse.table(name, _BY_PATIENT) for name in (STARTING_HISTORY, UPDATE_LOG))
+    if not start.exists():
+        start.replace(_with_key_hash(PATIENT.keyed(prepare_history(starting_history))).repartitionByRange("key_hash"))
+    base = start.read()
     last_base_key = highest_key(base, "patient_sk")
 
     def store(versions: DataFrame, batch_id: int | None = None) -> None:
         history.put(PATIENT.keyed(versions.select(*schemas.PATIENT_HISTORY.names)), batch_id)
 
-    def log_with_keys(days: DataFrame, batch_id: int) -> DataFrame:
-        last_key = max(last_base_key, highest_key(update_log.read(), "patient_sk") if update_log.exists() else 0)
-        numbered = number_rows(days, ["effective_date", "patient_key"], "patient_sk", after=last_key)
-        return update_log.append(numbered, batch_id).read()
+    def reserve_keys(n_keys: int, batch_id: int) -> int:
+        """The key after which this batch's follow; a repeated batch gets the same answer."""
+        used = last_base_key
+        if reservations.exists():
+            used = max(used, highest_key(reservations.read().where(F.col("batch_id") < batch_id), "last_key"))
+        reservation = warehouse.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
+        reservations.append(reservation.withColumn("last_key", F.lit(used + n_keys).cast("long")), batch_id)
+        return used
+
+    def log_with_keys(days: DataFrame, n_days: int, batch_id: int) -> DataFrame:
+        numbered = number_rows(days, ["effective_date", "patient_key"], "patient_sk", reserve_keys(n_days, batch_id))
+        return update_log.append(_with_key_hash(numbered), batch_id).read()
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(last_update_per_day(batch))
+        arrived, measured = materialize_and_measure(last_update_per_day(batch), n_days=F.count("*"))
+        patients = arrived.select("patient_key").distinct()
+        may_be_theirs = _may_be_among(patients)
 
         def of_these_patients(rows: DataFrame) -> DataFrame:
-            return lookup(rows, arrived.select("patient_key").distinct(), ["patient_key"], "left_semi")
+            return lookup(rows.where(may_be_theirs).drop("key_hash"), patients, ["patient_key"], "left_semi")
 
         logged, before = in_parallel(
-            warehouse.spark, lambda: log_with_keys(arrived, batch_id), lambda: materialize(of_these_patients(base))
+            warehouse.spark,
+            lambda: log_with_keys(arrived, measured.n_days, batch_id),
+            lambda: materialize(of_these_patients(base)),
         )
         days = last_update_per_day(of_these_patients(logged), patient_sk=F.min("patient_sk"))
         store(add_versions(before, materialize(versions_from_updates(before, days))), batch_id)

@@ -54,9 +54,11 @@ def start_transaction_routing(
     """
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off in a stateful stream, so hot accounts and codes are salted.
+        batch = materialize(batch)
         routed = materialize(
-            batch.transform(star.add_patient_sk, patient_keys)
-            .transform(star.describe_procedures, descriptions)
+            batch.transform(star.describe_procedures, descriptions, row_id=["update_id"])
+            .transform(star.add_patient_sk, patient_keys, row_id=["update_id"])
             .withColumn("route", F.when(breaks_a_rule(batch), "quarantine").otherwise("fact"))
         )
         appends = [
