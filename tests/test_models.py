@@ -1,5 +1,6 @@
 """Models are judged on held-out rows or planted truth. All people and charges built here are made up."""
 
+import math
 import random
 import string
 from collections import defaultdict
@@ -15,6 +16,7 @@ from tests.support import rows_of, sample_extract, write_extract
 from wardledger.functions.identity import ssn_digits
 from wardledger.functions.money import cents, days_to_payment
 from wardledger.plans import audits, identity, models
+from wardledger.plans.identity.learned import score_patient_pairs
 from wardledger.plans.models.charges import TRAINING_CUTOFF
 from wardledger.sources.extracts import read_patients, read_transactions
 
@@ -73,10 +75,17 @@ def test_segments_are_tight(spark, sample):
 def test_predictions_are_sound_on_rough_data_and_blind_to_outcomes(spark, rough_extract, tmp_path, job):
     tables = rough_tables()
     for row in tables["transactions_a"] + tables["transactions_b"]:
-        if min(row["service_date"] or date.min, row["paid_date"] or date.min) >= date(2024, 12, 1):
-            row.update(paid_amount=row["paid_amount"] and row["paid_amount"] * 3, modified_date=None)
-    predicted = [value for (value,) in rows_of(job(spark, rough_extract), PREDICTIONS[job])]
-    again = [value for (value,) in rows_of(job(spark, write_extract(tmp_path, **tables)), PREDICTIONS[job])]
+        if min(row["service_date"] or date.min, row["paid_date"] or date.min) < date(2024, 12, 1):
+            continue
+        paid = row["paid_amount"]
+        row.update(paid_amount=paid and paid * 3, modified_date=None)
+        if job is models.predict_denials and paid is not None and not math.isnan(paid):
+            row["paid_amount"] = 0.0 if paid else 50.0
+        if row["paid_date"] >= row["service_date"]:
+            row["paid_date"] += timedelta(days=9)
+    results = [job(spark, data_dir) for data_dir in (rough_extract, write_extract(tmp_path, **tables))]
+    assert rows_of(results[0].drop(PREDICTIONS[job])) != rows_of(results[1].drop(PREDICTIONS[job]))
+    predicted, again = ([value for (value,) in rows_of(result, PREDICTIONS[job])] for result in results)
     assert predicted and all(0 <= value < float("inf") for value in predicted)
     assert again == pytest.approx(predicted)
 
@@ -161,3 +170,29 @@ def test_learned_persons_hold_all_records_that_share_ssn_and_birth_date(spark, s
     assert max(map(len, groups.values())) > 2
     for left, right in (pair for group in groups.values() for pair in combinations(group, 2)):
         assert person_of[left] == person_of[right] <= left
+
+
+def test_every_pair_of_a_triple_is_scored_even_inside_a_placeholder_block(spark):
+    # All share an address. The first three share their last name too, and a third of the records are identical.
+    number = F.col("id")
+    patients = spark.range(100_000).select(
+        number.cast("string").alias("unified_patient_id"),
+        F.when(number < 3, "triple").when(number < 66_000, F.hex("id")).otherwise("unknown").alias("last_name"),
+        F.lit("no fixed address").alias("address"),
+        F.lit(None).cast("date").alias("dob"),
+        *[F.lit(None).cast("string").alias(name) for name in ("first_name", "ssn", "phone_number")],
+    )
+    pairs = rows_of(score_patient_pairs(patients), "left_id", "right_id")
+    assert pairs == [("0", "1"), ("0", "2"), ("1", "2"), *[("66000", str(n)) for n in range(66_001, 100_000)]]
+
+
+def test_the_forecast_draws_on_all_history(spark, tmp_path):
+    sundays = [date(2024, 12, 1) - timedelta(weeks=n) for n in range(1, 101)]
+    payments = [
+        {"transaction_id": str(n), "payor_id": "P", "paid_date": day, "paid_amount": 1.0 if n < 30 else 9.0}
+        for n, day in enumerate(sundays)
+    ]
+    data_dir = write_extract(tmp_path, transactions_a=payments)
+    for half_life_weeks, expected in ((13, 100.0), (1_000, 900.0)):
+        forecast = models.forecast_collections(spark, data_dir, horizon_days=2, half_life_weeks=half_life_weeks)
+        assert rows_of(forecast, "day", "forecast_cents") == [(date(2024, 12, 1), expected), (date(2024, 12, 2), 0.0)]

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.identity import phone_digits, ssn_digits
-from wardledger.functions.text import empty_to_null, fold
+from wardledger.functions.text import empty_to_null
+from wardledger.operators.cleaning import fold_columns
 from wardledger.operators.graphs import connected_components
-from wardledger.operators.joins import lookup
+from wardledger.operators.joins import lookup, stack
 from wardledger.operators.ordering import OrderedGroups
 from wardledger.scratch import materialize, materialize_and_measure
 
@@ -23,7 +24,10 @@ from wardledger.scratch import materialize, materialize_and_measure
 TYPO_EDITS = {"first_name": 2, "last_name": 2, "dob": 1, "ssn": 2, "phone_number": 1, "address": 3}
 AGREEMENTS = ("different", "close", "exact", "missing")
 DIFFERENT, CLOSE, EXACT, MISSING = range(len(AGREEMENTS))
+# A key that more records share than this says little about any two of them, and is made more selective.
+CROWDED_BLOCK = 50
 
+_NARROWING_FIELDS = ("dob", "last_name", "first_name", "ssn", "phone_number", "address")
 _FIRST_GUESS = np.array([0.1, 0.1, 0.8])
 _MAX_ITERATIONS = 500
 
@@ -65,9 +69,10 @@ def fit_match_model(patterns: np.ndarray, n_candidates: np.ndarray, n_random: np
 
 
 def _comparable(patients: DataFrame) -> DataFrame:
-    return patients.select(
+    texts = ("first_name", "last_name", "address")
+    return fold_columns(patients, texts).select(
         F.col("unified_patient_id").alias("id"),
-        *[empty_to_null(fold(name)).alias(name) for name in ("first_name", "last_name", "address")],
+        *[empty_to_null(F.col(name)).alias(name) for name in texts],
         F.col("dob").cast("string"),
         ssn_digits().alias("ssn"),
         phone_digits().alias("phone_number"),
@@ -75,32 +80,66 @@ def _comparable(patients: DataFrame) -> DataFrame:
 
 
 def _agreement(field: str) -> Column:
-    edits = F.levenshtein(F.col(field), F.col(f"previous.{field}"), TYPO_EDITS[field])
+    edits = F.levenshtein(F.col(f"record.{field}"), F.col(f"other.{field}"), TYPO_EDITS[field])
     return F.when(edits == 0, EXACT).when(edits > 0, CLOSE).when(edits < 0, DIFFERENT).otherwise(MISSING)
 
 
-def compared_pairs(records: DataFrame) -> DataFrame:
-    """Distinct pairs with their `pattern` of agreement; `is_random` marks those paired by lot.
+def _blocks(records: DataFrame) -> DataFrame:
+    """Each `record` with each of its blocks, none of which has over `CROWDED_BLOCK` records.
 
-    A record joins one block per blocking rule, so a pair is missed only if errors break every rule. Within
-    a block the records are sorted and chained, each to the one before. That reaches every record of any
-    block with linear work, where all pairs would not survive a shared address or a placeholder value.
+    A record joins one block per rule, so a pair is missed only if errors break every rule. The key of a crowded
+    block, such as a shelter's address or a placeholder, takes in as many further fields as it needs.
     """
     first, last = F.soundex("first_name"), F.soundex("last_name")
     rules = [("ssn",), ("phone_number",), ("address",), ("dob", first), ("dob", last), ("first_name", "last_name")]
-    blocks = F.array(F.lit("everyone"), *[F.concat(*rule) for rule in rules])
-    is_random = F.col("rule") == 0
-    entries = records.select("*", F.posexplode(blocks).alias("rule", "block")).where(F.isnotnull("block"))
-    order_by = [F.when(is_random, F.xxhash64("id")), "dob", "first_name", "last_name", "id"]
+    keys = [F.when(F.isnotnull(F.concat(*rule)), F.xxhash64(F.lit(number), *rule)) for number, rule in enumerate(rules)]
+    fields = [f"record.{name}" for name in _NARROWING_FIELDS]
+    narrower = [F.xxhash64("block", F.lit(n), *fields[:n]) for n in range(1, len(fields) + 1)]
+    is_small = F.col("count") <= CROWDED_BLOCK
+
+    entries = records.select("record", F.explode(F.array_compact(F.array(*keys))).alias("block"))
+    shared = materialize(lookup(entries, entries.groupBy("block").count().where("count > 1"), ["block"], "inner"))
+    narrowed = shared.where(~is_small).select(
+        "record", F.col("block").alias("crowded"), F.posexplode(F.array(*narrower)).alias("n_added", "narrow")
+    )
+    widest = (
+        lookup(narrowed, narrowed.groupBy("narrow").count().where(is_small), ["narrow"], "left_semi")
+        .groupBy("record", "crowded")
+        .agg(F.min_by("narrow", "n_added").alias("block"))
+    )
+    return shared.where(is_small).select("record", "block").union(widest.select("record", "block"))
+
+
+def _candidate_pairs(records: DataFrame) -> DataFrame:
+    """Every pair of `record` and `other` within a block.
+
+    Of a crowd of identical records only the first enters the blocks, and each of the rest is paired with that one.
+    """
+    records = records.withColumn("values", F.struct(*TYPO_EDITS))
+    copies = records.groupBy("values").agg(F.min("record").alias("other"), F.count("*").alias("n_copies"))
+    marked = lookup(records, materialize(copies.where(F.col("n_copies") > CROWDED_BLOCK)), ["values"], grouped=False)
+    is_copy = F.coalesce(F.col("id") != F.col("other.id"), F.lit(False))
+    within_blocks = (
+        _blocks(marked.where(~is_copy))
+        .groupBy("block")
+        .agg(F.collect_list("record").alias("members"))
+        .select("members", F.posexplode("members").alias("place", "record"))
+        .select("record", F.explode(F.slice("members", 1, F.col("place"))).alias("other"))
+    )
+    return within_blocks.union(marked.where(is_copy).select("record", "other"))
+
+
+def compared_pairs(records: DataFrame) -> DataFrame:
+    """Distinct pairs with their `pattern` of agreement; `is_random` marks those paired by lot."""
+    records = records.withColumns({"record": F.struct("id", *TYPO_EDITS), "is_random": F.lit(True)})
+    by_lot = OrderedGroups.of(records, ["is_random"], [F.xxhash64("id"), "id"]).with_previous("id", *TYPO_EDITS).rows()
+    by_lot = by_lot.select("is_random", "record", F.col("previous").alias("other")).dropna()
     return (
-        OrderedGroups.of(entries, ["rule", "block"], order_by)
-        .with_previous("id", *TYPO_EDITS)
-        .rows()
-        .where(F.isnotnull("previous"))
+        stack([by_lot, _candidate_pairs(records).withColumn("is_random", F.lit(False))])
         .select(
-            is_random.alias("is_random"),
-            F.least("id", "previous.id").alias("left_id"),
-            F.greatest("id", "previous.id").alias("right_id"),
+            "is_random",
+            F.least("record.id", "other.id").alias("left_id"),
+            F.greatest("record.id", "other.id").alias("right_id"),
             F.array(*map(_agreement, TYPO_EDITS)).alias("pattern"),
         )
         .distinct()
@@ -138,8 +177,7 @@ def score_patient_pairs(patients: DataFrame) -> DataFrame:
 def add_person_ids(scored: DataFrame, min_probability: float) -> DataFrame:
     """Give each pair of at least `min_probability` the smallest id that such pairs tie it to, as `person_id`.
 
-    Three records of one person are scored as two pairs. Their shared `person_id` stands for the third, so
-    all matches are reported without a row for every two records of a large group.
+    It also ties together records that share no block, and all copies in a crowd of identical records.
     """
     is_match = F.col("match_probability") >= min_probability
     members = materialize(connected_components(scored.where(is_match).select("left_id", "right_id").toDF("a", "b")))

@@ -36,9 +36,6 @@ WAIT_FEATURES = 2**10
 DENIAL_SHRINKAGE = 8.0
 WAIT_SHRINKAGE = 3.0
 
-# Longer waits are mistyped years rather than slow payors, and count as this long in training.
-LONGEST_PLAUSIBLE_WAIT = 365
-
 
 def _with_features(df: DataFrame, categories: Sequence[str], measures: Sequence[str], size: int) -> DataFrame:
     """Add the vector `features`. Categories count without regard to case or padding, and null is one too."""
@@ -81,7 +78,7 @@ def estimate_waits(transactions: DataFrame, cutoff: date) -> DataFrame:
     """
     featurize = partial(_with_features, categories=WAIT_CATEGORIES, measures=[], size=WAIT_FEATURES)
     charges = transactions.withColumn("actual_days", days_to_payment()).where(F.isnotnull("actual_days"))
-    log_wait = F.log1p(F.least("actual_days", F.lit(LONGEST_PLAUSIBLE_WAIT)))
+    log_wait = F.log1p("actual_days")
     examples, measured = materialize_and_measure(
         charges.where(F.col("service_date") < cutoff)
         .groupBy(*WAIT_CATEGORIES)

@@ -8,31 +8,33 @@ from pyspark.sql import functions as F
 from wardledger.functions.money import cents
 
 SERIES = ("source", "payor_id")
+# Weights are whole numbers, from this for the latest day down to 1.
+_FULL_WEIGHT = 2**20
 
 
-def weekday_medians(transactions: DataFrame, first_day: date, horizon_days: int, history_weeks: int) -> DataFrame:
+def weekday_medians(transactions: DataFrame, first_day: date, horizon_days: int, half_life_weeks: int) -> DataFrame:
     """Per hospital, payor and day from `first_day` on, the `forecast_cents` beside the `actual_cents`.
 
     Payors remit on fixed weekdays and single payments can be huge, so a day's forecast is the median of the
-    same weekday over the recent weeks in which the payor was active, days without payments counting as 0.
+    same weekday over all weeks since the payor's first payment. Days without payments count as 0, and a day's
+    weight in the median halves with every `half_life_weeks` of its age.
     """
-    day = F.col("day")
-    start, end = first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=horizon_days - 1)
-    # Older payments only show that a series exists, so they are all booked on the day before the history.
-    booked_on = F.greatest("paid_date", F.lit(start - timedelta(days=1))).alias("day")
+    day, end = F.col("day"), first_day + timedelta(days=horizon_days - 1)
     payments = (
         transactions.where(F.isnotnull("payor_id") & (F.col("paid_date") <= end))
-        .groupBy(*SERIES, booked_on)
+        .groupBy(*SERIES, F.col("paid_date").alias("day"))
         .agg(F.sum(cents("paid_amount")).alias("actual_cents"))
     )
     calendar = (
         payments.where(day < first_day)
         .groupBy(*SERIES)
-        .agg(F.greatest(F.min(day), F.lit(start)).alias("since"))
+        .agg(F.min(day).alias("since"))
         .select(*SERIES, F.explode(F.sequence("since", F.lit(end))).alias("day"))
     )
     same_weekday = Window.partitionBy(*SERIES, F.weekday(day))
-    typical = F.percentile(F.when(day < first_day, F.col("actual_cents")), 0.5).over(same_weekday)
+    half_lives = F.datediff(F.lit(first_day), day) / (7 * half_life_weeks)
+    weight = F.floor(_FULL_WEIGHT * F.pow(0.5, F.abs(half_lives))) + 1
+    typical = F.percentile(F.when(day < first_day, F.col("actual_cents")), 0.5, weight).over(same_weekday)
     return (
         calendar.join(payments, [*SERIES, "day"], "left")
         .fillna({"actual_cents": 0})

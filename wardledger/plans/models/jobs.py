@@ -38,7 +38,7 @@ def forecast_collections(
     data_dir: str,
     first_day: date = date(2024, 12, 1),
     horizon_days: int = 28,
-    history_weeks: int = 26,
+    half_life_weeks: int = 13,
 ) -> DataFrame:
     """Forecast daily collections per hospital and payor from `first_day` on, beside what really came in."""
-    return forecast.weekday_medians(read_transactions(spark, data_dir), first_day, horizon_days, history_weeks)
+    return forecast.weekday_medians(read_transactions(spark, data_dir), first_day, horizon_days, half_life_weeks)
