@@ -75,15 +75,18 @@ def audit_patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.find_faults(_prepared_history(spark, data_dir))
 
 
-def repair_patient_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def repair_patient_history(
+    spark: SparkSession, data_dir: str, location: str | None = None, reopen: bool = True
+) -> DataFrame:
     """Rewrite the validity of the versions in `dim_patients` so that the audit finds no more faults.
 
-    No row or surrogate key is added or lost, so the facts stay valid.
+    No row or surrogate key is added or lost, so the facts stay valid, and current values stay current. With
+    `reopen`, a patient who has no current version gets the last one back.
     """
     warehouse = Warehouse(spark, location)
     table = warehouse.table("dim_patients")
     history = warehouse.patient_history() if table.exists() else _prepared_history(spark, data_dir)
-    repaired = table.replace(upkeep.repair(history)).read()
+    repaired = table.replace(upkeep.repair(history, reopen)).read()
     return repaired.select("patient_sk", "unified_patient_id", "address", *_VALIDITY, "version")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.columns import tuple_of
 from wardledger.functions.dates import utc_midnight
 from wardledger.functions.text import fold
-from wardledger.operators.history import OPEN_END, PATIENT
+from wardledger.operators.history import OPEN_END, PATIENT, current_versions
 from wardledger.operators.joins import lookup, stack
 from wardledger.operators.ordering import OrderedGroups
 from wardledger.scratch import materialize
@@ -52,24 +52,38 @@ def find_faults(history: DataFrame) -> DataFrame:
     return faults.where(F.col("n") > 0)
 
 
-def repair(history: DataFrame) -> DataFrame:
+def repair(history: DataFrame, reopen: bool = True) -> DataFrame:
     """The same rows under the same surrogate keys, with none of the faults that `find_faults` knows.
 
-    The starts are trusted. Each version ends where the next begins, the last alone is open and current,
-    and they are numbered from 1.
+    The version that loads treat as current stays so, and comes last. The others are ordered by their starts, and
+    one without a start begins where the dates of its predecessors by `version` leave off. Each version then ends
+    where the next begins, and they are numbered from 1. A patient without a current version has the last one
+    opened again or, without `reopen`, left closed.
     """
-    started = PATIENT.keyed(history).withColumn(
-        "effective_date", F.coalesce("effective_date", utc_midnight(UNKNOWN_START))
+    open_end, start = utc_midnight(OPEN_END), F.col("effective_date")
+    latest_date = F.greatest(start, F.when(F.col("expiry_date") < open_end, F.col("expiry_date")))
+    dated = (
+        OrderedGroups.of(PATIENT.keyed(history), ["patient_key"], ["version", "patient_sk"])
+        .with_last_known("known_until", latest_date)
+        .rows()
+        .withColumn("effective_date", F.coalesce(start, "known_until", utc_midnight(UNKNOWN_START)))
     )
+    current = current_versions(history).select("patient_sk", F.lit(True).alias("stays_current"))
+    marked = materialize(dated.join(current.distinct(), "patient_sk", "left"))
+    is_last = F.isnull("next")
+    is_open = is_last & (F.isnotnull("stays_current") | F.lit(reopen))
+    end = F.when(is_last, F.col("expiry_date")).otherwise(F.col("next.effective_date"))
     return (
-        OrderedGroups.of(started, ["patient_key"], VERSION_ORDER)
+        OrderedGroups.of(marked, ["patient_key"], ["stays_current", "effective_date", "version", "patient_sk"])
+        .with_previous("effective_date")
         .with_next("effective_date")
         .with_running_sums(position=F.lit(1))
         .rows()
         .withColumns(
             {
-                "expiry_date": F.coalesce("next.effective_date", utc_midnight(OPEN_END)),
-                "is_current": F.isnull("next"),
+                "effective_date": F.greatest(start, "previous.effective_date"),
+                "expiry_date": F.when(is_open, open_end).otherwise(F.greatest(start, end)),
+                "is_current": is_open,
                 "version": F.col("position").cast("int"),
             }
         )
