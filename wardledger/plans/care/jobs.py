@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.plans.care import referrals, visits
+from wardledger.plans.care import referrals, revenue_cycle, visits
+from wardledger.plans.warehouse.model import Warehouse
 from wardledger.sources.extracts import read_extract, read_transactions
+from wardledger.sources.tables import Layout
 
 
 def readmissions(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
@@ -25,3 +27,14 @@ def patient_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_referral_rank(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
     """Rank providers by how central they are in the flow of patients from one provider to the next."""
     return referrals.referral_centrality(read_extract(spark, data_dir, "encounters"), within_days)
+
+
+def visit_revenue_cycle(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Replace `fact_visits`, which shows how far each visit has come from charge entry to payment.
+
+    It is partitioned by month, and undated visits have a folder of their own.
+    """
+    encounters, claims = (read_extract(spark, data_dir, table) for table in ("encounters", "claims"))
+    fact = revenue_cycle.visit_milestones(encounters, read_transactions(spark, data_dir), claims)
+    layout = Layout(partition_by="encounter_date", cluster_by=("source", "encounter_id"), grain="month")
+    return Warehouse(spark, location).table("fact_visits", layout).replace(fact).read().select(*fact.columns)
