@@ -46,9 +46,11 @@ def with_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null and empty texts have no tokens.
     """
     vocabulary = jobs.load_vocabulary()
-    encoded = bpe.encode(docs, vocabulary, bpe.compile_lexicon(docs, vocabulary))
-    round_trips = bpe.decoder(spark, vocabulary)(F.col("token_ids")) == text_or_empty()
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trips": round_trips})
+    trip = bpe.round_trip(spark, vocabulary, bpe.compile_lexicon(docs, vocabulary))
+    ids, decoded = F.col("token_ids.token_ids"), F.col("token_ids.decoded")
+    return docs.withColumn("token_ids", trip).withColumns(
+        {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trips": decoded == text_or_empty()}
+    )
 
 
 STAGES = [

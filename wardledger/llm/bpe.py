@@ -5,7 +5,7 @@ transducer that every executor maps into memory. Encoding walks the transducer a
 it lacks, so the ids are those of the `tokenizers` library whatever the lexicon holds.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardledger.llm.arrays import Ragged, offsets_of, portions
-from wardledger.llm.rows import text_or_empty, with_fields
+from wardledger.llm.rows import text_or_empty
 from wardledger.llm.tasks import PORTION_BYTES, per_row, prepare_workers, share_file
 from wardledger.llm.transducer import Transducer
 from wardledger.llm.vocabulary import Vocabulary
@@ -100,33 +100,30 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: Transducer) -> Data
     return docs.withColumn("token_ids", to_ids(_valid_text()))
 
 
-def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[Column], Column]:
-    """`decode` as a function of any column of id lists."""
-    shared = spark.sparkContext.broadcast(vocabulary)
-    return per_row(spark, lambda lists: decode_lists(lists, shared.value), "string")
-
-
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add or replace `decoded`, the text of `token_ids` with special tokens spelled out.
 
     Null and unknown ids are skipped, a null list gives an empty text, and a character of which the ids hold
     only a part becomes U+FFFD.
     """
-    return encoded.withColumn("decoded", decoder(encoded.sparkSession, vocabulary)(F.col("token_ids")))
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    to_text = per_row(encoded.sparkSession, lambda lists: decode_lists(lists, shared.value), "string")
+    return encoded.withColumn("decoded", to_text(F.col("token_ids")))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: Transducer) -> DataFrame:
-    """`encode` and `decode` in one step, adding or replacing `packed_ids` and `decoded`.
+def round_trip(spark: SparkSession, vocabulary: Vocabulary, lexicon: Transducer, packed: bool = False) -> Column:
+    """A struct of the `token_ids` that `encode` gives a row and what they are `decoded` to.
 
-    The ids are packed as little-endian 32-bit integers, the form that trainers read.
+    It takes one Python process per task, where `encode` followed by `decode` takes two. If `packed`, the ids are
+    little-endian 32-bit integers, the form that trainers read.
     """
-    spark = docs.sparkSession
     file_name, shared = _distribute(spark, lexicon), spark.sparkContext.broadcast(vocabulary)
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         lists = encode_texts(texts, shared.value, _mapped_lexicon(file_name))
         ids = Ragged.of_lists(lists)
-        packed = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
-        return pa.StructArray.from_arrays([packed, decode_lists(lists, shared.value)], ["packed_ids", "decoded"])
+        stored = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary() if packed else lists
+        return pa.StructArray.from_arrays([stored, decode_lists(lists, shared.value)], ["token_ids", "decoded"])
 
-    return with_fields(docs, per_row(spark, there_and_back, "struct<packed_ids:binary,decoded:string>")(_valid_text()))
+    id_type = "binary" if packed else "array<int>"
+    return per_row(spark, there_and_back, f"struct<token_ids:{id_type},decoded:string>")(_valid_text())

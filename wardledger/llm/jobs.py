@@ -15,7 +15,7 @@ from wardledger.llm.decontamination import mark_contamination
 from wardledger.llm.html_extraction import extract_main_text
 from wardledger.llm.quality_classifier import fit_quality_classifier, score_quality
 from wardledger.llm.quality_rules import apply_quality_rules, fit_likelihood_ratios, mark_trusted
-from wardledger.llm.rows import text_or_empty
+from wardledger.llm.rows import text_or_empty, with_fields
 from wardledger.llm.sharding import write_shards
 from wardledger.llm.simhash import near_duplicate_groups
 from wardledger.llm.substring_dedup import find_repeated_passages
@@ -117,10 +117,11 @@ def load_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs, vocabulary = _documents(spark, data_dir), load_vocabulary(tokenizer_dir)
-    return bpe.round_trip(docs, vocabulary, bpe.compile_lexicon(docs, vocabulary)).select(
+    trip = bpe.round_trip(spark, vocabulary, bpe.compile_lexicon(docs, vocabulary), packed=True)
+    return with_fields(docs, trip).select(
         "doc_id",
-        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -52,6 +52,12 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 8 * PORTION_BYTES)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would otherwise stay as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def per_row(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
     """A column function that gives `compute` whole texts or lists, about `PORTION_BYTES` of them per call.
 
@@ -60,6 +66,7 @@ def per_row(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], return
     prepare_workers(spark)
 
     def in_portions(column: pa.Array) -> pa.Array:
+        _release_memory()
         length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
         sizes = pc.fill_null(length(column), 0).to_numpy() + _BYTES_PER_ROW
         return pa.concat_arrays([compute(column[rows]) for rows in portions(sizes, PORTION_BYTES)])
@@ -80,9 +87,11 @@ def per_group(
     arrow_schema = to_arrow_schema(schema)
 
     def of_one(keys: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        _release_memory()
         return compute(keys[0].as_py(), rows).cast(arrow_schema)
 
     def of_two(keys: tuple[pa.Scalar, ...], rows: pa.Table, other_rows: pa.Table) -> pa.Table:
+        _release_memory()
         return compute(keys[0].as_py(), rows, other_rows).cast(arrow_schema)
 
     first, *others = [frame.groupBy(key) for frame in frames]

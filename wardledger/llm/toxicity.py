@@ -107,7 +107,7 @@ def _input_values(examples: list[np.ndarray], labels: list[int], prior_count: fl
     This is the log-count ratio of Wang and Manning (2012). It keeps the thousands of ordinary words in a toxic
     document from taking the blame for its few insults.
     """
-    counts = np.zeros((2, N_FEATURES), np.int32)
+    counts = np.zeros((2, N_FEATURES), np.min_scalar_type(len(examples)))
     for features, label in zip(examples, labels):
         counts[label, features] += 1
     seen = np.flatnonzero(counts[0] + counts[1] > 1)
