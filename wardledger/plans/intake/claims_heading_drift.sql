@@ -2,6 +2,7 @@
 WITH judged AS (
     SELECT *, sum(n_records) OVER (PARTITION BY source) AS all_records
     FROM claims_file_report
+    WHERE status <> 'ignored'
 ),
 usage AS (
     SELECT DISTINCT judged.*, coalesce(unnest(fields), '') AS heading
