@@ -114,12 +114,6 @@ def _stage_star(
     def stage(name: str, rows: DataFrame) -> None:
         staged[name] = warehouse.table(name).stage(rows)
 
-    def keep(name: str, dimension: DataFrame) -> tuple[str, DataFrame]:
-        # The facts join one small file rather than a stored table with a folder per day.
-        numbered = materialize(dimension)
-        stage(name, numbered)
-        return name, numbered
-
     def update_patients() -> tuple[DataFrame, DataFrame]:
         history = store_patient_history(warehouse, patients, as_of)
         on_stored("dim_patients")
@@ -133,11 +127,11 @@ def _stage_star(
         census, codes = Census(transactions), read_procedure_file(spark, sources.procedure_file)
         built = in_parallel(
             spark,
-            lambda: keep("dim_providers", star.provider_dimension(census.by("provider_id"))),
-            lambda: keep("dim_procedures", star.procedure_dimension(census.by("procedure_code"), codes)),
-            lambda: keep("dim_date", star.date_dimension(census.by(*star.TRANSACTION_DATES))),
+            lambda: materialize(star.provider_dimension(census.by("provider_id"))),
+            lambda: materialize(star.procedure_dimension(census.by("procedure_code"), codes)),
+            lambda: materialize(star.date_dimension(census.by(*star.TRANSACTION_DATES))),
         )
-        return census, dict(built)
+        return census, dict(zip(("dim_providers", "dim_procedures", "dim_date"), built))
 
     (dim_patients, patient_keys), (claims, claim_files), (census, dimensions) = in_parallel(
         spark, update_patients, read_claims, build_dimensions
@@ -155,11 +149,12 @@ def _stage_star(
     def claim_fact() -> DataFrame:
         return star.add_claim_keys(claims, patient_keys, dimensions["dim_date"])
 
-    of_transactions, of_claims, counts = in_parallel(
+    of_transactions, of_claims, counts, *_ = in_parallel(
         spark,
         partial(stage_and_check, "fact_transactions", transaction_fact),
         partial(stage_and_check, "fact_claims", claim_fact),
         lambda: row_counts(patients, census.by("source"), claim_files, list(markers)).collect(),
+        *[partial(stage, name, dimension) for name, dimension in dimensions.items()],
     )
     return LoadReport(counts, [*of_transactions, *of_claims])
 
