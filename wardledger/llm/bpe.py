@@ -20,6 +20,7 @@ from wardledger.llm.rows import text_or_empty
 from wardledger.llm.tasks import PORTION_BYTES, per_row, prepare_workers, share_file
 from wardledger.llm.transducer import Transducer
 from wardledger.llm.vocabulary import Vocabulary
+from wardledger.scratch import materialize
 
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD = 64
@@ -44,15 +45,20 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, n_words: int) -> DataFrame:
+    """The top rows by `count`. A histogram first rules out most, or every partition would send its own top."""
+    counts, least, n_above = materialize(counts), 0, 0
+    for n_bits, n_rows in sorted(counts.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        least, n_above = 2 ** (n_bits - 1), n_above + n_rows
+        if n_above >= n_words:
+            break
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n_words)
+
+
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = LEXICON_WORDS) -> Transducer:
     """The transducer of the `max_words` most frequent words that occur twice or more; ties go by their bytes."""
-    frequent = (
-        count_words(docs, vocabulary)
-        .where((F.col("count") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD))
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
-        .toArrow()["word"]
-    )
+    counts = count_words(docs, vocabulary).where((F.col("count") > 1) & (F.length("word") <= LONGEST_LEXICON_WORD))
+    frequent = _most_frequent(counts, max_words).toArrow()["word"]
     ids = vocabulary.merge(Ragged.of_bytes(frequent)).to_lists()
     return Transducer.compile(dict(zip(frequent.to_pylist(), ids.to_pylist())))
 
