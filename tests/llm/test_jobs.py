@@ -106,3 +106,12 @@ def test_each_stage_of_the_pipeline_catches_its_planted_case(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     assert records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], []))) == []
+
+
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.near_duplicates])
+def test_results_stay_the_same_when_shuffle_output_is_lost(spark, job):
+    result = job(spark, sample_extract("sf0.01"))
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
