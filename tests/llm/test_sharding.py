@@ -41,3 +41,15 @@ def test_the_order_is_mixed_and_follows_only_the_seed(spark):
 
 def test_texts_are_shuffled_once(spark):
     assert final_plan(shuffle_into_shards(documents(spark, ROWS), 4)).count("Exchange") == 1
+
+
+def test_a_much_repeated_row_reaches_all_shards_however_the_table_is_partitioned(spark):
+    def order(docs):
+        return rows_of(shuffle_into_shards(docs, 4, bucket_bytes=30_000), "shard", "slot", "doc_id")
+
+    docs = documents(spark, [*ROWS, *[(-1, "again")] * 1_000])
+    first = order(docs)
+    assert first == order(docs.repartition(7))
+    assert sorted(row[:2] for row in first) == [(shard, slot) for shard in range(4) for slot in range(750)]
+    repeats = Counter(shard for shard, _, doc_id in first if doc_id == -1)
+    assert repeats.total() == 1_000 and all(200 < repeats[shard] < 300 for shard in range(4))

@@ -84,3 +84,12 @@ def test_an_empty_table_stays_empty(spark):
 def test_three_steps_share_one_shuffle_of_the_texts(spark):
     plan = final_plan(repeated_passages(spark, sample_extract("sf0.001")))
     assert (plan.count("FileScan"), plan.count("ReusedExchange")) == (1, 2)
+
+
+def test_repeats_of_a_row_fare_alike_in_whichever_block(spark):
+    repeated = (50, f"{prose(1, 30)} {prose(50, 30)}")
+    rows = [(1, prose(1, 30)), *[repeated] * 300, (99, f"{prose(99, 30)} {prose(50, 30)}")]
+    found = records(find_repeated_passages(documents(spark, rows), block_bytes=20_000))
+    expected = by_brute_force(rows, 50)
+    assert ids_and_texts(found) == sorted(rows, key=repr)
+    assert all((row["removed_spans"], row["kept"]) == expected[row["doc_id"], row["text"]] for row in found)

@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 
 from wardledger.files import write_parquet
 from wardledger.llm.arrays import GOLDEN, mix, offsets_of
-from wardledger.llm.rows import remainder_hash, text_or_empty
+from wardledger.llm.lots import draw_lots
 from wardledger.llm.tasks import per_group
-from wardledger.scratch import measure
 
 BUCKET_BYTES = 32 << 20
 # One number per bucket is collected and broadcast. This many buckets of the default size hold 280 TB.
@@ -46,24 +45,19 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
     Row counts of shards are at most one apart, and with fewer rows than shards the last shards are empty. The
     order depends on the rows, the seed and `bucket_bytes`, and not on partitioning or on which tasks are retried.
     Every row stays, also with a null id or text. Copies of a text scatter like other rows, and so do texts with
-    one id; only rows equal in both share a bucket. `docs` is read three times and must always give the same rows.
+    one id. Rows equal in all columns share a bucket, unless they would fill an eighth of it. `docs` is read
+    several times and must always give the same rows.
     """
     if n_shards < 1:
         raise ValueError(f"there must be at least one shard, not {n_shards}")
     results = T.StructType.fromDDL("shard int, slot long")
     docs = docs.drop(*results.names)
-    n_bytes = measure(docs, n=F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_ROW)).n or 1
-    n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
+    lots = draw_lots(docs, bucket_bytes, _BYTES_PER_ROW, seed)
+    n_buckets = max(math.ceil(lots.n_bytes / bucket_bytes), n_shards)
     if n_buckets > MAX_BUCKETS:
         raise ValueError(f"this takes {n_buckets} buckets, over {MAX_BUCKETS}; raise bucket_bytes")
 
-    lot = F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text")
-    scattered = docs.select(
-        F.pmod(lot, n_buckets).cast("int").alias("bucket"),
-        lot.alias("lot"),
-        remainder_hash(docs).alias("tie"),
-        F.struct("*").alias("row"),
-    )
+    scattered = lots.rows.withColumn("bucket", F.pmod("lot", n_buckets).cast("int"))
     counted = scattered.groupBy("bucket").count().toArrow()
     sizes = np.zeros(n_buckets, np.int64)
     sizes[counted["bucket"].to_numpy()] = counted["count"].to_numpy()

@@ -31,11 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.llm.arrays import GOLDEN, Ragged, eight_bytes_at, mix, offsets_of, portions, ranges, run_starts
-from wardledger.llm.rows import text_or_empty
+from wardledger.llm.lots import draw_lots
 from wardledger.llm.suffix_arrays import longest_previous_factors
 from wardledger.llm.tasks import per_group
 from wardledger.llm.words import find_runs
-from wardledger.scratch import measure
 from wardledger.session import SHUFFLE_PARTITIONS
 
 MIN_LENGTH = 50
@@ -309,16 +308,16 @@ def find_repeated_passages(
 
     Every row stays. A null text is empty. Repeats within a document stay, and so do those between rows of
     equal id; a null id comes after all others. Input columns of the two names are replaced. A task holds
-    about `block_bytes` of text, or one document if that is longer. `docs` is read twice, and again after the
-    loss of an executor, so it must always give the same rows.
+    about `block_bytes` of text, or one document if that is longer. `docs` is read more than once, and again
+    after the loss of an executor, so it must always give the same rows.
     """
     if not 8 <= min_length <= 1000:
         raise ValueError(f"the shortest match is 8 to 1000 bytes, not {min_length}")
     results = T.StructType.fromDDL(_RESULTS)
     docs = docs.drop(*results.names)
     n_partitions = int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    n_bytes = measure(docs, n=F.sum(F.octet_length(text_or_empty()) + _BYTES_PER_ROW)).n or 1
-    n_blocks = max(math.ceil(n_bytes / block_bytes), min(n_partitions, n_bytes // _SMALLEST_BLOCK_BYTES))
+    lots = draw_lots(docs, block_bytes, _BYTES_PER_ROW)
+    n_blocks = max(1, math.ceil(lots.n_bytes / block_bytes), min(n_partitions, lots.n_bytes // _SMALLEST_BLOCK_BYTES))
     n_tasks = max(min(n_partitions, n_blocks), n_blocks // _BLOCKS_PER_TASK)
     steps = _Steps(min_length, n_blocks, crowded)
 
@@ -326,8 +325,7 @@ def find_repeated_passages(
         # The count is fixed because Spark would merge partitions by their size, which here understates their work.
         return rows.repartition(n_tasks, "to")
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
-    blocks = delivered(docs.select(block.alias("to"), F.struct("*").alias("row")))
+    blocks = delivered(lots.rows.select(F.pmod("lot", n_blocks).cast("int").alias("to"), "row"))
     counts = delivered(per_group([blocks], "to", steps.count_anchors, _PARCELS))
     answers = delivered(per_group([counts], "to", steps.judge_anchors, _PARCELS))
     pieces = delivered(per_group([blocks, answers], "to", steps.send_pieces, _PARCELS))
