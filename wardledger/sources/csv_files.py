@@ -1,24 +1,56 @@
 """Ordinary CSV: a header line, doubled quotes, and quoted fields that may span lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+from wardledger.operators.joins import lookup
+from wardledger.scratch import materialize, measure
+from wardledger.sources.csv_lines import join_continued_lines, without_byte_order_mark, without_final_carriage_return
+
+# Up to this size, one task reads a file faster than several could after a shuffle of its lines.
+LARGEST_WHOLE_FILE = 1 << 30
+
+_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# A null marker that never occurs keeps the two kinds of empty field apart.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\0"}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A file or a folder of files as unchanged text. An empty field is null, a quoted empty one empty text.
 
-    Spark matches the files of a folder by position, so one whose header differs is an error.
+    Spark matches the files of a folder by position, so one whose header differs is an error. Since a line
+    break may lie inside a field, each file is read by one task.
+    """
+    return spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **_READ_OPTIONS)
+
+
+def read_large_csv(spark: SparkSession, path: str, largest_whole_file: int = LARGEST_WHOLE_FILE) -> DataFrame:
+    """The rows of `read_csv`. If a file has more bytes than given, all tasks share the reading.
+
+    They then read plain lines, and those that belong to one record are joined again before it is parsed.
+    A Windows line ending inside a field becomes a line feed.
     """
-    # A null marker that never occurs keeps the two kinds of empty field apart.
-    return spark.read.csv(path, multiLine=True, nullValue="\0", enforceSchema=False, **_OPTIONS)
+    whole = read_csv(spark, path)
+    largest = measure(spark.read.format("binaryFile").load(path), n_bytes=F.max("length")).n_bytes or 0
+    if largest <= largest_whole_file:
+        return whole
+
+    def fields(record: Column) -> Column:
+        return F.from_csv(record, ", ".join(f"_{i} string" for i in range(len(whole.columns))), _READ_OPTIONS)
+
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+    records = join_continued_lines(without_final_carriage_return(lines)).where(F.col("line_text") != "")
+    headers = materialize(records.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header")))
+    if headers.select(fields(F.lower(without_byte_order_mark(F.col("header.line_text"))))).distinct().count() > 1:
+        raise ValueError(f"the files of {path} have different headers")
+    rows = lookup(records, headers.select("file_name", "header.line_no"), ["file_name", "line_no"], "left_anti")
+    return rows.select(F.inline(F.array(fields(F.col("line_text"))))).toDF(*whole.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of files that `read_csv` reads back unchanged."""
-    df.write.csv(path, **_OPTIONS)
+    df.write.csv(path, header=True, **_OPTIONS)

@@ -19,7 +19,7 @@ from wardledger.files import write_parquet
 from wardledger.operators.conform import between_days, conform, find_column, nans_to_null, unify
 from wardledger.scratch import scratch_path
 from wardledger.session import in_parallel
-from wardledger.sources.csv_files import read_csv
+from wardledger.sources.csv_files import LARGEST_WHOLE_FILE, read_large_csv
 
 log = logging.getLogger(__name__)
 
@@ -142,14 +142,17 @@ class DeclaredParquetHospital(ParquetHospital):
 class CsvHospital(Hospital):
     """Exports with a header line, such as `PatientID,FirstName,...`. Columns are found by their headings.
 
-    A file is read by one task, since addresses may span lines, so deliver large tables as folders of files.
+    A table is a file or a folder of files, and its addresses may span lines. A file of over `largest_whole_file`
+    bytes is split among the tasks, at the cost of a shuffle.
     """
 
     patients_path: str
     transactions_path: str
+    largest_whole_file: int = LARGEST_WHOLE_FILE
 
     def _read(self, spark: SparkSession, table: str) -> DataFrame:
-        return read_csv(spark, self.patients_path if table == "patients" else self.transactions_path)
+        path = self.patients_path if table == "patients" else self.transactions_path
+        return read_large_csv(spark, path, self.largest_whole_file)
 
 
 @dataclass(frozen=True, kw_only=True)
