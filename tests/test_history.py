@@ -72,6 +72,12 @@ def test_merge_closes_every_current_row_and_can_be_repeated(history, batch):
     assert rows_of(merge_history(merged, batch, date(2025, 2, 1), PAYOR)) == rows_of(merged)
 
 
+def test_merge_sees_a_value_that_moves_and_ignores_a_row_that_loses(spark, history):
+    rows = [("same", None, "acme", "new"), ("ABSENT", "dyne", "here", "new"), ("absent", "loses", "here", "new")]
+    merged = merge_history(history, frame(spark, BATCH, rows), TODAY.date(), PAYOR)
+    assert rows_of(merged.where("note = 'new'"), "payor_id", "version") == [("same", 2)]
+
+
 def test_older_layouts_get_defaults_and_utc_bounds(spark):
     schema = "id int, version string, effective_date date, expiry_date string"
     rows = [(1, "n/a", date(2020, 1, 1), "2025-01-01 00:00:00"), (2, "3", None, "2025-01-01T02:00:00+02:00")]

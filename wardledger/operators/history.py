@@ -140,14 +140,38 @@ def add_versions(history: DataFrame, versions: DataFrame, dimension: Dimension =
     return stack([closed, versions]).drop("_end", dimension.match_key)
 
 
+def _keys_in_doubt(history: DataFrame, batch: DataFrame, dimension: Dimension) -> DataFrame:
+    """The batch's match keys, without those whose batch rows and current rows all hash alike; materialized."""
+    values = [fold(F.col(name).cast("string")) for name in dimension.tracked]
+    # The hash skips nulls, so each value follows its place.
+    digest = F.xxhash64(*[part for place, value in enumerate(values) for part in (F.lit(place), value)])
+    digests = stack(
+        dimension.keyed(rows).select(dimension.match_key, digest.alias("digest"), F.lit(stored).alias("stored"))
+        for rows, stored in ((history.where("is_current"), True), (batch, False))
+    )
+    in_doubt = ~F.bool_and("stored") & (~F.bool_or("stored") | (F.min("digest") != F.max("digest")))
+    judged = digests.groupBy(dimension.match_key).agg(in_doubt.alias("in_doubt"))
+    return materialize(judged.where("in_doubt").select(dimension.match_key))
+
+
+def _without_unchanged(history: DataFrame, batch: DataFrame, dimension: Dimension) -> list[DataFrame]:
+    """Both tables, reduced by a shuffle of keys and hashes to the few keys whose whole rows need comparing."""
+    keys = _keys_in_doubt(history, batch, dimension)
+    is_listed = fold(dimension.natural_key) == keys[dimension.match_key]
+    return [rows.join(keys, is_listed, "left_semi") for rows in (history, batch)]
+
+
 def merge_history(history: DataFrame, batch: DataFrame, as_of: date, dimension: Dimension = PATIENT) -> DataFrame:
     """The whole history after applying one day's batch to a prepared history.
 
     New and changed keys get a version that starts at midnight UTC of `as_of`. Their surrogate keys follow
-    the highest stored one, in order of match key. Applying the same batch again changes nothing.
+    the highest stored one, in order of match key. Applying the same batch again changes nothing. Tracked
+    values with the same 64-bit hash count as unchanged.
     """
+    last_key = highest_key(history, dimension.surrogate_key)
+    compared = _without_unchanged(history, batch, dimension) if last_key else (history, batch)
     changes = materialize(
-        detect_changes(history, batch, dimension)
+        detect_changes(*compared, dimension)
         .where(F.col("change_type") != "unchanged")
         .select(*batch.columns, dimension.match_key, "current_version")
     )
@@ -159,7 +183,6 @@ def merge_history(history: DataFrame, batch: DataFrame, as_of: date, dimension:
             "version": F.coalesce("current_version", F.lit(0)) + 1,
         }
     ).drop("current_version")
-    last_key = highest_key(history, dimension.surrogate_key)
     versions = number_rows(opened, [dimension.match_key], dimension.surrogate_key, after=last_key)
     return add_versions(history, versions, dimension)
 
