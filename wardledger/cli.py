@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, date, datetime
 from typing import get_args
 
@@ -21,10 +21,12 @@ from wardledger.sources.hospitals import file_markers
 from wardledger.streaming.claims import start_claims_intake
 from wardledger.streaming.live import STREAMS, start_stream
 
+Job = Callable[..., DataFrame]
+
 _OPTIONS = {
     "--sources": {"required": True, "help": "a TOML file that describes the sources"},
     "--location": {"required": True, "help": "the warehouse folder"},
-    "--data": {"required": True, "help": "the extract folder"},
+    "--data": {"required": True, "help": "the folder of input tables"},
     "--as-of": {"type": date.fromisoformat, "help": "the run date; by default today in UTC"},
     "--every": {"help": 'an interval such as "1 minute"; without it, catch up once and stop'},
     "--output": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},
@@ -66,7 +68,7 @@ def _watch_claims(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on an extract folder."""
-    job = JOBS[arguments.job]
+    job = arguments.job
     options = {option.name: getattr(arguments, option.name) for option in _options_of(job)}
     _deliver(job(build_session(arguments.master), arguments.data, **options), arguments.output)
 
@@ -82,7 +84,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=40)
 
 
-def _options_of(job: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+def _options_of(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session and the extract folder."""
     return list(inspect.signature(job).parameters.values())[2:]
 
@@ -92,17 +94,18 @@ def _add_command(
 ) -> argparse.ArgumentParser:
     """A subcommand that is described by a function's docstring and takes some of the common options."""
     description = inspect.getdoc(function)
-    parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    summary = description.splitlines()[0].replace("%", "%%")
+    parser = commands.add_parser(name, help=summary, description=description)
     parser.set_defaults(action=function)
     for option in options:
         parser.add_argument(option, **_OPTIONS[option])
     return parser
 
 
-def _add_job(jobs: argparse._SubParsersAction, name: str) -> None:
-    parser = _add_command(jobs, name, JOBS[name], "--data", "--output")
-    parser.set_defaults(action=_run)
-    for option in _options_of(JOBS[name]):
+def _add_job(jobs: argparse._SubParsersAction, job: Job) -> None:
+    parser = _add_command(jobs, job.__name__, job, "--data", "--output")
+    parser.set_defaults(action=_run, job=job)
+    for option in _options_of(job):
         kind = (get_args(option.annotation) or [option.annotation])[0]
         reading = {bool: {"action": argparse.BooleanOptionalAction}, date: {"type": date.fromisoformat}}
         parser.add_argument(
@@ -113,9 +116,20 @@ def _add_job(jobs: argparse._SubParsersAction, name: str) -> None:
         )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardledger", description=__doc__)
+def _add_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Job]) -> None:
+    choices = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        _add_job(choices, job)
+
+
+def _program(name: str, description: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=name, description=description)
     parser.add_argument("--master", help="a Spark master such as local[*]; leave unset under spark-submit")
+    return parser
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = _program("wardledger", __doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     _add_command(commands, "load", _load, "--sources", "--location", "--as-of")
@@ -134,15 +148,24 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_command(commands, "watch-claims", _watch_claims, "--sources", "--location", "--every")
 
-    jobs = _add_command(commands, "run", _run).add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in JOBS:
-        _add_job(jobs, name)
+    _add_jobs(_add_command(commands, "run", _run), JOBS.values())
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A failure is raised, so the process ends with an error status."""
-    arguments = _parser().parse_args(argv)
+def _execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardledger").setLevel(logging.INFO)
     arguments.action(arguments)
+
+
+def run_one_of(jobs: Iterable[Job], program: str, description: str, argv: Sequence[str] | None = None) -> None:
+    """A command line like `wardledger run` for jobs that are not in the catalog."""
+    parser = _program(program, description)
+    _add_jobs(parser, jobs)
+    _execute(parser, argv)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure is raised, so the process ends with an error status."""
+    _execute(_parser(), argv)
