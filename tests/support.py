@@ -69,8 +69,8 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in EXTRACT_TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return pa.table(connection.sql(statement))
 
 
