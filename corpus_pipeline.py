@@ -7,6 +7,7 @@ stored as Parquet in the shared folder before the next begins, so a lost executo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardledger.cli import run_one_of
 from wardledger.llm import bpe, jobs
 from wardledger.llm.decontamination import drop_contaminated
 from wardledger.llm.rows import text_or_empty
@@ -68,3 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_one_of([run], "corpus_pipeline.py", __doc__)
