@@ -186,6 +186,61 @@ def test_every_pair_of_a_triple_is_scored_even_inside_a_placeholder_block(spark)
     assert pairs == [("0", "1"), ("0", "2"), ("1", "2"), *[("66000", str(n)) for n in range(66_001, 100_000)]]
 
 
+def made_up_person(make):
+    def word():
+        return "".join(make.choices(string.ascii_lowercase, k=7))
+
+    return {
+        "first_name": word(),
+        "last_name": word(),
+        "dob": date(make.randrange(1930, 2020), make.randint(1, 12), make.randint(10, 18)),
+        "ssn": f"9{make.randrange(10**7):07}0",
+        "phone_number": f"{make.randrange(200, 999)}555{make.randrange(10**3):03}0",
+        "address": f"{make.randrange(999)} {word()} st",
+    }
+
+
+def with_typos(record, *fields):
+    typos = {name: record[name] + timedelta(days=1) if name == "dob" else record[name][:-1] + "1" for name in fields}
+    return record | typos
+
+
+def write_register(folder, records):
+    return write_extract(folder, patients_a=[{**record, "patient_id": f"{n:03}"} for n, record in enumerate(records)])
+
+
+@pytest.mark.parametrize("n_equal", [50, 51])
+def test_a_person_with_many_records_keeps_those_with_a_typo_or_gap_in_any_field(spark, tmp_path, n_equal):
+    # The person and the typing errors are made up for the test.
+    make = random.Random(7)
+    person = made_up_person(make)
+    own = [person] * n_equal + [with_typos(person, name) for name in person]
+    own += [person | {name: None} for name in person]
+    own += [person | {"dob": date(1850 + n, 1, 1)} for n in range(60)]
+    data_dir = write_register(tmp_path, own + [made_up_person(make) for _ in range(600)])
+
+    pairs = rows_of(identity.learned_patient_matching(spark, data_dir), "left_id", "right_id", "person_id")
+    members = {record for *pair, person_id in pairs if person_id == "hospital_a_000" for record in pair}
+    assert members == {f"hospital_a_{n:03}" for n in range(len(own))}
+
+
+def test_a_crowded_block_gives_the_matches_of_scoring_all_its_pairs(spark, tmp_path, monkeypatch):
+    # Made-up residents of one shelter. Their second records equal the first in nothing but the address.
+    monkeypatch.setattr("wardledger.plans.identity.learned.RECORDS_PER_PART", 20, raising=False)
+    make = random.Random(8)
+    residents = [made_up_person(make) | {"address": "1 shelter st"} for _ in range(70)]
+    again = [with_typos(record, "first_name", "last_name", "dob", "ssn", "phone_number") for record in residents[:20]]
+    again[15:] = [record | dict.fromkeys(["first_name", "dob", "phone_number"]) for record in again[15:]]
+    data_dir = write_register(tmp_path, residents + again + [made_up_person(make) for _ in range(800)])
+
+    columns = ("left_id", "right_id", "match_probability")
+    matches = rows_of(identity.learned_patient_matching(spark, data_dir).dropna(subset="person_id"), *columns)
+    assert [row[:2] for row in matches] == [(f"hospital_a_{n:03}", f"hospital_a_{n + 70:03}") for n in range(20)]
+    all_pairs = rows_of(score_patient_pairs(read_patients(spark, data_dir), min_probability=0), *columns)
+    assert set(combinations([f"hospital_a_{n:03}" for n in range(90)], 2)) <= {row[:2] for row in all_pairs}
+    assert matches == [row for row in all_pairs if row[2] >= 0.5]
+
+
 def test_the_forecast_draws_on_all_history(spark, tmp_path):
     sundays = [date(2024, 12, 1) - timedelta(weeks=n) for n in range(1, 101)]
     payments = [

@@ -28,4 +28,5 @@ def similar_patient_pairs(spark: SparkSession, data_dir: str, max_edits: int = 2
 
 def learned_patient_matching(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
     """Learn without labels how likely two patient records, of one hospital or both, are the same person."""
-    return learned.add_person_ids(learned.score_patient_pairs(read_patients(spark, data_dir)), min_probability)
+    scored = learned.score_patient_pairs(read_patients(spark, data_dir), min_probability)
+    return learned.add_person_ids(scored, min_probability)

@@ -19,13 +19,16 @@ from wardledger.operators.graphs import connected_components
 from wardledger.operators.joins import lookup, stack
 from wardledger.operators.ordering import OrderedGroups
 from wardledger.scratch import materialize, materialize_and_measure
+from wardledger.session import SHUFFLE_PARTITIONS
 
 # The compared fields, each with the number of edits that still counts as a typing error.
 TYPO_EDITS = {"first_name": 2, "last_name": 2, "dob": 1, "ssn": 2, "phone_number": 1, "address": 3}
 AGREEMENTS = ("different", "close", "exact", "missing")
 DIFFERENT, CLOSE, EXACT, MISSING = range(len(AGREEMENTS))
-# A key that more records share than this says little about any two of them, and is made more selective.
+# A key that more records share than this says little about any two of them, so it alone does not list a pair.
 CROWDED_BLOCK = 50
+# A crowded block is dealt into parts of about this many records, and every two parts meet in one task.
+RECORDS_PER_PART = 1_000
 
 _NARROWING_FIELDS = ("dob", "last_name", "first_name", "ssn", "phone_number", "address")
 _FIRST_GUESS = np.array([0.1, 0.1, 0.8])
@@ -44,6 +47,14 @@ class MatchModel:
         return sum((F.lit(row.tolist())[pattern[i]] for i, row in enumerate(self.evidence)), F.lit(self.prior))
 
 
+# Before anything is learned: the odds are better than even if most fields agree, exactly or nearly.
+_MAJORITY_VOTE = MatchModel(-(len(TYPO_EDITS) + 1) / 2, np.tile([0.0, 1.0, 1.0, 0.0], (len(TYPO_EDITS), 1)))
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def fit_match_model(patterns: np.ndarray, n_candidates: np.ndarray, n_random: np.ndarray, n_pairs: float) -> MatchModel:
     """Learn from how many candidate and random pairs show each pattern, out of `n_pairs` possible pairs.
 
@@ -84,22 +95,50 @@ def _agreement(field: str) -> Column:
     return F.when(edits == 0, EXACT).when(edits > 0, CLOSE).when(edits < 0, DIFFERENT).otherwise(MISSING)
 
 
+def _compare(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        F.least("record.id", "other.id").alias("left_id"),
+        F.greatest("record.id", "other.id").alias("right_id"),
+        F.array(*map(_agreement, TYPO_EDITS)).alias("pattern"),
+    )
+
+
+def _set_copies_aside(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `record` that enters the blocks, and each that does not with the `other` that stands for it there.
+
+    Of a crowd of identical records only the first enters, since the rest would compare just as it does.
+    """
+    records = records.select(F.struct("id", *TYPO_EDITS).alias("record"), F.struct(*TYPO_EDITS).alias("values"))
+    copies = records.groupBy("values").agg(F.min("record").alias("other"), F.count("*").alias("n_copies"))
+    marked = lookup(records, materialize(copies.where(F.col("n_copies") > CROWDED_BLOCK)), ["values"], grouped=False)
+    is_copy = F.coalesce(F.col("record.id") != F.col("other.id"), F.lit(False))
+    return marked.where(~is_copy).select("record"), marked.where(is_copy).select("record", "other")
+
+
 def _blocks(records: DataFrame) -> DataFrame:
-    """Each `record` with each of its blocks, none of which has over `CROWDED_BLOCK` records.
+    """Each `record` with each `block` that it shares with others, and the `count` of records in that block.
 
-    A record joins one block per rule, so a pair is missed only if errors break every rule. The key of a crowded
-    block, such as a shelter's address or a placeholder, takes in as many further fields as it needs.
+    A record joins one block per rule, so a pair is missed only if errors break every rule.
     """
     first, last = F.soundex("first_name"), F.soundex("last_name")
     rules = [("ssn",), ("phone_number",), ("address",), ("dob", first), ("dob", last), ("first_name", "last_name")]
     keys = [F.when(F.isnotnull(F.concat(*rule)), F.xxhash64(F.lit(number), *rule)) for number, rule in enumerate(rules)]
+    fields = records.select("record", "record.*")
+    entries = fields.select("record", F.explode(F.array_compact(F.array(*keys))).alias("block"))
+    return materialize(lookup(entries, entries.groupBy("block").count().where("count > 1"), ["block"], "inner"))
+
+
+def _pairs_with_a_rare_key(blocks: DataFrame) -> DataFrame:
+    """Every pair of `record` and `other` with a key that at most `CROWDED_BLOCK` records share.
+
+    The key of a crowded block, such as a shelter's address or a placeholder, takes in as many further fields as
+    it needs to become rare.
+    """
     fields = [f"record.{name}" for name in _NARROWING_FIELDS]
     narrower = [F.xxhash64("block", F.lit(n), *fields[:n]) for n in range(1, len(fields) + 1)]
     is_small = F.col("count") <= CROWDED_BLOCK
 
-    entries = records.select("record", F.explode(F.array_compact(F.array(*keys))).alias("block"))
-    shared = materialize(lookup(entries, entries.groupBy("block").count().where("count > 1"), ["block"], "inner"))
-    narrowed = shared.where(~is_small).select(
+    narrowed = blocks.where(~is_small).select(
         "record", F.col("block").alias("crowded"), F.posexplode(F.array(*narrower)).alias("n_added", "narrow")
     )
     widest = (
@@ -107,43 +146,74 @@ def _blocks(records: DataFrame) -> DataFrame:
         .groupBy("record", "crowded")
         .agg(F.min_by("narrow", "n_added").alias("block"))
     )
-    return shared.where(is_small).select("record", "block").union(widest.select("record", "block"))
-
-
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Every pair of `record` and `other` within a block.
-
-    Of a crowd of identical records only the first enters the blocks, and each of the rest is paired with that one.
-    """
-    records = records.withColumn("values", F.struct(*TYPO_EDITS))
-    copies = records.groupBy("values").agg(F.min("record").alias("other"), F.count("*").alias("n_copies"))
-    marked = lookup(records, materialize(copies.where(F.col("n_copies") > CROWDED_BLOCK)), ["values"], grouped=False)
-    is_copy = F.coalesce(F.col("id") != F.col("other.id"), F.lit(False))
-    within_blocks = (
-        _blocks(marked.where(~is_copy))
+    return (
+        stack(part.select("record", "block") for part in (blocks.where(is_small), widest))
         .groupBy("block")
         .agg(F.collect_list("record").alias("members"))
         .select("members", F.posexplode("members").alias("place", "record"))
         .select("record", F.explode(F.slice("members", 1, F.col("place"))).alias("other"))
     )
-    return within_blocks.union(marked.where(is_copy).select("record", "other"))
 
 
-def compared_pairs(records: DataFrame) -> DataFrame:
-    """Distinct pairs with their `pattern` of agreement; `is_random` marks those paired by lot."""
+def _bigram_bits(text: Column) -> Column:
+    """64 bits, of which one is set for every two neighbouring characters. An edit clears two of them at most."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+
+    def with_bigram(bits: Column, at: Column) -> Column:
+        place = F.pmod(F.hash(F.substr(padded, at, F.lit(2))), F.lit(64))
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(padded) - 1), F.lit(0).cast("long"), with_bigram)
+
+
+def _best_log_odds(model: MatchModel, left: str, right: str) -> Column:
+    """An upper bound on the log odds of two records from their `_bigram_bits`, far cheaper than edit distances."""
+    bound = F.lit(model.prior)
+    for (field, edits), evidence in zip(TYPO_EDITS.items(), model.evidence.tolist()):
+        cleared = F.bit_count(F.col(f"{left}_{field}").bitwiseAND(F.bitwise_not(f"{right}_{field}")))
+        bound += (
+            F.when(cleared > 2 * edits, evidence[DIFFERENT])
+            .when(cleared.isNull(), evidence[MISSING])
+            .otherwise(max(evidence))
+        )
+    return bound
+
+
+def _matches_in_crowds(blocks: DataFrame, model: MatchModel, min_probability: float) -> DataFrame:
+    """Every pair of a crowded block to which `model` gives at least `min_probability`, with its `pattern`.
+
+    The work grows with the square of a block's size, and is spread over all tasks.
+    """
+    n_partitions = int(blocks.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_parts = F.ceil(F.col("count") / RECORDS_PER_PART)
+    part = F.pmod(F.xxhash64("record.id"), n_parts)
+    tile = ["block", "record_part", "other_part"]
+
+    def may_match(left: str, right: str) -> Column:
+        return _probability(_best_log_odds(model, left, right)) >= min_probability
+
+    bits = {f"record_{field}": _bigram_bits(F.col(f"record.{field}")) for field in TYPO_EDITS}
+    members = materialize(blocks.where(F.col("count") > CROWDED_BLOCK).withColumns(bits))
+    # No pair has a higher bound than either of its records has with itself.
+    members = members.where(may_match("record", "record"))
+    left = members.withColumn("record_part", part).withColumn("other_part", F.explode(F.sequence(part, n_parts - 1)))
+    right = members.withColumn("other_part", part).withColumn("record_part", F.explode(F.sequence(F.lit(0), part)))
+    right = right.select(*tile, *[F.col(name).alias(name.replace("record", "other")) for name in ("record", *bits)])
+    once = (F.col("record_part") < F.col("other_part")) | (F.col("record.id") < F.col("other.id"))
+    # Spark goes by the size of the records, not by their pairs, and would broadcast them or use too few tasks.
+    met = left.repartition(n_partitions, *tile).join(right.repartition(n_partitions, *tile).hint("merge"), tile)
+    compared = materialize(_compare(met.where(once & may_match("record", "other"))))
+    return compared.where(_probability(model.log_odds(F.col("pattern"))) >= min_probability)
+
+
+def compared_pairs(records: DataFrame, blocks: DataFrame, copies: DataFrame) -> DataFrame:
+    """The distinct pairs to learn from, with their `pattern` of agreement; `is_random` marks those paired by lot."""
     records = records.withColumns({"record": F.struct("id", *TYPO_EDITS), "is_random": F.lit(True)})
     by_lot = OrderedGroups.of(records, ["is_random"], [F.xxhash64("id"), "id"]).with_previous("id", *TYPO_EDITS).rows()
-    by_lot = by_lot.select("is_random", "record", F.col("previous").alias("other")).dropna()
-    return (
-        stack([by_lot, _candidate_pairs(records).withColumn("is_random", F.lit(False))])
-        .select(
-            "is_random",
-            F.least("record.id", "other.id").alias("left_id"),
-            F.greatest("record.id", "other.id").alias("right_id"),
-            F.array(*map(_agreement, TYPO_EDITS)).alias("pattern"),
-        )
-        .distinct()
-    )
+    by_lot = _compare(by_lot.select("record", F.col("previous").alias("other")).dropna())
+    mostly_alike = _matches_in_crowds(blocks, _MAJORITY_VOTE, 0.5)
+    candidates = stack([_compare(_pairs_with_a_rare_key(blocks)), _compare(copies), mostly_alike])
+    return stack([by_lot.withColumn("is_random", F.lit(True)), candidates]).fillna(False, "is_random").distinct()
 
 
 def learn_from_pairs(pairs: DataFrame, n_records: int) -> MatchModel:
@@ -153,23 +223,31 @@ def learn_from_pairs(pairs: DataFrame, n_records: int) -> MatchModel:
     return fit_match_model(table[:, :-2], table[:, -2], table[:, -1], n_records * (n_records - 1) / 2)
 
 
-def score_patient_pairs(patients: DataFrame) -> DataFrame:
+def score_patient_pairs(patients: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Candidate pairs of unified patients with each field's agreement and the `match_probability`.
 
+    Every pair of a block that reaches `min_probability` is listed, however large the block. A less likely one is
+    listed if it shares a rare key or agrees in most fields. In a crowd of identical records the first stands for
+    all, and each of the rest is paired with that one.
+
     `match_weight` is the same judgement as log odds to base 2, which still ranks the near-certain pairs.
     """
     records, measured = materialize_and_measure(_comparable(patients), n_records=F.count("*"))
-    pairs = materialize(compared_pairs(records))
+    originals, copies = _set_copies_aside(records)
+    blocks = _blocks(originals)
+    pairs = materialize(compared_pairs(records, blocks, copies))
+    model = learn_from_pairs(pairs, measured.n_records)
     pattern, labels = F.col("pattern"), F.lit(list(AGREEMENTS))
     return (
-        pairs.where(~F.col("is_random"))
-        .withColumn("log_odds", learn_from_pairs(pairs, measured.n_records).log_odds(pattern))
+        stack([pairs.where(~F.col("is_random")).drop("is_random"), _matches_in_crowds(blocks, model, min_probability)])
+        .distinct()
+        .withColumn("log_odds", model.log_odds(pattern))
         .select(
             "left_id",
             "right_id",
             *[labels[pattern[i]].alias(f"{field}_agreement") for i, field in enumerate(TYPO_EDITS)],
             (F.col("log_odds") / float(np.log(2))).alias("match_weight"),
-            (1 / (1 + F.exp(-F.col("log_odds")))).alias("match_probability"),
+            _probability(F.col("log_odds")).alias("match_probability"),
         )
     )
 
