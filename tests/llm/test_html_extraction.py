@@ -29,6 +29,14 @@ LAYOUTS = {
     "headline apart": f"<div>{LINKS}</div><div>{H1}</div><div class=x>{PARAGRAPHS}</div><div>{NOISE[:40]}</div>",
     "in two parts": f"""{LINKS}<div class=part>{H1}<p>{FIRST}</p></div><div>{LINKS}</div>
         <div class=part><p>{SHORT}</p><p>{LAST}</p></div>""",
+    "sibling articles": f"""{LINKS}<article>{H1}<p>{FIRST}</p></article>
+        <article class=more><p>{SHORT}</p><p>{LAST}</p></article><div>{REPLIES}</div>""",
+    "after the closing tag": f"{LINKS}<article>{H1}<p>{FIRST}</p></article><p>{SHORT}</p><p>{LAST}</p><p>Top</p>",
+    "loose after the closing tag": f"{LINKS}<article>{H1}<p>{FIRST}</p><p>{SHORT}</p></article>{LAST}",
+    "lead beside body": f"""{LINKS}<div class=lead>{H1}<p>{FIRST}</p></div>
+        <div class=body><div><p>{SHORT}</p><p>{LAST}</p></div></div><div>{NOISE}</div>""",
+    "article among unnamed furniture": f"""{LINKS}<div>{NOISE}</div><article>{H1}{PARAGRAPHS}</article>
+        <article><h2><a href="/next">Next</a></h2><p>{NOISE}</p></article><div>{REPLIES * 2}</div>""",
     "line breaks": f"{LINKS}<div>{H1}{FIRST}<br><br>{SHORT}<br> <br/>{LAST.replace(' ', '<br>', 1)}</div>",
     "wrapped in a form": f"<form><div>{LINKS}</div><div>{H1}{PARAGRAPHS}</div></form>",
     "unclosed": f"""<title>T</title><script>a = "</p><p>x"</script><!-- <p>x --><ARTICLE title="a>b">{H1}
@@ -41,6 +49,12 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_short_lead_is_kept_before_a_long_body(tag):
+    html = f"{LINKS}{H1}<div class=lead><p>{LAST}</p></div><{tag} class=body>{f'<p>{FIRST}</p>' * 6}</{tag}>"
+    assert main_text(html) == "\n\n".join([TITLE, LAST, *[FIRST] * 6])
+
+
 def test_blocks_references_and_white_space():
     html = """<article><h2> a&amp;b\n\t&#233;&nbsp;&lt;p&gt; </h2><p>in<i>line</i> <a href=x>link</a>, 1 < 2</p><p> </p>
         <ul><li>one<li>two</ul><pre>x\n  <span class=comment>y</span></pre></article>"""

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.html_tree import BLOCKS, TEXT, Node, parse
+from wardledger.llm.html_tree import BLOCKS, HEADINGS, TEXT, Node, parse
 from wardledger.llm.rows import text_or_empty
 from wardledger.llm.tasks import per_row
 
@@ -42,6 +42,7 @@ _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("dl ol table ul".split())
+_PARAGRAPHS = frozenset("blockquote dd dt li p pre".split())
 _NAME_WORD = re.compile("[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -180,26 +181,58 @@ def _frame(peak: Node, measures: dict[Node, Measures]) -> Node:
     return frame
 
 
-def _regions(body: Node, measures: dict[Node, Measures], threshold: float) -> set[Node]:
-    """The subtrees that hold the article: that of the page's peak, its continuations and its headline."""
-    main = _frame(measures[body].peak, measures)
-    regions, kind = {main}, (main.tag, main.attributes().get("class"))
-    is_distinctive = main.tag == "section" or kind[1] is not None
-    least_sum = 0 if is_distinctive else measures[measures[body].peak].density_sum / 2
-    around_main = set(main.path())
-    pending = [] if main.tag == "article" else [body]
+def _dense_blocks(body: Node, main: Node, measures: dict[Node, Measures], threshold: float) -> Iterator[Node]:
+    """The text outside `main` in all branches that reach the threshold, whatever their tag and class.
+
+    Unnamed notices, replies and teasers are as dense as an article. So text outside paragraphs, and a box of
+    paragraphs with a linked name or heading, must have half the peak's density sum, unless styled as `main` is.
+    """
+    around_main, style = set(main.path()), main.attributes().get("class")
+    is_distinctive = main.tag == "section" or style is not None
+    least_sum = measures[measures[body].peak].density_sum / 2
+
+    def is_byline(node: Node) -> bool:
+        return (node.tag == "a" or node.tag in HEADINGS) and measures[node].link_chars > measures[node].plain_chars
+
+    pending = [body]
     while pending:
         node = pending.pop()
-        if node is main or measures[node].density < threshold:
+        own = measures[node]
+        if node is main:
             continue
-        if node in around_main or node.tag != main.tag or node.attributes().get("class") != kind[1]:
-            pending += node.children
-        elif measures[measures[node].peak].density_sum >= least_sum:
-            regions.add(node)
+        if node not in around_main:
+            if own.density < threshold or not own.plain_chars:
+                continue
+            is_weighty = measures[own.peak].density_sum >= least_sum
+            if node.tag == main.tag and node.attributes().get("class") == style and (is_distinctive or is_weighty):
+                yield node
+                continue
+            if any(child.tag == "p" and measures[child].plain_chars for child in node.children):
+                if is_weighty or not any(map(is_byline, node.children)):
+                    yield node
+                continue
+            if node.tag in _PARAGRAPHS or node.tag == "article":
+                yield node
+                continue
+        loose = [child for child in node.children if child.tag not in BLOCKS and child not in around_main]
+        if sum(measures[child].density for child in loose) > least_sum:
+            yield from loose
+        pending += node.children
+
+
+def _regions(body: Node, measures: dict[Node, Measures], threshold: float) -> set[Node]:
+    """The subtrees that hold the article: that of the page's peak, its continuations and its headline."""
+    main = _frame(measures[body].peak, measures)
+    regions = {main, *_dense_blocks(body, main, measures, threshold)}
+    # A subheading or a short paragraph is never dense, but between two parts of the article it belongs to it.
+    for parent in {region.parent for region in regions} - {None}:
+        places = [place for place, child in enumerate(parent.children) if child in regions]
+        between = [child for child in parent.children[places[0] : places[-1]] if measures[child].plain_chars]
+        regions.update(child for child in between if child.tag in _PARAGRAPHS or child.tag in HEADINGS)
     if not any(measures[region].has_headline for region in regions):
         headlines = []
         for node in body.subtree():
-            if node in regions:
+            if node is main:
                 break
             if node.tag == "h1" and measures[node].plain_chars:
                 headlines = [node]
