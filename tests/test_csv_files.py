@@ -27,6 +27,20 @@ def test_records_stay_whole_where_a_file_is_split(spark, tmp_path, small_slices)
         assert (set(rows), len(rows)) == (expected, len(expected))
 
 
+def test_carriage_returns_in_fields_are_read_alike_split_or_whole(spark, tmp_path, small_slices):
+    notes = ["a\r\nb", "a\nb", "a\rb", "a\r\r\nb\r", "\r\n\r\n", '"\r\n",\r\n', "plain"] * 4
+    for name, ending in (("lf", "\n"), ("crlf", "\r\n")):
+        quoted = ['"' + note.replace('"', '""') + '"' for note in notes]
+        lines = ["First,ID,Last", *[f"{note},{name}{i},{note}" for i, note in enumerate(quoted)], f"x,{name},y\r\n"]
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(lines).encode())
+
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+        split = rows_of(read_large_csv(spark, str(tmp_path), largest_whole_file=1))
+    assert split == rows_of(read_csv(spark, str(tmp_path)))
+    assert len(split) == 2 * (len(notes) + 1)
+    assert {(note, f"lf{i}", note) for i, note in enumerate(notes)} <= set(split)
+
+
 def test_split_files_must_agree_in_their_headers(spark, tmp_path):
     (tmp_path / "1.csv").write_text("ID,Note\n1,a\n")
     (tmp_path / "2.csv").write_text("Note,ID\nb,2\n")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardledger.operators.joins import lookup
 from wardledger.scratch import materialize, measure
-from wardledger.sources.csv_lines import join_continued_lines, without_byte_order_mark, without_final_carriage_return
+from wardledger.sources.csv_lines import join_continued_lines, without_byte_order_mark
 
 # Up to this size, one task reads a file faster than several could after a shuffle of its lines.
 LARGEST_WHOLE_FILE = 1 << 30
@@ -19,16 +19,24 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A file or a folder of files as unchanged text. An empty field is null, a quoted empty one empty text.
 
     Spark matches the files of a folder by position, so one whose header differs is an error. Since a line
-    break may lie inside a field, each file is read by one task.
+    break may lie inside a field, each file is read by one task. If a file's first line has a Windows ending,
+    Spark reads those inside its fields as line feeds; if it ends in a plain line feed, they are kept.
     """
     return spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **_READ_OPTIONS)
 
 
+def _with_line_feed_endings(lines: DataFrame) -> DataFrame:
+    """The lines without a final carriage return in the files whose first line has one. In the others it is data."""
+    line = F.col("line_text")
+    endings = materialize(lines.groupBy("file_name").agg(F.min_by(line.endswith("\r"), "line_no").alias("is_windows")))
+    text = F.when(F.col("is_windows") & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return lookup(lines, endings, ["file_name"], grouped=False).withColumn("line_text", text).drop("is_windows")
+
+
 def read_large_csv(spark: SparkSession, path: str, largest_whole_file: int = LARGEST_WHOLE_FILE) -> DataFrame:
     """The rows of `read_csv`. If a file has more bytes than given, all tasks share the reading.
 
     They then read plain lines, and those that belong to one record are joined again before it is parsed.
-    A Windows line ending inside a field becomes a line feed.
     """
     whole = read_csv(spark, path)
     largest = measure(spark.read.format("binaryFile").load(path), n_bytes=F.max("length")).n_bytes or 0
@@ -43,7 +51,7 @@ def read_large_csv(spark: SparkSession, path: str, largest_whole_file: int = LAR
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("line_no"),
         F.col("value").alias("line_text"),
     )
-    records = join_continued_lines(without_final_carriage_return(lines)).where(F.col("line_text") != "")
+    records = join_continued_lines(_with_line_feed_endings(lines)).where(F.col("line_text") != "")
     headers = materialize(records.groupBy("file_name").agg(F.min(F.struct("line_no", "line_text")).alias("header")))
     if headers.select(fields(F.lower(without_byte_order_mark(F.col("header.line_text"))))).distinct().count() > 1:
         raise ValueError(f"the files of {path} have different headers")
