@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import final_plan
+from tests.support import final_plan, frame
 from wardledger.catalog import JOBS
+from wardledger.operators.similarity import similar_texts
 from wardledger.session import session_setting
 
 
@@ -39,3 +40,16 @@ def test_the_audit_sample_is_cut_before_the_shuffle(plan_of):
 def test_joins_have_keys_and_force_no_broadcast(spark, plan_of, name):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         assert not re.search("Broadcast|Cartesian", plan_of(name))
+
+
+def test_namesakes_are_paired_without_broadcasting_a_register(plan_of):
+    assert set(re.findall(r"(\w+Join) .*Inner", plan_of("similar_patient_pairs"))) == {"SortMergeJoin"}
+
+
+@pytest.mark.parametrize("crowded_above", [0, 1000])
+def test_signatures_of_either_kind_are_never_broadcast(spark, tmp_path, crowded_above):
+    path = str(tmp_path / "texts")
+    frame(spark, "block int, text string", [(1, f"text {n}") for n in range(20)]).write.parquet(path)
+    pairs = similar_texts(spark.read.parquet(path), spark.read.parquet(path), ["block"], 2, crowded_above)
+    assert set(re.findall(r"(\w+Join) .*Inner", final_plan(pairs))) == {"SortMergeJoin"}
+    assert pairs.count() == 20 * 20

@@ -81,8 +81,9 @@ def _deletion_signatures(texts: DataFrame, block: Sequence[str], max_edits: int)
 
 
 def _meet(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
+    # Spark's size estimate ignores that a text has many signatures, so unhinted it would broadcast millions.
     return (
         left.withColumnRenamed("text", "left_text")
-        .join(right.withColumnRenamed("text", "right_text"), [*block, "signature"])
+        .join(right.withColumnRenamed("text", "right_text").hint("merge"), [*block, "signature"])
         .drop("signature")
     )

@@ -99,9 +99,10 @@ def near_namesakes(patients_a: DataFrame, patients_b: DataFrame, max_edits: int)
     """Every pair of one patient from each side with the same birth date and names at most `max_edits` apart."""
     full_name = F.concat(_name("first_name"), F.lit(" "), _name("last_name")).alias("text")
     left, right = (side.select("patient_id", "dob", full_name).dropna() for side in (patients_a, patients_b))
+    # A few columns of a compressed register look small enough to broadcast long after they have ceased to be.
     return (
         similar_texts(left, right, ["dob"], max_edits)
-        .join(left.toDF("patient_id_a", "dob", "left_text"), ["dob", "left_text"])
-        .join(right.toDF("patient_id_b", "dob", "right_text"), ["dob", "right_text"])
+        .join(left.toDF("patient_id_a", "dob", "left_text").hint("merge"), ["dob", "left_text"])
+        .join(right.toDF("patient_id_b", "dob", "right_text").hint("merge"), ["dob", "right_text"])
         .select("patient_id_a", "patient_id_b", "dob", "distance")
     )
