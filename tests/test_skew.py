@@ -1,6 +1,7 @@
 """Ordered work and joins stay right, and stay spread out, when one key holds a large share of the rows."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import date, timedelta
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import final_plan, frame, rows_of
 from wardledger.functions.columns import nulls_last
 from wardledger.operators.intervals import best_covering_interval
-from wardledger.operators.joins import lookup, salted_lookup
+from wardledger.operators.joins import join_hash_first, lookup, salted_lookup
 from wardledger.operators.medians import middle_values
 from wardledger.operators.ordering import OrderedGroups, number_rows
 from wardledger.session import SHUFFLE_PARTITIONS, session_setting
@@ -123,3 +124,20 @@ def test_lookup_lets_spark_split_a_hot_key(spark, lopsided, like_a_cluster, part
     with session_setting(spark, SHUFFLE_PARTITIONS, partitions), session_setting(spark, coalescing, coalesce):
         joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
         assert "skew=true" in final_plan(joined.agg(F.sum("count"), F.sum("id")))
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_leading_hash_keeps_the_rows_of_null_repeated_and_widened_keys(spark, rows, how):
+    left, on = frame(spark, SCHEMA, rows), ["label", "value", "key"]
+    right = frame(spark, "other int, key string, label string, value long", rows[:200] * 2)
+    hashed, plain = join_hash_first(left, right, on, how), left.join(right, on, how)
+    assert hashed.columns == plain.columns
+    assert rows_of(hashed) == rows_of(plain)
+
+
+@pytest.mark.parametrize("hot_keys", [[], [1]])
+def test_keys_that_begin_alike_are_sorted_by_a_number_first(spark, like_a_cluster, hot_keys):
+    keys = spark.range(20).withColumn("key", F.concat(F.lit("hospital_a_"), F.col("id").cast("string")))
+    joined = salted_lookup(keys, keys.withColumnRenamed("id", "value"), ["key"], ["id"], hot_keys)
+    assert re.search(r"SortMergeJoin\S* \[\w+#\d+L, key#", final_plan(joined))
+    assert rows_of(joined, "id", "value") == [(n, n) for n in range(20)]

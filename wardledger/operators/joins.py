@@ -37,6 +37,19 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def join_hash_first(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join that is quick to sort even where the keys all begin alike, as ids led by a hospital's name do.
+
+    Spark sorts by the first eight bytes of the first key and fetches the whole rows whenever those tie. So a hash
+    of the text keys goes in front; the keys themselves are still compared.
+    """
+    texts = [name for name in on if (name, "string") in rows.dtypes and (name, "string") in table.dtypes]
+    if not texts:
+        return rows.join(table, list(on), how)
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*texts)) for side in (rows, table))
+    return rows.join(table, ["_key_hash", *on], how).drop("_key_hash")
+
+
 def hot_among(spark: SparkSession, heaviest: Iterable[tuple[int, int]], n_sampled: float) -> list[int]:
     """Of key hashes with their counts in a sample, those whose rows would fill a shuffle partition and a slice."""
     enough = max(n_sampled / int(spark.conf.get(SHUFFLE_PARTITIONS)), rows_per_slice(spark) * SAMPLED_SHARE)
@@ -61,11 +74,11 @@ def salted_lookup(
     n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     hot_keys = find_hot_keys(rows, on) if hot_keys is None else hot_keys
     if not hot_keys:
-        return lookup(rows, table, on)
+        return join_hash_first(rows, table.hint("rebalance"), on, "left")
     n_salts = F.when(F.xxhash64(*on).isin(hot_keys), n_partitions).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), n_salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return join_hash_first(salted, copies, [*on, "_salt"], "left").drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardledger.functions.columns import tuple_of
 from wardledger.operators.dedup import keep_last
+from wardledger.operators.joins import join_hash_first
 from wardledger.scratch import materialize
 
 
@@ -21,8 +22,7 @@ def winning_updates(
     stored_recency = stored.select(*keys, tuple_of(recency).alias("_stored"))
     is_new = F.isnull("_stored")
     return (
-        keep_last(updates, keys, recency)
-        .join(stored_recency, list(keys), "left")
+        join_hash_first(keep_last(updates, keys, recency), stored_recency, keys, "left")
         .where(is_new | (tuple_of(recency) > F.col("_stored")))
         .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
         .drop("_stored")
@@ -32,4 +32,4 @@ def winning_updates(
 def replace_rows(stored: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`stored` with the `winners` put in, whole. Few winners are broadcast, and the table is not shuffled."""
     winners = materialize(winners.select(*stored.columns))
-    return winners.unionByName(stored.join(winners, list(keys), "left_anti"))
+    return winners.unionByName(join_hash_first(stored, winners, keys, "left_anti"))

@@ -33,13 +33,16 @@ def _unquote(text: Column) -> Column:
 
 def locate(uri: Column, folder: StoragePath) -> tuple[Column, Column]:
     """The name, relative to `folder`, of the file that `uri` belongs to, and which piece of it it is."""
-    # This runs for every line, so ordinary files get by without a regular expression.
     prefix = f"{folder.address()}/"
     relative = F.substr(uri, F.instr(uri, prefix) + len(prefix))
     path = _unquote(relative)
     is_piece = relative.startswith("pieces=") & relative.rlike(_PIECE)
     name = F.when(is_piece, _unquote(F.regexp_extract(path, _PIECE, 1))).otherwise(path)
-    return name, F.when(is_piece, F.regexp_extract(path, _PIECE, 2).cast("long")).otherwise(0)
+    piece = F.when(is_piece, F.regexp_extract(path, _PIECE, 2).cast("long")).otherwise(0)
+    # This runs for every line, so an ordinary file's name is just cut off the end, with nothing to count or decode.
+    scheme, last = F.substring_index(uri, prefix, 1), F.substring_index(uri, "/", -1)
+    is_ordinary = (uri == F.concat(scheme, F.lit(prefix), last)) & ~last.contains("%")
+    return F.when(is_ordinary, last).otherwise(name), F.when(is_ordinary, 0).otherwise(piece)
 
 
 def pieces_folder(root: StoragePath, name: str) -> StoragePath:
